@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking them on data that fits one machine.
 
-``sql/<name>.sql`` defines one relation over the raw tables. It may read others by their file names, which it lists in a
-leading ``-- uses:`` comment.
+``sql/<name>.sql`` defines one relation over the raw tables. It may read others by their file names, which it lists in
+leading ``-- uses:`` comments.
 """
 
 from importlib.resources import files
@@ -19,7 +19,7 @@ def _definitions(name: str) -> dict[str, str]:
     """The text of a relation, after that of all relations that it builds on."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     definitions = {}
-    if text.startswith(_USES):
+    while text.startswith(_USES):
         used, text = text.removeprefix(_USES).split("\n", 1)
         for other in used.split(","):
             definitions |= _definitions(other.strip())
