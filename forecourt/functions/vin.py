@@ -1,8 +1,5 @@
 """Checks on 17-character North American vehicle identification numbers (49 CFR 565)."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,13 +21,10 @@ _WELL_FORMED = rf"\A[0-9{_EITHER_CASE}]{{{len(WEIGHTS)}}}\z"
 
 def _check_character(vin: Column) -> Column:
     """The check character that a well-formed VIN must carry."""
-    letters, values = F.lit("0123456789" + _EITHER_CASE), F.lit("0123456789" + LETTER_VALUES * 2)
-    terms = [
-        F.substring(values, F.instr(letters, F.substring(vin, position, 1)), 1).try_cast("int") * weight
-        for position, weight in enumerate(WEIGHTS, start=1)
-        if weight
-    ]
-    return F.substring(F.lit(CHECK_CHARACTERS), reduce(add, terms) % len(CHECK_CHARACTERS) + 1, 1)
+    digits = F.split(F.translate(vin, _EITHER_CASE, LETTER_VALUES * 2), "")
+    terms = F.zip_with(digits, F.lit(list(WEIGHTS)), lambda digit, weight: (F.ascii(digit) - ord("0")) * weight)
+    checksum = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+    return F.substring(F.lit(CHECK_CHARACTERS), checksum % len(CHECK_CHARACTERS) + 1, 1)
 
 
 def is_valid_vin(vin: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.listings import clean_listings
 from forecourt.reports.quality import inspect_listings
 from forecourt.sources import files
-from forecourt.sources.lake import read_csv, read_raw, write_csv, write_table
+from forecourt.sources.csv_files import describe_columns, read_csv, write_csv
+from forecourt.sources.lake import read_raw, write_table
 
 
 def store_clean_listings(spark: SparkSession, raw_path: str, clean_path: str) -> DataFrame:
@@ -34,15 +35,4 @@ def quarantine_listings(spark: SparkSession, raw_path: str, accepted_path: str,
 def export_csv(table: DataFrame, csv_path: str) -> DataFrame:
     """Export a table as header CSV, and describe each column as a reader without a schema will find it."""
     write_csv(table, csv_path)
-    loaded = read_csv(table.sparkSession, csv_path, infer=True)
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(kind).alias("inferred_type"),
-            F.count(loaded[name]).alias("filled_rows"),
-            F.count("*").alias("total_rows"),
-        )
-        for position, (name, kind) in enumerate(loaded.dtypes, start=1)
-    ]
-    return loaded.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+    return describe_columns(read_csv(table.sparkSession, csv_path))

@@ -1,7 +1,7 @@
 """Linear models over hashed features.
 
-Hashing gives a model a fixed size however many dealers and spellings there are, needs no dictionary pass, and lets an
-unseen name simply add nothing. Scoring is a projection, so it works on a stream as well.
+Hashing gives a model a fixed size however many spellings there are, needs no dictionary pass, and lets an unseen name
+simply add nothing. Scoring is a projection, so it works on a stream as well.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize
 
-HASH_BUCKETS = 2**15
+HASH_BUCKETS = 2**14
 
 Features = Mapping[str, Column]
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value held within bounds, so that an absurd input cannot give an absurd estimate. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def category(*parts: Column | str) -> Column:
     """One categorical feature from the combination of several values, a missing one being a value too."""
-    return F.to_json(F.array([F.concat_ws("", part) for part in parts]))
+    return F.format_string("|".join(["%s"] * len(parts)), *parts)
 
 
 def with_features(rows: DataFrame, features: Features) -> DataFrame:
@@ -36,23 +36,36 @@ def with_features(rows: DataFrame, features: Features) -> DataFrame:
 
 
 def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Add one featureless pseudo-example per label, so that a model exists even if the data lacks a class or is empty."""
+    """Add a featureless pseudo-count for each label, so that a model exists even if the data lacks a class or is empty."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias("label"))
     return examples.unionByName(prior, allowMissingColumns=True)
 
 
-def fit_linear(
-    rows: DataFrame,
-    features: Features,
-    label: Column,
-    learner: LinearRegression | LogisticRegression,
-    prior_labels: Sequence[float],
-    shrinkage: float,
-) -> PipelineModel:
-    """Fit a ridge model. The penalty weighs like ``shrinkage`` examples, so it only holds back rarely seen names."""
-    inputs = [f"feature_{name}" for name in features]
-    examples = with_features(rows, features).select(*inputs, label.cast("double").alias("label"))
-    examples = materialize(with_prior(examples, prior_labels), "examples")
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
-    penalty = {learner.regParam: shrinkage / examples.count(), learner.standardization: False}
-    return PipelineModel([hasher, learner.fit(hasher.transform(examples), penalty)])
+def _fit(cells: DataFrame, learner: LinearRegression | LogisticRegression, shrinkage: float) -> PipelineModel:
+    cells = materialize(cells, "training-cells")
+    hasher = FeatureHasher(inputCols=cells.drop("label", "count").columns, outputCol="features", numFeatures=HASH_BUCKETS)
+    examples = cells.agg(F.sum("count")).first()[0]
+    learner.setParams(weightCol="count", regParam=shrinkage / examples, standardization=False, maxIter=50, tol=1e-4)
+    return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
+
+
+def _examples(rows: DataFrame, features: Features, label: Column, priors: Sequence[float]) -> DataFrame:
+    labelled = with_features(rows, features).withColumn("label", label.cast("double"))
+    return with_prior(labelled.drop(*rows.columns), priors)
+
+
+def fit_regression(rows: DataFrame, features: Features, label: Column, shrinkage: float = 3.0) -> PipelineModel:
+    """Fit ridge regression. The penalty weighs like ``shrinkage`` rows, so it only holds back rarely seen names.
+
+    Features should take few distinct values. Rows that agree in all of them are merged into one weighted cell, which
+    leaves the fit unchanged, so the data is read once and the solver's iterations cost the same for any amount of it.
+    """
+    examples = _examples(rows, features, label, [0.0])
+    cells = examples.groupBy(examples.drop("label").columns).agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    return _fit(cells, LinearRegression(solver="l-bfgs"), shrinkage)
+
+
+def fit_classifier(rows: DataFrame, features: Features, label: Column, shrinkage: float = 4.0) -> PipelineModel:
+    """Fit logistic regression to a boolean label, over weighted cells and with a penalty as in ``fit_regression``."""
+    examples = _examples(rows, features, label, [0.0, 1.0])
+    return _fit(examples.groupBy(examples.columns).count(), LogisticRegression(family="binomial"), shrinkage)

@@ -1,83 +1,91 @@
-"""What a vehicle should cost: at a dealer, and in a classified ad. Both models are linear in the log of the price."""
+"""What a vehicle should cost: at a dealer, and in a classified ad.
 
-import math
+Both models learn the logarithm of the price's ratio to an anchor, which is the list price where one is known. Each
+feature thus raises or lowers the price by a percentage.
+"""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.convert import to_int
 from forecourt.functions.measures import MAX_PRICE, age_when_listed, is_real_price
 from forecourt.functions.text import fold
-from forecourt.models.hashed import Features, category, clamp, fit_linear, with_features
+from forecourt.models.hashed import Features, category, clamp, fit_regression, with_features
 
-AD_FEATURE_FIELDS = ("year", "manufacturer", "model", "condition", "odometer", "title_status", "type")
+AD_FEATURE_FIELDS = ("year", "manufacturer", "model", "condition", "odometer", "title_status")
 
-_TYPICAL_PRICE = 20_000
+_TYPICAL_PRICE = 20_000.0
 # Token prices such as $1 would dominate a fit of logarithms, so they are learned as this much.
-_LEAST_PRICE = 500
+_LEAST_PRICE = 500.0
 _MOST_MILES = 400_000
+_MILES_PER_STEP = 20_000
 
 
-def listing_features() -> Features:
-    """What is known about a dealer's listing on its first day, apart from the asking price."""
-    has_msrp = F.col("msrp").between(_LEAST_PRICE, MAX_PRICE).eqNullSafe(True)
-    age = clamp(age_when_listed(), -2, 40)
-    miles = F.when(F.col("isNew") | (F.col("mileage") > 0), clamp(F.col("mileage"), 0, _MOST_MILES))
+def _list_price() -> Column:
+    return F.when(F.col("msrp").between(_LEAST_PRICE, MAX_PRICE), F.col("msrp"))
+
+
+def _listing_anchor() -> Column:
+    return F.coalesce(_list_price(), F.lit(_TYPICAL_PRICE))
+
+
+def _mileage_step(miles: Column) -> Column:
+    return F.when(miles.between(1, _MOST_MILES), F.floor(miles / _MILES_PER_STEP))
+
+
+def _listing_features() -> Features:
+    has_msrp = _list_price().isNotNull()
+    age, miles = clamp(age_when_listed(), -2, 40), _mileage_step(F.col("mileage"))
     return {
-        "msrp": F.when(has_msrp, F.log(F.col("msrp") / _TYPICAL_PRICE)),
         "age": age,
-        "miles": miles / 10_000,
+        "miles": miles,
         "known": category("isNew", has_msrp, age.isNull(), miles.isNull()),
         # Without a list price the names must supply the price level, so they get effects of their own.
         "brand": category(has_msrp, fold("brandName")),
         "model": category(has_msrp, fold("brandName"), fold("modelName")),
-        "dealer": F.col("dealerId"),
     }
 
 
 def _ad_features() -> Features:
-    year = to_int(F.col("year"))
-    years_since_2010 = F.when(year.between(1900, 2100), F.greatest(year - 2010, F.lit(-25)))
-    miles = F.when(F.col("odometer").between(1, _MOST_MILES), F.col("odometer"))
+    year = clamp(to_int(F.col("year")), 1985, 2100) - 2010
+    miles = _mileage_step(F.col("odometer"))
     # Sellers put the model's name first and trim words after it.
     model_name = F.regexp_extract(fold("model"), r"\A[^ ,]*", 0)
     return {
-        "year": years_since_2010,
-        "miles": miles / 10_000,
-        "known": category(years_since_2010.isNull(), miles.isNull()),
+        "year": year,
+        "miles": miles,
+        "known": category(year.isNull(), miles.isNull()),
         "model": category(fold("manufacturer"), model_name),
-        **{name: fold(name) for name in ("manufacturer", "condition", "title_status", "type")},
+        **{name: fold(name) for name in ("manufacturer", "condition", "title_status")},
     }
 
 
-def _fit(rows: DataFrame, features: Features, price: str) -> PipelineModel:
-    label = F.log(F.greatest(price, F.lit(_LEAST_PRICE)))
-    learner = LinearRegression(solver="l-bfgs", maxIter=60, tol=1e-4)
-    return fit_linear(rows.where(is_real_price(price)), features, label, learner, [math.log(_TYPICAL_PRICE)], 3.0)
+def _fit(rows: DataFrame, features: Features, anchor: Column, price: str) -> PipelineModel:
+    label = F.log(F.greatest(price, F.lit(_LEAST_PRICE)) / anchor)
+    return fit_regression(rows.where(is_real_price(price)), features, label)
 
 
-def _estimate(model: PipelineModel, rows: DataFrame, features: Features, name: str) -> DataFrame:
-    price = F.exp(clamp(F.col("prediction"), 0.0, math.log(MAX_PRICE)))
+def _estimate(model: PipelineModel, rows: DataFrame, features: Features, anchor: Column, name: str) -> DataFrame:
+    price = F.least(F.greatest(anchor * F.exp("prediction"), F.lit(1.0)), F.lit(MAX_PRICE))
     return model.transform(with_features(rows, features)).select(*rows.columns, price.alias(name))
 
 
 def fit_ask_price_model(listings: DataFrame) -> PipelineModel:
-    """Learn the asking price of dealers' listings."""
-    return _fit(listings, listing_features(), "askPrice")
+    """Learn the asking price of dealers' listings from what else is known on their first day."""
+    return _fit(listings, _listing_features(), _listing_anchor(), "askPrice")
 
 
 def estimate_ask_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Add ``PredictedPrice``, which is positive and finite whatever the listing lacks."""
-    return _estimate(model, listings, listing_features(), "PredictedPrice")
+    return _estimate(model, listings, _listing_features(), _listing_anchor(), "PredictedPrice")
 
 
 def fit_ad_price_model(ads: DataFrame) -> PipelineModel:
     """Learn the price of decoded US ads."""
-    return _fit(ads, _ad_features(), "price")
+    return _fit(ads, _ad_features(), F.lit(_TYPICAL_PRICE), "price")
 
 
 def estimate_ad_prices(model: PipelineModel, ads: DataFrame) -> DataFrame:
     """Add ``fair_price``, which is positive and finite whatever the ad lacks."""
-    return _estimate(model, ads, _ad_features(), "fair_price")
+    return _estimate(model, ads, _ad_features(), F.lit(_TYPICAL_PRICE), "fair_price")

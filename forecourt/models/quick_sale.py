@@ -1,15 +1,20 @@
 """Whether a listing will be gone soon, judged on its first day."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import days_listed, discount_pct, has_ordered_dates, real_price
+from forecourt.functions.measures import age_when_listed, days_listed, discount_pct, has_ordered_dates
 from forecourt.functions.text import fold
-from forecourt.models.hashed import Features, category, clamp, fit_linear, with_features
-from forecourt.models.prices import listing_features
+from forecourt.models.hashed import Features, category, clamp, fit_classifier, with_features
+from forecourt.operators.joins import lookup
+from forecourt.workspace import materialize
+
+# A dealer's effect is held back as if it also had some twenty listings that sold at the usual pace.
+_DEALER_SHRINKAGE = 4.0
 
 
 def label_quick_sales(listings: DataFrame, days: int = 30) -> DataFrame:
@@ -18,24 +23,50 @@ def label_quick_sales(listings: DataFrame, days: int = 30) -> DataFrame:
 
 
 def _features() -> Features:
-    # Beside what the price model knows, the asking price tells whether the car is cheap for what it is.
+    # The discount on the list price, set against the age, tells whether the car is cheap for what it is.
+    discount = F.round(clamp(discount_pct(), -20.0, 100.0) / 5)
     return {
-        **listing_features(),
         "brand": fold("brandName"),
         "model": category(fold("brandName"), fold("modelName")),
-        "new": category("isNew"),
-        "price": clamp(F.log(real_price("askPrice") / 20_000), -4.0, 4.0) * 3,
-        "discount": F.when(F.col("isNew"), clamp(discount_pct(), -20.0, 40.0)),
+        "new": category("isNew", discount.isNull()),
+        "discount": discount,
+        "age": F.when(discount.isNotNull(), category("isNew", clamp(age_when_listed(), 0, 15))),
     }
 
 
-def fit_quick_sale_model(labelled: DataFrame) -> PipelineModel:
-    """Learn ``SoldFast`` by logistic regression."""
-    learner = LogisticRegression(family="binomial", maxIter=60, tol=1e-4)
-    return fit_linear(labelled, _features(), F.col("SoldFast").cast("int"), learner, [0.0, 1.0], 4.0)
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _with_log_odds(vehicle_model: PipelineModel, listings: DataFrame) -> DataFrame:
+    scored = vehicle_model.transform(with_features(listings, _features()))
+    return scored.select(*listings.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"))
+
+
+@dataclass(frozen=True)
+class QuickSaleModel:
+    """A logistic model of the vehicle, and a table of how much each dealer shifts its log odds.
+
+    Dealers grow in number with the data, so their effects stay a distributed table instead of model coefficients.
+    """
+
+    vehicle_model: PipelineModel
+    dealer_effects: DataFrame
 
+    @classmethod
+    def fit(cls, labelled: DataFrame) -> "QuickSaleModel":
+        """Learn ``SoldFast``. A dealer's effect is one damped Newton step on what the vehicle model gets wrong."""
+        labelled = materialize(labelled.drop("vin"), "labelled-listings")
+        vehicle_model = fit_classifier(labelled, _features(), F.col("SoldFast"))
+        expected = _chance(F.col("log_odds"))
+        surprise, information = F.col("SoldFast").cast("int") - expected, expected * (1 - expected)
+        effects = _with_log_odds(vehicle_model, labelled).groupBy("dealerId").agg(
+            (F.sum(surprise) / (F.sum(information) + _DEALER_SHRINKAGE)).alias("dealer_effect")
+        )
+        return cls(vehicle_model, effects)
 
-def estimate_quick_sales(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a quick sale."""
-    scored = model.transform(with_features(listings, _features()))
-    return scored.select(*listings.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    def estimate(self, listings: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a quick sale."""
+        scored = lookup(_with_log_odds(self.vehicle_model, listings), self.dealer_effects, ["dealerId"], "left")
+        log_odds = F.col("log_odds") + F.coalesce("dealer_effect", F.lit(0.0))
+        return scored.select(*listings.columns, _chance(log_odds).alias("probability"))

@@ -33,7 +33,8 @@ def vehicle_segments(vehicles: DataFrame, segments: int = 8, seed: int = 0) -> D
     cells = usable.groupBy(cell.alias("cell")).agg(
         array_to_vector(F.array([F.avg(score) for score in scores])).alias("features"), F.count("*").alias("weight")
     )
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=0.02).fit(materialize(cells, "grid"))
+    cells = materialize(cells, "grid")
+    model = KMeans(k=min(segments, cells.count()), weightCol="weight", seed=seed, maxIter=40, tol=0.02).fit(cells)
 
     clustered = model.transform(usable.withColumn("features", array_to_vector(F.array(scores))))
     mean_prices = dict(clustered.groupBy("prediction").avg("askPrice").collect())

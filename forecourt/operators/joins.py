@@ -11,7 +11,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Nothing is assumed about the table's size: Spark broadcasts it if it measures small, and otherwise splits the
     partitions of hot keys among many tasks. It only splits a join that has a shuffle of its own on both sides, which
-    is not so when the table was just aggregated on the same keys. Packing the keys into one struct ensures it.
+    a table just aggregated on the same keys would lack. Joining on the keys' hash as well ensures that shuffle, and
+    lets the sort compare one number instead of several names.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    twins = {key: f"_key_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})"
+    condition = " AND ".join([same_hash, *(f"{key} <=> {twin}" for key, twin in twins.items())])
+    return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())

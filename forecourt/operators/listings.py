@@ -1,6 +1,7 @@
 """From raw dealer listings to clean sightings, listings and vehicles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from forecourt.operators.ranking import top_rows
 from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES
 
 
+@cache
 def clean_column(name: str) -> Column:
-    """The typed value of one raw listing column."""
+    """The typed value of one raw listing column, under the same name."""
     kind = LISTING_TYPES[name]
-    return empty_to_null(F.col(name)) if kind == "string" else convert(F.col(name), kind)
+    return (empty_to_null(F.col(name)) if kind == "string" else convert(F.col(name), kind)).alias(name)
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Keep the twelve listing columns and give them their types. Bad values become null; no row is dropped."""
-    return raw.select([clean_column(name).alias(name) for name in LISTING_COLUMNS])
+    return raw.select(*map(clean_column, LISTING_COLUMNS))
 
 
 def _best_sightings(sightings: DataFrame, keys: Sequence[str], upto: str) -> DataFrame:

@@ -48,11 +48,11 @@ def next_in_order(df: DataFrame, order: Sequence[str], block: Column, value: str
     ``block`` must never fall along that order, and ``value`` must not be null. Only the last row gets null.
     """
     rows = df.withColumn("_block", block)
-    # Heads are whole rows so that both uses of the input need the same columns, and Spark computes it once.
+    # Both uses of the input compare whole rows. They then need the same columns, and Spark computes it only once.
     whole_row = F.struct(*order, *[column for column in df.columns if column not in order])
     heads = rows.groupBy("_block").agg(F.min(whole_row).alias("head"))
     following = heads.select("_block", F.lead(F.col("head")[value]).over(Window.orderBy("_block")).alias("_carried"))
-    local = rows.withColumn(name, F.lead(value).over(Window.partitionBy("_block").orderBy(*order)))
+    local = rows.withColumn(name, F.lead(value).over(Window.partitionBy("_block").orderBy(whole_row)))
     joined = lookup(local, following, ["_block"])
     return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_block", "_carried")
 

@@ -98,6 +98,26 @@ def _judge(undecided: DataFrame, cells: DataFrame, max_comparisons: float) -> Da
     )
 
 
+def _compare_sites(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``site`` of a cell ``here``, the totals of the sites within reach in the cells ``there``.
+
+    Only small cells are compared, so a cell's sites travel in one row and are unpacked where they are added up. The
+    pairs stand for far more work than their size shows, and are therefore dealt out to all cores first.
+    """
+    compared = lookup(members, pairs.select("here").distinct(), ["here"])
+    packed = materialize(compared.groupBy("here").agg(F.collect_list("a").alias("own")), "packed-cells")
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "here")
+    return (
+        lookup(lookup(pairs, packed, ["here"]), packed.toDF("there", "other"), ["there"])
+        .select(F.explode("own").alias("a"), "other")
+        .select("a", F.explode("other").alias("b"))
+        .where((F.col("a.site") != F.col("b.site")) & _within_reach("a.{axis} - b.{axis}"))
+        .select("a.site", *[f"b.{name}" for name in _TOTALS])
+        .groupBy("site")
+        .agg(*_combined_totals())
+    )
+
+
 def _totals_of_other_sites(sites: DataFrame, keys: Sequence[str], max_comparisons: int) -> DataFrame:
     """Per ``site``, the totals over all other sites within reach."""
     judged = []
@@ -110,16 +130,11 @@ def _totals_of_other_sites(sites: DataFrame, keys: Sequence[str], max_comparison
             break
     pairs = reduce(DataFrame.unionByName, judged)
     cells_of_site = F.explode(F.array([_cell(keys, level) for level in range(len(judged))]))
-    members = sites.select(cells_of_site, F.struct("site", *_AXES, *_TOTALS))
+    members = sites.select(cells_of_site.alias("here"), F.struct("site", *_AXES, *_TOTALS).alias("a"))
 
     taken = pairs.where(F.col("verdict") == "take").groupBy("here").agg(*_combined_totals())
-    taken = lookup(members.toDF("here", "a"), taken, ["here"]).select("a.site", *_TOTALS)
-
-    compared = pairs.where(F.col("verdict") == "compare").select("here", "there")
-    compared = lookup(compared, members.toDF("here", "a"), ["here"])
-    compared = lookup(compared, members.toDF("there", "b"), ["there"])
-    compared = compared.where((F.col("a.site") != F.col("b.site")) & _within_reach("a.{axis} - b.{axis}"))
-    compared = compared.select("a.site", *[f"b.{name}" for name in _TOTALS])
+    taken = lookup(members, taken, ["here"]).select("a.site", *_TOTALS)
+    compared = _compare_sites(pairs.where(F.col("verdict") == "compare").select("here", "there"), members)
     return taken.unionByName(compared).groupBy("site").agg(*_combined_totals())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.listings import clean_listings, dedupe_listings, dedupe_vehicles
 from forecourt.schemas import EXPORT_LINE_SCHEMA, LISTING_COLUMNS, MESSAGE_SCHEMA, RAW_LISTING_SCHEMA
+from forecourt.sources.lake import spread_if_narrow
 from forecourt.sources.topics import FolderTopic
 
 
@@ -22,7 +23,7 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return spread_if_narrow(self.spark.read.schema(schema).parquet(self.path(table)), self.path(table))
 
     def raw_listings(self) -> DataFrame:
         """The dealer listings as text, with paint and fuel."""
@@ -46,7 +47,7 @@ class Dataset:
 
     def raw_births(self) -> DataFrame:
         """The children born per year, as text."""
-        return self._read("yearly_births", "Year string, NumOfChildren string")
+        return self.spark.read.schema("Year string, NumOfChildren string").parquet(self.path("yearly_births"))
 
     def export_lines(self, market: str = "us") -> DataFrame:
         """The records of a market's CSV export."""
@@ -58,4 +59,5 @@ class Dataset:
 
     def stream(self, market: str = "us") -> DataFrame:
         """The messages of a market's topic as a stream."""
-        return FolderTopic(self.spark, self.path(f"{market}_ad_messages")).subscribe()
+        path = self.path(f"{market}_ad_messages")
+        return spread_if_narrow(FolderTopic(self.spark, path).subscribe(), path)

@@ -50,9 +50,9 @@ def ask_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def quick_sale_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the listings before 2020 which are gone within thirty days, and judge those of 2020."""
     listings = quick_sale.label_quick_sales(Dataset(spark, folder).listings())
-    model = quick_sale.fit_quick_sale_model(listings.where(F.col("firstSeen") < _TEST_YEAR_START))
+    model = quick_sale.QuickSaleModel.fit(listings.where(F.col("firstSeen") < _TEST_YEAR_START))
     unseen = listings.where(F.col("firstSeen").between(_TEST_YEAR_START, _TEST_YEAR_END))
-    return quick_sale.estimate_quick_sales(model, unseen).select("vin", "firstSeen", "SoldFast", "probability")
+    return model.estimate(unseen).select("vin", "firstSeen", "SoldFast", "probability")
 
 
 def ad_condition_model(spark: SparkSession, folder: str) -> DataFrame:

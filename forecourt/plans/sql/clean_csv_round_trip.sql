@@ -1,4 +1,4 @@
--- uses: clean_listings
+-- uses: clean_listings, listing_columns
 WITH cells AS (
     SELECT column_name, field
     FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM clean_listings)
@@ -6,8 +6,7 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    list_position(['vin', 'firstSeen', 'lastSeen', 'msrp', 'askPrice', 'mileage', 'isNew', 'brandName', 'modelName',
-                   'vf_ModelYear', 'vf_Seats', 'dealerId'], column_name) AS position,
+    position,
     CASE
         WHEN bool_and(field SIMILAR TO '[+-]?[0-9]+') AND count(TRY_CAST(field AS INTEGER)) = count(field) THEN 'int'
         WHEN bool_and(field SIMILAR TO '[+-]?[0-9]+') AND count(TRY_CAST(field AS BIGINT)) = count(field) THEN 'bigint'
@@ -17,6 +16,6 @@ SELECT
         ELSE 'string'
     END AS inferred_type,
     count(field) AS filled_rows,
-    count(*) AS total_rows
-FROM cells
-GROUP BY column_name
+    count(cells.column_name) AS total_rows
+FROM listing_columns LEFT JOIN cells USING (column_name)
+GROUP BY column_name, position

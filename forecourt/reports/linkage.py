@@ -9,7 +9,7 @@ how many vehicles would have fitted as well.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import fold
+from forecourt.functions.text import fold, has_content
 from forecourt.operators.joins import lookup
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads, with_numeric_year
@@ -24,18 +24,20 @@ _SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
 
 
 def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
-    cars = cars.replace(_SYNONYMS, subset=["paint", "fuel"]).dropna(subset=_KIND)
-    return cars.where((F.col("paint") != "") & (F.col("fuel") != "") & (F.col(reading) > 0))
+    """The cars with a known kind and a reading, with paint and fuel in the words that both sources share."""
+    known = cars.dropna(subset=_KIND).where(has_content(F.col("paint")) & has_content(F.col("fuel")) & (F.col(reading) > 0))
+    folded = known.withColumns({name: fold(name) for name in _KIND if name != "year"})
+    return folded.replace(_SYNONYMS, subset=["paint", "fuel"])
 
 
 def _last_dealer_sightings(raw_listings: DataFrame) -> DataFrame:
     """Each vehicle as a dealer last described it, with the paint and fuel that cleaning would drop."""
     details = ["vin", "firstSeen", "lastSeen", "mileage", "askPrice", "dealerId"]
-    kind = [fold("brandName"), fold("modelName"), clean_column("vf_ModelYear"), fold("color"), fold("vf_FuelType")]
+    kind = ["brandName", "modelName", clean_column("vf_ModelYear"), "color", "vf_FuelType"]
     sightings = raw_listings.select(*map(clean_column, details), *kind).toDF(*details, *_KIND)
-    sightings = _fully_described(sightings.dropna(subset=["vin", "firstSeen"]), "mileage")
     latest_first = [F.desc_nulls_last(name) for name in sightings.columns[1:]]
-    return top_rows(sightings, ["vin"], latest_first)
+    latest = top_rows(sightings, ["vin"], latest_first).dropna(subset=["vin", "firstSeen"])
+    return _fully_described(latest, "mileage")
 
 
 def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
@@ -50,8 +52,8 @@ def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles
     """
     fields = ["price", "year", "manufacturer", "model", "odometer", "fuel", "paint_color", "posting_date"]
     ads = materialize(with_numeric_year(latest_us_ads(messages, fields)), "current-ads")
-    ads = with_dealer_model(ads, raw_listings).withColumns({"paint": fold("paint_color"), "fuel": fold("fuel")})
-    ads = materialize(_fully_described(ads, "odometer").drop("model", "paint_color"), "described-ads")
+    ads = with_dealer_model(ads, raw_listings).withColumnRenamed("paint_color", "paint")
+    ads = materialize(_fully_described(ads, "odometer").drop("model"), "described-ads")
     ads = ads.withColumn("lowest_fit", F.col("odometer") - max_miles_since)
 
     listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")

@@ -24,8 +24,8 @@ def _mean_mileage() -> Column:
 
 
 def running_mileage_by_year(ads: DataFrame) -> DataFrame:
-    """The mean odometer reading per model year as the sellers write it, latest first."""
-    return ads.dropna(subset=["year"]).groupBy("year").agg(_mean_mileage()).orderBy(F.desc("year"))
+    """The mean odometer reading per model year as the sellers write it, so that ``2015.0`` is not ``2015``."""
+    return ads.dropna(subset=["year"]).groupBy("year").agg(_mean_mileage())
 
 
 def market_mileage(ads: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def market_mileage(ads: DataFrame) -> DataFrame:
 
 
 def condition_leaderboard(ads: DataFrame, condition: str = "excellent") -> DataFrame:
-    """Manufacturers ranked by their number of messages that state exactly this condition."""
-    counts = ads.where(F.col("condition") == condition).groupBy("manufacturer").agg(F.count("*").alias("NumOfCars"))
-    return counts.orderBy(F.desc("NumOfCars"), "manufacturer")
+    """Each manufacturer's number of messages that state exactly this condition."""
+    return ads.where(F.col("condition") == condition).groupBy("manufacturer").agg(F.count("*").alias("NumOfCars"))
 
 
 def state_counts(ads: DataFrame, size: str = "1 minute", slide: str = "30 seconds") -> DataFrame:
@@ -49,8 +48,8 @@ def _busiest_first() -> list[Column]:
 
 
 def ads_per_state(ads: DataFrame, size: str = "1 minute", slide: str = "30 seconds", k: int = 10) -> DataFrame:
-    """The ``k`` highest ``state_counts`` of all windows together, in order of time."""
-    return state_counts(ads, size, slide).orderBy(_busiest_first()).limit(k).orderBy("window.start", "state")
+    """The ``k`` highest ``state_counts`` of all windows together."""
+    return state_counts(ads, size, slide).orderBy(_busiest_first()).limit(k)
 
 
 def flatten_window(counts: DataFrame) -> DataFrame:

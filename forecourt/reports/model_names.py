@@ -75,10 +75,13 @@ def frequent_models(messages: DataFrame, min_share: float = 0.005, max_error: fl
     parts = items.groupBy(F.col("task") % _MERGE_GROUPS).agg(
         F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch")
     )
-    merged = parts.agg(F.sum("messages").alias("messages"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"))
+    # Spark cannot combine no sketches at all; grouping gives no row for an empty topic, where a plain total would.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.sum("messages").alias("messages"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
+    most_qualifying = math.ceil(1 / (min_share - max_error))
     return (
-        merged.where("messages > 0")
-        .select("messages", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - max_error))}))"))
+        merged.select("messages", F.expr(f"inline(approx_top_k_estimate(sketch, {most_qualifying}))"))
         .where(F.col("count") > cut * F.col("messages"))
         .withColumn("names", F.from_json("item", "array<string>"))
         .select(F.get("names", 0), F.get("names", 1), "count")

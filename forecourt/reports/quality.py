@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import is_real_price
+from forecourt.functions.records import once
 from forecourt.functions.text import has_content
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads
@@ -26,9 +27,8 @@ def inspect_listings(raw: DataFrame) -> DataFrame:
         "price_range": ~is_real_price("clean.askPrice"),
         "zero_mileage": (F.col("clean.mileage") == 0) & ~F.col("clean.isNew"),
     }
-    return raw.withColumn("clean", F.struct(*[clean_column(name).alias(name) for name in LISTING_COLUMNS])).withColumn(
-        "reasons", F.concat_ws(",", *[F.when(found, reason) for reason, found in faults.items()])
-    )
+    typed = raw.withColumn("clean", once(F.struct(*map(clean_column, LISTING_COLUMNS))))
+    return typed.withColumn("reasons", F.concat_ws(",", *[F.when(found, reason) for reason, found in faults.items()]))
 
 
 def conversion_audit(raw: DataFrame) -> DataFrame:

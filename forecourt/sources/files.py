@@ -35,6 +35,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def file_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
+    """The sizes of up to ``limit`` data files at or under ``path``."""
+    filesystem, location = locate(spark, path)
+    entries, sizes = filesystem.listFiles(location, True), []
+    while len(sizes) < limit and entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            sizes.append(entry.getLen())
+    return sizes
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse locations that are equal or nested, since replacing one would then destroy another."""
     folders = []

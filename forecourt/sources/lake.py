@@ -1,82 +1,46 @@
-"""Plain tables in the lake: header CSV as it is delivered, Parquet for everything that the jobs write."""
+"""Plain tables in the lake: deliveries as CSV or Parquet, and Parquet for everything that the jobs write."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.convert import convert
+from forecourt.sources import files
+from forecourt.sources.csv_files import read_csv
+from forecourt.sources.records import read_records
 
-# Spark reads an unquoted empty field as this marker, and the marker as null. A quoted empty field stays empty text.
-_MISSING = "\x00missing"
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": _MISSING, "enforceSchema": False}
-CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # Files with line breaks inside fields are read by one task each, so none may grow large.
-    "maxRecordsPerFile": 1_000_000,
-}
-
-# The types that a CSV column may be found to have, narrowest first. A column that fits none is text.
-_INFERABLE_TYPES = ("int", "bigint", "double", "date", "boolean")
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
-def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read header CSV with every column as text or, with ``infer``, in the narrowest type that fits all its rows."""
-    text = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "").csv(path)
-    if not infer:
-        return text
-    return text.select([convert(text[name], kind).alias(name) for name, kind in infer_types(text).items()])
-
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
-def _fits(text: Column, type_name: str) -> Column:
-    """Whether the text can become the type with nothing lost, which is stricter than the cleaning conversions."""
-    if type_name == "int":
-        return convert(text, "bigint").between(-(2**31), 2**31 - 1).eqNullSafe(True)
-    if type_name == "date":
-        return (F.length(text) == len("yyyy-MM-dd")) & convert(text, "date").isNotNull()
-    if type_name == "boolean":
-        return text.rlike(r"(?i)\A(?:true|false)\z")
-    return convert(text, type_name).isNotNull()
-
-
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """Find each text column's type in one pass over all rows.
-
-    Spark's own inference takes tokens such as ``12d`` for numbers and ``2019-05`` for a timestamp, which would
-    change identifiers and names on the way back from CSV.
-    """
 
-    def verdicts(values: Column) -> Column:
-        filled = values.isNotNull()
-        return F.array([F.bool_and(F.when(filled, _fits(values, kind))) for kind in _INFERABLE_TYPES])
-
-    found = text.agg(*[verdicts(text[name]) for name in text.columns]).first()
-    return {
-        name: next((kind for kind, fits in zip(_INFERABLE_TYPES, column) if fits), "string")
-        for name, column in zip(text.columns, found)
-    }
-
-
-def is_parquet(path: str) -> bool:
-    """Whether a delivery is Parquet rather than CSV, going by its name."""
+def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery whose columns are all text: Parquet if its name ends in ``.parquet``, else header CSV."""
-    return spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path)
+    return spread_if_narrow(spark.read.parquet(path), path) if _is_parquet(path) else read_csv(spark, path)
+
 
+def read_export_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The records of an ad export: from CSV files, or from a Parquet table that holds them already cut and numbered."""
+    lines = spark.read.parquet(path) if _is_parquet(path) else read_records(spark, path, separator)
+    return lines.select("line_id", "file_name", "line")
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a header CSV folder. Null is an empty field, and padding, quotes and line breaks are preserved."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+def spread_if_narrow(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows just read from a Parquet table out to all cores, if it has far too few pieces for them.
+
+    One task reads a whole row group, and would go on to parse it alone. Tables of many pieces are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    enough = cores // 4
+    sizes = files.file_sizes(rows.sparkSession, path, limit=enough)
+    pieces = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
+    return rows if pieces >= enough else rows.repartition(cores, F.col("_metadata.row_index"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

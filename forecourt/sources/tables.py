@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.ranking import top_rows
-from forecourt.sources import files
-from forecourt.sources.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, empty_table
+from forecourt.sources import csv_files, files
+from forecourt.sources.lake import empty_table
 
 
 class Versions:
@@ -140,7 +140,7 @@ class AppendTable:
         arranged = rows.hint("rebalance", *days).withColumn("batch", F.lit(batch))
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if self._csv:
-            writer.options(**CSV_WRITE_OPTIONS).partitionBy(*days, "batch").csv(self.path)
+            writer.options(**csv_files.WRITE_OPTIONS).partitionBy(*days, "batch").csv(self.path)
         else:
             writer.partitionBy(*days, "batch").parquet(self.path)
 
@@ -153,7 +153,10 @@ class AppendTable:
             return empty_table(self.spark, self._schema)
         paths = [self.path] if days is None else [f"{self.path}/{name}" for name in sorted(folders)]
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        rows = reader.options(**CSV_READ_OPTIONS).csv(paths) if self._csv else reader.parquet(*paths)
+        if self._csv:
+            rows = reader.options(**csv_files.READ_OPTIONS, **csv_files.KEEP_EMPTY_TEXT).csv(paths)
+        else:
+            rows = reader.parquet(*paths)
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         return rows.select(self._schema.names)

@@ -6,10 +6,11 @@ Whatever the transport, a message has ``msg_offset``, ``key``, ``value`` and ``t
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.ranking import top_rows
 from forecourt.schemas import MESSAGE_SCHEMA
 from forecourt.sources import files
 from forecourt.sources.tables import Versions
@@ -32,7 +33,7 @@ class Topic(Protocol):
         """All messages that the topic holds."""
 
     def read_snapshot(self) -> DataFrame:
-        """The messages of the batch that was published last."""
+        """The messages of the batch that was published last, with their position in it as ``msg_offset``."""
 
     def publish(self, messages: DataFrame, batch: int | None = None, snapshot: bool = False) -> None:
         """Send rows with a text ``key`` and ``value`` and a unique ``position``.
@@ -44,8 +45,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. ``options`` are the connector's, such as ``startingOffsets``.
 
-    Delivery is at least once. A stream's messages carry its batch number in the header ``batch``, by which consumers
-    can tell snapshots apart and recognise a replay.
+    Delivery is at least once. A stream's messages carry the headers ``batch`` and ``position``, by which consumers can
+    tell snapshots apart, put their rows in order and recognise a replay.
     """
 
     folder = None
@@ -62,10 +63,12 @@ class KafkaTopic:
         return from_kafka(self._records())
 
     def read_snapshot(self) -> DataFrame:
-        batch = F.try_element_at(F.map_from_entries("headers"), F.lit("batch")).cast("string").try_cast("bigint")
-        records = self._records().withColumn("batch", batch)
+        def header(name: str) -> Column:
+            return F.try_element_at(F.map_from_entries("headers"), F.lit(name)).cast("string").try_cast("bigint")
+
+        records = self._records().withColumns({"batch": header("batch"), "msg_offset": header("position")})
         last = records.where(F.col("batch") == records.select(F.max("batch")).scalar())
-        return from_kafka(last).dropDuplicates(["value"])
+        return top_rows(last, ["value"], [F.desc("timestamp")]).select("msg_offset", "key", "value", "timestamp")
 
     def publish(self, messages: DataFrame, batch: int | None = None, snapshot: bool = False) -> None:
         to_kafka(messages, batch).write.save(format="kafka", mode="append", topic=self.name, **self.options)
@@ -83,11 +86,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def to_kafka(messages: DataFrame, batch: int | None) -> DataFrame:
     """Outgoing messages in the columns of Spark's Kafka sink."""
-    records = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
-    if batch is None:
-        return records
-    header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch)).cast("binary").alias("value"))
-    return records.withColumn("headers", F.array(header))
+    columns = [F.col("key").cast("binary"), F.col("value").cast("binary")]
+    if batch is not None:
+        numbers = {"batch": F.lit(batch), "position": F.col("position")}
+        headers = [
+            F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+            for name, number in numbers.items()
+        ]
+        columns.append(F.array(headers).alias("headers"))
+    return messages.select(columns)
 
 
 class FolderTopic:

@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.operators.messages import combine_markets, decode_eu_ads, decode_us_ads
 from forecourt.reports import live
@@ -21,15 +22,16 @@ def start_vin_check(messages: DataFrame, topic: Topic, run: StreamRun) -> Stream
 
 def start_avg_mileage(messages: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
     """Keep publishing the all-time mean odometer reading per model year."""
-    return snapshots_to_topic(live.running_mileage_by_year(decode_us_ads(messages, ["year", "odometer"])), topic, run)
+    years = live.running_mileage_by_year(decode_us_ads(messages, ["year", "odometer"]))
+    return snapshots_to_topic(years, [F.desc("year")], topic, run)
 
 
 def start_condition_ranking(
     messages: DataFrame, topic: Topic, run: StreamRun, condition: str = "excellent"
 ) -> StreamJob:
     """Keep publishing the ranking of manufacturers by their ads in one condition."""
-    ads = decode_us_ads(messages, ["manufacturer", "condition"])
-    return snapshots_to_topic(live.condition_leaderboard(ads, condition), topic, run)
+    counts = live.condition_leaderboard(decode_us_ads(messages, ["manufacturer", "condition"]), condition)
+    return snapshots_to_topic(counts, [F.desc("NumOfCars"), "manufacturer"], topic, run)
 
 
 def start_ads_per_state(
@@ -40,13 +42,14 @@ def start_ads_per_state(
     Any late message may still change them, so no window is ever forgotten; ``start_closed_windows`` is the form with
     bounded state.
     """
-    return snapshots_to_topic(live.ads_per_state(decode_us_ads(messages, ["state"]), size, slide, k), topic, run)
+    busiest = live.ads_per_state(decode_us_ads(messages, ["state"]), size, slide, k)
+    return snapshots_to_topic(busiest, ["window", "state"], topic, run)
 
 
 def start_market_mileage(us_messages: DataFrame, eu_messages: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
     """Keep publishing the mean odometer reading per model year of both markets."""
     ads = combine_markets(decode_us_ads(us_messages, ["year", "odometer"]), decode_eu_ads(eu_messages))
-    return snapshots_to_topic(live.market_mileage(ads), topic, run)
+    return snapshots_to_topic(live.market_mileage(ads), ["market", F.desc("year")], topic, run)
 
 
 def start_closed_windows(

@@ -1,11 +1,11 @@
 """Starting streaming queries, and watching them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,9 +42,13 @@ class StreamJob:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def wait(self) -> None:
+        """Wait until the query ends, and raise its error if it failed."""
+        self.query.awaitTermination()
+
     def finish(self) -> DataFrame:
         """Wait until the query ends, and return its output."""
-        self.query.awaitTermination()
+        self.wait()
         return self.read()
 
 
@@ -87,18 +91,23 @@ def to_table(rows: DataFrame, table: AppendTable | UpsertTable, run: StreamRun)
     return StreamJob(start(rows, mode, echoed(table.write, run), run, table.path), table.read)
 
 
-def snapshots_to_topic(result: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
-    """Publish the whole of a running result after every batch, one JSON message per row in the result's order."""
+def snapshots_to_topic(result: DataFrame, order: Sequence[Column | str], topic: Topic, run: StreamRun) -> StreamJob:
+    """Publish the whole of a running result after every batch, as one JSON message per row in the given order."""
+
+    def send(rows: DataFrame, number: int) -> None:
+        messages = rows.select(F.monotonically_increasing_id(), F.lit(None), F.to_json(F.struct("*")))
+        topic.publish(messages.toDF("position", "key", "value"), number, snapshot=True)
 
     def publish(rows: DataFrame, number: int) -> None:
-        messages = rows.selectExpr("monotonically_increasing_id() position", "string(NULL) key", "to_json(struct(*)) value")
-        topic.publish(messages, number, snapshot=True)
+        # A sort samples its input first, which would update the state a second time if the rows were not kept.
+        with cached(rows):
+            echoed(send, run)(rows.orderBy(*order), number)
 
     def read() -> DataFrame:
         row = F.from_json(F.col("value").cast("string"), result.schema)
         return topic.read_snapshot().orderBy("msg_offset").select(row.alias("row")).select("row.*")
 
-    return StreamJob(start(result, "complete", echoed(publish, run), run, topic.folder), read)
+    return StreamJob(start(result, "complete", publish, run, topic.folder), read)
 
 
 def replies_to_topic(replies: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:

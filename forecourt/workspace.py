@@ -1,13 +1,16 @@
 """Working storage for intermediate results, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources import files
 
-_OWN_FOLDER = f"forecourt-{uuid4().hex}"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{_shared_root(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex[:12]}"
+    return f"{_SCOPE.get() or _shared_root(spark)}/forecourt-{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -37,7 +40,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this process made. DataFrames that read them can no longer be used."""
-    filesystem, own_folder = files.locate(spark, f"{_shared_root(spark)}/{_OWN_FOLDER}")
-    filesystem.delete(own_folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables of a block in a new folder, and remove that folder at its end.
+
+    Results that still read from scratch tables must be used up inside the block.
+    """
+    own_folder = scratch_folder(spark, "run")
+    token = _SCOPE.set(own_folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        filesystem, location = files.locate(spark, own_folder)
+        filesystem.delete(location, True)

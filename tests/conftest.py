@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_folder
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,3 +28,18 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_awkward_folder(tmp_path_factory.mktemp("empty"), size=0)
