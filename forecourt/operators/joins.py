@@ -1,6 +1,7 @@
 """A join for keys that may be null or hot."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with the same keys, null matching null.
 
-    Nothing is assumed about the table's size: Spark broadcasts it if it measures small, and otherwise splits the
-    partitions of hot keys among many tasks. It only splits a join that has a shuffle of its own on both sides, which
-    a table just aggregated on the same keys would lack. Joining on the keys' hash as well ensures that shuffle, and
-    lets the sort compare one number instead of several names.
+    Nothing is assumed about the table's size: adaptive execution broadcasts it if it measures small, and otherwise
+    splits the partitions of hot keys among many tasks. But it only splits a join that has a shuffle of its own on both
+    sides, which a side just grouped or joined on the same keys would lack. The join therefore also compares a hash of
+    the keys whose seed differs from join to join. That forces the shuffle, and lets the sort compare a single number.
     """
     twins = {key: f"_key_{key}" for key in keys}
-    same_hash = f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})"
+    seed = crc32(repr((rows.columns, table.columns)).encode())
+    same_hash = f"xxhash64({seed}, {', '.join(twins)}) = xxhash64({seed}, {', '.join(twins.values())})"
     condition = " AND ".join([same_hash, *(f"{key} <=> {twin}" for key, twin in twins.items())])
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())

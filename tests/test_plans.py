@@ -39,7 +39,7 @@ def test_duplicates_are_dropped_before_the_shuffle(clean_table):
     assert re.search(r"WindowGroupLimit .* 1, Partial", below_shuffle)
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
+def test_a_hot_key_is_split_although_the_table_was_just_grouped_or_joined_on_it(spark):
     rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 != 0, F.col("id")).alias("key"), F.sha2(F.hex("id"), 256))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,7 +48,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, small_limits):
-        assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"], "left"))
+        counts = rows.groupBy("key").count()
+        for table in (counts, lookup(counts, counts.toDF("key", "again"), ["key"])):
+            assert "skew=true" in final_plan(lookup(rows, table, ["key"], "left"))
 
 
 def test_filters_and_column_choices_reach_the_scan_of_the_clean_table(clean_table):
