@@ -15,6 +15,7 @@ from forecourt.jobs.dashboard import ReportSettings
 from forecourt.models.prices import estimate_ask_prices
 from forecourt.operators.listings import clean_listings, dedupe_listings
 from forecourt.plans.catalog import all_queries
+from forecourt.reports.live import region_bursts
 from forecourt.schemas import EU_AD_FIELDS, EU_TOPIC, US_AD_FIELDS, US_TOPIC
 from forecourt.sources import files
 from forecourt.sources.lake import read_export_lines, read_raw
@@ -84,17 +85,47 @@ class Export:
         return read_export_lines(spark, self.export, "\r\n" if self.crlf else None)
 
 
+@dataclass(frozen=True)
+class Result:
+    """Where a result goes: to a new Parquet table, or else its first rows to the console."""
+
+    output: str | None = None
+    preview_rows: int = 20
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Write or print the rows."""
+        if self.output:
+            rows.write.parquet(self.output)
+        else:
+            rows.show(self.preview_rows, truncate=False)
+
+
 @_command
-def query(spark: SparkSession, name: str, folder: str, output: str | None = None, preview_rows: int = 20) -> None:
-    """Run a ready-made query over a data folder, and print its start or write it to a new Parquet table."""
+def query(spark: SparkSession, name: str, folder: str, result: Result) -> None:
+    """Run a ready-made query over a data folder."""
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name}. Choose from: {', '.join(queries)}")
-    result = queries[name](spark, folder)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(preview_rows, truncate=False)
+    result.deliver(queries[name](spark, folder))
+
+
+@_command
+def read_table(
+    spark: SparkSession,
+    kind: Literal["listings", "curves", "current-ads", "feed-health", "state-vehicles", "region-bursts"],
+    table: str,
+    result: Result,
+) -> None:
+    """Read the present rows of a table that a job stores in versions."""
+    readers = {
+        "listings": lambda: deliveries.ListingTable(spark, table).read(),
+        "curves": lambda: deliveries.PriceCurveStore(spark, table).curves(),
+        "current-ads": lambda: lake.current_ads_table(spark, table).read(),
+        "feed-health": lambda: monitors.feed_health_table(spark, table).read(),
+        "state-vehicles": lambda: monitors.state_vehicles_table(spark, table).read(),
+        "region-bursts": lambda: region_bursts(monitors.region_activity_table(spark, table).read()),
+    }
+    result.deliver(readers[kind]())
 
 
 @_command
@@ -140,23 +171,21 @@ def publish(spark: SparkSession, clean_table: str, store: Serving, settings: Rep
 
 
 @_command
-def price_curve(spark: SparkSession, store: Serving, model: str, preview_rows: int = 100) -> None:
-    """Print one model's curve from the published price table."""
-    dashboard.published_price_curve(spark, store.open(), model).show(preview_rows, truncate=False)
+def price_curve(spark: SparkSession, store: Serving, model: str, result: Result) -> None:
+    """Read one model's curve from the published price table."""
+    result.deliver(dashboard.published_price_curve(spark, store.open(), model))
 
 
 @_command
 def merge_delivery(spark: SparkSession, raw_listings: str, table: str) -> None:
     """Upsert a delivery into the listing table."""
-    deliveries.merge_delivery(clean_listings(read_raw(spark, raw_listings)), table).groupBy("action").count().show()
+    deliveries.ListingTable(spark, table).merge(clean_listings(read_raw(spark, raw_listings)))
 
 
 @_command
-def refresh_curves(spark: SparkSession, raw_listings: str, delivery_name: str, curves: str) -> None:
+def refresh_curves(spark: SparkSession, raw_listings: str, delivery_name: str, table: str) -> None:
     """Add a delivery to the stored price curves, unless one of that name is already in."""
-    store = deliveries.PriceCurveStore(spark, curves)
-    store.add(clean_listings(read_raw(spark, raw_listings)), delivery_name)
-    store.curves().show()
+    deliveries.PriceCurveStore(spark, table).add(clean_listings(read_raw(spark, raw_listings)), delivery_name)
 
 
 @_command
@@ -186,10 +215,10 @@ def train_ask_price(spark: SparkSession, clean_table: str, model: str) -> None:
 
 
 @_command
-def price_listings(spark: SparkSession, raw_listings: str, model: str, output: str) -> None:
-    """Write a delivery's listings to a new table with the estimates of a saved asking-price model."""
+def price_listings(spark: SparkSession, raw_listings: str, model: str, result: Result) -> None:
+    """Estimate the prices of a delivery's listings with a saved asking-price model."""
     listings = dedupe_listings(clean_listings(read_raw(spark, raw_listings)))
-    estimate_ask_prices(PipelineModel.load(model), listings).write.parquet(output)
+    result.deliver(estimate_ask_prices(PipelineModel.load(model), listings))
 
 
 @_command

@@ -3,24 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.listings import dedupe_listings, merge_listings
+from forecourt.operators.listings import dedupe_listings, listing_changes
 from forecourt.reports import price_curves, volumes
+from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY
 from forecourt.sources.lake import write_table
-from forecourt.sources.tables import Versions
+from forecourt.sources.tables import UpsertTable, Versions
+from forecourt.workspace import materialize
 
 
-def merge_delivery(delivery: DataFrame, table_path: str) -> DataFrame:
-    """Upsert clean sightings into the listing table, which the first delivery creates. Returns the merged table.
+class ListingTable:
+    """The stored listings, one row per ``vin`` and ``firstSeen``, into which deliveries are merged.
 
-    The result is written as a new version beside the old one, so a stop leaves one or the other and never a mix.
+    A merge writes only the rows that it changes, and they become visible together, so its output is as small as the
+    delivery and a stop leaves the old table or the new one. Every ``rewrite_every``-th merge makes a new full copy.
     """
-    table = Versions(delivery.sparkSession, table_path)
-    delivered = dedupe_listings(delivery)
-    if table.newest() < 0:
-        table.write(delivered.withColumn("action", F.lit("inserted")))
-    else:
-        table.write(merge_listings(table.read_newest(), delivered))
-    return table.read_newest()
+
+    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 10):
+        self._rows = UpsertTable(spark, path, LISTING_KEY, [F.desc("delivery")], merge_every=rewrite_every)
+
+    def merge(self, sightings: DataFrame) -> None:
+        """Upsert a delivery of clean sightings. The first one creates the table."""
+        number = self._rows.last_batch() + 1
+        if number == 0:
+            changes = dedupe_listings(sightings).withColumn("action", F.lit("inserted"))
+        else:
+            delivered = materialize(dedupe_listings(sightings), "delivery")
+            changes = listing_changes(self._rows.read(keys_of=delivered), delivered)
+        self._rows.write(changes.withColumn("delivery", F.lit(number)), number)
+
+    def read(self) -> DataFrame:
+        """All listings, with the ``action`` of the last merge: ``inserted``, ``updated`` or ``kept``."""
+        action = F.when(F.col("delivery") == self._rows.last_batch(), F.col("action")).otherwise("kept")
+        return self._rows.read().select(*LISTING_COLUMNS, action.alias("action"))
 
 
 class PriceCurveStore:

@@ -30,26 +30,24 @@ def _contract(edges: DataFrame) -> DataFrame:
     return merged.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` the smallest node of its ``component``, and the component's ``size``.
+def connected_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each member the smallest node in the ``component`` of its ``node``, and that component's ``size``.
 
-    ``links`` has the two ends ``a`` and ``b``. Edges point from a larger node to a smaller one and are rewired until
-    every component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Even a chain
-    takes only logarithmically many passes, the edges never grow in number, and no node's neighbours are gathered.
+    The size counts members, of which a node may have many. ``links`` has the two ends ``a`` and ``b``. Edges point
+    from a larger node to a smaller one and are rewired until every component is a star (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014). Even a long chain takes few passes, the edges never grow in number,
+    and no node's neighbours are gathered in one place.
     """
-    edges = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"), F.lit(True).alias("moved")
-    )
-    edges = materialize(edges, "edges")
-    while not edges.where("moved").isEmpty():
+    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
+    edges = materialize(edges.toDF("child", "parent").distinct(), "edges")
+    while True:
         edges = materialize(_contract(edges), "edges")
+        if edges.where("moved").isEmpty():
+            break
 
-    sizes = edges.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    rooted = nodes.join(edges.withColumnRenamed("child", "node"), "node", "left")
-    rooted = rooted.select("node", F.coalesce("parent", "node").alias("parent"))
-    return lookup(rooted, sizes, ["parent"], "left").select(
-        "node", F.col("parent").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
-    )
+    rooted = lookup(members, edges.select(F.col("child").alias("node"), "parent"), ["node"], "left")
+    rooted = rooted.select(*members.columns, F.coalesce("parent", "node").alias("component"))
+    return lookup(rooted, rooted.groupBy("component").agg(F.count("*").alias("size")), ["component"])
 
 
 def _flow_shares(edges: DataFrame) -> DataFrame:

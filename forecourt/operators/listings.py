@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.convert import convert
 from forecourt.functions.text import empty_to_null
+from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_rows
 from forecourt.schemas import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES
 
@@ -56,23 +57,14 @@ def plausible_mileage(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("isNew") | (F.col("mileage") != 0))
 
 
-def merge_listings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Upsert delivered listings into stored ones; ``action`` says ``inserted``, ``updated`` or ``kept``.
+def listing_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered listings that alter the stored ones, with the ``action`` ``inserted`` or ``updated``.
 
-    A delivered listing replaces the stored one unless it was last seen earlier. Both sides hold each key once, so the
-    join has no hot keys.
+    A delivered listing replaces the stored one of its key unless it was last seen earlier, null being the earliest.
     """
-    details = [name for name in LISTING_COLUMNS if name not in LISTING_KEY]
-
-    def side(listings: DataFrame, name: str) -> DataFrame:
-        return listings.select(F.struct(*LISTING_KEY).alias("key"), F.struct(*details).alias(name))
-
-    old, new = F.col("old"), F.col("new")
-    replaces = new.isNotNull() & (old["lastSeen"].isNull() | (new["lastSeen"] >= old["lastSeen"]))
-    action = F.when(old.isNull(), "inserted").when(replaces & (new != old), "updated").otherwise("kept")
-    return (
-        side(stored, "old")
-        .join(side(delivered, "new"), "key", "full")
-        .select("key", F.when(replaces, new).otherwise(old).alias("row"), action.alias("action"))
-        .select("key.*", "row.*", "action")
-    )
+    new = F.struct(*[name for name in LISTING_COLUMNS if name not in LISTING_KEY])
+    old = F.col("old")
+    is_current = old["lastSeen"].isNull() | (F.col("lastSeen") >= old["lastSeen"])
+    action = F.when(old.isNull(), "inserted").when(is_current & (new != old), "updated")
+    matched = lookup(delivered, stored.select(*LISTING_KEY, new.alias("old")), LISTING_KEY, "left")
+    return matched.select(*LISTING_COLUMNS, action.alias("action")).dropna(subset=["action"])

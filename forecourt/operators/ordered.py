@@ -1,7 +1,7 @@
 """Exact calculations along an order, for groups too large to sort in one task.
 
-Each cuts the order into blocks. Rows are only sorted within their block, and one summary row per block carries what
-the other blocks need to know.
+Each cuts the order into blocks, and rows are only sorted within their block. What a block must know about the others
+is worked out from one summary row per block, and reaches it as one extra row that is dropped again afterwards.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,52 +9,62 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.workspace import materialize
+
+# A 64-bit position is cut into digits. These are their widths from the lowest up, without the leading digit.
+_DIGITS_IN_GROUP = (20, 22)
+_DIGITS_IN_TABLE = (18, 19, 19)
+_LAST_LEADING_DIGIT = 2 ** (63 - sum(_DIGITS_IN_TABLE)) - 1
 
-# A 64-bit position is cut into three digits of at most 22 bits; these are the widths of the lower two.
-_POSITION_BITS = (20, 22)
 # A block of numbers spans about 3% of their magnitude, which makes at most 46,000 blocks of all doubles.
 _BLOCKS_PER_LOG_UNIT = 32
 
 
 def rows_before(keys: Sequence[str], order: str) -> WindowSpec:
-    """The window of the rows with the same keys that come strictly before the current one."""
+    """The window of the rows with the same keys that come strictly before the current one. Null comes first."""
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def max_before(df: DataFrame, keys: Sequence[str], position: str, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` among the rows of the group at a smaller ``position``; null for the first row.
 
-    ``position`` is a bigint that is unique within its group, so no window holds more than 2**22 rows.
+    Without ``keys`` the whole table is one group. ``position`` is a bigint that is unique within its group. Blocks
+    nest by its digits, so no window holds more than about four million rows.
     """
 
-    def scan(rows: DataFrame, order: str, widths: Sequence[int]) -> DataFrame:
-        if not widths:
+    def carried_into(summaries: DataFrame, block: str, digits: Sequence[int]) -> DataFrame:
+        if keys or digits:
+            return scan(summaries, block, digits).select(*keys, block, F.col(name).alias(value)).dropna(subset=[value])
+        later_blocks = F.explode(F.sequence(F.col(block) + 1, F.lit(_LAST_LEADING_DIGIT + 1)))
+        return summaries.withColumn(block, later_blocks)
+
+    def scan(rows: DataFrame, order: str, digits: Sequence[int]) -> DataFrame:
+        if not digits:
             return rows.withColumn(name, F.max(value).over(rows_before(keys, order)))
-        block = f"_block{len(widths)}"
-        rows = rows.withColumn(block, F.shiftright(order, widths[0]))
+        block = f"_block{len(digits)}"
+        rows = rows.withColumn(block, F.shiftright(order, digits[0]))
         summaries = rows.groupBy(*keys, block).agg(F.max(value).alias(value))
-        carried = scan(summaries, block, widths[1:]).select(*keys, block, F.col(name).alias("_carried"))
-        local = rows.withColumn(name, F.max(value).over(rows_before([*keys, block], order)))
-        joined = lookup(local, carried, [*keys, block])
-        return joined.withColumn(name, F.greatest(name, "_carried")).drop(block, "_carried")
-
-    return scan(df, position, _POSITION_BITS)
-
-
-def next_in_order(df: DataFrame, order: Sequence[str], block: Column, value: str, name: str) -> DataFrame:
-    """Add the ``value`` of the next row of the whole table, lined up by ``order`` with nulls first.
-
-    ``block`` must never fall along that order, and ``value`` must not be null. Only the last row gets null.
-    """
-    rows = df.withColumn("_block", block)
-    # Both uses of the input compare whole rows. They then need the same columns, and Spark computes it only once.
-    whole_row = F.struct(*order, *[column for column in df.columns if column not in order])
-    heads = rows.groupBy("_block").agg(F.min(whole_row).alias("head"))
-    following = heads.select("_block", F.lead(F.col("head")[value]).over(Window.orderBy("_block")).alias("_carried"))
-    local = rows.withColumn(name, F.lead(value).over(Window.partitionBy("_block").orderBy(whole_row)))
-    joined = lookup(local, following, ["_block"])
-    return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_block", "_carried")
+        both = rows.unionByName(carried_into(summaries, block, digits[1:]), allowMissingColumns=True)
+        scanned = both.withColumn(name, F.max(value).over(rows_before([*keys, block], order)))
+        return scanned.dropna(subset=[order]).drop(block)
+
+    return scan(df, position, _DIGITS_IN_GROUP if keys else _DIGITS_IN_TABLE)
+
+
+def next_in_order(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the next row of the whole table, lined up by the unique ``order`` with nulls first."""
+    # Stored, because Spark draws the bounds of ranges from a sample and another run might draw others.
+    rows = materialize(df.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()), "ranges")
+    heads = rows.where("_block > 0").groupBy("_block").agg(F.min(F.struct(*order, value)).alias("head"))
+    # A range may be empty, so a head goes to every earlier block and not just to the previous one.
+    earlier_blocks = F.explode(F.sequence(F.lit(0), F.col("_block") - 1))
+    carried = heads.select("head.*", earlier_blocks.alias("_block"), F.lit(True).alias("_carried"))
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.lead(value).over(Window.partitionBy("_block").orderBy(*order)))
+        .where("_carried IS NULL")
+        .drop("_block", "_carried")
+    )
 
 
 def running_weights(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -62,22 +72,21 @@ def running_weights(histogram: DataFrame, keys: Sequence[str], value: str) -> Da
 
     The histogram has one row per group and finite number ``value``.
     """
-    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
-    rows = histogram.withColumn("_block", block)
-
-    def weight_in(window: WindowSpec) -> Column:
-        return F.coalesce(F.sum("weight").over(window), F.lit(0))
-
-    summaries = rows.groupBy(*keys, "_block").agg(F.sum("weight").alias("weight"))
-    carried = summaries.select(
-        *keys,
-        "_block",
-        weight_in(rows_before(keys, "_block")).alias("_carried"),
-        weight_in(Window.partitionBy(*keys)).alias("total"),
+    rows = histogram.withColumn("_block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT))
+    block = [*keys, "_block"]
+    weight = F.sum("weight")
+    carried = rows.groupBy(block).agg(weight.alias("weight")).select(
+        *block,
+        F.coalesce(weight.over(rows_before(keys, "_block")), F.lit(0)).alias("weight"),
+        weight.over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    before = rows_before(block, value)
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({"below": weight.over(before), "total": F.first("_total").over(before)})
+        .dropna(subset=[value])
+        .drop("_block", "_total")
     )
-    local = rows.withColumn("below", weight_in(rows_before([*keys, "_block"], value)))
-    joined = lookup(local, carried, [*keys, "_block"])
-    return joined.withColumn("below", F.col("below") + F.col("_carried")).drop("_block", "_carried")
 
 
 def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -91,10 +100,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: M
 
     Unlike ``percentile``, this never holds all values of a group in the memory of one task.
     """
-    below = F.col("below")
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(below <= rank, F.col(value)))
+        return F.max(F.when(F.col("below") <= rank, F.col(value)))
 
     def quantile(fraction: float) -> Column:
         rank = (F.col("total") - 1) * fraction

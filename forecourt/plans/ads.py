@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import feeds
 from forecourt.operators import messages
-from forecourt.operators.listings import dedupe_vehicles
 from forecourt.plans.dataset import Dataset
 from forecourt.reports import classifieds, fraud, linkage, markets, model_names, quality
 from forecourt.schemas import EU_AD_FIELDS, EU_TOPIC, US_AD_FIELDS, US_TOPIC
@@ -104,8 +103,7 @@ def us_eu_market_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def suspicious_ad_scores(spark: SparkSession, folder: str) -> DataFrame:
     """US ads ranked by signs of fraud in their VIN, price, mileage and reposting."""
     data = Dataset(spark, folder)
-    sightings = data.sightings()
-    return fraud.suspicious_ad_scores(data.messages(), sightings, dedupe_vehicles(sightings, upto="vf_ModelYear"))
+    return fraud.suspicious_ad_scores(data.messages(), data.vehicles(upto="vf_ModelYear"))
 
 
 def link_ads_to_listings(spark: SparkSession, folder: str) -> DataFrame:

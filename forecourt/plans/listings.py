@@ -49,6 +49,7 @@ def listing_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_listing_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Store the listings, upsert the next delivery, and show what happened to each row."""
-    data, table = Dataset(spark, folder), scratch_folder(spark, "listing-table")
-    deliveries.merge_delivery(data.sightings(), table)
-    return deliveries.merge_delivery(data.delivery(), table)
+    data, table = Dataset(spark, folder), deliveries.ListingTable(spark, scratch_folder(spark, "listing-table"))
+    table.merge(data.sightings())
+    table.merge(data.delivery())
+    return table.read()

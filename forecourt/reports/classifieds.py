@@ -36,15 +36,21 @@ def vin_year_mismatches(messages: DataFrame) -> DataFrame:
 def repost_clusters(messages: DataFrame) -> DataFrame:
     """Group the ads that are chained together by shared photos or VINs; a cluster is named by its smallest id.
 
-    Each ad is linked to the first ad with the same photo or VIN, not to all of them, so there are at most two links
-    per ad however popular a photo is.
+    A photo or VIN is represented by the first ad that uses it. An ad sits at the representative of one of its two
+    marks and links that to the other's, so the graph has at most one edge per ad however popular a photo is, and none
+    for a plain repost.
     """
     marks = F.array(empty_to_null(F.col("image_url")), identifying_vin(F.col("VIN")))
     ads = materialize(latest_us_ads(messages, ["VIN", "image_url"]).select("id", marks.alias("marks")), "ad-marks")
-    marked = ads.select(F.col("id").alias("a"), F.posexplode("marks").alias("kind", "mark")).dropna()
-    shared = marked.groupBy("kind", "mark").agg(F.min("a").alias("b"), F.count("*").alias("ads")).where("ads > 1")
-    links = lookup(marked, shared, ["kind", "mark"])
-    return connected_components(ads.select(F.col("id").alias("node")), links).toDF("id", "cluster_id", "cluster_size")
+    marked = ads.select("id", F.posexplode("marks").alias("kind", "mark")).dropna()
+    shared = marked.groupBy("kind", "mark").agg(F.min("id").alias("first"), F.count("*").alias("ads")).where("ads > 1")
+    firsts = lookup(marked, shared, ["kind", "mark"]).select("id", "first")
+    ends = firsts.unionByName(ads.select("id"), allowMissingColumns=True).groupBy("id").agg(
+        F.coalesce(F.min("first"), "id").alias("a"), F.max("first").alias("b")
+    )
+    ends = materialize(ends, "ad-links")
+    clusters = connected_components(ends.select("id", F.col("a").alias("node")), ends)
+    return clusters.select("id", F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
 
 
 def nearby_rival_ads(messages: DataFrame, radius_km: float = 50.0) -> DataFrame:

@@ -42,11 +42,11 @@ _CAR_KEY = ("manufacturer", "matched_model", "year")
 
 
 def _market_prices(vehicles: DataFrame) -> DataFrame:
-    """The dealers' median used price of each model and year that they offer often enough."""
+    """The dealers' median used price per model and year; null where they offer too few cars to tell."""
     used = vehicles.where(~F.col("isNew") & is_real_price("askPrice"))
     prices = used.select(fold("brandName"), fold("modelName"), "vf_ModelYear", "askPrice").toDF(*_CAR_KEY, "askPrice")
-    medians = exact_quantiles(prices.dropna(), _CAR_KEY, "askPrice", {"market_price": 0.5})
-    return medians.where(F.col("total") >= _MIN_DEALER_CARS).drop("total")
+    medians = exact_quantiles(prices, _CAR_KEY, "askPrice", {"median": 0.5}).dropna()
+    return medians.select(*_CAR_KEY, F.when(F.col("total") >= _MIN_DEALER_CARS, F.col("median")).alias("market_price"))
 
 
 def _shared_use(ads: DataFrame, mark: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _warning_signs() -> dict[str, Column]:
     }
 
 
-def suspicious_ad_scores(messages: DataFrame, sightings: DataFrame, vehicles: DataFrame) -> DataFrame:
+def suspicious_ad_scores(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every current US ad with a ``score`` from 0 to 1 and the ``reasons`` for it, most suspicious first."""
     fields = ["price", "year", "manufacturer", "model", "odometer", "VIN", "image_url", "state", "posting_date"]
     ads = with_numeric_year(latest_us_ads(messages, fields)).withColumns(
@@ -91,7 +91,9 @@ def suspicious_ad_scores(messages: DataFrame, sightings: DataFrame, vehicles: Da
     )
     ads = materialize(ads.drop("image_url"), "current-ads")
 
-    evidence = lookup(with_dealer_model(ads, sightings), _market_prices(vehicles), _CAR_KEY, "left")
+    market = materialize(_market_prices(vehicles), "market-prices")
+    dealer_names = market.select("manufacturer", "matched_model").toDF("brandName", "modelName")
+    evidence = lookup(with_dealer_model(ads, dealer_names), market, _CAR_KEY, "left")
     for mark in ("vehicle", "photo"):
         evidence = lookup(evidence, _shared_use(ads, mark), [mark], "left")
 

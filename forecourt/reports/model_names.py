@@ -1,4 +1,7 @@
-"""The free-text model names of classified ads: which are common, and which dealer model each one means."""
+"""The free-text model names of classified ads: which are common, and which dealer model each one means.
+
+``dealer_names`` is any table with the dealers' ``brandName`` and ``modelName``.
+"""
 
 import math
 
@@ -22,14 +25,14 @@ def _folded_names(rows: DataFrame, brand: str, model: str) -> DataFrame:
     return rows.select(fold(brand), fold(model)).toDF(*NAME_KEY).where("manufacturer <> '' AND model <> ''")
 
 
-def resolve_models(spellings: DataFrame, sightings: DataFrame, max_edits: int = 2) -> DataFrame:
+def resolve_models(spellings: DataFrame, dealer_names: DataFrame, max_edits: int = 2) -> DataFrame:
     """Add the dealers' ``matched_model`` and its edit ``distance`` to distinct, normalised manufacturers and models.
 
     Sellers append trim words, so a text is also tried up to each of its spaces and commas. The closest name of the
     same brand wins, then the longest; both columns are null if none is within ``max_edits``.
     """
     spellings = materialize(spellings, "spellings")
-    catalogue = _folded_names(sightings.select("brandName", "modelName").distinct(), "brandName", "modelName")
+    catalogue = _folded_names(dealer_names.select("brandName", "modelName").distinct(), "brandName", "modelName")
     catalogue = materialize(catalogue.distinct().withColumnRenamed("model", "name"), "catalogue")
 
     # A form that outgrows the brand's longest name by more than the allowed edits cannot match any of them.
@@ -47,17 +50,17 @@ def resolve_models(spellings: DataFrame, sightings: DataFrame, max_edits: int =
     return lookup(spellings, matches, NAME_KEY, "left")
 
 
-def with_dealer_model(ads: DataFrame, sightings: DataFrame) -> DataFrame:
+def with_dealer_model(ads: DataFrame, dealer_names: DataFrame) -> DataFrame:
     """Ads with normalised names, and with the dealers' name for their model as ``matched_model`` where there is one."""
     ads = ads.withColumns({name: fold(name) for name in NAME_KEY})
     spellings = ads.select(*NAME_KEY).where("model <> ''").distinct()
-    return lookup(ads, resolve_models(spellings, sightings).drop("distance"), NAME_KEY, "left")
+    return lookup(ads, resolve_models(spellings, dealer_names).drop("distance"), NAME_KEY, "left")
 
 
-def match_ad_models(messages: DataFrame, sightings: DataFrame, max_edits: int = 2) -> DataFrame:
+def match_ad_models(messages: DataFrame, dealer_names: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every spelling of make and model in the US ads, with its number of messages and the dealer model it means."""
     names = _folded_names(decode_us_ads(messages, NAME_KEY), *NAME_KEY)
-    return resolve_models(names.groupBy(*NAME_KEY).agg(F.count("*").alias("NumOfAds")), sightings, max_edits)
+    return resolve_models(names.groupBy(*NAME_KEY).agg(F.count("*").alias("NumOfAds")), dealer_names, max_edits)
 
 
 def frequent_models(messages: DataFrame, min_share: float = 0.005, max_error: float = 0.001) -> DataFrame:

@@ -49,8 +49,7 @@ def price_decline(totals: DataFrame, per_model: bool = True) -> DataFrame:
         curve = Window.partitionBy(*CURVE_KEY).orderBy("vf_ModelYear")
         points = points.withColumn("NextPrice", F.lead("AvgPrice").over(curve))
     else:
-        initials = F.substring("modelName", 1, 2)
-        points = next_in_order(points, POINT_KEY, initials, "AvgPrice", "NextPrice")
+        points = next_in_order(points, POINT_KEY, "AvgPrice", "NextPrice")
     return points.withColumn("PriceDiff", F.col("AvgPrice") - F.col("NextPrice")).drop("NextPrice")
 
 

@@ -1,5 +1,8 @@
 """Questions about paths, on whichever file system the cluster is configured for."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,23 +30,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of the entries in a folder; none if the folder does not exist."""
     filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+    if filesystem.exists(location):
+        yield from (entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def file_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
-    """The sizes of up to ``limit`` data files at or under ``path``."""
-    filesystem, location = locate(spark, path)
-    entries, sizes = filesystem.listFiles(location, True), []
-    while len(sizes) < limit and entries.hasNext():
-        entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            sizes.append(entry.getLen())
-    return sizes
+def row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share the reading of it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(locate(spark, parquet_file)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

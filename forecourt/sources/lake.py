@@ -8,7 +8,8 @@ from forecourt.sources import files
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.records import read_records
 
-_ROW_GROUP_BYTES = 128 * 2**20
+# An extra shuffle pays off if it puts at least this many times more cores to work.
+_MIN_GAIN = 4
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,15 +33,15 @@ def read_export_lines(spark: SparkSession, path: str, separator: str | None = No
 
 
 def spread_if_narrow(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows just read from a Parquet table out to all cores, if it has far too few pieces for them.
+    """Deal the rows just read from ``path`` out to all cores, if it is one Parquet file with far too few row groups.
 
-    One task reads a whole row group, and would go on to parse it alone. Tables of many pieces are left as they are.
+    One task reads a whole row group, and would go on to parse it alone. Any other table is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores // 4
-    sizes = files.file_sizes(rows.sparkSession, path, limit=enough)
-    pieces = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
-    return rows if pieces >= enough else rows.repartition(cores, F.col("_metadata.row_index"))
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.is_file(spark, path) and files.row_groups(spark, path) * _MIN_GAIN <= cores:
+        return rows.repartition(cores, F.col("_metadata.row_index"))
+    return rows
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every write is addressed by a number, usually that of the micro-batch. Writing a
 earlier attempt left, which is what makes a replay after a stop harmless.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -11,35 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_rows
 from forecourt.sources import csv_files, files
 from forecourt.sources.lake import empty_table
 
 
 class Versions:
-    """Numbered Parquet folders, ``version=N``, of which readers only see the completely written ones."""
+    """Numbered Parquet folders, ``version=N``, of which readers only see the completely written ones.
+
+    With a ``schema``, a table without versions reads as empty; without one, that is an error.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        self._spark = spark
+        self._path = path
+        self._schema = schema
         self._written_here: set[int] = set()
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/version={number}"
+        return f"{self._path}/version={number}"
 
     def _started(self) -> list[int]:
-        names = files.child_names(self.spark, self.path)
+        names = files.child_names(self._spark, self._path)
         return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
 
     def _is_complete(self, number: int) -> bool:
-        return files.is_complete(self.spark, self._folder(number))
+        return files.is_complete(self._spark, self._folder(number))
 
-    def complete(self, after: int = -1, before: float = float("inf")) -> list[int]:
+    def complete(self, after: int = -1, before: float = math.inf) -> list[int]:
         """The complete versions between two bounds, which are both excluded."""
         return [number for number in self._started() if after < number < before and self._is_complete(number)]
 
-    def newest(self, before: float = float("inf")) -> int:
+    def newest(self, before: float = math.inf) -> int:
         """The newest complete version below a bound, or -1 if there is none."""
         candidates = (number for number in reversed(self._started()) if number < before)
         return next(filter(self._is_complete, candidates), -1)
@@ -47,11 +52,11 @@ class Versions:
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given versions together."""
         folders = [self._folder(number) for number in numbers if number >= 0]
-        if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"{self.path} holds no complete version.")
-            return self.spark.read.parquet(*folders)
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_table(self.spark, self.schema)
+        if folders:
+            return self._spark.read.load(folders, format="parquet", schema=self._schema)
+        if self._schema is None:
+            raise FileNotFoundError(f"{self._path} holds no complete version.")
+        return empty_table(self._spark, self._schema)
 
     def read_newest(self) -> DataFrame:
         """The rows of the newest complete version."""
@@ -61,12 +66,13 @@ class Versions:
         """Write a version, by default the one after the newest."""
         number = self.newest() + 1 if number is None else number
         rows.write.mode("overwrite").parquet(self._folder(number))
+        self._schema = self._schema or rows.schema
         self._written_here.add(number)
 
     def expire(self, before: int) -> None:
         """Remove the versions below a bound that this object wrote. Those of earlier runs are left alone."""
         for number in sorted(number for number in self._written_here if number < before):
-            filesystem, own_folder = files.locate(self.spark, self._folder(number))
+            filesystem, own_folder = files.locate(self._spark, self._folder(number))
             filesystem.delete(own_folder, True)
             self._written_here.remove(number)
 
@@ -82,9 +88,9 @@ class UpsertTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
         keys: Sequence[str],
         order: Sequence[Column],
+        schema: StructType | None = None,
         merge_every: int = 50,
     ):
         self.path = path
@@ -94,27 +100,32 @@ class UpsertTable:
         self._order = order
         self._merge_every = merge_every
 
-    def read(self, before: float = float("inf"), keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a batch, optionally only for the keys that occur in ``keys_of``."""
+    def last_batch(self) -> int:
+        """The number of the last completely written batch, or -1 if there is none."""
+        return max(self._copies.newest(), self._changes.newest())
+
+    def _all_editions(self, before: float) -> tuple[DataFrame, bool]:
+        """The last full copy and the changes since, and whether there are any such changes."""
         copy = self._copies.newest(before)
         changes = self._changes.complete(copy, before)
         rows = self._copies.read([copy])
-        if changes:
-            rows = rows.unionByName(self._changes.read(changes))
+        return (rows.unionByName(self._changes.read(changes)) if changes else rows), bool(changes)
+
+    def read(self, before: float = math.inf, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it was before a batch, optionally only for the keys that occur in ``keys_of``."""
+        rows, changed = self._all_editions(before)
         if keys_of is not None:
-            rows = rows.join(keys_of.select(*self._keys).distinct(), list(self._keys), "left_semi")
-        return top_rows(rows, self._keys, self._order) if changes else rows
+            rows = lookup(rows, keys_of.select(*self._keys).distinct(), self._keys, "left_semi")
+        return top_rows(rows, self._keys, self._order) if changed else rows
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Upsert the rows of a batch."""
-        if batch % self._merge_every:
+        """Upsert the rows of a batch. Readers see all of them or none."""
+        previous = self._copies.newest(batch)
+        if previous >= 0 and batch - previous < self._merge_every:
             self._changes.write(top_rows(rows, self._keys, self._order), batch)
             return
-        previous = self._copies.newest(batch)
         if previous >= 0:
-            rows = rows.unionByName(self._copies.read([previous]))
-        if changes := self._changes.complete(previous, batch):
-            rows = rows.unionByName(self._changes.read(changes))
+            rows = rows.unionByName(self._all_editions(batch)[0])
         self._copies.write(top_rows(rows, self._keys, self._order), batch)
         # The previous copy and its changes stay, for readers still at work and for a replay of this batch.
         self._copies.expire(previous)
@@ -127,36 +138,37 @@ class AppendTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, day_column: str | None = None, csv: bool = False
     ):
-        self.spark = spark
         self.path = path
+        self._spark = spark
         self._schema = schema
         self._day_column = day_column
         self._csv = csv
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch."""
-        days = [self._day_column] if self._day_column else []
-        # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-        arranged = rows.hint("rebalance", *days).withColumn("batch", F.lit(batch))
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        layout = [self._day_column, "batch"] if self._day_column else ["batch"]
+        writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy(layout)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if self._csv:
-            writer.options(**csv_files.WRITE_OPTIONS).partitionBy(*days, "batch").csv(self.path)
+            writer.options(**csv_files.WRITE_OPTIONS).csv(self.path)
         else:
-            writer.partitionBy(*days, "batch").parquet(self.path)
+            writer.parquet(self.path)
 
-    def read(self, before: int | None = None, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows, optionally only those of earlier batches and of some days. Other days are not listed."""
-        folders = {name for name in files.child_names(self.spark, self.path) if "=" in name}
-        if days is not None:
-            folders &= {f"{self._day_column}={day}" for day in days}
+    def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self._schema)
-        paths = [self.path] if days is None else [f"{self.path}/{name}" for name in sorted(folders)]
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+            return empty_table(self._spark, self._schema).withColumn("batch", F.lit(0))
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
         if self._csv:
-            rows = reader.options(**csv_files.READ_OPTIONS, **csv_files.KEEP_EMPTY_TEXT).csv(paths)
-        else:
-            rows = reader.parquet(*paths)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.select(self._schema.names)
+            return reader.options(**csv_files.READ_OPTIONS, **csv_files.KEEP_EMPTY_TEXT).csv(folders)
+        return reader.parquet(*folders)
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        has_rows = any("=" in name for name in files.child_names(self._spark, self.path))
+        return self._load([self.path] if has_rows else []).select(self._schema.names)
+
+    def read_days(self, days: Iterable[date], before: int) -> DataFrame:
+        """The rows that the batches before a number stored for some days. Other days are not even listed."""
+        folders = (f"{self.path}/{self._day_column}={day}" for day in days)
+        stored = self._load([folder for folder in folders if files.exists(self._spark, folder)])
+        return stored.where(F.col("batch") < before).select(self._schema.names)

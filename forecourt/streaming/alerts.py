@@ -24,7 +24,7 @@ def start_price_drops(messages: DataFrame, output: str, run: StreamRun) -> Strea
     """Alert under ``alerts`` whenever a seller lowers a price. Each ad's valid offer is remembered under ``offers``."""
     spark = messages.sparkSession
     offers = decode_us_ads(messages, ["id", "price"]).where(F.col("id").isNotNull() & is_real_price("price"))
-    standing = UpsertTable(spark, f"{output}/offers", offers.schema, ["id"], [F.desc("timestamp"), F.asc("msg_offset")])
+    standing = UpsertTable(spark, f"{output}/offers", ["id"], [F.desc("timestamp"), F.asc("msg_offset")], offers.schema)
     alerts = AppendTable(spark, f"{output}/alerts", StructType.fromDDL(_PRICE_DROP))
     write = echoed(alerts.write, run)
 

@@ -23,7 +23,7 @@ def with_sent_day(rows: DataFrame) -> DataFrame:
 def stored_around(history: AppendTable, batch: DataFrame, number: int, margin: timedelta = timedelta()) -> DataFrame:
     """Rows of earlier batches, including all that were sent within ``margin`` of a message of this batch."""
     if number == 0:
-        return history.read(days=[])
+        return history.read_days([], before=number)
     earliest, latest = F.col("timestamp") - margin, F.col("timestamp") + margin
     days, first, last = (
         batch.select("timestamp", F.explode(F.sequence(utc_day(earliest), utc_day(latest))).alias("day"))
@@ -31,4 +31,4 @@ def stored_around(history: AppendTable, batch: DataFrame, number: int, margin: t
         .first()
     )
     bounds = [F.timestamp_micros(F.lit(micros or 0)) for micros in (first, last)]
-    return history.read(before=number, days=days).where(F.col("timestamp").between(*bounds))
+    return history.read_days(days, before=number).where(F.col("timestamp").between(*bounds))

@@ -1,6 +1,6 @@
 """Jobs that keep lake tables of the ads as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,8 @@ def start_ad_lake(messages: DataFrame, output: str, run: StreamRun) -> StreamJob
 
     def land(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            write_ads(batch.where("dead_letter IS NULL").drop("dead_letter"), number)
+            # Rebalancing gathers each date into few files, and splits a date that is too large for one task.
+            write_ads(batch.where("dead_letter IS NULL").drop("dead_letter").hint("rebalance", "posting_date"), number)
             dead_letters.write(batch.where("dead_letter IS NOT NULL").select("dead_letter.*"), number)
 
     def summary() -> DataFrame:
@@ -55,16 +56,20 @@ def start_ad_lake(messages: DataFrame, output: str, run: StreamRun) -> StreamJob
     return StreamJob(start(sorted_out, "append", land, run, output), summary)
 
 
+def _fingerprint() -> Column:
+    """A digest of a message's key and value, in which a missing one differs from an empty one."""
+    digests = [F.coalesce(F.sha2(part, 256), F.lit("missing")) for part in ("key", "value")]
+    return F.unhex(F.sha2(F.concat(*digests), 256))
+
+
 def start_first_deliveries(messages: DataFrame, output: str, run: StreamRun) -> StreamJob:
     """Append each US message once, however much later the feed delivers it again.
 
     Copies agree in key, value and sending time. They are recognised by a SHA-256 fingerprint among the rows that the
     output itself holds for that time.
     """
-    # The key's digest has a fixed length, and the marks tell a missing key or value from an empty one.
-    fingerprint = "unhex(sha2(concat(binary(coalesce(sha2(key, 256), '-')), coalesce(concat(X'01', value), X'00')), 256))"
     ads = parse_messages(messages, US_AD_COLUMNS).select(
-        F.col("key").cast("string"), "timestamp", *us_ad_columns(), F.expr(fingerprint).alias("fingerprint")
+        F.col("key").cast("string"), "timestamp", *us_ad_columns(), _fingerprint().alias("fingerprint")
     )
     ads = with_sent_day(ads)
     table = AppendTable(ads.sparkSession, output, ads.schema, SENT_DAY)
@@ -79,7 +84,12 @@ def start_first_deliveries(messages: DataFrame, output: str, run: StreamRun) ->
     return StreamJob(start(ads, "append", pass_on_new, run, output), lambda: table.read().drop("fingerprint", SENT_DAY))
 
 
+def current_ads_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
+    """The table of ``start_current_ads``."""
+    return UpsertTable(spark, path, ["id"], newest_first(), schema)
+
+
 def start_current_ads(messages: DataFrame, output: str, run: StreamRun) -> StreamJob:
     """Maintain the latest version of every US ad. A message that arrives late never replaces a newer one."""
     ads = decode_us_ads(messages).dropna(subset=["id"]).select(*US_AD_COLUMNS, "msg_offset", "timestamp")
-    return to_table(ads, UpsertTable(ads.sparkSession, output, ads.schema, ["id"], newest_first()), run)
+    return to_table(ads, current_ads_table(ads.sparkSession, output, ads.schema), run)

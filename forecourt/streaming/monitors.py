@@ -3,12 +3,13 @@
 A batch writes only the counters that it changed. By default a message counts however late it is, so the counters of
 all past periods stay in the query's state. With a ``lateness`` such as ``"2 days"``, older periods leave the state but
 stay in the table, and still later messages for them are ignored.
-"""
 
-from collections.abc import Sequence
+A message count only grows, so of two stored editions of a counter the one with more messages is the newer.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.operators.messages import decode_us_ads
 from forecourt.reports import live
@@ -20,10 +21,9 @@ def _within(messages: DataFrame, lateness: str | None) -> DataFrame:
     return messages.withWatermark("timestamp", lateness) if lateness else messages
 
 
-def _keep_counters(counters: DataFrame, keys: Sequence[str], count: str, output: str, run: StreamRun) -> StreamJob:
-    """Upsert counters by their keys. The message count only grows, so it tells the newest version of a row."""
-    table = UpsertTable(counters.sparkSession, output, counters.schema, keys, [F.desc(count)])
-    return to_table(counters, table, run)
+def feed_health_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
+    """The table of ``start_feed_health``."""
+    return UpsertTable(spark, path, ["market", "hour_start"], [F.desc("messages")], schema)
 
 
 def start_feed_health(
@@ -32,13 +32,23 @@ def start_feed_health(
     """Keep the hourly volume, message size and number of unreadable messages of both feeds."""
     messages = us_messages.withColumn("market", F.lit("us")).unionByName(eu_messages.withColumn("market", F.lit("eu")))
     hours = live.feed_health(_within(messages, lateness))
-    return _keep_counters(hours, ["market", "hour_start"], "messages", output, run)
+    return to_table(hours, feed_health_table(hours.sparkSession, output, hours.schema), run)
+
+
+def state_vehicles_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
+    """The table of ``start_state_vehicles``."""
+    return UpsertTable(spark, path, ["state", "day"], [F.desc("NumOfAds")], schema)
 
 
 def start_state_vehicles(messages: DataFrame, output: str, run: StreamRun, lateness: str | None = None) -> StreamJob:
     """Keep an estimate of how many different vehicles each state offers per day."""
     days = live.state_vehicles(_within(decode_us_ads(messages, ["state", "VIN"]), lateness))
-    return _keep_counters(days, ["state", "day"], "NumOfAds", output, run)
+    return to_table(days, state_vehicles_table(days.sparkSession, output, days.schema), run)
+
+
+def region_activity_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
+    """The table of ``start_region_bursts``; ``reports.live.region_bursts`` turns its rows into bursts."""
+    return UpsertTable(spark, path, ["region", "window"], [F.desc("NumOfAds")], schema)
 
 
 def start_region_bursts(
@@ -55,5 +65,5 @@ def start_region_bursts(
     message that joins two bursts therefore changes one stored row, and nothing has to be taken back.
     """
     activity = live.region_activity(_within(decode_us_ads(messages, ["region"]), lateness), gap_seconds)
-    slots = _keep_counters(activity, ["region", "window"], "NumOfAds", output, run)
+    slots = to_table(activity, region_activity_table(activity.sparkSession, output, activity.schema), run)
     return StreamJob(slots.query, lambda: live.region_bursts(slots.read(), gap_seconds, min_ads))

@@ -77,7 +77,7 @@ def echoed(write: BatchHandler, run: StreamRun) -> BatchHandler:
 def start(rows: DataFrame, mode: str, handle: BatchHandler, run: StreamRun, output: str | None) -> StreamingQuery:
     """Start a query that gives each micro-batch and its number to ``handle``, which writes to the folder ``output``."""
     spark = rows.sparkSession
-    if output and not files.exists(spark, f"{run.checkpoint}/offsets") and files.child_names(spark, output):
+    if output and not files.exists(spark, f"{run.checkpoint}/offsets") and any(files.child_names(spark, output)):
         # A new checkpoint numbers its batches from 0 again, and would write over the batches stored there.
         raise ValueError(f"{output} is not empty. Resume from the checkpoint that wrote it, or choose a new folder.")
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}

@@ -71,14 +71,16 @@ def test_the_table_commands_store_what_they_promise(spark, site, tmp_path, awkwa
     raw, clean = site / "listings.csv", site / "clean"
     run("quarantine", raw_listings=raw, accepted=tmp_path / "good", rejected=tmp_path / "bad")
     run("merge-delivery", raw_listings=raw, table=tmp_path / "merged")
-    run("refresh-curves", raw_listings=raw, delivery_name="march", curves=tmp_path / "curves")
+    run("refresh-curves", raw_listings=raw, delivery_name="march", table=tmp_path / "curves")
+    run("read-table", kind="listings", table=tmp_path / "merged", output=tmp_path / "listings")
+    run("read-table", kind="curves", table=tmp_path / "curves", output=tmp_path / "points")
     run("sketch-vehicles", clean_table=clean, sketches=tmp_path / "sketches")
     run("backfill", export=site / "us.csv", crlf=True, ads=tmp_path / "ads", rejects=tmp_path / "rejects")
     run("train-ask-price", clean_table=clean, model=tmp_path / "model")
     run("price-listings", raw_listings=raw, model=tmp_path / "model", output=tmp_path / "priced")
     run("query", name="msrp_discount", folder=awkward_folder, output=tmp_path / "discount")
     run("export-csv", clean_table=clean, output=tmp_path / "csv")
-    sizes = {"good": 2, "bad": 1, "merged": 3, "curves/totals": 2, "sketches": 1, "ads": 2, "rejects": 1, "priced": 3, "discount": 1}
+    sizes = dict(good=2, bad=1, listings=3, points=2, sketches=1, ads=2, rejects=1, priced=3, discount=1)
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
     assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 3
 

@@ -35,7 +35,7 @@ def test_each_sign_is_named_and_more_signs_rank_higher(spark):
     superseded, unnamed = message(100, seconds=-5, id=0, price=1), message(101, price=1)
     cars = listings(spark, [listing(vin=vin) for vin in "abc"])
 
-    queue = suspicious_ad_scores(messages(spark, [*ads, superseded, unnamed]), cars, cars).collect()
+    queue = suspicious_ad_scores(messages(spark, [*ads, superseded, unnamed]), cars).collect()
 
     assert sorted((ad.id, ad.reasons) for ad in queue) == [(n, reasons) for n, (_, reasons) in enumerate(CASES)]
     assert queue[0].id == len(CASES) - 1

@@ -13,7 +13,6 @@ from forecourt.jobs import batch, cleaning, deliveries, feeds
 from forecourt.plans.dataset import Dataset
 from forecourt.schemas import LISTING_TYPES, US_AD_FIELDS
 from forecourt.sources.serving import FolderStore
-from forecourt.sources.tables import Versions
 from tests.builders import listing, listings
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 
@@ -74,15 +73,18 @@ def test_accepted_and_quarantined_rows_add_up_also_after_a_rerun(spark, awkward_
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, awkward_folder, tmp_path):
-    data, table = Dataset(spark, awkward_folder), str(tmp_path)
-    before = rows_of(deliveries.merge_delivery(data.sightings(), table))
-    with pytest.raises(Exception, match="stopped"):
-        deliveries.merge_delivery(failing(data.delivery().dropna(), "msrp"), table)
-    assert_same_rows(Versions(spark, table).read_newest(), before)
-
-    merged = deliveries.merge_delivery(data.delivery(), table)
+    data, table = Dataset(spark, awkward_folder), deliveries.ListingTable(spark, str(tmp_path), rewrite_every=2)
+    table.merge(data.sightings())
+    before = rows_of(table.read())
+    table.merge(data.delivery())
+    (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
+    assert_same_rows(table.read(), before)
+
+    table.merge(data.delivery())
+    merged = table.read()
     assert_matches_statement(merged, "merge_listing_updates", awkward_folder)
-    assert_same_rows(deliveries.merge_delivery(data.delivery(), table), merged.withColumn("action", F.lit("kept")))
+    table.merge(data.delivery())
+    assert_same_rows(table.read(), merged.withColumn("action", F.lit("kept")))
 
 
 def test_a_delivery_counts_once_after_a_stop_and_when_offered_twice(spark, awkward_folder, tmp_path):

@@ -8,7 +8,7 @@ from forecourt.operators.listings import (
     clean_listings,
     dedupe_listings,
     dedupe_vehicles,
-    merge_listings,
+    listing_changes,
     plausible_mileage,
 )
 from forecourt.plans.dataset import Dataset
@@ -62,7 +62,6 @@ def test_a_merge_ignores_stale_rows_and_matches_null_keys(spark):
         listing(vin=None, lastSeen=date(2019, 5, 1), askPrice=2.0),
         listing(vin="new", askPrice=3.0),
     ]
-    merged = merge_listings(listings(spark, stored), listings(spark, delivered))
-    kept = [(vin, 15000.0, "kept") for vin in ("stale", "undated", "same", "absent")]
-    changed = [("corrected", None, "updated"), (None, 2.0, "updated"), ("new", 3.0, "inserted")]
-    assert_same_rows(merged.select("vin", "askPrice", "action"), kept + changed)
+    changes = listing_changes(listings(spark, stored), listings(spark, delivered))
+    expected = [("corrected", None, "updated"), (None, 2.0, "updated"), ("new", 3.0, "inserted")]
+    assert_same_rows(changes.select("vin", "askPrice", "action"), expected)

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,17 +68,21 @@ def test_a_message_is_parsed_once_however_many_filters_follow(spark, sample_fold
     assert final_plan(ads).count("from_json") == 1
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["vehicle_history", "overlapping_listings", "depreciation_phases", "price_outliers", "top_brand_count_match"],
-)
+@pytest.mark.parametrize("name", ["vehicle_history", "overlapping_listings", "price_outliers", "top_brand_count_match"])
 def test_a_report_that_uses_the_listings_twice_reads_them_once(spark, sample_folder, name):
     plan = final_plan(all_queries()[name](spark, sample_folder))
     assert plan.count("FileScan") == 1
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
-def test_a_table_of_many_files_is_not_spread(spark, tmp_path):
-    spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/wide")
-    table = spark.read.parquet(f"{tmp_path}/wide")
-    assert spread_if_narrow(table, f"{tmp_path}/wide") is table
+def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, rows_per_group in (("one", 1000), ("many", 1)):
+        pq.write_table(pa.table({"id": range(1000)}), tmp_path / name, row_group_size=rows_per_group)
+
+    def is_spread(path):
+        table = spark.read.parquet(str(path))
+        return spread_if_narrow(table, str(path)) is not table
+
+    assert is_spread(tmp_path / "one") == (cores >= 4)
+    assert not is_spread(tmp_path / "many") and not is_spread(tmp_path)

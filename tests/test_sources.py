@@ -101,7 +101,7 @@ def test_only_versions_of_the_same_run_expire(spark, tmp_path):
 
 def test_upserts_survive_merging_and_replayed_batches(spark, tmp_path):
     schema = "key int, edition int"
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], [F.desc("edition")], merge_every=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], [F.desc("edition")], StructType.fromDDL(schema), merge_every=2)
     assert table.read().isEmpty()
     rng, best = random.Random(0), {}
     for batch in range(6):
@@ -121,7 +121,7 @@ def test_appends_are_replayable_and_can_be_read_by_day(spark, tmp_path):
     for batch in (0, 1, 1):
         table.write(frame(spark, schema, [(day, batch) for day in (first, second, None)]), batch)
     assert_same_rows(table.read(), [(day, batch) for day in (first, second, None) for batch in (0, 1)])
-    assert rows_of(table.read(before=1, days=[second, date(2021, 1, 3)])) == [(second, 0)]
+    assert rows_of(table.read_days([second, date(2021, 1, 3)], before=1)) == [(second, 0)]
 
 
 def test_offsets_keep_rising_from_one_publication_to_the_next(spark, tmp_path):
