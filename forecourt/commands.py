@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import batch, cleaning, dashboard, deliveries, feeds, training
+from forecourt.jobs.cleaning import read_clean_listings
 from forecourt.jobs.dashboard import ReportSettings
 from forecourt.models.prices import estimate_ask_prices
 from forecourt.operators.listings import clean_listings, dedupe_listings
@@ -144,7 +145,7 @@ def quarantine(spark: SparkSession, raw_listings: str, accepted: str, rejected:
 def export_csv(spark: SparkSession, clean_table: str, output: str) -> None:
     """Export the clean table as header CSV, and print the types that a reader will find."""
     files.require_apart(spark, clean_table, output)
-    cleaning.export_csv(spark.read.parquet(clean_table), output).orderBy("position").show()
+    cleaning.export_csv(read_clean_listings(spark, clean_table), output).orderBy("position").show()
 
 
 @_command
@@ -152,7 +153,8 @@ def run_reports(
     spark: SparkSession, clean_table: str, raw_births: str, output: str, store: Serving, settings: ReportSettings
 ) -> None:
     """Store and preview all batch reports, and publish the two dashboard tables."""
-    batch.run_reports(spark.read.parquet(clean_table), read_raw(spark, raw_births), output, store.open(), settings)
+    sightings, births = read_clean_listings(spark, clean_table), read_raw(spark, raw_births)
+    batch.run_reports(sightings, births, output, store.open(), settings)
 
 
 @_command
@@ -166,8 +168,9 @@ def run_lake(
 @_command
 def publish(spark: SparkSession, clean_table: str, store: Serving, settings: ReportSettings) -> None:
     """Replace the two dashboard tables."""
-    dashboard.publish_price_decline(spark.read.parquet(clean_table), store.open(), settings)
-    dashboard.publish_monthly_ads(spark.read.parquet(clean_table), store.open(), settings)
+    sightings = read_clean_listings(spark, clean_table)
+    dashboard.publish_price_decline(sightings, store.open(), settings)
+    dashboard.publish_monthly_ads(sightings, store.open(), settings)
 
 
 @_command
@@ -192,7 +195,7 @@ def refresh_curves(spark: SparkSession, raw_listings: str, delivery_name: str, t
 def sketch_vehicles(spark: SparkSession, clean_table: str, sketches: str) -> None:
     """Store the sketches from which the distinct vehicles of any period can be estimated."""
     files.require_apart(spark, clean_table, sketches)
-    deliveries.store_vehicle_sketches(spark.read.parquet(clean_table), sketches).show()
+    deliveries.store_vehicle_sketches(read_clean_listings(spark, clean_table), sketches).show()
 
 
 @_command
@@ -211,7 +214,7 @@ def backfill(spark: SparkSession, source: Export, ads: str, rejects: str) -> Non
 @_command
 def train_ask_price(spark: SparkSession, clean_table: str, model: str) -> None:
     """Learn dealers' asking prices and save the model."""
-    training.train_ask_price_model(dedupe_listings(spark.read.parquet(clean_table)), model)
+    training.train_ask_price_model(dedupe_listings(read_clean_listings(spark, clean_table)), model)
 
 
 @_command

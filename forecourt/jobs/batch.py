@@ -1,17 +1,16 @@
 """The nightly batch: all reports over the clean table, and the whole flow from the raw zone to the dashboard."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.cleaning import ensure_clean_listings
 from forecourt.jobs.dashboard import MONTHLY_ADS_TABLE, PRICE_DECLINE_TABLE, ReportSettings, price_decline_table
 from forecourt.operators.listings import dedupe_listings, dedupe_vehicles
 from forecourt.reports import price_curves, sales, vehicles, volumes
+from forecourt.session import side_by_side
 from forecourt.sources.lake import read_raw, write_table
 from forecourt.sources.serving import ServingStore
 from forecourt.workspace import materialize
@@ -75,16 +74,6 @@ def build_reports(sightings: DataFrame, raw_births: DataFrame, settings: ReportS
     }
 
 
-def _store_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write the reports side by side, so that the small last stages of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(reports)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_table), report, f"{folder}/{name}")
-            for name, report in reports.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
-
-
 def run_reports(
     sightings: DataFrame,
     raw_births: DataFrame,
@@ -95,7 +84,11 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Store every report in full, publish the two dashboard tables, and print the start of each report."""
     reports = build_reports(sightings, raw_births, settings)
-    stored = _store_reports(sightings.sparkSession, reports, reports_path)
+
+    def keep(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(reports[name], f"{reports_path}/{name}")
+
+    stored = dict(side_by_side(sightings.sparkSession, keep, list(reports)))
     store.replace(PRICE_DECLINE_TABLE, stored["publish_price_decline"])
     store.replace(MONTHLY_ADS_TABLE, stored["publish_monthly_ads"])
     if preview_rows:

@@ -16,6 +16,12 @@ def store_clean_listings(spark: SparkSession, raw_path: str, clean_path: str) ->
     return write_table(clean_listings(read_raw(spark, raw_path)), clean_path)
 
 
+def read_clean_listings(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The stored clean table, or a CSV export of it if the name ends in ``.csv``."""
+    is_export = clean_path.rstrip("/").endswith(".csv")
+    return clean_listings(read_csv(spark, clean_path)) if is_export else spark.read.parquet(clean_path)
+
+
 def ensure_clean_listings(spark: SparkSession, raw_path: str, clean_path: str, force: bool = False) -> DataFrame:
     """The clean table, built first if it is missing or half written, or if ``force`` asks for it."""
     if force or not files.is_complete(spark, clean_path):

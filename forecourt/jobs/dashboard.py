@@ -49,6 +49,8 @@ def publish_monthly_ads(
     return volumes.busiest_month_first(store.read(sightings.sparkSession, MONTHLY_ADS_TABLE))
 
 
-def published_price_curve(spark: SparkSession, store: ServingStore, model: str = price_curves.DEFAULT_MODEL) -> DataFrame:
+def published_price_curve(
+    spark: SparkSession, store: ServingStore, model: str = price_curves.DEFAULT_MODEL
+) -> DataFrame:
     """The dashboard's query: one model's curve, read from the published table."""
     return price_curves.model_price_curve(store.read(spark, PRICE_DECLINE_TABLE), model)

@@ -16,7 +16,7 @@ FEATURE_FIELDS = ("description", "year", "odometer", "title_status")
 
 
 def describe_ads(ads: DataFrame) -> DataFrame:
-    """Each ad's ``id``, its ``stated`` condition if that is a known one, and the distinct ``terms`` that describe it."""
+    """Each ad's ``id``, its ``stated`` condition if that is a known one, and the distinct ``terms`` of its text."""
     condition = fold("condition")
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     facts = {

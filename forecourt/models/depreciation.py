@@ -15,7 +15,8 @@ _MODEL = ("brandName", "modelName")
 
 def _used_cars(listings: DataFrame) -> DataFrame:
     used = listings.where(~F.col("isNew") & is_real_price("askPrice"))
-    return used.select(*_MODEL, "firstSeen", age_when_listed().alias("age"), F.log("askPrice").alias("log_price")).dropna()
+    measures = {"age": age_when_listed(), "log_price": F.log("askPrice")}
+    return used.withColumns(measures).select(*_MODEL, "firstSeen", *measures).dropna()
 
 
 def depreciation_rate_fit(listings: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def _market_forecast(totals: dict[int, int], horizon: int) -> list[float]:
     growth = median(ratios) if ratios else 1.0
 
     def expected(month: int) -> float:
-        seasons = [ads * growth ** ((month - past) // _YEAR) for past, ads in totals.items() if (month - past) % _YEAR == 0]
+        same_months = [past for past in totals if (month - past) % _YEAR == 0]
+        seasons = [totals[past] * growth ** ((month - past) // _YEAR) for past in same_months]
         return fmean(seasons or [ads for past, ads in totals.items() if past > -3] or [0])
 
     return [expected(month) for month in range(1, horizon + 1)]

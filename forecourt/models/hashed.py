@@ -36,14 +36,15 @@ def with_features(rows: DataFrame, features: Features) -> DataFrame:
 
 
 def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
-    """Add a featureless pseudo-count for each label, so that a model exists even if the data lacks a class or is empty."""
+    """Add a featureless pseudo-count per label, so that a model exists even if a class, or all data, is missing."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias("label"))
     return examples.unionByName(prior, allowMissingColumns=True)
 
 
 def _fit(cells: DataFrame, learner: LinearRegression | LogisticRegression, shrinkage: float) -> PipelineModel:
     cells = materialize(cells, "training-cells")
-    hasher = FeatureHasher(inputCols=cells.drop("label", "count").columns, outputCol="features", numFeatures=HASH_BUCKETS)
+    inputs = cells.drop("label", "count").columns
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
     examples = cells.agg(F.sum("count")).first()[0]
     learner.setParams(weightCol="count", regParam=shrinkage / examples, standardization=False, maxIter=50, tol=1e-4)
     return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
@@ -61,7 +62,9 @@ def fit_regression(rows: DataFrame, features: Features, label: Column, shrinkage
     leaves the fit unchanged, so the data is read once and the solver's iterations cost the same for any amount of it.
     """
     examples = _examples(rows, features, label, [0.0])
-    cells = examples.groupBy(examples.drop("label").columns).agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    cells = examples.groupBy(examples.drop("label").columns).agg(
+        F.avg("label").alias("label"), F.count("*").alias("count")
+    )
     return _fit(cells, LinearRegression(solver="l-bfgs"), shrinkage)
 
 

@@ -1,42 +1,55 @@
 """Market segments: clusters of vehicles by price, mileage and model year."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import is_real_price
 from forecourt.operators.listings import plausible_mileage
+from forecourt.session import side_by_side
 from forecourt.workspace import materialize
 
 _MEASURES = ("askPrice", "mileage", "vf_ModelYear")
 _CELLS_PER_DEVIATION = 10
 
 
-def vehicle_segments(vehicles: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Give every vehicle with usable measures a ``segment``, numbered from 0 by rising mean price.
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col("point")))
 
-    K-means runs on the standardised measures. Its iterations do not read the vehicles but the centres of a fine grid,
-    weighted by how many vehicles each cell holds, so they cost about the same for any number of vehicles.
+
+def _best_clustering(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
+    """K-means over the column ``point``, from several starts since one can end in a poor local optimum.
+
+    The iterations do not read the points but the centres of a fine grid, weighted by how many points each cell holds,
+    so they cost about the same for any number of vehicles.
     """
+    cell = F.transform("point", lambda score: F.floor(score * _CELLS_PER_DEVIATION))
+    centre = F.array([F.avg(F.get("point", axis)) for axis in range(len(_MEASURES))])
+    cells = points.groupBy(cell.alias("cell")).agg(centre.alias("point"), F.count("*").alias("weight"))
+    cells = _with_vector(materialize(cells, "grid"))
+    k = min(segments, cells.count())
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(weightCol="weight", k=k, seed=seed, maxIter=40, tol=0.02).fit(cells)
+
+    return min(side_by_side(points.sparkSession, fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+
+
+def vehicle_segments(vehicles: DataFrame, segments: int = 8, attempts: int = 4) -> DataFrame:
+    """Cluster the vehicles by their standardised measures, numbering each ``segment`` from 0 by rising mean price."""
     usable = plausible_mileage(vehicles).where(is_real_price("askPrice")).select("vin", *_MEASURES).dropna()
     usable = materialize(usable, "vehicle-measures")
     moments = usable.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEASURES]).first()
+    if not any(deviation for _, deviation in moments):
+        return usable.withColumn("segment", F.lit(0))
     scores = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(_MEASURES, moments)
     ]
-    if not any(deviation for _, deviation in moments):
-        return usable.withColumn("segment", F.lit(0))
-
-    cell = F.array([F.floor(score * _CELLS_PER_DEVIATION) for score in scores])
-    cells = usable.groupBy(cell.alias("cell")).agg(
-        array_to_vector(F.array([F.avg(score) for score in scores])).alias("features"), F.count("*").alias("weight")
-    )
-    cells = materialize(cells, "grid")
-    model = KMeans(k=min(segments, cells.count()), weightCol="weight", seed=seed, maxIter=40, tol=0.02).fit(cells)
+    points = usable.withColumn("point", F.array(scores))
+    clustered = _best_clustering(points, segments, attempts).transform(_with_vector(points))
 
-    clustered = model.transform(usable.withColumn("features", array_to_vector(F.array(scores))))
     mean_prices = dict(clustered.groupBy("prediction").avg("askPrice").collect())
     cheapest_first = F.lit(sorted(mean_prices, key=mean_prices.get))
     segment = (F.array_position(cheapest_first, F.col("prediction")) - 1).cast("int")

@@ -62,7 +62,7 @@ def _cell(keys: Sequence[str], level: int) -> Column:
 
 def _cells(sites: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
     """The occupied cells of a level, each as a struct ``cell`` with its id, totals and bounding box."""
-    box = [extreme(axis).alias(f"{side}_{axis}") for axis in _AXES for side, extreme in (("low", F.min), ("high", F.max))]
+    box = [F.min(axis).alias(f"low_{axis}") for axis in _AXES] + [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
     cells = sites.groupBy(_cell(keys, max(level - 1, 0)).alias("parent"), _cell(keys, level).alias("id")).agg(
         F.count("*").alias("sites"), *_combined_totals(), *box
     )

@@ -1,6 +1,7 @@
 -- uses: dedupe_vehicles, latest_us_ads
 WITH dealers AS (
-    SELECT lower(trim(brandName, blanks)) AS brand, vf_ModelYear AS model_year, count(*) AS n, median(askPrice) AS middle
+    SELECT
+        lower(trim(brandName, blanks)) AS brand, vf_ModelYear AS model_year, count(*) AS n, median(askPrice) AS middle
     FROM dedupe_vehicles, syntax
     WHERE NOT isNew AND askPrice > 0 AND askPrice < 500000
     GROUP BY ALL

@@ -8,7 +8,8 @@ WITH spellings AS (
     SELECT DISTINCT lower(trim(brandName, blanks)) AS brand, lower(trim(modelName, blanks)) AS name
     FROM dealer_listings, syntax
 ), forms AS (
-    SELECT brand, text, unnest([left(text, n) FOR n IN range(length(text) + 1) IF text[n + 1] IN ('', ' ', ',')]) AS form
+    SELECT
+        brand, text, unnest([left(text, n) FOR n IN range(length(text) + 1) IF text[n + 1] IN ('', ' ', ',')]) AS form
     FROM spellings
 ), recoded AS (
     -- DuckDB counts edits of bytes, so the name's characters are first mapped to single bytes, and all others to '~'.

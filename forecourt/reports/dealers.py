@@ -26,7 +26,7 @@ def dealer_scorecard(listings: DataFrame) -> DataFrame:
 
 
 def dealer_transfers(listings: DataFrame) -> DataFrame:
-    """Per pair of dealers, how often a vehicle's next listing moved from one to the other, and how its price changed."""
+    """Per pair of dealers, how often vehicles moved from one to the other, and how their prices changed."""
     moves = (
         listings.dropna(subset=["vin", "firstSeen", "dealerId"])
         .withColumn("price", real_price("askPrice"))

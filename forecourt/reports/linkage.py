@@ -25,7 +25,8 @@ _SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
 
 def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
     """The cars with a known kind and a reading, with paint and fuel in the words that both sources share."""
-    known = cars.dropna(subset=_KIND).where(has_content(F.col("paint")) & has_content(F.col("fuel")) & (F.col(reading) > 0))
+    described = has_content(F.col("paint")) & has_content(F.col("fuel")) & (F.col(reading) > 0)
+    known = cars.dropna(subset=_KIND).where(described)
     folded = known.withColumns({name: fold(name) for name in _KIND if name != "year"})
     return folded.replace(_SYNONYMS, subset=["paint", "fuel"])
 

@@ -45,14 +45,15 @@ def conversion_audit(raw: DataFrame) -> DataFrame:
         .groupBy("pos", filled, F.when(~filled & has_content(text), text).alias("text"))
         .count()
     )
-    names = F.lit(list(LISTING_COLUMNS))
-    every_column = raw.sparkSession.range(len(LISTING_COLUMNS), numPartitions=1).select(F.col("id").cast("int").alias("pos"))
+    # A row without a count for every column keeps the columns of an empty table in the result.
+    every_column = raw.sparkSession.range(len(LISTING_COLUMNS), numPartitions=1).selectExpr("int(id) AS pos")
+    outcomes = outcomes.unionByName(every_column, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
 
     failed = text.isNotNull()
-    return outcomes.unionByName(every_column, allowMissingColumns=True).groupBy(F.get(names, "pos").alias("column_name")).agg(
+    return outcomes.groupBy(F.get(F.lit(list(LISTING_COLUMNS)), "pos").alias("column_name")).agg(
         rows_where(filled).alias("filled_rows"),
         rows_where(failed).alias("failed_rows"),
         rows_where(~filled & ~failed).alias("missing_rows"),

@@ -33,6 +33,7 @@ def sell_time_survival(listings: DataFrame) -> DataFrame:
         .groupBy("brandName", days_listed().alias("days"), "lastSeen")
         .count()
     )
+    # Naming the count makes this use of the cohorts equal to the other, so the listings are aggregated only once.
     crawl_end = cohorts.select(F.max(F.struct("lastSeen", "count"))["lastSeen"]).scalar()
     durations = (
         cohorts.withColumn("sold", F.col("lastSeen") < crawl_end)

@@ -1,16 +1,32 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Outcome = TypeVar("Outcome")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Parquet keeps no statistics for Spark's default timestamp type, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Joins leave it to adaptive execution to broadcast a side of measured size, or else to split hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(name: str) -> SparkSession:
     """Start or join a session. Master, sizing and ``spark.checkpoint.dir`` come from the cluster's own settings."""
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item]) -> list[Outcome]:
+    """Run a Spark job for each item at the same time, so that the small stages of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]

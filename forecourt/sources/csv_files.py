@@ -25,7 +25,7 @@ _TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
 def _read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     line = F.col("line")
-    same_header = F.assert_true(csv_fields(line) == F.lit(schema.names), f"The files in {path} differ in their headers.")
+    same_header = F.assert_true(csv_fields(line) == F.lit(schema.names), f"Files differ in their headers: {path}")
     rows = read_records(spark, path).where(F.when(F.col("opens_file"), same_header.isNotNull()).otherwise(line != ""))
     return rows.select(once(F.from_csv(line, schema.toDDL(), {"escape": '"'})).alias("row")).select("row.*")
 

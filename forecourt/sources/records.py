@@ -49,7 +49,7 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """Every record's text as ``line``, with ``file_name``, ``opens_file`` and a ``line_id`` that rises through the files.
+    """Every record's text as ``line``, with ``file_name``, ``opens_file`` and a running ``line_id``.
 
     Records end at line breaks outside quotes. If the exporter has a ``separator`` that never occurs inside a field,
     name it: a record that was cut off inside a quote then cannot swallow the next one.
@@ -81,7 +81,7 @@ def read_records(spark: SparkSession, path: str, separator: str | None = None) -
         }
     )
     record = ["line_id", "file_name", "opens_file"]
-    pieces = F.array_sort(F.collect_list(F.struct("split", "row", text)))["value"]
-    joined = lines.where("NOT whole").groupBy("line_id", "file_name").agg(F.max("opens_file"), F.array_join(pieces, "\n"))
+    pieces = F.array_join(F.array_sort(F.collect_list(F.struct("split", "row", text)))["value"], "\n")
+    joined = lines.where("NOT whole").groupBy("line_id", "file_name").agg(F.max("opens_file"), pieces)
     records = lines.where("whole").select(*record, text).union(joined)
     return records.select(*record, F.regexp_replace(text, r"\r\z", "").alias("line"))

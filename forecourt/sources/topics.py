@@ -43,7 +43,9 @@ class Topic(Protocol):
 
 
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. ``options`` are the connector's, such as ``startingOffsets``.
+    """A Kafka topic; needs Spark's Kafka connector. ``options`` are the connector's.
+
+    A new subscription begins at the oldest message unless ``startingOffsets`` says otherwise.
 
     Delivery is at least once. A stream's messages carry the headers ``batch`` and ``position``, by which consumers can
     tell snapshots apart, put their rows in order and recognise a replay.
@@ -54,7 +56,7 @@ class KafkaTopic:
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
-        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **(options or {})}
 
     def subscribe(self) -> DataFrame:
         return from_kafka(self.spark.readStream.load(format="kafka", subscribe=self.name, **self.options))

@@ -13,7 +13,8 @@ from forecourt.reports.alerts import bargains, cross_state_pairs, price_drops, v
 from forecourt.sources.serving import ServingStore
 from forecourt.sources.tables import AppendTable, UpsertTable
 from forecourt.streaming.history import SENT_DAY, stored_around, with_sent_day
-from forecourt.streaming.runs import StreamJob, StreamRun, cached, echoed, start
+from forecourt.streaming.runs import StreamJob, StreamRun, start
+from forecourt.streaming.sinks import cached, echoed
 
 _PRICE_DROP = "msg_offset bigint, id bigint, timestamp timestamp, old_price double, price double, drop_pct double"
 _BARGAIN = "msg_offset bigint, id bigint, price double, AvgPrice double, TotalCars bigint, PriceRatio double"
@@ -33,13 +34,13 @@ def start_price_drops(messages: DataFrame, output: str, run: StreamRun) -> Strea
             write(price_drops(batch, standing.read(before=number, keys_of=batch)), number)
             standing.write(batch, number)
 
-    return StreamJob(start(offers, "append", alert, run, output), alerts.read)
+    return StreamJob(start(offers, alert, run, output), alerts.read)
 
 
 def start_bargains(
     messages: DataFrame, store: ServingStore, output: str, run: StreamRun, max_ratio: float = 0.5
 ) -> StreamJob:
-    """Alert on ads far below the dealers' mean. Every batch reads the price table anew, and so sees a republished one."""
+    """Alert on ads far below the dealers' mean. Every batch reads the price table anew, to follow its updates."""
     alerts = AppendTable(messages.sparkSession, output, StructType.fromDDL(_BARGAIN))
     write = echoed(alerts.write, run)
 
@@ -47,13 +48,13 @@ def start_bargains(
         write(bargains(batch, store.read(batch.sparkSession, PRICE_DECLINE_TABLE), max_ratio), number)
 
     ads = decode_us_ads(messages, ["id", "price", "year", "manufacturer", "model"])
-    return StreamJob(start(ads, "append", alert, run, output), alerts.read)
+    return StreamJob(start(ads, alert, run, output), alerts.read)
 
 
 def start_cross_state_vins(
     messages: DataFrame, output: str, run: StreamRun, within: timedelta = timedelta(minutes=10)
 ) -> StreamJob:
-    """Alert under ``alerts`` when a vehicle is advertised in two states at once. History is kept under ``sightings``."""
+    """Alert under ``alerts`` when a vehicle is offered in two states at once. History is under ``sightings``."""
     spark = messages.sparkSession
     sightings = with_sent_day(vin_sightings(decode_us_ads(messages, ["VIN", "state"])))
     history = AppendTable(spark, f"{output}/sightings", sightings.schema, SENT_DAY)
@@ -65,4 +66,4 @@ def start_cross_state_vins(
             write(cross_state_pairs(batch, stored_around(history, batch, number, within), within), number)
             history.write(batch, number)
 
-    return StreamJob(start(sightings, "append", alert, run, output), alerts.read)
+    return StreamJob(start(sightings, alert, run, output), alerts.read)

@@ -15,7 +15,8 @@ from forecourt.operators.messages import (
 from forecourt.schemas import MESSAGE_SCHEMA, US_AD_COLUMNS
 from forecourt.sources.tables import AppendTable, UpsertTable
 from forecourt.streaming.history import SENT_DAY, stored_around, with_sent_day
-from forecourt.streaming.runs import StreamJob, StreamRun, cached, echoed, start, to_table
+from forecourt.streaming.runs import StreamJob, StreamRun, start
+from forecourt.streaming.sinks import cached, echoed, to_table
 
 
 def start_combined_markets(us_messages: DataFrame, eu_messages: DataFrame, output: str, run: StreamRun) -> StreamJob:
@@ -53,7 +54,7 @@ def start_ad_lake(messages: DataFrame, output: str, run: StreamRun) -> StreamJob
             F.max("msg_offset").alias("last_offset"),
         )
 
-    return StreamJob(start(sorted_out, "append", land, run, output), summary)
+    return StreamJob(start(sorted_out, land, run, output), summary)
 
 
 def _fingerprint() -> Column:
@@ -81,7 +82,7 @@ def start_first_deliveries(messages: DataFrame, output: str, run: StreamRun) ->
             seen = stored_around(table, batch, number).select(identity)
             write(batch.dropDuplicates(identity).join(seen, identity, "left_anti"), number)
 
-    return StreamJob(start(ads, "append", pass_on_new, run, output), lambda: table.read().drop("fingerprint", SENT_DAY))
+    return StreamJob(start(ads, pass_on_new, run, output), lambda: table.read().drop("fingerprint", SENT_DAY))
 
 
 def current_ads_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from forecourt.operators.messages import decode_us_ads
 from forecourt.reports import live
 from forecourt.sources.tables import UpsertTable
-from forecourt.streaming.runs import StreamJob, StreamRun, to_table
+from forecourt.streaming.runs import StreamJob, StreamRun
+from forecourt.streaming.sinks import to_table
 
 
 def _within(messages: DataFrame, lateness: str | None) -> DataFrame:
@@ -32,7 +33,7 @@ def start_feed_health(
     """Keep the hourly volume, message size and number of unreadable messages of both feeds."""
     messages = us_messages.withColumn("market", F.lit("us")).unionByName(eu_messages.withColumn("market", F.lit("eu")))
     hours = live.feed_health(_within(messages, lateness))
-    return to_table(hours, feed_health_table(hours.sparkSession, output, hours.schema), run)
+    return to_table(hours, feed_health_table(hours.sparkSession, output, hours.schema), run, "update")
 
 
 def state_vehicles_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
@@ -43,7 +44,7 @@ def state_vehicles_table(spark: SparkSession, path: str, schema: StructType | No
 def start_state_vehicles(messages: DataFrame, output: str, run: StreamRun, lateness: str | None = None) -> StreamJob:
     """Keep an estimate of how many different vehicles each state offers per day."""
     days = live.state_vehicles(_within(decode_us_ads(messages, ["state", "VIN"]), lateness))
-    return to_table(days, state_vehicles_table(days.sparkSession, output, days.schema), run)
+    return to_table(days, state_vehicles_table(days.sparkSession, output, days.schema), run, "update")
 
 
 def region_activity_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
@@ -65,5 +66,5 @@ def start_region_bursts(
     message that joins two bursts therefore changes one stored row, and nothing has to be taken back.
     """
     activity = live.region_activity(_within(decode_us_ads(messages, ["region"]), lateness), gap_seconds)
-    slots = to_table(activity, region_activity_table(activity.sparkSession, output, activity.schema), run)
+    slots = to_table(activity, region_activity_table(activity.sparkSession, output, activity.schema), run, "update")
     return StreamJob(slots.query, lambda: live.region_bursts(slots.read(), gap_seconds, min_ads))

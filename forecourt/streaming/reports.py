@@ -12,7 +12,8 @@ from forecourt.reports import live
 from forecourt.sources.lake import empty_table
 from forecourt.sources.tables import AppendTable
 from forecourt.sources.topics import Topic
-from forecourt.streaming.runs import StreamJob, StreamRun, echoed, replies_to_topic, snapshots_to_topic, start, watch
+from forecourt.streaming.runs import StreamJob, StreamRun, start, watch
+from forecourt.streaming.sinks import echoed, replies_to_topic, snapshots_to_topic
 
 
 def start_vin_check(messages: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
@@ -64,7 +65,7 @@ def start_closed_windows(
     def rank_and_write(closed: DataFrame, number: int) -> None:
         write(live.busiest_states(closed, k), number)
 
-    return StreamJob(start(counts, "append", rank_and_write, run, output), table.read)
+    return StreamJob(start(counts, rank_and_write, run, output, "append"), table.read)
 
 
 # The four standing reports by the topic that each publishes to.

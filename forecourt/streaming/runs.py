@@ -1,34 +1,37 @@
 """Starting streaming queries, and watching them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources import files
-from forecourt.sources.tables import AppendTable, UpsertTable
-from forecourt.sources.topics import Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_STATE_PARTITIONS = 8
 _WATCH_SECONDS = 0.1
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """How a job runs.
 
-    With an ``interval`` such as ``"30 seconds"`` it runs until it is stopped. Without one it works off the messages
-    that are there and ends. ``console`` also prints the start of what every batch writes.
+    With an interval such as "30 seconds" it runs until it is stopped; without one it works off the messages that are
+    there and ends. The console shows the start of what every batch writes. A job with running totals keeps them in as
+    many state partitions as its first run says, by default no more than there are cores.
     """
 
     checkpoint: str
     interval: str | None = None
     console: bool = False
+    state_partitions: int | None = None
 
     def for_part(self, name: str) -> "StreamRun":
         """The same run with a checkpoint of its own, for one of several queries."""
@@ -53,76 +56,37 @@ class StreamJob:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used several times, so that its messages are read and parsed once."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+def _state_partitioning(spark: SparkSession, run: StreamRun) -> Iterator[None]:
+    """Let the query that starts in this block copy the run's number of state partitions from the session.
 
-
-def echoed(write: BatchHandler, run: StreamRun) -> BatchHandler:
-    """``write``, with the console copy if the run asks for one."""
-
-    def write_and_show(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            write(rows, number)
-            print(f"Batch {number} of {run.checkpoint}")
-            rows.show(truncate=False)
-
-    return write_and_show if run.console else write
-
-
-def start(rows: DataFrame, mode: str, handle: BatchHandler, run: StreamRun, output: str | None) -> StreamingQuery:
-    """Start a query that gives each micro-batch and its number to ``handle``, which writes to the folder ``output``."""
+    Every batch commits every state partition, and Spark cannot merge them as it does in batch jobs. The thousands that
+    suit those would be mostly overhead for totals that are already combined before the shuffle.
+    """
+    with _STARTING:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, run.state_partitions or min(usual, cores))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def start(
+    rows: DataFrame, handle: BatchHandler, run: StreamRun, output: str | None, aggregate_mode: str | None = None
+) -> StreamingQuery:
+    """Start a query that gives each micro-batch and its number to ``handle``, which writes to the folder ``output``.
+
+    If the rows are a running aggregate, ``aggregate_mode`` is the output mode in which they are wanted.
+    """
     spark = rows.sparkSession
     if output and not files.exists(spark, f"{run.checkpoint}/offsets") and any(files.child_names(spark, output)):
         # A new checkpoint numbers its batches from 0 again, and would write over the batches stored there.
         raise ValueError(f"{output} is not empty. Resume from the checkpoint that wrote it, or choose a new folder.")
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle).start()
-
-
-def to_table(rows: DataFrame, table: AppendTable | UpsertTable, run: StreamRun) -> StreamJob:
-    """Append a stream's rows to a table, or upsert the rows of a running aggregate as they change."""
-    mode = "update" if isinstance(table, UpsertTable) else "append"
-    return StreamJob(start(rows, mode, echoed(table.write, run), run, table.path), table.read)
-
-
-def snapshots_to_topic(result: DataFrame, order: Sequence[Column | str], topic: Topic, run: StreamRun) -> StreamJob:
-    """Publish the whole of a running result after every batch, as one JSON message per row in the given order."""
-
-    def send(rows: DataFrame, number: int) -> None:
-        messages = rows.select(F.monotonically_increasing_id(), F.lit(None), F.to_json(F.struct("*")))
-        topic.publish(messages.toDF("position", "key", "value"), number, snapshot=True)
-
-    def publish(rows: DataFrame, number: int) -> None:
-        # A sort samples its input first, which would update the state a second time if the rows were not kept.
-        with cached(rows):
-            echoed(send, run)(rows.orderBy(*order), number)
-
-    def read() -> DataFrame:
-        row = F.from_json(F.col("value").cast("string"), result.schema)
-        return topic.read_snapshot().orderBy("msg_offset").select(row.alias("row")).select("row.*")
-
-    return StreamJob(start(result, "complete", publish, run, topic.folder), read)
-
-
-def replies_to_topic(replies: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
-    """Publish one JSON message per row, keyed by the ``msg_offset`` of the message that it answers."""
-    payload = replies.drop("msg_offset").schema
-
-    def publish(rows: DataFrame, number: int) -> None:
-        messages = rows.select("msg_offset", F.col("msg_offset").cast("string"), F.to_json(F.struct(*payload.names)))
-        topic.publish(messages.toDF("position", "key", "value"), number)
-
-    def read() -> DataFrame:
-        row = F.from_json(F.col("value").cast("string"), payload)
-        return topic.read().select(F.expr("bigint(string(key)) msg_offset"), row.alias("row")).select("msg_offset", "row.*")
-
-    return StreamJob(start(replies, "append", echoed(publish, run), run, topic.folder), read)
+    writer = rows.writeStream.outputMode(aggregate_mode or "append").trigger(**trigger).foreachBatch(handle)
+    with _state_partitioning(spark, run) if aggregate_mode else nullcontext():
+        return writer.start(checkpointLocation=run.checkpoint)
 
 
 def watch(jobs: Mapping[str, StreamJob]) -> None:

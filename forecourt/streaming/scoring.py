@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from forecourt.models.prices import AD_FEATURE_FIELDS, estimate_ad_prices
 from forecourt.operators.messages import decode_us_ads
 from forecourt.sources.tables import AppendTable
-from forecourt.streaming.runs import StreamJob, StreamRun, to_table
+from forecourt.streaming.runs import StreamJob, StreamRun
+from forecourt.streaming.sinks import to_table
 
 
 def start_price_scoring(messages: DataFrame, model_path: str, output: str, run: StreamRun) -> StreamJob:

@@ -22,10 +22,14 @@ def _raw_listing(rng):
         return rng.choice(odd) if rng.random() < 0.15 else usual
 
     def day(value):
-        return mostly(str(value), [f"{value}T23:40:05-0600", f" {value} ", "2019-02-30", "2019-5-4", "1970-01-01", *JUNK])
+        return mostly(
+            str(value), [f"{value}T23:40:05-0600", f" {value} ", "2019-02-30", "2019-5-4", "1970-01-01", *JUNK]
+        )
 
     def price():
-        return mostly(str(rng.randrange(8, 20) * 1000), ["0", "-1", "0.25", "499999", "500000", "1.0E7", " 9e3 ", *JUNK])
+        return mostly(
+            str(rng.randrange(8, 20) * 1000), ["0", "-1", "0.25", "499999", "500000", "1.0E7", " 9e3 ", *JUNK]
+        )
 
     period = rng.choice([date(2018, 5, 20), date(2019, 6, 10), date(2019, 12, 20), date(2020, 6, 20)])
     first = period + timedelta(days=rng.randrange(40))
@@ -60,7 +64,9 @@ def _us_ad(rng):
         "price": mostly(str(rng.randrange(1, 16) * 1000), ["0", "500000", "1e3", " 250.5", "", "NaN"]),
         "year": mostly(rng.choice(["2016", "2017"]), ["2016.0", "1979", "", "'09"]),
         "manufacturer": mostly("acme", ["Acme", " zëta", "ZËTA", ""]),
-        "model": rng.choice(["corolla", "Corolla LE", "corola, loaded", "cor 3 sport", "co", "eclat", ",x", "zzzzzz", ""]),
+        "model": rng.choice(
+            ["corolla", "Corolla LE", "corola, loaded", "cor 3 sport", "co", "eclat", ",x", "zzzzzz", ""]
+        ),
         "condition": rng.choice(["excellent", "excellent", "Excellent", "good", " fair", ""]),
         "fuel": "gas",
         "odometer": mostly(str(rng.randrange(0, 60) * 1000), ["", "45k", "-1", "10.5"]),
@@ -117,7 +123,9 @@ def _lines(rng, make_ad, fields, count):
 def write_awkward_folder(folder, size=1, seed=0):
     """Write all tables; they are empty if ``size`` is 0."""
     rng = random.Random(seed)
-    births = [(" 2018", "10.0"), ("2019", "82,000"), ("2020", "7"), ("2020", "8"), ("2020", "8"), (None, "1"), ("x", None)]
+    births = [
+        (" 2018", "10.0"), ("2019", "82,000"), ("2020", "7"), ("2020", "8"), ("2020", "8"), (None, "1"), ("x", None)
+    ]
     tables = {
         "dealer_listings": (RAW_SCHEMA, [_raw_listing(rng) for _ in range(1500 * size)]),
         "listing_updates": (RAW_SCHEMA, [_raw_listing(rng) for _ in range(300 * size)]),

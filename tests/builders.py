@@ -30,7 +30,9 @@ _ARROW_TYPES = {
 def arrow_table(schema, rows):
     """Tuples or dicts as an Arrow table with a flat schema such as ``"a int, b string"``."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema, rows):
@@ -102,7 +104,7 @@ def us_line(**fields):
 
 
 def check_character(vin):
-    """The check character by the published rule, in which the alphabet counts 1 to 9 over and over and skips once at S."""
+    """The check character by the published rule: the alphabet counts 1 to 9 over and over, and skips once at S."""
 
     def value(character):
         place = ord(character.upper()) - ord("A")

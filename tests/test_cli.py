@@ -7,6 +7,7 @@ import pytest
 from forecourt.cli import main
 from forecourt.commands import COMMANDS
 from forecourt.schemas import EU_AD_FIELDS, US_AD_FIELDS
+from forecourt.session import SETTINGS
 from tests.builders import csv_line, listing, settings, us_line, valid_vin
 from tests.compare import rows_of
 
@@ -23,9 +24,12 @@ def run(command, **options):
 def site(spark, tmp_path_factory):
     """A deployment in which the batch has run and both exports have been sent."""
     root = tmp_path_factory.mktemp("site")
-    cars = [listing(vin="a"), listing(vin="b", vf_ModelYear=2015, askPrice=12000.0), listing(vin="c", askPrice="call us")]
+    cars = [
+        listing(vin="a"), listing(vin="b", vf_ModelYear=2015, askPrice=12000.0), listing(vin="c", askPrice="call us")
+    ]
     car = {"manufacturer": "acme", "model": "corolla", "year": "2016", "VIN": valid_vin(1), "condition": "excellent"}
-    ads = [us_line(id="1", price=p, state=s, region="ash", description="a,\nb", **car) for p, s in (("9000", "ca"), ("10", "tx"))]
+    car |= {"id": "1", "region": "ash", "description": "a,\nb"}
+    ads = [us_line(price="9000", state="ca", **car), us_line(price="10", state="tx", **car)]
     contents = {
         "listings.csv": [csv_line(cars[0]), *(csv_line(row.values()) for row in cars)],
         "births.csv": ["Year,NumOfChildren", "2019,1000"],
@@ -35,7 +39,7 @@ def site(spark, tmp_path_factory):
     }
     for name, lines in contents.items():
         (root / name).write_bytes("\r\n".join(lines).encode())
-    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+    with settings(spark, {**SETTINGS, "spark.sql.shuffle.partitions": "2"}):
         run("clean", raw_listings=root / "listings.csv", clean_table=root / "clean")
         run("publish", clean_table=root / "clean", serving=root / "serving")
         run("feed", market="us", export=root / "us.csv", crlf=True, broker=root / "topics")
@@ -52,8 +56,9 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_the_batch_takes_its_report_parameters(spark, site, tmp_path, capsys):
-    places = {"raw_listings": site / "listings.csv", "raw_births": site / "births.csv", "transformation_zone": tmp_path / "zone"}
-    run("run-lake", **places, serving=tmp_path / "serving", vin="b", sell_years=(2010, 2011), max_price=13000, end="2019-02-28")
+    raw = {"raw_listings": site / "listings.csv", "raw_births": site / "births.csv"}
+    parameters = {"vin": "b", "sell_years": (2010, 2011), "max_price": 13000, "end": "2019-02-28"}
+    run("run-lake", transformation_zone=tmp_path / "zone", serving=tmp_path / "serving", **raw, **parameters)
 
     def report(name):
         return spark.read.parquet(f"{tmp_path}/zone/reports/{name}")
@@ -110,7 +115,8 @@ STREAM_OUTPUTS = {
 def test_a_stream_command_works_off_the_fed_topics(spark, site, tmp_path, command):
     place, rows = STREAM_OUTPUTS[command]
     options = {"topic": command} if place == "topic" else {"output": tmp_path / "out"}
-    options |= {"stream-bargains": {"serving": site / "serving"}, "stream-price-scores": {"model": site / "model"}}.get(command, {})
-    run(command, broker=site / "topics", broker_options=site / "source.json", checkpoint=tmp_path / "checkpoint", **options)
+    extras = {"stream-bargains": {"serving": site / "serving"}, "stream-price-scores": {"model": site / "model"}}
+    topics = {"broker": site / "topics", "broker_options": site / "source.json"}
+    run(command, checkpoint=tmp_path / "checkpoint", **topics, **options, **extras.get(command, {}))
     written = site / "topics" / command if place == "topic" else tmp_path / "out" / place
     assert spark.read.option("recursiveFileLookup", True).parquet(str(written)).count() == rows

@@ -27,9 +27,13 @@ CASES = [
 
 
 def test_each_sign_is_named_and_more_signs_rank_higher(spark):
-    honest = {"manufacturer": "acme", "model": "corolla", "year": 2016, "price": 14000, "odometer": 60000, "state": "ca"}
+    honest = {
+        "manufacturer": "acme", "model": "corolla", "year": 2016, "price": 14000, "odometer": 60000, "state": "ca"
+    }
     ads = [
-        message(n, **{"id": n, "VIN": valid_vin(n), "image_url": f"{n}.jpg", "posting_date": "2021-04-01", **honest, **odd})
+        message(
+            n, **{"id": n, "VIN": valid_vin(n), "image_url": f"{n}.jpg", "posting_date": "2021-04-01", **honest, **odd}
+        )
         for n, (odd, _) in enumerate(CASES)
     ]
     superseded, unnamed = message(100, seconds=-5, id=0, price=1), message(101, price=1)
@@ -41,4 +45,6 @@ def test_each_sign_is_named_and_more_signs_rank_higher(spark):
     assert queue[0].id == len(CASES) - 1
     assert [ad.score for ad in queue] == sorted((ad.score for ad in queue), reverse=True)
     for ad in queue:
-        assert ad.score == pytest.approx(1 - math.prod(1 - SIGN_WEIGHTS[sign] for sign in ad.reasons.split(",") if sign))
+        assert ad.score == pytest.approx(
+            1 - math.prod(1 - SIGN_WEIGHTS[sign] for sign in ad.reasons.split(",") if sign)
+        )

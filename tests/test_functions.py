@@ -19,13 +19,19 @@ CONVERSIONS = {
         "5": 5.0, " -1.5\t": -1.5, "+.5": 0.5, "1.0E7": 1e7, "1e999": None, "$9,500": None, "NaN": None,
         "Infinity": None, "12d": None, "0x1p3": None, "١٢": None, "1 2": None, "": None, None: None,
     },
-    "int": {"5.0": 5, "-5.9": -5, "2e3": 2000, "2147483647.5": 2**31 - 1, "2147483648": None, "1e999": None, "MY19": None},
-    "bigint": {" +52000016253\n": 52000016253, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "7.0": None},
+    "int": {
+        "5.0": 5, "-5.9": -5, "2e3": 2000, "2147483647.5": 2**31 - 1, "2147483648": None, "1e999": None, "MY19": None
+    },
+    "bigint": {
+        " +52000016253\n": 52000016253, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "7.0": None
+    },
     "date": {
         "2021-05-04T23:31:18-0500": date(2021, 5, 4), " 2020-02-29 noon": date(2020, 2, 29), "2019-02-30": None,
         "2019-05-04\t": date(2019, 5, 4), "2019-5-4": None, "2019": None, "2019-05-04x": None, "0000-01-01": None,
     },
-    "boolean": {"True": True, " y ": True, "1": True, "NO": False, "f": False, "certified": None, "1.0": None, "": None},
+    "boolean": {
+        "True": True, " y ": True, "1": True, "NO": False, "f": False, "certified": None, "1.0": None, "": None
+    },
 }
 
 
@@ -67,7 +73,9 @@ def test_vin_verdict_names_the_first_fault(spark):
 def test_exactly_one_check_character_fits_any_vin(spark):
     rng = random.Random(1)
     bodies = ["".join(rng.choices("0123456789" + LETTERS + LETTERS.lower(), k=17)) for _ in range(200)]
-    expected = {body[:8] + check + body[9:]: check == check_character(body) for body in bodies for check in "0123456789X"}
+    expected = {
+        body[:8] + check + body[9:]: check == check_character(body) for body in bodies for check in "0123456789X"
+    }
     assert evaluate(spark, is_valid_vin, expected) == expected
 
 

@@ -32,7 +32,7 @@ def failing(df, column):
     return df.withColumn(column, F.coalesce(F.raise_error(F.concat(F.lit("stopped at "), "vin")), column))
 
 
-def test_the_lake_run_skips_a_complete_clean_table_and_rebuilds_a_half_written_one(spark, awkward_folder, tmp_path, capsys):
+def test_a_complete_clean_table_is_kept_and_a_half_written_one_rebuilt(spark, awkward_folder, tmp_path, capsys):
     raw = [as_csv(awkward_folder, table, tmp_path) for table in ("dealer_listings", "yearly_births")]
     lake, store = batch.Lake(*raw, str(tmp_path / "zone")), FolderStore(str(tmp_path / "serving"))
     assert_matches_statement(batch.run_lake(spark, lake, store), "batch_lake_run", awkward_folder)
@@ -40,7 +40,9 @@ def test_the_lake_run_skips_a_complete_clean_table_and_rebuilds_a_half_written_o
 
     clean_files = set(Path(lake.clean_listings).iterdir())
     without_raw = replace(lake, raw_listings=str(tmp_path / "gone.csv"))
-    assert_matches_statement(batch.run_lake(spark, without_raw, store, preview_rows=0), "batch_lake_run", awkward_folder)
+    assert_matches_statement(
+        batch.run_lake(spark, without_raw, store, preview_rows=0), "batch_lake_run", awkward_folder
+    )
     assert set(Path(lake.clean_listings).iterdir()) == clean_files
 
     Path(lake.clean_listings, "_SUCCESS").unlink()

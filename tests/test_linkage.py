@@ -13,20 +13,25 @@ def raw(**changes):
 
 
 def ad(number, **changes):
-    usual = {"manufacturer": "acme", "model": "corolla", "year": 2016, "fuel": "gas", "paint_color": "grey", "price": 9000}
+    usual = {
+        "manufacturer": "acme", "model": "corolla", "year": 2016, "fuel": "gas", "paint_color": "grey", "price": 9000
+    }
     return message(number, **{"id": number, "posting_date": "2021-04-01", **usual, **changes})
 
 
 def test_links_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(0)
-    cars = [(f"v{n:03}", rng.choice(["red", "blue"]), rng.choice([5000, rng.randrange(1, 200) * 500])) for n in range(90)]
+    cars = [
+        (f"v{n:03}", rng.choice(["red", "blue"]), rng.choice([5000, rng.randrange(1, 200) * 500])) for n in range(90)
+    ]
     ads = [(n, rng.choice(["red", "blue", "green"]), rng.randrange(1, 220) * 500) for n in range(200)]
     expected = []
     for number, paint, odometer in ads:
         fitting = [(miles, vin) for vin, colour, miles in cars if colour == paint and 0 <= odometer - miles <= 3000]
         if fitting:
             miles, vin = max(fitting)
-            expected.append((number, vin, float(odometer - miles), len(fitting), 0.5 ** ((odometer - miles) / 3000) / len(fitting)))
+            since = float(odometer - miles)
+            expected.append((number, vin, since, len(fitting), 0.5 ** (since / 3000) / len(fitting)))
 
     links = link_ads_to_listings(
         messages(spark, [ad(n, paint_color=paint, odometer=odometer) for n, paint, odometer in ads]),
@@ -47,4 +52,6 @@ def test_a_link_bears_other_spellings_but_needs_an_earlier_listing(spark):
     ads += [ad(miles, odometer=miles) for miles in (10000, 29999, 50000, 70000)]
     ads += [ad(2, odometer=90000, paint_color=""), ad(3, odometer="")]
     links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, cars))
-    assert_same_rows(links.select("id", "vin", "dealerId", "dealer_price", "ad_price"), [(1, "resold", "last", 15000.0, 9000.0)])
+    assert_same_rows(
+        links.select("id", "vin", "dealerId", "dealer_price", "ad_price"), [(1, "resold", "last", 15000.0, 9000.0)]
+    )

@@ -45,7 +45,9 @@ def test_the_price_index_equals_a_full_least_squares_fit(spark):
     expected = [(m, sum(car[2] == m for car in cars), 100 * math.exp(effect)) for m, effect in zip(months, effects)]
 
     island = [("island", 1, date(2020, month, 1), 9e3) for month in (2, 3)]
-    rows = [listing(modelName=m, vf_ModelYear=day.year - age, firstSeen=day, askPrice=p) for m, age, day, p in cars + island]
+    rows = [
+        listing(modelName=m, vf_ModelYear=day.year - age, firstSeen=day, askPrice=p) for m, age, day, p in cars + island
+    ]
     rows += [listing(isNew=True), listing(modelName=None), listing(firstSeen=date(2018, 5, 31)), listing(askPrice=0.0)]
     assert_same_rows(used_price_index(listings(spark, rows)), expected + [(car[2], 1, None) for car in island])
 
@@ -84,7 +86,8 @@ def test_a_dealers_pace_is_learned_and_odd_listings_get_a_probability(spark):
 
 def test_conditions_of_held_out_ads_beat_the_commonest_guess(spark, sample_folder):
     result = table(models.ad_condition_model(spark, sample_folder))
-    assert sorted(result.id) == [row[0] for row in stated_rows("latest_us_ads", sample_folder, "SELECT id FROM stated ORDER BY id")]
+    current = stated_rows("latest_us_ads", sample_folder, "SELECT id FROM stated ORDER BY id")
+    assert sorted(result.id) == [row[0] for row in current]
     assert set(result.predicted) <= set(condition.CONDITIONS)
     judged = result[result.held_out & result.stated.notna()]
     assert (judged.predicted == judged.stated).mean() > judged.stated.value_counts(normalize=True).max() + 0.25
@@ -92,9 +95,13 @@ def test_conditions_of_held_out_ads_beat_the_commonest_guess(spark, sample_folde
 
 def test_conditions_are_named_rightly_when_some_never_occur(spark):
     filler = "our lot offers terms " * 2000
-    wording = [(" Fair", f"{filler} rusty"), ("like new", f"{filler} spotless")] * 5 + [("", "rusty"), ("odd", "spotless")]
+    wording = [
+        (" Fair", f"{filler} rusty"), ("like new", f"{filler} spotless")
+    ] * 5 + [("", "rusty"), ("odd", "spotless")]
     rows = [message(n, id=n, condition=stated, description=text) for n, (stated, text) in enumerate(wording)]
-    described = condition.describe_ads(decode_us_ads(messages(spark, rows), ["id", "condition", *condition.FEATURE_FIELDS]))
+    described = condition.describe_ads(
+        decode_us_ads(messages(spark, rows), ["id", "condition", *condition.FEATURE_FIELDS])
+    )
     result = condition.estimate_conditions(condition.fit_condition_model(described), described)
     assert_same_rows(result.where("stated IS NULL"), [(10, None, "fair"), (11, None, "like new")])
 

@@ -42,7 +42,8 @@ def test_duplicates_are_dropped_before_the_shuffle(clean_table):
 
 
 def test_a_hot_key_is_split_although_the_table_was_just_grouped_or_joined_on_it(spark):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 != 0, F.col("id")).alias("key"), F.sha2(F.hex("id"), 256))
+    key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key, F.sha2(F.hex("id"), 256))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -57,7 +58,8 @@ def test_a_hot_key_is_split_although_the_table_was_just_grouped_or_joined_on_it(
 
 def test_filters_and_column_choices_reach_the_scan_of_the_clean_table(clean_table):
     plan = final_plan(sales.time_to_sell(dedupe_listings(clean_table, upto="lastSeen")))
-    assert "GreaterThanOrEqual(firstSeen,2018-01-01)" in plan and "struct<vin:string,firstSeen:date,lastSeen:date>" in plan
+    assert "GreaterThanOrEqual(firstSeen,2018-01-01)" in plan
+    assert "struct<vin:string,firstSeen:date,lastSeen:date>" in plan
     assert "LessThan(askPrice,500000.0)" in final_plan(price_curves.price_totals(clean_table))
     vin = vehicles.vehicle_history(dedupe_listings(clean_table)).first().vin
     assert f"EqualTo(vin,{vin})" in final_plan(vehicles.vehicle_history(dedupe_listings(clean_table), vin))

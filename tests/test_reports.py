@@ -35,7 +35,8 @@ def test_a_step_crosses_into_the_next_curve_only_in_the_dashboard_form(spark):
     points = [("A", 2019, 100.0), ("A", 2020, 150.0), ("B", 2018, 40.0)]
     rows = [listing(modelName=model, vf_ModelYear=year, askPrice=price) for model, year, price in points]
     for per_model, steps in ((True, [None, -50.0, None]), (False, [110.0, -50.0, None])):
-        assert [row.PriceDiff for row in price_curves.newest_year_first(curves(spark, rows, per_model)).collect()] == steps
+        shown = price_curves.newest_year_first(curves(spark, rows, per_model))
+        assert [row.PriceDiff for row in shown.collect()] == steps
 
 
 def test_phases_leave_out_the_newest_year_and_can_follow_one_brand(spark):
@@ -74,7 +75,9 @@ def test_mileage_comes_newest_year_first(spark):
 
 def test_further_births_columns_are_passed_on(spark):
     cars = listings(spark, [listing(vf_Seats=seats) for seats in (5, 5, 4, None)])
-    births = frame(spark, "Year string, NumOfChildren string, Note string", [(" 2019", "7.0", "x"), ("2019", "8,000", "y")])
+    births = frame(
+        spark, "Year string, NumOfChildren string, Note string", [(" 2019", "7.0", "x"), ("2019", "8,000", "y")]
+    )
     assert rows_of(vehicles.seats_vs_births(cars, births)) == [(2019, 4.67, 7.0, "x")]
 
 

@@ -24,9 +24,8 @@ def test_similar_spellings_miss_no_pair(spark, max_edits):
         {(rng.choice("xxy"), "".join(rng.choices("abé🚗", k=rng.randrange(9)))) for _ in range(250)} for _ in range(2)
     )
     pairs = [(key, text, name, edits(text, name)) for key, text in texts for other, name in names if key == other]
-    result = similar_spellings(
-        frame(spark, "key string, text string", texts), frame(spark, "key string, name string", names), ["key"], max_edits
-    )
+    tables = frame(spark, "key string, text string", texts), frame(spark, "key string, name string", names)
+    result = similar_spellings(*tables, ["key"], max_edits)
     assert_same_rows(result, [pair for pair in pairs if pair[3] <= max_edits])
 
 
@@ -39,6 +38,8 @@ def test_overlapping_sets_miss_no_pair_beside_an_item_that_all_hold(spark, thres
     }
     stocks |= {1000: set(range(-30, 0)), 1001: {-1, -2, -3}}
     members = [(owner, item) for owner, items in stocks.items() for item in items] * 2 + [(None, 0), (1, None)]
-    pairs = [(a, b, len(stocks[a] & stocks[b]) / len(stocks[a] | stocks[b])) for a, b in itertools.combinations(stocks, 2)]
+    pairs = [
+        (a, b, len(stocks[a] & stocks[b]) / len(stocks[a] | stocks[b])) for a, b in itertools.combinations(stocks, 2)
+    ]
     result = overlapping_sets(frame(spark, "owner int, item int", members), threshold)
     assert_same_rows(result, [pair for pair in pairs if pair[2] >= threshold])

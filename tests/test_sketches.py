@@ -31,8 +31,12 @@ def test_distinct_vehicles_per_period(spark, folder):
 
 
 def test_distinct_vehicles_per_state_and_day(spark, folder):
-    exact = "SELECT state, timestamp::DATE, count(*), count(DISTINCT upper(VIN)) FROM stated WHERE is_vin_valid GROUP BY ALL"
-    assert_close_distinct_counts(approx_state_vehicles_stream(spark, folder), stated_rows("checked_us_ads", folder, exact))
+    exact = """
+        SELECT state, timestamp::DATE, count(*), count(DISTINCT upper(VIN))
+        FROM stated WHERE is_vin_valid GROUP BY ALL"""
+    assert_close_distinct_counts(
+        approx_state_vehicles_stream(spark, folder), stated_rows("checked_us_ads", folder, exact)
+    )
 
 
 def test_price_bands_are_prices_of_nearly_the_right_rank(spark, folder):
@@ -60,7 +64,9 @@ def assert_frequent(result, counts):
 
 
 def test_frequent_models(spark, folder):
-    exact = "SELECT more.brand, more.model, count(*) FROM stated WHERE more.brand <> '' AND more.model <> '' GROUP BY ALL"
+    exact = """
+        SELECT more.brand, more.model, count(*)
+        FROM stated WHERE more.brand <> '' AND more.model <> '' GROUP BY ALL"""
     counts = {row[:2]: row[2] for row in stated_rows("checked_us_ads", folder, exact)}
     assert_frequent(approx_frequent_models(spark, folder), counts)
 

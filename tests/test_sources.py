@@ -19,7 +19,9 @@ from tests.builders import START, csv_line, frame, listing, listings, settings
 from tests.compare import assert_same_rows, rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
-TRICKY_TEXTS = ["plain", " padded ", "a,b", '"', 'say "hi"', "two\nlines", '\n",\n"\n', "back\\", "#x", "ü🚗", "long\n" * 150]
+TRICKY_TEXTS = [
+    "plain", " padded ", "a,b", '"', 'say "hi"', "two\nlines", '\n",\n"\n', "back\\", "#x", "ü🚗", "long\n" * 150
+]
 
 
 def test_csv_keeps_every_value_and_finds_the_types(spark, tmp_path):
@@ -164,7 +166,9 @@ def test_kafka_topics_speak_the_connectors_options_and_columns(spark, monkeypatc
 def test_publishing_replaces_the_table_that_the_dashboard_reads(spark, tmp_path, kind):
     """The database is Spark's bundled Derby, in the memory of this process; its login is made up."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    options = {"user": "app", "password": "made-up", "createTableColumnTypes": "modelName VARCHAR(99), brandName VARCHAR(99)"}
+    options = {
+        "user": "app", "password": "made-up", "createTableColumnTypes": "modelName VARCHAR(99), brandName VARCHAR(99)"
+    }
     store = open_store("jdbc:derby:memory:serving;create=true" if kind == "database" else str(tmp_path), options)
     assert "made-up" not in repr(store)
     model = "O'Neil 17\""

@@ -18,7 +18,7 @@ from forecourt.schemas import MESSAGE_SCHEMA
 from forecourt.sources.serving import FolderStore
 from forecourt.sources.topics import FolderTopic, open_topic
 from forecourt.streaming import alerts, lake, monitors, reports, scoring
-from forecourt.streaming.runs import StreamRun
+from forecourt.streaming.runs import StreamJob, StreamRun
 from tests.builders import message, settings, write_parquet
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 
@@ -46,14 +46,14 @@ class Feed:
             for name in (f"{last}", f".{last}.crc"):
                 (commits / name).unlink(missing_ok=True)
 
-    def with_stops(self, data_folder, run_job):
+    def with_stops(self, data_folder, start_job):
         """Deliver the folder's messages in two halves, with a crash between them. Returns the job's last result."""
         for half in (0, 1):
             for market in ("us", "eu"):
                 rows = pq.read_table(f"{data_folder}/{market}_ad_messages.parquet").sort_by("msg_offset").to_pylist()
                 self.deliver([rows[: len(rows) // 2], rows[len(rows) // 2 :]][half], market)
             self.forget_last_commit()
-            result = run_job(self)
+            result = start_job(self).finish()
         return result
 
 
@@ -65,20 +65,20 @@ def feed(spark, tmp_path):
 
 def standing_reports(feed):
     jobs = reports.run_standing_reports(feed.stream(), partial(open_topic, feed.spark, feed.output), feed.run)
-    return reports.topic_figures(jobs)
+    return StreamJob(jobs["vin_check"].query, lambda: reports.topic_figures(jobs))
 
 
 JOBS = {
     "stream_reports_run": standing_reports,
-    "market_mileage_stream": lambda f: reports.start_market_mileage(f.stream(), f.stream("eu"), f.topic, f.run).finish(),
-    "combine_markets_stream": lambda f: lake.start_combined_markets(f.stream(), f.stream("eu"), f.output, f.run).finish(),
-    "feed_health_stream": lambda f: monitors.start_feed_health(f.stream(), f.stream("eu"), f.output, f.run).finish(),
-    "us_ads_lake_stream": lambda f: lake.start_ad_lake(f.stream(), f.output, f.run).finish(),
-    "drop_redeliveries_stream": lambda f: lake.start_first_deliveries(f.stream(), f.output, f.run).finish(),
-    "current_ads_upsert_stream": lambda f: lake.start_current_ads(f.stream(), f.output, f.run).finish(),
-    "price_drop_alerts_stream": lambda f: alerts.start_price_drops(f.stream(), f.output, f.run).finish(),
-    "cross_state_vin_stream": lambda f: alerts.start_cross_state_vins(f.stream(), f.output, f.run).finish(),
-    "region_bursts_stream": lambda f: monitors.start_region_bursts(f.stream(), f.output, f.run).finish(),
+    "market_mileage_stream": lambda f: reports.start_market_mileage(f.stream(), f.stream("eu"), f.topic, f.run),
+    "combine_markets_stream": lambda f: lake.start_combined_markets(f.stream(), f.stream("eu"), f.output, f.run),
+    "feed_health_stream": lambda f: monitors.start_feed_health(f.stream(), f.stream("eu"), f.output, f.run),
+    "us_ads_lake_stream": lambda f: lake.start_ad_lake(f.stream(), f.output, f.run),
+    "drop_redeliveries_stream": lambda f: lake.start_first_deliveries(f.stream(), f.output, f.run),
+    "current_ads_upsert_stream": lambda f: lake.start_current_ads(f.stream(), f.output, f.run),
+    "price_drop_alerts_stream": lambda f: alerts.start_price_drops(f.stream(), f.output, f.run),
+    "cross_state_vin_stream": lambda f: alerts.start_cross_state_vins(f.stream(), f.output, f.run),
+    "region_bursts_stream": lambda f: monitors.start_region_bursts(f.stream(), f.output, f.run),
 }
 
 
@@ -87,25 +87,25 @@ def test_stops_replays_and_the_time_zone_change_nothing(spark, feed, awkward_fol
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         feed.with_stops(awkward_folder, JOBS[name])
         feed.forget_last_commit()
-        assert_matches_statement(JOBS[name](feed), name, awkward_folder)
+        assert_matches_statement(JOBS[name](feed).finish(), name, awkward_folder)
 
 
 def test_bargains_survive_a_stop(spark, feed, awkward_folder):
     store = FolderStore(str(feed.folder / "serving"))
     publish_price_decline(Dataset(spark, awkward_folder).sightings(), store)
-    result = feed.with_stops(awkward_folder, lambda f: alerts.start_bargains(f.stream(), store, f.output, f.run).finish())
+    result = feed.with_stops(awkward_folder, lambda f: alerts.start_bargains(f.stream(), store, f.output, f.run))
     assert_matches_statement(result, "bargain_alerts_stream", awkward_folder)
 
 
 def test_vehicle_sketches_survive_a_stop(spark, feed, awkward_folder):
-    result = feed.with_stops(awkward_folder, lambda f: monitors.start_state_vehicles(f.stream(), f.output, f.run).finish())
+    result = feed.with_stops(awkward_folder, lambda f: monitors.start_state_vehicles(f.stream(), f.output, f.run))
     assert_same_rows(result, live.state_vehicles(decode_us_ads(Dataset(spark, awkward_folder).messages())))
 
 
 def test_scoring_resumes_with_the_saved_model_and_is_near_the_unseen_prices(spark, feed, sample_folder):
     data, model = Dataset(spark, sample_folder), str(feed.folder / "model")
     train_ad_price_model(data.export_lines(), model)
-    result = feed.with_stops(sample_folder, lambda f: scoring.start_price_scoring(f.stream(), model, f.output, f.run).finish())
+    result = feed.with_stops(sample_folder, lambda f: scoring.start_price_scoring(f.stream(), model, f.output, f.run))
 
     unpriced = decode_us_ads(data.messages()).dropna(subset=["id"]).drop("price", "id", "url", "VIN")
     expected = estimate_ad_prices(PipelineModel.load(model), unpriced)
@@ -143,7 +143,9 @@ def test_old_counters_leave_the_state_but_stay_in_the_table(feed):
 
 def test_published_messages_are_json_in_the_reports_order(feed, capsys):
     makes = ["b", "a", "b"]
-    feed.deliver([message(n, 40 * n, year=2014 + n, manufacturer=m, condition="excellent", VIN="x") for n, m in enumerate(makes)])
+    feed.deliver(
+        [message(n, 40 * n, year=2014 + n, manufacturer=m, condition="excellent", VIN="x") for n, m in enumerate(makes)]
+    )
     topic_named = partial(open_topic, feed.spark, feed.output)
     reports.run_standing_reports(feed.stream(), topic_named, StreamRun(feed.run.checkpoint, console=True))
 
