@@ -53,3 +53,14 @@ def merge_listing_updates(spark: SparkSession, folder: str) -> DataFrame:
     table.merge(data.sightings())
     table.merge(data.delivery())
     return table.read()
+
+
+def conflicting_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle tokens that stand for several different cars, such as placeholders."""
+    return quality.conflicting_vehicles(Dataset(spark, folder).listings(upto="vf_ModelYear"))
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the next delivery's mix of prices, mileages, ages and brands differs from the history's."""
+    data = Dataset(spark, folder)
+    return quality.delivery_drift(data.sightings(), data.delivery())

@@ -21,6 +21,16 @@ def sell_time_survival(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sell_time_survival(Dataset(spark, folder).listings(upto="brandName"))
 
 
+def listing_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings whose price changed while they were advertised."""
+    return sales.listing_price_changes(Dataset(spark, folder).sightings())
+
+
+def days_of_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and month, how many days the stock would last at that month's pace of sales."""
+    return sales.days_of_supply(Dataset(spark, folder).listings(upto="modelName"))
+
+
 def relisting_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each vehicle was listed with a usable list price and mileage."""
     return vehicles.relisting_counts(Dataset(spark, folder).listings(upto="isNew"))

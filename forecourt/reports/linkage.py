@@ -2,11 +2,13 @@
 
 The dealers' ``vin`` is an opaque token, so the two sources share no key. What they share is what a car cannot change,
 its make, model, year, paint and fuel, and an odometer that only runs forward. An ad is linked to the vehicle of its
-kind whose last dealer reading is closest below its own. Cars of a common kind are easily confused, so each link says
-how many vehicles would have fitted as well.
+kind whose last dealer reading is closest below its own.
+
+Cars of a common kind fit by coincidence. How often shows in the neighbouring bands of mileage, where the ad's vehicle
+cannot be, and every link is judged against that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold, has_content
@@ -21,6 +23,7 @@ from forecourt.workspace import materialize
 _KIND = ("manufacturer", "matched_model", "year", "paint", "fuel")
 # Words for one thing that the two sources spell differently.
 _SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
+_DECOY_BANDS_PER_SIDE = 2
 
 
 def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
@@ -31,57 +34,87 @@ def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
     return folded.replace(_SYNONYMS, subset=["paint", "fuel"])
 
 
-def _last_dealer_sightings(raw_listings: DataFrame) -> DataFrame:
-    """Each vehicle as a dealer last described it, with the paint and fuel that cleaning would drop."""
+def _advertised_cars(messages: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    fields = ["price", "year", "manufacturer", "model", "odometer", "fuel", "paint_color", "posting_date"]
+    ads = materialize(with_numeric_year(latest_us_ads(messages, fields)), "current-ads")
+    ads = with_dealer_model(ads, raw_listings).withColumnRenamed("paint_color", "paint")
+    return materialize(_fully_described(ads, "odometer").drop("model"), "described-ads")
+
+
+def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
+    """Each vehicle's kind, last ``reading`` and last ``listing``. Paint and fuel are only in the raw rows."""
     details = ["vin", "firstSeen", "lastSeen", "mileage", "askPrice", "dealerId"]
     kind = ["brandName", "modelName", clean_column("vf_ModelYear"), "color", "vf_FuelType"]
     sightings = raw_listings.select(*map(clean_column, details), *kind).toDF(*details, *_KIND)
     latest_first = [F.desc_nulls_last(name) for name in sightings.columns[1:]]
     latest = top_rows(sightings, ["vin"], latest_first).dropna(subset=["vin", "firstSeen"])
-    return _fully_described(latest, "mileage")
-
+    listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
+    return _fully_described(latest, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing)
 
-def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
-    """One row per US ad that fits a dealer's vehicle, with that vehicle's last listing and what changed since.
 
-    ``candidates`` counts all vehicles of the ad's kind that read up to ``max_miles_since`` less. ``confidence`` is
-    1 for a sole candidate with the same reading, and falls with their number and with the miles in between. A link is
-    withdrawn if the dealer's listing began after the ad was posted.
+def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
+    """Add to each ad its number of ``candidates`` and of ``decoys``, and the ``listing`` closest below its reading.
 
-    Readings of both sources are ranked on one scale per kind, so that both the closest vehicle and the number of
-    candidates come from rank lookups, and ads are never paired with all vehicles of their kind.
+    The readings of the cars and the bounds of the ads' bands are ranked on one scale per kind. Counts are then
+    differences of ranks, so an ad is never paired with all cars of its kind.
     """
-    fields = ["price", "year", "manufacturer", "model", "odometer", "fuel", "paint_color", "posting_date"]
-    ads = materialize(with_numeric_year(latest_us_ads(messages, fields)), "current-ads")
-    ads = with_dealer_model(ads, raw_listings).withColumnRenamed("paint_color", "paint")
-    ads = materialize(_fully_described(ads, "odometer").drop("model"), "described-ads")
-    ads = ads.withColumn("lowest_fit", F.col("odometer") - max_miles_since)
-
-    listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
-    known = _last_dealer_sightings(raw_listings).select(*_KIND, F.col("mileage").alias("reading"), listing)
-    sought = ads.select(*_KIND, F.explode(F.array("odometer", "lowest_fit")).alias("reading"))
-    readings = known.unionByName(sought, allowMissingColumns=True).groupBy(*_KIND, "reading").agg(
+    shifts = [-band * (1 + _DECOY_BANDS_PER_SIDE), -band, 0, band * _DECOY_BANDS_PER_SIDE]
+    bounds = ads.select("*", F.posexplode(F.array([F.col("odometer") + by for by in shifts])).alias("bound", "reading"))
+    readings = cars.unionByName(bounds.select(*_KIND, "reading"), allowMissingColumns=True)
+    readings = readings.groupBy(*_KIND, "reading").agg(
         F.count("listing").alias("weight"), F.max("listing").alias("listing")
     )
     scale = running_weights(materialize(readings, "readings"), _KIND, "reading")
     scale = materialize(scale.withColumn("up_to", F.col("below") + F.col("weight")), "reading-scale")
 
-    for bound, rank in (("odometer", "up_to"), ("lowest_fit", "below")):
-        ads = lookup(ads, scale.select(*_KIND, F.col("reading").alias(bound), rank), [*_KIND, bound])
-    fitting = ads.withColumn("candidates", F.col("up_to") - F.col("below")).where("candidates > 0")
-    links = lookup(fitting, scale.where("weight > 0").select(*_KIND, "up_to", "listing"), [*_KIND, "up_to"])
+    def at(bound: int, rank: str) -> Column:
+        return F.max(F.when(F.col("bound") == bound, F.col(rank)))
+
+    candidates = at(2, "up_to") - at(1, "below")
+    counted = lookup(bounds, scale.drop("listing"), [*_KIND, "reading"]).groupBy(ads.columns).agg(
+        at(2, "up_to").alias("up_to"),
+        candidates.alias("candidates"),
+        (at(3, "up_to") - at(0, "below") - candidates).alias("decoys"),
+    )
+    return lookup(counted, scale.where("weight > 0").select(*_KIND, "up_to", "listing"), [*_KIND, "up_to"], "left")
 
-    miles_since = F.col("odometer") - F.col("listing.mileage")
-    return links.where("posting_date IS NULL OR listing.firstSeen <= posting_date").select(
+
+def _confidence(fits: DataFrame) -> Column:
+    """The chance that a candidate is the ad's own vehicle, by Bayes' rule.
+
+    The prior is the share of ads that have a dealer past, estimated as the surplus of candidates over coincidences.
+    Ads in crowded ranges weigh less in it, as their counts are noisier, and one standard error is taken off, so that
+    noise alone does not pass for a surplus.
+    """
+    bands = 2 * _DECOY_BANDS_PER_SIDE
+    candidates, decoys = F.col("candidates"), F.col("decoys")
+    weight = 1 / (1 + candidates + decoys)
+    surplus = weight * (candidates - decoys / bands)
+    share = fits.agg((F.sum(surplus) - F.sqrt(F.sum(surplus * surplus))) / F.sum(weight)).first()[0]
+    prior = min(max(share or 0.0, 0.0), 1.0)
+    # Half a decoy is added, since seeing none does not make a coincidence impossible.
+    return prior / (prior * candidates + (1 - prior) * (decoys + 0.5) / bands)
+
+
+def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
+    """One row per US ad that fits a dealer's vehicle, with that vehicle's last listing and what changed since.
+
+    ``candidates`` counts all vehicles of the ad's kind that read up to ``max_miles_since`` less. ``confidence``
+    estimates the chance that the link is true; it is near 0 throughout if the sources have no vehicles in common. A
+    link is withdrawn if the dealer's listing began after the ad was posted.
+    """
+    fits = _closest_fits(_advertised_cars(messages, raw_listings), _dealer_cars(raw_listings), max_miles_since)
+    fits = materialize(fits, "closest-fits")
+    return fits.where("candidates > 0 AND (posting_date IS NULL OR listing.firstSeen <= posting_date)").select(
         "id",
         "listing.vin",
         "listing.dealerId",
         "listing.firstSeen",
         "listing.lastSeen",
         "posting_date",
-        miles_since.alias("miles_since"),
+        (F.col("odometer") - F.col("listing.mileage")).alias("miles_since"),
         F.col("listing.askPrice").alias("dealer_price"),
         F.col("price").alias("ad_price"),
         "candidates",
-        (F.pow(0.5, miles_since / max_miles_since) / F.col("candidates")).alias("confidence"),
+        _confidence(fits).alias("confidence"),
     )

@@ -78,7 +78,7 @@ def feed_health(messages: DataFrame) -> DataFrame:
     """Per ``market`` and UTC hour, the number and size of undecoded messages, and how many are unreadable."""
     size = F.coalesce(F.length("value"), F.lit(0)).cast("bigint")
     return (
-        parse_messages(messages, ["model"])
+        parse_messages(messages, fields=[])
         .groupBy("market", F.window("timestamp", "1 hour").alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

@@ -1,11 +1,11 @@
 """What is wrong with the input: faulty listings, lost values, late messages and disagreeing sources."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import is_real_price
+from forecourt.functions.measures import age_when_listed, is_real_price
 from forecourt.functions.records import once
-from forecourt.functions.text import has_content
+from forecourt.functions.text import fold, has_content
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads
 from forecourt.operators.ordered import max_before
@@ -84,3 +84,58 @@ def reconcile_export(export_ads: DataFrame, messages: DataFrame) -> DataFrame:
         .otherwise("repriced")
     )
     return topic.join(export, "id", "full").select("id", "topic_price", "export_price", status.alias("status"))
+
+
+def conflicting_vehicles(listings: DataFrame) -> DataFrame:
+    """Vehicle tokens whose listings describe different cars, as placeholders and mistyped tokens do.
+
+    Such a token poses as one much-relisted vehicle in every history report. ``Descriptions`` counts its distinct
+    combinations of brand, model and year, ignoring case and padding, and ``MainShare`` is the commonest one's share.
+    """
+    descriptions = (
+        listings.dropna(subset=["vin", "brandName", "modelName", "vf_ModelYear"])
+        .groupBy("vin", fold("brandName"), fold("modelName"), "vf_ModelYear")
+        .count()
+    )
+    tokens = descriptions.groupBy("vin").agg(
+        F.sum("count").alias("Listings"),
+        F.count("*").alias("Descriptions"),
+        (F.max("count") / F.sum("count")).alias("MainShare"),
+    )
+    return tokens.where(F.col("Descriptions") > 1)
+
+
+def delivery_drift(sightings: DataFrame, delivery: DataFrame) -> DataFrame:
+    """How far a delivery's mix differs from the history's, per measure; a broken crawler shows here before a merge.
+
+    ``Drift`` is the share of the delivery's rows that would have to change bands to give the history's mix. ``Band``
+    is the one whose share moved most, by ``ShareChange``. Prices and mileages are banded by powers of two.
+    """
+
+    def doubling(column: str) -> Column:
+        return F.when(F.col(column) < 1, "below 1").otherwise(F.concat(F.lit("from 2^"), F.floor(F.log2(column))))
+
+    bands = {
+        "askPrice": doubling("askPrice"),
+        "msrp": doubling("msrp"),
+        "mileage": doubling("mileage"),
+        "age": age_when_listed(),
+        "isNew": F.col("isNew"),
+        "brandName": fold("brandName"),
+    }
+    labels = [F.coalesce(band.cast("string"), F.lit("missing")).alias(name) for name, band in bands.items()]
+    both = sightings.select(F.lit(False).alias("delivered"), *labels).union(delivery.select(F.lit(True), *labels))
+    counts = both.unpivot("delivered", list(bands), "Measure", "Band").groupBy("Measure", "Band").agg(
+        F.count_if("delivered").alias("new"), F.count_if(~F.col("delivered")).alias("old")
+    )
+
+    def share(count: str) -> Column:
+        return F.try_divide(count, F.sum(count).over(Window.partitionBy("Measure")))
+
+    moved = F.abs("ShareChange")
+    return (
+        counts.withColumn("ShareChange", share("new") - share("old"))
+        .groupBy("Measure")
+        .agg((F.sum(moved) / 2).alias("Drift"), F.min(F.struct(-moved, "Band", "ShareChange")).alias("most"))
+        .select("Measure", "Drift", "most.Band", "most.ShareChange")
+    )

@@ -1,9 +1,13 @@
 """How fast, and at what discount, dealers sell."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import days_listed, discount_pct, has_ordered_dates
+from forecourt.functions.measures import days_listed, discount_pct, has_ordered_dates, is_real_price
+from forecourt.reports.volumes import REPORT_END, REPORT_START
+from forecourt.schemas import LISTING_KEY
 
 
 def time_to_sell(listings: DataFrame, years: tuple[int, int] = (2018, 2020)) -> DataFrame:
@@ -47,3 +51,47 @@ def sell_time_survival(listings: DataFrame) -> DataFrame:
         .select("brandName", "days", "AtRisk", "Sold")
         .withColumn("UnsoldShare", F.product(1 - F.col("Sold") / F.col("AtRisk")).over(brand.orderBy("days")))
     )
+
+
+def listing_price_changes(sightings: DataFrame) -> DataFrame:
+    """The listings whose asking price changed between their first and their last priced sighting.
+
+    Deduplication keeps only the last price, and so hides how far dealers had to come down. Of several prices seen on
+    one day, the lowest counts.
+    """
+    priced = sightings.dropna(subset=[*LISTING_KEY, "lastSeen"]).where(is_real_price("askPrice"))
+    ends = priced.groupBy(*LISTING_KEY).agg(
+        F.min(F.struct("lastSeen", "askPrice")).alias("first"),
+        F.max(F.struct("lastSeen", F.negative("askPrice"), "askPrice")).alias("last"),
+    )
+    first_price, last_price = F.col("first.askPrice"), F.col("last.askPrice")
+    return ends.where(first_price != last_price).select(
+        *LISTING_KEY,
+        first_price.alias("FirstPrice"),
+        last_price.alias("LastPrice"),
+        F.datediff("last.lastSeen", "first.lastSeen").alias("DaysBetween"),
+        ((last_price / first_price - 1) * 100).alias("ChangePct"),
+    )
+
+
+def days_of_supply(listings: DataFrame, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
+    """Per model and month with a sale: for how many days the ``Stock`` left at its end would last at that month's pace.
+
+    A listing counts as ``Sold`` in the month of its last day. Only months that begin from ``start`` to ``end`` are
+    shown, but the stock includes what was listed before.
+    """
+    model = ["brandName", "modelName"]
+    months = (
+        listings.where(has_ordered_dates())
+        .dropna(subset=model)
+        .select(*model, F.posexplode(F.array("firstSeen", "lastSeen")).alias("leaves", "day"))
+        .groupBy(*model, F.trunc("day", "month").alias("MonthStart"))
+        .agg(F.sum("leaves").alias("Sold"), F.sum(1 - F.col("leaves")).alias("arrived"))
+    )
+    stock = F.sum(F.col("arrived") - F.col("Sold")).over(Window.partitionBy(model).orderBy("MonthStart"))
+    return (
+        months.withColumn("Stock", stock)
+        .where(F.col("MonthStart").between(start, end) & (F.col("Sold") > 0))
+        .withColumn("DaysOfSupply", F.col("Stock") * F.dayofmonth(F.last_day("MonthStart")) / F.col("Sold"))
+        .drop("arrived")
+    )

@@ -110,7 +110,7 @@ def check_character(vin):
         place = ord(character.upper()) - ord("A")
         return int(character) if character.isdigit() else (place + (character.upper() >= "S")) % 9 + 1
 
-    weights = [*range(8, 1, -1), 10, 0, *range(9, 1, -1)]
+    weights = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
     return "0123456789X"[sum(value(character) * weight for character, weight in zip(vin, weights)) % 11]
 
 

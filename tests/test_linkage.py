@@ -1,5 +1,8 @@
 import random
 from datetime import date
+from statistics import fmean
+
+import pytest
 
 from forecourt.reports.linkage import link_ads_to_listings
 from tests.awkward import RAW_SCHEMA
@@ -30,14 +33,33 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
         fitting = [(miles, vin) for vin, colour, miles in cars if colour == paint and 0 <= odometer - miles <= 3000]
         if fitting:
             miles, vin = max(fitting)
-            since = float(odometer - miles)
-            expected.append((number, vin, since, len(fitting), 0.5 ** (since / 3000) / len(fitting)))
+            expected.append((number, vin, float(odometer - miles), len(fitting)))
 
     links = link_ads_to_listings(
         messages(spark, [ad(n, paint_color=paint, odometer=odometer) for n, paint, odometer in ads]),
         frame(spark, RAW_SCHEMA, [raw(vin=vin, color=paint.title(), mileage=miles) for vin, paint, miles in cars]),
     )
-    assert_same_rows(links.select("id", "vin", "miles_since", "candidates", "confidence"), expected)
+    assert_same_rows(links.select("id", "vin", "miles_since", "candidates"), expected)
+
+
+@pytest.mark.parametrize("true_share", [0.0, 0.5])
+def test_confidence_tells_how_many_links_are_true(spark, true_share):
+    rng = random.Random(1)
+
+    def some_car():
+        return rng.randrange(1990, 2020), rng.choice(["red", "blue", "white"]), rng.randrange(1, 200_000)
+
+    cars = [some_car() for _ in range(3000)]
+    ads = [
+        (year, paint, miles + rng.randrange(3000)) if rng.random() < true_share else some_car()
+        for year, paint, miles in cars[:2000]
+    ]
+    dealer_rows = [raw(vin=n, vf_ModelYear=year, color=paint, mileage=m) for n, (year, paint, m) in enumerate(cars)]
+    ad_rows = [ad(n, year=year, paint_color=paint, odometer=m) for n, (year, paint, m) in enumerate(ads)]
+    links = link_ads_to_listings(messages(spark, ad_rows), frame(spark, RAW_SCHEMA, dealer_rows)).collect()
+    assert len(links) > 500
+    really_true = fmean(link.vin == str(link.id) for link in links)
+    assert fmean(link.confidence for link in links) == pytest.approx(really_true, abs=0.08)
 
 
 def test_a_link_bears_other_spellings_but_needs_an_earlier_listing(spark):

@@ -13,7 +13,7 @@ from forecourt.jobs.training import train_ask_price_model
 from forecourt.models import condition
 from forecourt.models.depreciation import used_price_index
 from forecourt.models.forecast import monthly_ad_forecast
-from forecourt.models.prices import estimate_ask_prices
+from forecourt.models.prices import estimate_ad_prices, estimate_ask_prices, fit_ad_price_model
 from forecourt.models.quick_sale import QuickSaleModel, label_quick_sales
 from forecourt.models.segments import vehicle_segments
 from forecourt.operators.messages import decode_us_ads
@@ -68,6 +68,17 @@ def test_a_saved_price_model_prices_odd_listings_without_their_own_price(spark,
     assert_same_rows(estimate_ask_prices(loaded, odd.drop("askPrice", "lastSeen")).select("PredictedPrice"), estimates)
 
 
+def test_ad_prices_follow_the_year_and_odd_ads_get_an_estimate(spark):
+    def ads(rows):
+        return decode_us_ads(messages(spark, [message(offset, **fields) for offset, fields in enumerate(rows)]))
+
+    model = fit_ad_price_model(ads([{"year": 2010, "price": 5000}, {"year": 2020, "price": 20000}] * 100))
+    odd = [{}, {"year": 2 * 10**9, "odometer": 1e300}, {"year": -2 * 10**9, "manufacturer": "unseen", "model": ","}]
+    estimates = dict(rows_of(estimate_ad_prices(model, ads([{"year": 2015}, *odd])).select("msg_offset", "fair_price")))
+    assert estimates[0] == pytest.approx(10000, rel=0.03)
+    assert len(estimates) == 4 and all(0 < price < math.inf for price in estimates.values())
+
+
 def test_quick_sales_of_later_listings_are_ranked_and_calibrated(spark, sample_folder):
     result = table(models.quick_sale_model(spark, sample_folder))
     fast, slow = (result.probability[result.SoldFast == outcome].to_numpy() for outcome in (True, False))

@@ -25,7 +25,7 @@ TRICKY_TEXTS = [
 
 
 def test_csv_keeps_every_value_and_finds_the_types(spark, tmp_path):
-    rows = [listing(modelName=text, dealerId="12d") for text in [*TRICKY_TEXTS, None]] + [{}]
+    rows = [listing(modelName=text, dealerId="12d") for text in [*TRICKY_TEXTS, "a\rb", "a\r\nb", " ", None]] + [{}]
     original = listings(spark, rows)
     write_csv(listings(spark, [listing(vin="replaced")]), str(tmp_path))
     write_csv(original, str(tmp_path))
