@@ -20,7 +20,7 @@ _LAST_LEADING_DIGIT = 2 ** (63 - sum(_DIGITS_IN_TABLE)) - 1
 _BLOCKS_PER_LOG_UNIT = 32
 
 
-def rows_before(keys: Sequence[str], order: str) -> WindowSpec:
+def rows_before(keys: Sequence[Column | str], order: str) -> WindowSpec:
     """The window of the rows with the same keys that come strictly before the current one. Null comes first."""
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -80,7 +80,8 @@ def running_weights(histogram: DataFrame, keys: Sequence[str], value: str) -> Da
         F.coalesce(weight.over(rows_before(keys, "_block")), F.lit(0)).alias("weight"),
         weight.over(Window.partitionBy(*keys)).alias("_total"),
     )
-    before = rows_before(block, value)
+    # The hash comes first because a sort is fast if its first key nearly decides it.
+    before = rows_before([F.xxhash64(*block), *block], value)
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumns({"below": weight.over(before), "total": F.first("_total").over(before)})

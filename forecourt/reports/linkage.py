@@ -23,7 +23,8 @@ from forecourt.workspace import materialize
 _KIND = ("manufacturer", "matched_model", "year", "paint", "fuel")
 # Words for one thing that the two sources spell differently.
 _SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
-_DECOY_BANDS_PER_SIDE = 2
+# The bands in which coincidences are counted: half of them below an ad's own band, half above.
+_DECOY_BANDS = 4
 
 
 def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
@@ -58,10 +59,11 @@ def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
     The readings of the cars and the bounds of the ads' bands are ranked on one scale per kind. Counts are then
     differences of ranks, so an ad is never paired with all cars of its kind.
     """
-    shifts = [-band * (1 + _DECOY_BANDS_PER_SIDE), -band, 0, band * _DECOY_BANDS_PER_SIDE]
+    shifts = [-band * (1 + _DECOY_BANDS / 2), -band, 0, band * _DECOY_BANDS / 2]
     bounds = ads.select("*", F.posexplode(F.array([F.col("odometer") + by for by in shifts])).alias("bound", "reading"))
+    cars = lookup(cars, ads.select(*_KIND).distinct(), _KIND)
     readings = cars.unionByName(bounds.select(*_KIND, "reading"), allowMissingColumns=True)
-    readings = readings.groupBy(*_KIND, "reading").agg(
+    readings = readings.groupBy("reading", *_KIND).agg(
         F.count("listing").alias("weight"), F.max("listing").alias("listing")
     )
     scale = running_weights(materialize(readings, "readings"), _KIND, "reading")
@@ -79,29 +81,35 @@ def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
     return lookup(counted, scale.where("weight > 0").select(*_KIND, "up_to", "listing"), [*_KIND, "up_to"], "left")
 
 
-def _confidence(fits: DataFrame) -> Column:
-    """The chance that a candidate is the ad's own vehicle, by Bayes' rule.
+def _share_with_dealer_past(fits: DataFrame) -> float:
+    """The share of ads whose own vehicle is among their candidates: the surplus of candidates over coincidences.
 
-    The prior is the share of ads that have a dealer past, estimated as the surplus of candidates over coincidences.
-    Ads in crowded ranges weigh less in it, as their counts are noisier, and one standard error is taken off, so that
-    noise alone does not pass for a surplus.
+    Ads in crowded ranges weigh less, as their counts are noisier. If coincidences fall at random, their weighted
+    number averages ``1 / _DECOY_BANDS`` for every ad that has a decoy. The result is the lower end of the 95%
+    confidence interval, so that noise alone seldom passes for a surplus.
     """
-    bands = 2 * _DECOY_BANDS_PER_SIDE
-    candidates, decoys = F.col("candidates"), F.col("decoys")
-    weight = 1 / (1 + candidates + decoys)
-    surplus = weight * (candidates - decoys / bands)
-    share = fits.agg((F.sum(surplus) - F.sqrt(F.sum(surplus * surplus))) / F.sum(weight)).first()[0]
-    prior = min(max(share or 0.0, 0.0), 1.0)
+    decoys = F.col("decoys")
+    weight = 1 / (1 + decoys)
+    # Only one candidate can be true, so a heap of them at a popular reading is no further evidence.
+    evidence = F.least("candidates", decoys + 3)
+    surplus = weight * evidence - F.signum(decoys) / _DECOY_BANDS
+    share = fits.agg((F.sum(surplus) - 2 * F.sqrt(F.sum(surplus * surplus))) / F.sum(weight)).first()[0]
+    return min(max(share or 0.0, 0.0), 1.0)
+
+
+def _confidence(prior: float) -> Column:
+    """The chance that a candidate is the ad's own vehicle, by Bayes' rule."""
     # Half a decoy is added, since seeing none does not make a coincidence impossible.
-    return prior / (prior * candidates + (1 - prior) * (decoys + 0.5) / bands)
+    coincidences = (F.col("decoys") + 0.5) / _DECOY_BANDS
+    return prior / (prior * F.col("candidates") + (1 - prior) * coincidences)
 
 
 def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
     """One row per US ad that fits a dealer's vehicle, with that vehicle's last listing and what changed since.
 
-    ``candidates`` counts all vehicles of the ad's kind that read up to ``max_miles_since`` less. ``confidence``
-    estimates the chance that the link is true; it is near 0 throughout if the sources have no vehicles in common. A
-    link is withdrawn if the dealer's listing began after the ad was posted.
+    ``candidates`` counts all vehicles of the ad's kind that read up to ``max_miles_since`` less. ``confidence`` is a
+    cautious estimate of the chance that the link is true, near 0 throughout if the sources share no vehicles. A link
+    is withdrawn if the dealer's listing began after the ad was posted.
     """
     fits = _closest_fits(_advertised_cars(messages, raw_listings), _dealer_cars(raw_listings), max_miles_since)
     fits = materialize(fits, "closest-fits")
@@ -116,5 +124,5 @@ def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles
         F.col("listing.askPrice").alias("dealer_price"),
         F.col("price").alias("ad_price"),
         "candidates",
-        _confidence(fits).alias("confidence"),
+        _confidence(_share_with_dealer_past(fits)).alias("confidence"),
     )

@@ -51,7 +51,7 @@ def comparable_vehicles(new_listings: DataFrame, vehicles: DataFrame, k: int = 5
     ``k + 1`` rungs up and down, and a rung keeps its ``k + 1`` smallest VINs, which win ties. The one to spare
     makes up for the listing's own vehicle, so the result is exact and the work per listing is constant.
     """
-    point = [*POINT_KEY, "mileage"]
+    point = ["mileage", *POINT_KEY]
     reach = k + 1
     subjects = _comparable_used_cars(new_listings).select(*LISTING_KEY, *point)
     known = top_rows(_comparable_used_cars(vehicles), point, ["vin"], reach).select(

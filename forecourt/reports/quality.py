@@ -94,6 +94,7 @@ def conflicting_vehicles(listings: DataFrame) -> DataFrame:
     """
     descriptions = (
         listings.dropna(subset=["vin", "brandName", "modelName", "vf_ModelYear"])
+        .repartition("vin")
         .groupBy("vin", fold("brandName"), fold("modelName"), "vf_ModelYear")
         .count()
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from forecourt.sources.tables import AppendTable, UpsertTable
 from forecourt.sources.topics import Topic
 from forecourt.streaming.runs import BatchHandler, StreamJob, StreamRun, start
 
+_CONSOLE = Lock()
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -28,8 +31,9 @@ def echoed(write: BatchHandler, run: StreamRun) -> BatchHandler:
     def write_and_show(rows: DataFrame, number: int) -> None:
         with cached(rows):
             write(rows, number)
-            print(f"Batch {number} of {run.checkpoint}")
-            rows.show(truncate=False)
+            with _CONSOLE:
+                print(f"Batch {number} of {run.checkpoint}")
+                rows.show(truncate=False)
 
     return write_and_show if run.console else write
 
