@@ -46,5 +46,5 @@ def spread_if_narrow(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return its stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**files.MARK_WHEN_COMPLETE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -65,7 +65,7 @@ class Versions:
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Write a version, by default the one after the newest."""
         number = self.newest() + 1 if number is None else number
-        rows.write.mode("overwrite").parquet(self._folder(number))
+        rows.write.mode("overwrite").options(**files.MARK_WHEN_COMPLETE).parquet(self._folder(number))
         self._schema = self._schema or rows.schema
         self._written_here.add(number)
 

@@ -47,8 +47,8 @@ class KafkaTopic:
 
     A new subscription begins at the oldest message unless ``startingOffsets`` says otherwise.
 
-    Delivery is at least once. A stream's messages carry the headers ``batch`` and ``position``, by which consumers can
-    tell snapshots apart, put their rows in order and recognise a replay.
+    Tasks send side by side and at least once. A stream's messages therefore carry the headers ``batch`` and
+    ``position``, by which consumers can tell snapshots apart, put their rows in order and recognise a replay.
     """
 
     folder = None
@@ -59,10 +59,10 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **(options or {})}
 
     def subscribe(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", subscribe=self.name, **self.options))
+        return _from_kafka(self.spark.readStream.load(format="kafka", subscribe=self.name, **self.options))
 
     def read(self) -> DataFrame:
-        return from_kafka(self._records())
+        return _from_kafka(self._records())
 
     def read_snapshot(self) -> DataFrame:
         def header(name: str) -> Column:
@@ -73,20 +73,20 @@ class KafkaTopic:
         return top_rows(last, ["value"], [F.desc("timestamp")]).select("msg_offset", "key", "value", "timestamp")
 
     def publish(self, messages: DataFrame, batch: int | None = None, snapshot: bool = False) -> None:
-        to_kafka(messages, batch).write.save(format="kafka", mode="append", topic=self.name, **self.options)
+        _to_kafka(messages, batch).write.save(format="kafka", mode="append", topic=self.name, **self.options)
 
     def _records(self) -> DataFrame:
         options = {**self.options, "startingOffsets": "earliest", "includeHeaders": "true"}
         return self.spark.read.load(format="kafka", subscribe=self.name, **options)
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def _from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages."""
     offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(offset.alias("msg_offset"), "key", "value", "timestamp")
 
 
-def to_kafka(messages: DataFrame, batch: int | None) -> DataFrame:
+def _to_kafka(messages: DataFrame, batch: int | None) -> DataFrame:
     """Outgoing messages in the columns of Spark's Kafka sink."""
     columns = [F.col("key").cast("binary"), F.col("value").cast("binary")]
     if batch is not None:

@@ -63,13 +63,17 @@ def _state_partitioning(spark: SparkSession, run: StreamRun) -> Iterator[None]:
     suit those would be mostly overhead for totals that are already combined before the shuffle.
     """
     with _STARTING:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
         usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
         cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
         spark.conf.set(_SHUFFLE_PARTITIONS, run.state_partitions or min(usual, cores))
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            if configured is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def start(
