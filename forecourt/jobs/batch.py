@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,26 +51,32 @@ class Lake:
         return f"{self.transformation_zone}/reports"
 
 
-def build_reports(sightings: DataFrame, raw_births: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
-    """All batch reports by name. The listings, vehicles and curves that they share are computed only once."""
+def _listing_reports(sightings: DataFrame, raw_births: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
+    """The reports on listings and vehicles, which are deduplicated once for all of them."""
     listings = materialize(dedupe_listings(sightings), "listings")
-    latest = dedupe_vehicles(listings).select("firstSeen", "mileage", "isNew", "brandName", "vf_ModelYear", "vf_Seats")
+    latest = dedupe_vehicles(listings, upto="vf_Seats").drop("vin", "lastSeen", "msrp", "askPrice", "modelName")
     latest = materialize(latest, "vehicles")
-    curves = materialize(price_decline_table(sightings, settings), "curves")
-    age_curve = price_curves.model_age_curve(curves, settings.model, settings.brand)
-    months = volumes.monthly_ad_counts(sightings, settings.start, settings.end)
     return {
         "time_to_sell": sales.time_to_sell(listings, settings.sell_years),
         "msrp_discount": sales.msrp_discount(listings),
         "relisting_counts": vehicles.relisting_counts(listings),
         "vehicle_history": vehicles.vehicle_history(listings, settings.vin),
+        "mileage_by_model_year": vehicles.mileage_by_model_year(latest, settings.before_year),
+        "top_brand_count_match": volumes.top_brand_per_year(latest, same_year=False),
+        "seats_vs_births": vehicles.seats_vs_births(latest, raw_births),
+    }
+
+
+def _sighting_reports(sightings: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
+    """The two dashboard tables, and the reports that are read from the price table."""
+    curves = materialize(price_decline_table(sightings, settings), "curves")
+    age_curve = price_curves.model_age_curve(curves, settings.model, settings.brand)
+    months = volumes.monthly_ad_counts(sightings, settings.start, settings.end)
+    return {
         "publish_price_decline": price_curves.newest_year_first(curves),
         "model_age_curve": age_curve,
         "depreciation_phases": price_curves.depreciation_phases(age_curve),
-        "mileage_by_model_year": vehicles.mileage_by_model_year(latest, settings.before_year),
         "publish_monthly_ads": volumes.busiest_month_first(months),
-        "top_brand_count_match": volumes.top_brand_per_year(latest, same_year=False),
-        "seats_vs_births": vehicles.seats_vs_births(latest, raw_births),
     }
 
 
@@ -83,12 +89,13 @@ def run_reports(
     preview_rows: int = 20,
 ) -> dict[str, DataFrame]:
     """Store every report in full, publish the two dashboard tables, and print the start of each report."""
-    reports = build_reports(sightings, raw_births, settings)
-
-    def keep(name: str) -> tuple[str, DataFrame]:
-        return name, write_table(reports[name], f"{reports_path}/{name}")
-
-    stored = dict(side_by_side(sightings.sparkSession, keep, list(reports)))
+    spark = sightings.sparkSession
+    groups = [
+        partial(_listing_reports, sightings, raw_births, settings), partial(_sighting_reports, sightings, settings)
+    ]
+    reports = {name: report for group in side_by_side(spark, groups) for name, report in group.items()}
+    writes = [partial(write_table, report, f"{reports_path}/{name}") for name, report in reports.items()]
+    stored = dict(zip(reports, side_by_side(spark, writes)))
     store.replace(PRICE_DECLINE_TABLE, stored["publish_price_decline"])
     store.replace(MONTHLY_ADS_TABLE, stored["publish_monthly_ads"])
     if preview_rows:

@@ -1,5 +1,7 @@
 """Market segments: clusters of vehicles by price, mileage and model year."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,11 +31,9 @@ def _best_clustering(points: DataFrame, segments: int, attempts: int) -> KMeansM
     cells = points.groupBy(cell.alias("cell")).agg(centre.alias("point"), F.count("*").alias("weight"))
     cells = _with_vector(materialize(cells, "grid"))
     k = min(segments, cells.count())
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(weightCol="weight", k=k, seed=seed, maxIter=40, tol=0.02).fit(cells)
-
-    return min(side_by_side(points.sparkSession, fit, range(attempts)), key=lambda model: model.summary.trainingCost)
+    learners = [KMeans(weightCol="weight", k=k, seed=seed, maxIter=40, tol=0.02) for seed in range(attempts)]
+    models = side_by_side(points.sparkSession, [partial(learner.fit, cells) for learner in learners])
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def vehicle_segments(vehicles: DataFrame, segments: int = 8, attempts: int = 4) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 SETTINGS = {
@@ -25,8 +25,8 @@ def build_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Outcome], items: Sequence[Item]) -> list[Outcome]:
-    """Run a Spark job for each item at the same time, so that the small stages of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Outcome]]) -> list[Outcome]:
+    """Run independent jobs at the same time, so that the small stages of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in started]
