@@ -34,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, max_file_bytes
     """Read every column as text or, with ``infer``, in the narrowest type that fits all its rows. Empty is null.
 
     Spark gives a whole file to one task if fields may hold line breaks. When a file exceeds ``max_file_bytes``, the
-    records are therefore cut out by ``read_records``, which costs a shuffle but uses the whole cluster.
+    records are therefore cut out by ``read_records``, which costs a copy and a shuffle but uses the whole cluster.
     """
     text = spark.read.options(**READ_OPTIONS).csv(path)
     if not spark.read.format("binaryFile").load(path).where(F.col("length") > max_file_bytes).isEmpty():

@@ -66,12 +66,12 @@ def read_records(spark: SparkSession, path: str, separator: str | None = None) -
     lines = lines.withColumns(
         {case: F.lit(0) if separator else line.rlike(_ENDS_INSIDE_QUOTE).cast("int") for case, line in openers.items()}
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
     # Stored, because a second scan need not cut the files at the same places.
-    lines = materialize(_chain(lines, in_split).drop("flips", "forgotten"), "csv-lines")
+    lines = materialize(lines, "csv-lines")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
+    splits = materialize(_settle_splits(_chain(lines, in_split)), "csv-splits")
 
-    lines = lines.join(materialize(_settle_splits(lines), "csv-splits"), list(_SPLIT))
-    lines = lines.withColumn("ends", 1 - _in_true_case())
+    lines = _chain(lines.join(splits, list(_SPLIT)), in_split).withColumn("ends", 1 - _in_true_case())
     ended_before = F.sum("ends").over(in_split) - F.col("ends")
     lines = lines.withColumns(
         {

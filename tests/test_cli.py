@@ -10,6 +10,7 @@ from forecourt.schemas import EU_AD_FIELDS, US_AD_FIELDS
 from forecourt.session import SETTINGS
 from tests.builders import csv_line, listing, settings, us_line, valid_vin
 from tests.compare import rows_of
+from tests.together import run_cases
 
 
 def run(command, **options):
@@ -90,7 +91,7 @@ def test_the_table_commands_store_what_they_promise(spark, site, tmp_path, awkwa
     assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 3
 
 
-# Per command: where it writes below its output or the broker, and how many rows.
+# Per command: where its rows are found (a topic, through read-table, or a folder in its output), and how many.
 STREAM_OUTPUTS = {
     "stream-vin-check": ("topic", 2),
     "stream-avg-mileage": ("topic", 1),
@@ -100,23 +101,34 @@ STREAM_OUTPUTS = {
     "stream-combined-markets": ("", 3),
     "stream-ad-lake": ("ads", 2),
     "stream-first-deliveries": ("", 2),
-    "stream-current-ads": ("merged", 1),
+    "stream-current-ads": ("read-table", 1),
     "stream-price-drops": ("offers/merged", 1),
     "stream-bargains": ("", 1),
     "stream-cross-state-vins": ("alerts", 1),
     "stream-region-bursts": ("merged", 1),
-    "stream-feed-health": ("merged", 2),
-    "stream-state-vehicles": ("merged", 2),
+    "stream-feed-health": ("read-table", 2),
+    "stream-state-vehicles": ("read-table", 2),
     "stream-price-scores": ("", 2),
 }
 
 
-@pytest.mark.parametrize("command", STREAM_OUTPUTS)
-def test_a_stream_command_works_off_the_fed_topics(spark, site, tmp_path, command):
-    place, rows = STREAM_OUTPUTS[command]
-    options = {"topic": command} if place == "topic" else {"output": tmp_path / "out"}
-    extras = {"stream-bargains": {"serving": site / "serving"}, "stream-price-scores": {"model": site / "model"}}
+@pytest.fixture(scope="module")
+def rows_written(request, spark, site):
     topics = {"broker": site / "topics", "broker_options": site / "source.json"}
-    run(command, checkpoint=tmp_path / "checkpoint", **topics, **options, **extras.get(command, {}))
-    written = site / "topics" / command if place == "topic" else tmp_path / "out" / place
-    assert spark.read.option("recursiveFileLookup", True).parquet(str(written)).count() == rows
+    extras = {"stream-bargains": {"serving": site / "serving"}, "stream-price-scores": {"model": site / "model"}}
+
+    def count(command):
+        place, _ = STREAM_OUTPUTS[command]
+        target = {"topic": command} if place == "topic" else {"output": site / command}
+        run(command, checkpoint=site / "checkpoints" / command, **topics, **target, **extras.get(command, {}))
+        written = site / "topics" / command if place == "topic" else site / command / place
+        if place == "read-table":
+            run("read-table", kind=command.removeprefix("stream-"), table=site / command, output=written)
+        return spark.read.option("recursiveFileLookup", True).parquet(str(written)).count()
+
+    return run_cases(request, test_a_stream_command_works_off_the_fed_topics, count)
+
+
+@pytest.mark.parametrize("command", STREAM_OUTPUTS)
+def test_a_stream_command_works_off_the_fed_topics(request, rows_written, command):
+    assert rows_written[request.node.name].result() == STREAM_OUTPUTS[command][1]

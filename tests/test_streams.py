@@ -21,6 +21,7 @@ from forecourt.streaming import alerts, lake, monitors, reports, scoring
 from forecourt.streaming.runs import StreamJob, StreamRun
 from tests.builders import message, settings, write_parquet
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
+from tests.together import run_cases
 
 
 class Feed:
@@ -82,13 +83,24 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_replays_and_the_time_zone_change_nothing(spark, feed, awkward_folder, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+@pytest.fixture(scope="module")
+def replays(request, spark, awkward_folder, tmp_path_factory):
+    root = tmp_path_factory.mktemp("replays")
+
+    def check(name):
+        feed = Feed(spark, root / name)
         feed.with_stops(awkward_folder, JOBS[name])
         feed.forget_last_commit()
         assert_matches_statement(JOBS[name](feed).finish(), name, awkward_folder)
 
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "Asia/Kolkata"}):
+        return run_cases(request, test_stops_replays_and_the_time_zone_change_nothing, check)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stops_replays_and_the_time_zone_change_nothing(request, replays, name):
+    replays[request.node.name].result()
+
 
 def test_bargains_survive_a_stop(spark, feed, awkward_folder):
     store = FolderStore(str(feed.folder / "serving"))
@@ -180,3 +192,11 @@ def test_a_new_checkpoint_may_not_write_over_an_old_output(feed):
     lake.start_current_ads(feed.stream(), feed.output, feed.run).wait()
     with pytest.raises(ValueError, match="not empty"):
         lake.start_current_ads(feed.stream(), feed.output, feed.run.for_part("other"))
+
+
+def test_state_partitions_follow_the_run_and_leave_the_session_alone(spark, feed):
+    feed.deliver([message(0, year=2015)])
+    job = reports.start_avg_mileage(feed.stream(), feed.topic, StreamRun(feed.run.checkpoint, state_partitions=3))
+    job.wait()
+    assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
