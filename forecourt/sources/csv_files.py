@@ -30,7 +30,7 @@ def _read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataF
     return rows.select(once(F.from_csv(line, schema.toDDL(), {"escape": '"'})).alias("row")).select("row.*")
 
 
-def read_csv(spark: SparkSession, path: str, infer: bool = False, max_file_bytes: int = 2**30) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer: bool = False, max_file_bytes: int = 4 * 2**30) -> DataFrame:
     """Read every column as text or, with ``infer``, in the narrowest type that fits all its rows. Empty is null.
 
     Spark gives a whole file to one task if fields may hold line breaks. When a file exceeds ``max_file_bytes``, the

@@ -13,18 +13,41 @@ from forecourt.workspace import materialize
 
 _ENDS_INSIDE_QUOTE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _CASES = ("outside", "inside")
-_SPLIT = ("file", "split")
+_SPLIT = ["file", "split"]
 
 
-def _chain(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, separator: str | None) -> DataFrame:
+    """The lines with their places. ``outside`` and ``inside`` are 1 if a line that begins so ends inside a quote."""
+    text = F.col("value")
+    has_quotes = F.lit(False) if separator else text.contains('"')
+
+    def ends_inside(line: Column, without_quotes: int) -> Column:
+        return F.when(has_quotes, line.rlike(_ENDS_INSIDE_QUOTE).cast("int")).otherwise(without_quotes)
+
+    return spark.read.text(path, lineSep=separator or "\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_name",
+        F.monotonically_increasing_id().alias("row"),
+        text,
+        ends_inside(text, 0).alias("outside"),
+        ends_inside(F.concat(F.lit('"'), text), 1).alias("inside"),
+    )
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Turn what each step does to the quote into what all steps so far do.
 
-    ``outside`` and ``inside`` are 1 if a quote is open afterwards, for either state before. A step for which they are
-    equal makes the past irrelevant, and from then on the state flips at every step with ``outside`` = 1.
+    A step whose two cases end alike makes the past irrelevant. From there on, the state flips at every step that
+    opens a quote from ``outside``.
     """
-    steps = steps.withColumn("flips", F.sum("outside").over(so_far))
-    forgets = F.col("outside") == F.col("inside")
-    steps = steps.withColumn("forgotten", F.max(F.when(forgets, F.col("flips") - F.col("outside"))).over(so_far))
+    steps = steps.withColumn("flips", F.sum("outside").over(_so_far(order)))
+    flips_before = F.when(F.col("outside") == F.col("inside"), F.col("flips") - F.col("outside"))
+    steps = steps.withColumn("forgotten", F.max(flips_before).over(_so_far(order)))
     return steps.withColumns(
         {case: (F.col("flips") - F.coalesce("forgotten", F.lit(-state))) % 2 for state, case in enumerate(_CASES)}
     )
@@ -36,7 +59,7 @@ def _in_true_case(suffix: str = "") -> Column:
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
     """Per split, whether a quote is open at its ``entry``, and the number of ``earlier`` records in all files."""
-    splits = lines.groupBy(*_SPLIT).agg(
+    splits = _chain(lines, Window.partitionBy(_SPLIT).orderBy("row")).groupBy(_SPLIT).agg(
         *[F.max_by(case, "row").alias(case) for case in _CASES],
         *[F.count_if(F.col(case) == 0).alias(f"{case}_records") for case in _CASES],
     )
@@ -44,7 +67,8 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
     splits = _chain(splits, in_file).withColumn("entry", F.lag("outside", default=0).over(in_file))
     left_open = F.when(F.lead("split").over(in_file).isNull(), F.col("outside")).otherwise(0)
     splits = splits.withColumn("records", _in_true_case("_records") + left_open)
-    earlier = F.sum("records").over(Window.orderBy(*_SPLIT)) - F.col("records")
+    # One task numbers the splits, of which a hundred terabytes have fewer than a million.
+    earlier = F.sum("records").over(Window.orderBy(_SPLIT)) - F.col("records")
     return splits.select(*_SPLIT, "entry", earlier.alias("earlier"))
 
 
@@ -54,34 +78,26 @@ def read_records(spark: SparkSession, path: str, separator: str | None = None) -
     Records end at line breaks outside quotes. If the exporter has a ``separator`` that never occurs inside a field,
     name it: a record that was cut off inside a quote then cannot swallow the next one.
     """
-    text = F.col("value")
-    lines = spark.read.text(path, lineSep=separator or "\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("row"),
-        text,
-    )
-    openers = {"outside": text, "inside": F.concat(F.lit('"'), text)}
-    lines = lines.withColumns(
-        {case: F.lit(0) if separator else line.rlike(_ENDS_INSIDE_QUOTE).cast("int") for case, line in openers.items()}
-    )
     # Stored, because a second scan need not cut the files at the same places.
-    lines = materialize(lines, "csv-lines")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
-    splits = materialize(_settle_splits(_chain(lines, in_split)), "csv-splits")
+    lines = materialize(_read_lines(spark, path, separator), "csv-lines")
+    lines = lines.join(materialize(_settle_splits(lines), "csv-splits"), _SPLIT)
 
-    lines = _chain(lines.join(splits, list(_SPLIT)), in_split).withColumn("ends", 1 - _in_true_case())
-    ended_before = F.sum("ends").over(in_split) - F.col("ends")
+    # The count of earlier records tells files apart as well as their long paths do.
+    in_split = Window.partitionBy("earlier", "split").orderBy("row")
+    lines = _chain(lines, in_split).withColumn("ends", 1 - _in_true_case())
+    ended_before = F.sum("ends").over(_so_far(in_split)) - F.col("ends")
+    begins = F.coalesce(F.lag("ends").over(in_split), 1 - F.col("entry")) == 1
     lines = lines.withColumns(
         {
             "line_id": F.col("earlier") + ended_before + 1,
             "opens_file": (F.col("split") == 0) & (ended_before == 0),
-            "whole": (F.col("ends") == 1) & (F.coalesce(F.lag("ends").over(in_split), 1 - F.col("entry")) == 1),
+            "whole": begins & (F.col("ends") == 1),
         }
     )
     record = ["line_id", "file_name", "opens_file"]
-    pieces = F.array_join(F.array_sort(F.collect_list(F.struct("split", "row", text)))["value"], "\n")
-    joined = lines.where("NOT whole").groupBy("line_id", "file_name").agg(F.max("opens_file"), pieces)
-    records = lines.where("whole").select(*record, text).union(joined)
-    return records.select(*record, F.regexp_replace(text, r"\r\z", "").alias("line"))
+    pieces = F.array_join(F.array_sort(F.collect_list(F.struct("split", "row", "value")))["value"], "\n")
+    joined = lines.where("NOT whole").groupBy("line_id").agg(F.max("file_name"), F.max("opens_file"), pieces)
+    records = lines.where("whole").select(*record, "value").union(joined)
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(*record, line.alias("line"))
