@@ -1,4 +1,4 @@
-"""Whether a listing will be gone soon, judged on its first day."""
+"""Whether a listing will be gone soon, estimated on its first day."""
 
 from dataclasses import dataclass
 

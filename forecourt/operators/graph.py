@@ -15,7 +15,7 @@ def _with_lowest_parent(edges: DataFrame, end: str) -> DataFrame:
     return lookup(edges, parents, [end], "left")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _rewire(edges: DataFrame) -> DataFrame:
     """Move each child up to its grandparent, then hang a child's several parents under the smallest of them."""
     child, parent, lowest = F.col("child"), F.col("parent"), F.col("lowest")
     raised = _with_lowest_parent(edges, "parent").select(
@@ -41,7 +41,7 @@ def connected_components(members: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
     edges = materialize(edges.toDF("child", "parent").distinct(), "edges")
     while True:
-        edges = materialize(_contract(edges), "edges")
+        edges = materialize(_rewire(edges), "edges")
         if edges.where("moved").isEmpty():
             break
 

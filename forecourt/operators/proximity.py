@@ -1,9 +1,9 @@
 """Exact totals over all points within a distance, without pairing up the points of a crowded place.
 
 Points at the same coordinates are first summed into a site. Sites sit in nested cubes in three dimensions, which
-spares the poles and the date line any special handling. Two neighbouring cells are then judged by their bounding
+spares the poles and the date line any special handling. Two neighbouring cells are then classed by their bounding
 boxes: wholly within reach of each other they exchange their totals, and wholly out of reach they are forgotten. In
-between, small cells compare their sites, and large ones are cut into finer cells and judged again.
+between, small cells compare their sites, and large ones are cut into finer cells and classed again.
 """
 
 import math
@@ -78,7 +78,7 @@ def _touching_cells(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs
 
 
-def _judge(undecided: DataFrame, cells: DataFrame, max_comparisons: float) -> DataFrame:
+def _classify(undecided: DataFrame, cells: DataFrame, max_comparisons: float) -> DataFrame:
     """Replace both cells of every undecided pair by their parts in ``cells``, and give each new pair a verdict."""
     pairs = lookup(undecided, cells.toDF("there", "b"), ["there"])
     pairs = lookup(pairs, cells.toDF("here", "a"), ["here"])
@@ -120,16 +120,16 @@ def _compare_sites(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _totals_of_other_sites(sites: DataFrame, keys: Sequence[str], max_comparisons: int) -> DataFrame:
     """Per ``site``, the totals over all other sites within reach."""
-    judged = []
+    levels = []
     undecided = _touching_cells(sites, keys)
     for level in range(_LAST_LEVEL + 1):
         limit = max_comparisons if level < _LAST_LEVEL else math.inf
-        judged.append(materialize(_judge(undecided, _cells(sites, keys, level), limit), "cell-pairs"))
-        undecided = judged[-1].where(F.col("verdict") == "cut").select("here", "there")
+        levels.append(materialize(_classify(undecided, _cells(sites, keys, level), limit), "cell-pairs"))
+        undecided = levels[-1].where(F.col("verdict") == "cut").select("here", "there")
         if undecided.isEmpty():
             break
-    pairs = reduce(DataFrame.unionByName, judged)
-    cells_of_site = F.explode(F.array([_cell(keys, level) for level in range(len(judged))]))
+    pairs = reduce(DataFrame.unionByName, levels)
+    cells_of_site = F.explode(F.array([_cell(keys, level) for level in range(len(levels))]))
     members = sites.select(cells_of_site.alias("here"), F.struct("site", *_AXES, *_TOTALS).alias("a"))
 
     taken = pairs.where(F.col("verdict") == "take").groupBy("here").agg(*_combined_totals())

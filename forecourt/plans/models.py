@@ -48,7 +48,7 @@ def ask_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quick_sale_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from the listings before 2020 which are gone within thirty days, and judge those of 2020."""
+    """Learn from the listings before 2020 which are gone within thirty days, and score those of 2020."""
     listings = quick_sale.label_quick_sales(Dataset(spark, folder).listings())
     model = quick_sale.QuickSaleModel.fit(listings.where(F.col("firstSeen") < _TEST_YEAR_START))
     unseen = listings.where(F.col("firstSeen").between(_TEST_YEAR_START, _TEST_YEAR_END))
@@ -56,7 +56,7 @@ def quick_sale_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_condition_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict the condition of every US ad. Every fifth id is kept out of the learning, to judge the model by."""
+    """Predict the condition of every US ad. Every fifth id is kept out of the learning, to test the model on."""
     ads = latest_us_ads(Dataset(spark, folder).messages(), ["condition", *condition.FEATURE_FIELDS])
     described = materialize(condition.describe_ads(ads), "ad-terms")
     described = described.withColumn("held_out", F.col("id") % _HOLD_OUT_EVERY == 0)

@@ -5,7 +5,7 @@ its make, model, year, paint and fuel, and an odometer that only runs forward. A
 kind whose last dealer reading is closest below its own.
 
 Cars of a common kind fit by coincidence. How often shows in the neighbouring bands of mileage, where the ad's vehicle
-cannot be, and every link is judged against that.
+cannot be, and every link is weighed against that.
 """
 
 from pyspark.sql import Column, DataFrame

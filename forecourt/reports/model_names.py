@@ -35,11 +35,12 @@ def resolve_models(spellings: DataFrame, dealer_names: DataFrame, max_edits: int
     catalogue = _folded_names(dealer_names.select("brandName", "modelName").distinct(), "brandName", "modelName")
     catalogue = materialize(catalogue.distinct().withColumnRenamed("model", "name"), "catalogue")
 
-    # A form that outgrows the brand's longest name by more than the allowed edits cannot match any of them.
-    limits = catalogue.groupBy("manufacturer").agg((F.max(F.length("name")) + max_edits).alias("longest"))
+    # A form can only match if its length is within the allowed edits of some name's, so no others are cut out.
+    length = F.length("name")
+    ends = catalogue.select("manufacturer", F.explode(F.sequence(length - max_edits, length + max_edits)).alias("end"))
     forms = (
-        lookup(spellings.select(*NAME_KEY), limits, ["manufacturer"])
-        .withColumn("end", F.explode(F.sequence(F.lit(0), F.least(F.length("model"), "longest"))))
+        lookup(spellings.select(*NAME_KEY), ends.distinct(), ["manufacturer"])
+        .where(F.col("end").between(0, F.length("model")))
         .where(F.substring("model", F.col("end") + 1, 1).isin("", " ", ","))
         .select(*NAME_KEY, F.left("model", "end").alias("text"))
     )

@@ -92,6 +92,7 @@ def conflicting_vehicles(listings: DataFrame) -> DataFrame:
     Such a token poses as one much-relisted vehicle in every history report. ``Descriptions`` counts its distinct
     combinations of brand, model and year, ignoring case and padding, and ``MainShare`` is the commonest one's share.
     """
+    # One shuffle by vehicle serves both aggregations, and no vehicle has more listings than the calendar has days.
     descriptions = (
         listings.dropna(subset=["vin", "brandName", "modelName", "vf_ModelYear"])
         .repartition("vin")

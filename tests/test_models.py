@@ -100,8 +100,8 @@ def test_conditions_of_held_out_ads_beat_the_commonest_guess(spark, sample_folde
     current = stated_rows("latest_us_ads", sample_folder, "SELECT id FROM stated ORDER BY id")
     assert sorted(result.id) == [row[0] for row in current]
     assert set(result.predicted) <= set(condition.CONDITIONS)
-    judged = result[result.held_out & result.stated.notna()]
-    assert (judged.predicted == judged.stated).mean() > judged.stated.value_counts(normalize=True).max() + 0.25
+    unseen = result[result.held_out & result.stated.notna()]
+    assert (unseen.predicted == unseen.stated).mean() > unseen.stated.value_counts(normalize=True).max() + 0.25
 
 
 def test_conditions_are_named_rightly_when_some_never_occur(spark):
