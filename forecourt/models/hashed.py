@@ -42,7 +42,7 @@ def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
 
 
 def _fit(cells: DataFrame, learner: LinearRegression | LogisticRegression, shrinkage: float) -> PipelineModel:
-    cells = materialize(cells, "training-cells")
+    cells = materialize(cells.sortWithinPartitions(cells.columns), "training-cells")
     inputs = cells.drop("label", "count").columns
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
     examples = cells.agg(F.sum("count")).first()[0]

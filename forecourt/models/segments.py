@@ -29,7 +29,8 @@ def _best_clustering(points: DataFrame, segments: int, attempts: int) -> KMeansM
     cell = F.transform("point", lambda score: F.floor(score * _CELLS_PER_DEVIATION))
     centre = F.array([F.avg(F.get("point", axis)) for axis in range(len(_MEASURES))])
     cells = points.groupBy(cell.alias("cell")).agg(centre.alias("point"), F.count("*").alias("weight"))
-    cells = _with_vector(materialize(cells, "grid"))
+    # In a fixed order, a seed picks the same starting centres however the vehicles were partitioned.
+    cells = _with_vector(materialize(cells.orderBy("cell"), "grid"))
     k = min(segments, cells.count())
     learners = [KMeans(weightCol="weight", k=k, seed=seed, maxIter=40, tol=0.02) for seed in range(attempts)]
     models = side_by_side(points.sparkSession, [partial(learner.fit, cells) for learner in learners])
