@@ -1,4 +1,4 @@
-"""A join for keys that may be null or hot."""
+"""Joins for keys that may be hot."""
 
 from collections.abc import Sequence
 from zlib import crc32
@@ -20,3 +20,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     same_hash = f"xxhash64({seed}, {', '.join(twins)}) = xxhash64({seed}, {', '.join(twins.values())})"
     condition = " AND ".join([same_hash, *(f"{key} <=> {twin}" for key, twin in twins.items())])
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
+def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many join that may give far more rows than it reads. The keys must already cut hot groups into parts.
+
+    Adaptive execution sizes tasks by their input, and would leave all that output to a few. Partitions that are asked
+    for by number are not merged.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, pairing_join
 from forecourt.workspace import materialize
 
 _HOLDERS_PER_SALT = 256
@@ -80,7 +80,7 @@ def _promising_pairs(shared: DataFrame, threshold: float) -> DataFrame:
     right = lookup(probes.select("item", owner.alias("b")), salts_in_use, ["item"])
     at_best = F.least(F.col("count") + F.greatest("a.tail", "b.tail"), "a.size")
     return (
-        left.join(right, ["item", "salt"])
+        pairing_join(left, right, ["item", "salt"])
         .where((F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold))
         .groupBy("a", "b")
         .count()

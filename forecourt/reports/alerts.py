@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
 from forecourt.functions.vin import identifying_vin
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, pairing_join
 from forecourt.operators.messages import with_numeric_year
 from forecourt.operators.ordered import max_before
 from forecourt.operators.ranking import top_rows
 
 _CAR_KEY = ("manufacturer", "model", "year")
+_SLOT = ("VIN", "slot")
+_MESSAGES_PER_BUCKET = 256
 
 
 def price_drops(offers: DataFrame, standing: DataFrame) -> DataFrame:
@@ -69,34 +71,54 @@ def vin_sightings(ads: DataFrame) -> DataFrame:
     )
 
 
+def _filed(sightings: DataFrame, is_new: bool, span: int) -> DataFrame:
+    sent = F.unix_micros("timestamp")
+    message = F.struct("msg_offset", "state", sent.alias("sent"), F.lit(is_new).alias("is_new"))
+    return sightings.select("VIN", F.floor(sent / span).alias("slot"), "state", message.alias("message"))
+
+
+def _bucket_plan(filed: DataFrame) -> DataFrame:
+    """Per VIN and slot, its commonest state, and how many buckets that state's messages and all others' need."""
+    states = filed.groupBy(*_SLOT, "state").count()
+    return states.groupBy(*_SLOT).agg(
+        F.max(F.struct("count", "state"))["state"].alias("main_state"),
+        F.ceil(F.max("count") / _MESSAGES_PER_BUCKET).alias("main_buckets"),
+        F.ceil((F.sum("count") - F.max("count")) / _MESSAGES_PER_BUCKET).alias("other_buckets"),
+    )
+
+
 def cross_state_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
     """Each pair of ``vin_sightings`` of one vehicle in two states at most ``within`` apart, of which one is new.
 
-    Sightings are filed in cells by VIN, state and time slot, and the cells are paired before their messages are. A
-    VIN that floods a single state thus costs nothing, and one that floods many is spread over their cells.
+    The sightings of a VIN in a time slot are salted into small buckets, those of the slot's commonest state first. A
+    new message visits the buckets of the slots around it, but passes over that state's if it is its own. A VIN that
+    floods a single state thus pairs nothing, and one that floods many is spread over all tasks.
     """
     span = within // timedelta(microseconds=1)
-
-    def filed(sightings: DataFrame, is_new: bool) -> DataFrame:
-        sent = F.unix_micros("timestamp")
-        message = F.struct("msg_offset", "state", sent.alias("sent"), F.lit(is_new).alias("is_new"))
-        return sightings.select("VIN", F.floor(sent / span).alias("slot"), "state", message.alias("message"))
-
-    own_cell, other_cell = ["VIN", "slot", "state"], ["VIN", "other_slot", "other_state"]
-    arrived = filed(new, True)
-    others = arrived.union(filed(earlier, False)).toDF(*other_cell, "other")
-    neighbouring = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    cell_pairs = lookup(
-        arrived.select(own_cell).distinct().withColumn("other_slot", neighbouring),
-        others.select(other_cell).distinct(),
-        ["VIN", "other_slot"],
-    ).where("state <> other_state")
+    arrived = _filed(new, True, span)
+    known = arrived.union(_filed(earlier, False, span))
+    plan = _bucket_plan(known)
+
+    in_main_state = F.col("state") == F.col("main_state")
+    main_buckets, other_buckets = F.col("main_buckets"), F.col("other_buckets")
+    salt = F.xxhash64("message.msg_offset")
+    bucket = F.when(in_main_state, F.pmod(salt, main_buckets)).otherwise(main_buckets + F.pmod(salt, other_buckets))
+    residents = lookup(known, plan, _SLOT).select(*_SLOT, bucket.alias("bucket"), F.col("message").alias("other"))
+
+    first_bucket, last_bucket = F.when(in_main_state, main_buckets).otherwise(0), main_buckets + other_buckets - 1
+    around = arrived.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    visitors = (
+        lookup(around, plan, _SLOT)
+        .where(first_bucket <= last_bucket)
+        .select(*_SLOT, F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"), "message")
+    )
 
     apart = F.abs(F.col("message.sent") - F.col("other.sent"))
     first, second = F.least("message", "other"), F.greatest("message", "other")
     return (
-        lookup(lookup(arrived, cell_pairs, own_cell), others, other_cell)
-        .where(F.expr("NOT other.is_new OR other.msg_offset < message.msg_offset") & (apart <= span))
+        pairing_join(visitors, residents, [*_SLOT, "bucket"])
+        .where((F.col("message.state") != F.col("other.state")) & (apart <= span))
+        .where("NOT other.is_new OR other.msg_offset < message.msg_offset")
         .select(
             first["msg_offset"].alias("offset_a"),
             second["msg_offset"].alias("offset_b"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.convert import to_double, to_int
 from forecourt.functions.measures import has_ordered_dates
+from forecourt.operators.joins import pairing_join
 from forecourt.operators.listings import plausible_mileage
 from forecourt.operators.ordered import rows_before
 
@@ -140,7 +141,7 @@ def overlapping_listings(listings: DataFrame) -> DataFrame:
         "vin", period("firstSeen").alias("period"), offer.alias("b")
     )
     return (
-        earlier.join(later, ["vin", "period"])
+        pairing_join(earlier, later, ["vin", "period"])
         .where("a.firstSeen < b.firstSeen AND b.firstSeen <= a.lastSeen AND a.dealerId <> b.dealerId")
         .select(
             "vin",

@@ -1,10 +1,11 @@
 """Edge cases, parameters and row order of the reports, worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 from forecourt.operators.listings import dedupe_listings
 from forecourt.operators.messages import decode_us_ads
-from forecourt.reports import live, price_curves, price_rivals, sales, vehicles, volumes
+from forecourt.reports import alerts, live, price_curves, price_rivals, sales, vehicles, volumes
 from tests.builders import START, frame, listing, listings, message, messages
 from tests.compare import assert_same_rows, rows_of
 
@@ -102,3 +103,14 @@ def test_a_pause_of_exactly_the_gap_continues_a_burst(spark):
     rows = [message(offset, seconds, region="ash") for offset, seconds in enumerate([0, 60, 120, 180.001, 181])]
     bursts = live.region_bursts(live.region_activity(decode_us_ads(messages(spark, rows), ["region"])), min_ads=3)
     assert rows_of(bursts) == [("ash", MIDNIGHT, MIDNIGHT + timedelta(seconds=120), 3)]
+
+
+def test_a_vin_that_fills_many_buckets_gives_every_cross_state_pair_once(spark):
+    rng = random.Random(0)
+    seen = [(n, rng.choice([0, 1, 1, 599, 600, 601, 1300]), rng.choice(["ca", "ca", "tx", "ny"])) for n in range(1000)]
+    expected = [(a, b) for a, s, x in seen for b, t, y in seen[950:] if a < b and x != y and abs(s - t) <= 600]
+    rows = [(offset, START + timedelta(seconds=seconds), "hot", state) for offset, seconds, state in seen]
+    schema = "msg_offset bigint, timestamp timestamp, VIN string, state string"
+    new, earlier = frame(spark, schema, rows[950:]), frame(spark, schema, rows[:950])
+    pairs = alerts.cross_state_pairs(new, earlier, timedelta(minutes=10))
+    assert_same_rows(pairs.select("offset_a", "offset_b"), expected)
