@@ -1,7 +1,9 @@
 """Stream jobs across batches, stops and replays."""
 
 import json
+import os
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,6 +104,25 @@ def test_stops_replays_and_the_time_zone_change_nothing(request, replays, name):
     replays[request.node.name].result()
 
 
+@pytest.mark.parametrize(
+    ("name", "start_job"),
+    [
+        ("drop_redeliveries_stream", lake.start_first_deliveries),
+        ("price_drop_alerts_stream", alerts.start_price_drops),
+        ("cross_state_vin_stream", alerts.start_cross_state_vins),
+    ],
+)
+def test_one_run_remembers_across_uneven_and_empty_batches(spark, feed, awkward_folder, name, start_job):
+    rows = pq.read_table(f"{awkward_folder}/us_ad_messages.parquet").sort_by("msg_offset").to_pylist()
+    for first, last in pairwise([0, 1, 300, 300, 850, len(rows)]):
+        feed.deliver(rows[first:last])
+        os.utime(feed.folder / "us" / f"{feed.deliveries}.parquet", (feed.deliveries, feed.deliveries))
+    file_by_file = FolderTopic(spark, str(feed.folder / "us"), {"maxFilesPerTrigger": "1"}).subscribe()
+    job = start_job(file_by_file, feed.output, feed.run)
+    assert_matches_statement(job.finish(), name, awkward_folder)
+    assert job.query.lastProgress["batchId"] == 4
+
+
 def test_bargains_survive_a_stop(spark, feed, awkward_folder):
     store = FolderStore(str(feed.folder / "serving"))
     publish_price_decline(Dataset(spark, awkward_folder).sightings(), store)
