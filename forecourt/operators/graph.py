@@ -30,23 +30,28 @@ def _rewire(edges: DataFrame) -> DataFrame:
     return merged.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved"))
 
 
-def connected_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each member the smallest node in the ``component`` of its ``node``, and that component's ``size``.
+def component_roots(links: DataFrame) -> DataFrame:
+    """For every linked ``node`` that is not the smallest of its component, that smallest one as ``root``.
 
-    The size counts members, of which a node may have many. ``links`` has the two ends ``a`` and ``b``. Edges point
-    from a larger node to a smaller one and are rewired until every component is a star (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014). Even a long chain takes few passes, the edges never grow in number,
-    and no node's neighbours are gathered in one place.
+    ``links`` has the two ends ``a`` and ``b``. Edges point from a larger node to a smaller one and are rewired until
+    every component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Even a long chain
+    takes few passes, the edges never grow in number, and no node's neighbours are gathered in one place.
     """
     edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b"))
     edges = materialize(edges.toDF("child", "parent").distinct(), "edges")
     while True:
         edges = materialize(_rewire(edges), "edges")
         if edges.where("moved").isEmpty():
-            break
+            return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
-    rooted = lookup(members, edges.select(F.col("child").alias("node"), "parent"), ["node"], "left")
-    rooted = rooted.select(*members.columns, F.coalesce("parent", "node").alias("component"))
+
+def connected_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each member the smallest node in the ``component`` of its ``node``, and that component's ``size``.
+
+    The size counts members, of which a node may have many. ``links`` has the two ends ``a`` and ``b``.
+    """
+    rooted = lookup(members, component_roots(links), ["node"], "left")
+    rooted = rooted.select(*members.columns, F.coalesce("root", "node").alias("component"))
     return lookup(rooted, rooted.groupBy("component").agg(F.count("*").alias("size")), ["component"])
 
 

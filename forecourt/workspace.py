@@ -29,14 +29,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_SCOPE.get() or _shared_root(spark)}/forecourt-{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **parquet_options: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there.
 
     This cuts the lineage in a way that outlives any executor, and shows the planner the true size of the result.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**parquet_options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
