@@ -90,7 +90,7 @@ FORMAT_KINDS = (
     SecretKind("jwt", r"(?<![\w-])eyJ[\w-]+\.[\w-]+\.[\w-]{16,}", ["eyJ"], check=_names_an_algorithm),
     SecretKind("slack", r"xox[abprs]-\d{6,}-[A-Za-z0-9-]{16,}", ["xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-"]),
     SecretKind("stripe", r"[rs]k_live_[A-Za-z0-9]{24,}", ["sk_live_", "rk_live_"]),
-    SecretKind("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", ["://"]),
+    SecretKind("url_password", r"://[^\s:/@]+:([^\s/@\[\]<>{}]+)(?=@)", ["://"]),
     SecretKind(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]++|-(?!----))++-----END [A-Z ]*PRIVATE KEY-----",
