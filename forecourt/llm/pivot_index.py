@@ -191,9 +191,10 @@ def _with_home_segment(blocks: DataFrame, segments: DataFrame) -> DataFrame:
     return lookup(lookup(blocks, homes, ["segment"], "left"), contents, ["home"], "left")
 
 
-def _visits(index: PivotIndex, blocks: DataFrame, k: int) -> DataFrame:
+def plan_visits(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     """Per block of queries and ``segment``, the queries that might gain there, with the ``floors`` to reach."""
     pivots = index.pivots
+    blocks = _segments(top_rows(_usable(queries), ["vec_id"], ["vector"]), pivots, _QUERIES_PER_BLOCK)
     radii, top_squares = np.zeros((2, len(pivots)))
     for pivot, radius, top_square in index.segments.groupBy("pivot").max("outer", "top_square").collect():
         radii[pivot], top_squares[pivot] = radius, top_square
@@ -227,7 +228,6 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     part, of several with one id the smallest vector counts, and an empty index gives no rows.
     """
     pivots = index.pivots
-    blocks = _segments(top_rows(_usable(queries), ["vec_id"], ["vector"]), pivots, _QUERIES_PER_BLOCK)
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A segment sorts ahead of its visits, which then stream past it however many they are.
@@ -241,7 +241,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
 
     partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     matches = (
-        _visits(index, blocks, k)
+        plan_visits(index, queries, k)
         .unionByName(index.segments.select("segment", "pivot", "ids", "components"), allowMissingColumns=True)
         .repartition(partitions, "segment")
         .sortWithinPartitions("segment", F.col("floors").isNotNull())

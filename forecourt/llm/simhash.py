@@ -134,16 +134,14 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
     return links.withColumn("group", group).groupBy("group").applyInArrow(contract, links.schema)
 
 
-def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 4096) -> DataFrame:
-    """Per document its ``doc_id``, its ``fingerprint`` and the smallest id in its group (``component_id``).
+def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 4096) -> DataFrame:
+    """Add to each ``doc_id`` and ``fingerprint`` the smallest id in its group, as ``component_id``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a group is whatever links connect. Equal
-    fingerprints are compared as one, so copies cost nothing however many there are; texts that are null or have no
-    words share the fingerprint 0. ``tile_size`` changes the speed and not the result. A repeated row is returned
-    again, a null id is never a group's smallest, other columns are ignored, and no documents give no rows.
+    fingerprints are compared as one, so copies cost nothing however many there are. ``tile_size`` changes the speed
+    and not the result.
     """
-    prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
+    prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
     distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
     roots = component_roots(_spanning_links(distinct, radius, tile_size)).withColumnRenamed("node", "fingerprint")
     rooted = lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
@@ -151,6 +149,15 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2
     return lookup(rooted, smallest, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
+def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Per document its ``doc_id``, its ``fingerprint`` and the smallest id among its near duplicates (``component_id``).
+
+    Texts that are null or have no words share the fingerprint 0. A repeated row is returned again, a null id is never
+    a group's smallest, other columns are ignored, and no documents give no rows.
+    """
+    return group_fingerprints(documents.withColumn("fingerprint", fingerprint("text", shingle_words)), radius)
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep of every group of ``simhash_groups`` the document with the smallest id, with all its columns.
 
