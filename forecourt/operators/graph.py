@@ -73,7 +73,10 @@ def _flow_shares(edges: DataFrame) -> DataFrame:
     from_pool = nodes.select(F.col("node").alias("target"), even_share.alias("share"))
     shares = along_edges.unionByName(from_pool, allowMissingColumns=True)
     dead_ends = nodes.where(F.col("outflow") == 0).select(F.col("node").alias("target"))
-    into_pool = lookup(shares, dead_ends, ["target"]).groupBy("node").agg(F.sum("share").alias("share"))
+    # The pool also hands out the undamped part, so it needs a score even if there is no dead end to feed it.
+    stays_in_pool = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(0.0).alias("share"))
+    into_pool = lookup(shares, dead_ends, ["target"]).unionByName(stays_in_pool, allowMissingColumns=True)
+    into_pool = into_pool.groupBy("node").agg(F.sum("share").alias("share"))
     return shares.unionByName(into_pool, allowMissingColumns=True)
 
 

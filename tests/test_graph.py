@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from forecourt.operators.graph import connected_components, flow_rank
 from forecourt.plans.dealers import dealer_flow_rank
 from tests.builders import frame
@@ -38,6 +40,19 @@ def test_flow_rank_with_dead_ends_and_unreached_nodes(spark):
     assert_same_rows(result, ranks_by_hand(edges, 7, 0.7))
 
 
+@pytest.mark.parametrize(
+    ("moves", "scores"),
+    [
+        (["ab", "ba"], {"a": 0.5, "b": 0.5}),
+        (["ab", "bc", "cd", "da"], dict.fromkeys("abcd", 0.25)),
+        (["ab", "bc", "ca", "xa"], {"a": 0.3125, "b": 0.3125, "c": 0.25, "x": 0.125}),
+    ],
+)
+def test_flow_rank_without_dead_ends_keeps_every_node_and_a_sum_of_one(spark, moves, scores):
+    edges = frame(spark, "source string, target string, weight int", [(*move, 1) for move in moves])
+    assert_same_rows(flow_rank(edges, iterations=2, damping=0.5), scores.items())
+
+
 def test_dealer_flow_rank_follows_the_transfers(spark, awkward_folder):
     edges = stated_rows("dealer_transfers", awkward_folder, "SELECT FromDealer, ToDealer, Moves FROM stated")
     assert_same_rows(dealer_flow_rank(spark, awkward_folder), ranks_by_hand(edges, 20, 0.85))
