@@ -25,6 +25,12 @@ def csv_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def is_well_formed(record: Column) -> Column:
+    """Whether every quote of a record opens a field, closes it, or is doubled inside it."""
+    field = rf'(?:"{QUOTED_TEXT}"|[^,"]*+)'
+    return record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def once(expensive: Column) -> Column:
     """Compute a value once per row, where the optimizer would copy its expression into every later filter on it."""
     return F.explode(F.array(expensive))

@@ -19,7 +19,7 @@ def fold(text: Column | str) -> Column:
 
 def has_content(text: Column) -> Column:
     """Whether the text holds more than padding; null for null."""
-    return text.rlike(r"\S")
+    return strip(text) != ""
 
 
 def empty_to_null(text: Column) -> Column:

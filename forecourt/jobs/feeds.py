@@ -3,36 +3,52 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.operators.messages import decode_us_export, encode_ads, split_export
+from forecourt.operators.messages import decode_us_export, encode_ads, rejected_lines
 from forecourt.schemas import US_AD_FIELDS
 from forecourt.sources.tables import Versions
 from forecourt.sources.topics import Topic
 from forecourt.workspace import materialize
 
 
-def publish_export(lines: DataFrame, fields: Sequence[str], topic: Topic) -> None:
-    """Send one keyed JSON message per complete line of an export. Headers and cut-off lines are passed over."""
+def publish_export(lines: DataFrame, topic: Topic, fields: Sequence[str] = ()) -> DataFrame:
+    """Send one keyed JSON message per complete line of an export, and return the rejected lines.
+
+    ``fields`` are needed only for a table of lines; files name their fields themselves.
+    """
     topic.publish(encode_ads(lines, fields).withColumnRenamed("line_id", "position"))
+    return rejected_lines(lines, fields)
 
 
-def _of_new_files(lines: DataFrame, table: Versions) -> DataFrame:
-    """The lines of the export files that the table does not hold yet."""
+def _of_new_files(rows: DataFrame, table: Versions) -> DataFrame:
+    """The rows of the export files that the table does not hold yet."""
     loads = table.complete()
     if not loads:
-        return lines
+        return rows
     loaded = materialize(table.read(loads).select("file_name").distinct(), "loaded-files")
-    return lookup(lines, loaded, ["file_name"], "left_anti")
+    return lookup(rows, loaded, ["file_name"], "left_anti")
+
+
+def _require_unchanged(offered: DataFrame, known: Versions) -> None:
+    if loads := known.complete():
+        both = lookup(offered, known.read(loads).withColumnRenamed("digest", "loaded"), ["file_name"])
+        if changed := both.where("digest <> loaded").first():
+            raise ValueError(f"{changed.file_name} was loaded before with other content. Deliver it under a new name.")
 
 
 def backfill_us_export(lines: DataFrame, ads_path: str, rejects_path: str) -> DataFrame:
-    """Add a US export to the typed ad table, and its cut-off lines to a reject table. Returns all stored ads.
+    """Add a US export to the typed ad table, and its other lines to a reject table. Returns all stored ads.
 
     A load becomes visible as a whole and passes over the files already loaded, so it can be repeated at any time.
+    Files are known by their full path, and a known one whose content has changed is refused.
     """
-    ads, rejects = (Versions(lines.sparkSession, path) for path in (ads_path, rejects_path))
-    cut_off = split_export(_of_new_files(lines, rejects), US_AD_FIELDS).where("NOT complete")
-    rejects.write(cut_off.select("line_id", "file_name", "line"))
+    paths = (ads_path, rejects_path, f"{ads_path}/_files")
+    ads, rejects, known = (Versions(lines.sparkSession, path) for path in paths)
+    digests = lines.groupBy("file_name").agg(F.sum(F.xxhash64("line").cast("decimal(28)")).alias("digest"))
+    _require_unchanged(digests, known)
+    rejects.write(rejected_lines(_of_new_files(lines, rejects), US_AD_FIELDS))
     ads.write(decode_us_export(_of_new_files(lines, ads)))
+    known.write(_of_new_files(digests, known))
     return ads.read(ads.complete())

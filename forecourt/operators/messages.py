@@ -17,20 +17,37 @@ from forecourt.schemas import US_AD_COLUMNS, US_AD_FIELDS, US_AD_TYPES
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def split_export(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The export lines other than headers, with their ``fields`` as an array and whether they are ``complete``."""
+def split_export(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The export lines other than headers, with their ``fields`` as an array and whether they are ``complete``.
+
+    Lines from files bring their own field ``names``. Those from a table of lines have the given ``fields``.
+    """
     line = F.col("line")
-    records = lines.where(~line.eqNullSafe(",".join(fields))).withColumn("fields", once(csv_fields(line)))
-    return records.withColumn("complete", F.coalesce(F.array_size("fields"), F.lit(0)) >= len(fields))
+    if "names" not in lines.columns:
+        named = {"names": F.lit(list(fields)), "suspect": F.lit(False)}
+        lines = lines.where(~line.eqNullSafe(",".join(fields))).withColumns(named)
+    complete = (F.coalesce(F.array_size("fields"), F.lit(0)) >= F.array_size("names")) & ~F.col("suspect")
+    return lines.withColumn("fields", once(csv_fields(line))).withColumn("complete", complete)
+
+
+def rejected_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The export lines that give no ad, with the ``reason``."""
+    reason = F.when(F.col("suspect"), "spliced").otherwise("too_few_fields").alias("reason")
+    return split_export(lines, fields).where("NOT complete").select("line_id", "file_name", "line", reason)
+
+
+def _json_object(names: Column, values: Column) -> Column:
+    # A map cannot hold a name twice, so the members for such a header are written one by one.
+    members = F.zip_with(names, values, lambda name, value: F.btrim(F.to_json(F.create_map(name, value)), F.lit("{}")))
+    one_by_one = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return F.when(F.array_distinct(names) == names, F.to_json(F.map_from_arrays(names, values))).otherwise(one_by_one)
 
 
-def encode_ads(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def encode_ads(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """One message per complete export line: keyed by the first field, with all fields stripped in a JSON object."""
-    values = F.transform(F.slice("fields", 1, len(fields)), strip)
+    values = F.transform(F.slice("fields", 1, F.array_size("names")), strip)
     return split_export(lines, fields).where("complete").select(
-        "line_id",
-        F.get("fields", 0).alias("key"),
-        F.to_json(F.map_from_arrays(F.lit(list(fields)), values)).alias("value"),
+        "line_id", F.get("fields", 0).alias("key"), _json_object(F.col("names"), values).alias("value")
     )
 
 
@@ -40,24 +57,30 @@ def _us_column(text: Column, name: str) -> Column:
 
 def decode_us_export(lines: DataFrame) -> DataFrame:
     """The typed ad of every complete line of a US export: what it would decode to after a trip through the topic."""
-    columns = [_us_column(strip(F.get("fields", US_AD_FIELDS.index(name))), name) for name in US_AD_COLUMNS]
+    places = {name: F.array_position("names", name).cast("int") - 1 for name in US_AD_COLUMNS}
+    columns = [_us_column(strip(F.get("fields", place)), name) for name, place in places.items()]
     return split_export(lines, US_AD_FIELDS).where("complete").select("line_id", "file_name", *columns)
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``ad``, a struct with the given JSON fields as text; null unless ``value`` is exactly one JSON object.
 
-    Spark's parser stops at the end of the first object and would overlook what follows it. Inside a list that has a
-    marker behind it, any such remainder breaks the parse.
+    Spark's parser stops at the end of the first object and would overlook what follows it. The text is therefore put
+    in a list between two markers, and the parse counts only if it finds just these three members. A marker holds a
+    hash of the text, so the text cannot end or restart the list with a marker of its own.
     """
     text = F.col("value").cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"ads":['), text, F.lit('],"closed":true}')))
-    members = ", ".join(f"`{name}` string" for name in fields)
-    schema = f"ads array<struct<{members}>>, closed boolean, error string"
-    readable = F.expr("_json.closed AND _json.error IS NULL AND array_size(_json.ads) = 1")
+    seal = F.xxhash64(text).cast("string")
+    marker = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"ads":['), marker, F.lit(","), text, F.lit(","), marker, F.lit("]}"))
+    members = ", ".join(f"`{name}` string" for name in [*fields, "_seal"])
+    schema = f"ads array<struct<{members}>>, error string"
+    before, ad, after = (F.get("_json.ads", place) for place in range(3))
+    sealed = (before["_seal"] == seal) & (after["_seal"] == before["_seal"])
+    readable = F.expr("_json.error IS NULL AND array_size(_json.ads) = 3") & sealed
     return (
-        messages.withColumn("_json", once(F.from_json(wrapped, schema, _STRICT_JSON)))
-        .withColumn("ad", F.when(readable, F.get("_json.ads", 0)))
+        messages.withColumn("_json", once(F.from_json(F.when(F.is_valid_utf8(text), wrapped), schema, _STRICT_JSON)))
+        .withColumn("ad", once(F.when(readable, ad.dropFields("_seal") if fields else ad)))
         .drop("_json")
     )
 

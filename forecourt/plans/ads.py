@@ -16,7 +16,7 @@ from forecourt.workspace import scratch_folder
 def _published(lines: DataFrame, fields: Sequence[str], topic_name: str) -> DataFrame:
     """Publish an export to a new topic and read it back. In a new topic, a message's offset is its line's number."""
     topic = open_topic(lines.sparkSession, scratch_folder(lines.sparkSession, "topics"), topic_name)
-    feeds.publish_export(lines, fields, topic)
+    feeds.publish_export(lines, topic, fields)
     return topic.read().selectExpr("msg_offset AS line_id", "string(key) AS key", "string(value) AS value")
 
 

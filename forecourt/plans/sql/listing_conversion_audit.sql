@@ -1,6 +1,6 @@
 -- uses: listing_cells, listing_columns
 WITH outcomes AS (
-    SELECT name, text, filled, NOT filled AND regexp_matches(coalesce(text, ''), '\S') AS failed, count(*) AS n
+    SELECT name, text, filled, NOT filled AND regexp_matches(coalesce(text, ''), '[^\s\v\xA0]') AS failed, count(*) AS n
     FROM (SELECT unnest(cells, recursive := true) FROM listing_cells)
     GROUP BY ALL
 )

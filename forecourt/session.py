@@ -17,6 +17,8 @@ SETTINGS = {
     # Joins leave it to adaptive execution to broadcast a side of measured size, or else to split hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # CSV files are scanned twice and must be split alike both times, however many executors have come or gone.
+    "spark.sql.files.minPartitionNum": "64",
 }
 
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.functions.convert import convert
-from forecourt.functions.records import csv_fields, once
-from forecourt.sources.records import read_records
+from forecourt.functions.records import once
+from forecourt.sources.records import Header, data_records, read_records
 
 _DIALECT = {"header": True, "escape": '"'}
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
@@ -23,22 +22,38 @@ KEEP_EMPTY_TEXT = {"nullValue": "\x00missing"}
 _TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
 
-def _read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    line = F.col("line")
-    same_header = F.assert_true(csv_fields(line) == F.lit(schema.names), f"Files differ in their headers: {path}")
-    rows = read_records(spark, path).where(F.when(F.col("opens_file"), same_header.isNotNull()).otherwise(line != ""))
-    return rows.select(once(F.from_csv(line, schema.toDDL(), {"escape": '"'})).alias("row")).select("row.*")
+def _column_names(header: Header) -> list[str]:
+    """The header's names, with ``_c`` and its position added to one that is empty or was used before."""
+    taken = ["", *(name.lower() for name in header.names)]
+    return [f"{name}_c{n}" if name.lower() in taken[: n + 1] else name for n, name in enumerate(header.names)]
 
 
-def read_csv(spark: SparkSession, path: str, infer: bool = False, max_file_bytes: int = 4 * 2**30) -> DataFrame:
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    records, headers = read_records(spark, path)
+    if not headers:
+        raise ValueError(f"There is no CSV header at {path}.")
+    # Per column and position, the headers that have it there.
+    places: dict[str, dict[int, list[int]]] = {}
+    for number, header in enumerate(headers):
+        for position, name in enumerate(_column_names(header)):
+            places.setdefault(name, {}).setdefault(position, []).append(number)
+    cells = ", ".join(f"c{position} string" for position in range(max(len(header.names) for header in headers)))
+    rows = data_records(records, headers).where("line <> ''")
+    rows = rows.select("header", once(F.from_csv("line", cells, {"escape": '"'})).alias("row"))
+
+    def column(positions: dict[int, list[int]]) -> Column:
+        return F.coalesce(*(F.when(rows.header.isin(numbers), rows.row[f"c{n}"]) for n, numbers in positions.items()))
+
+    return rows.select([column(positions).alias(name) for name, positions in places.items()])
+
+
+def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read every column as text or, with ``infer``, in the narrowest type that fits all its rows. Empty is null.
 
-    Spark gives a whole file to one task if fields may hold line breaks. When a file exceeds ``max_file_bytes``, the
-    records are therefore cut out by ``read_records``, which costs a copy and a shuffle but uses the whole cluster.
+    Each file's own header names its columns and shows its line ending, and a column that a file lacks is null. Spark's
+    reader would give a whole file to one task, as fields may hold line breaks; this one splits files of any size.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(path)
-    if not spark.read.format("binaryFile").load(path).where(F.col("length") > max_file_bytes).isEmpty():
-        text = _read_in_pieces(spark, path, text.schema)
+    text = _read_text(spark, path)
     if not infer:
         return text
     types = {column.column_name: column.inferred_type for column in describe_columns(text).collect()}

@@ -40,12 +40,20 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def row_groups(spark: SparkSession, parquet_file: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can share the reading of it."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(locate(spark, parquet_file)[1], spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
-        return reader.getRowGroups().size()
+def data_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file in a folder that Spark's readers do not pass over as hidden."""
+    filesystem, location = locate(spark, folder)
+    return [entry.getLen() for entry in filesystem.listStatus(location) if entry.getPath().getName()[0] not in "._"]
+
+
+def first_bytes(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file, unpacked if it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    raw = location.getFileSystem(settings).open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(size))
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.records import csv_fields, is_well_formed
 from forecourt.sources import files
 from forecourt.sources.csv_files import read_csv
-from forecourt.sources.records import read_records
-
-# An extra shuffle pays off if it puts at least this many times more cores to work.
-_MIN_GAIN = 4
+from forecourt.sources.records import data_records, read_records
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,25 +21,24 @@ def _is_parquet(path: str) -> bool:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery whose columns are all text: Parquet if its name ends in ``.parquet``, else header CSV."""
-    return spread_if_narrow(spark.read.parquet(path), path) if _is_parquet(path) else read_csv(spark, path)
-
-
-def read_export_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """The records of an ad export: from CSV files, or from a Parquet table that holds them already cut and numbered."""
-    lines = spark.read.parquet(path) if _is_parquet(path) else read_records(spark, path, separator)
-    return lines.select("line_id", "file_name", "line")
+    return spark.read.parquet(path) if _is_parquet(path) else read_csv(spark, path)
 
 
-def spread_if_narrow(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows just read from ``path`` out to all cores, if it is one Parquet file with far too few row groups.
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an ad export: from a Parquet table that holds them already cut and numbered, or from CSV files.
 
-    One task reads a whole row group, and would go on to parse it alone. Any other table is left as it is.
+    Records from files also have the field ``names`` of their file's header, and say whether they are ``suspect``. If
+    the header ends in CR or CR LF, so does every record, even inside quotes. If it ends in LF, a record that was cut
+    off inside a quote runs on into the next ones; its quotes then stand in the wrong places, which makes it suspect.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.is_file(spark, path) and files.row_groups(spark, path) * _MIN_GAIN <= cores:
-        return rows.repartition(cores, F.col("_metadata.row_index"))
-    return rows
+    if _is_parquet(path):
+        return spark.read.parquet(path).select("line_id", "file_name", "line")
+    records, headers = read_records(spark, path, hard_returns=True)
+    line = F.col("line")
+    names = F.get(F.lit([header.names for header in headers] or [[""]]), "header")
+    ambiguous = F.col("header").isin([number for number, header in enumerate(headers) if header.ending == "\n"])
+    suspect = ambiguous & ~is_well_formed(line) & (line.contains("\n") | (F.size(csv_fields(line)) != F.size(names)))
+    return data_records(records, headers).withColumns({"names": names, "suspect": suspect}).drop("header")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -1,103 +1,198 @@
 """Cutting CSV files of any size into numbered records, in parallel.
 
-Whether a line break ends a record depends on whether a quote is open, and so on everything before it. Each split of
-a file is therefore worked out for both cases, as if it began outside a quote and as if it began inside one. One
-summary row per split then settles which case holds, and how many records came before.
+Whether a line break ends a record depends on whether a quote is open, and so on everything before it. A first scan
+therefore works out each split of a file for both cases, as if it began outside a quote and as if it began inside one.
+One summary row per split settles which case holds, and how many records came before. The second scan joins lines to
+records where they lie, and only the few records that cross the end of a split are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import csv
+import re
+import sys
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.records import QUOTED_TEXT
-from forecourt.workspace import materialize
+from forecourt.sources import files
+
+# The functions that run in tasks travel with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENDS_INSIDE_QUOTE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-_CASES = ("outside", "inside")
-_SPLIT = ["file", "split"]
+_HEADER = re.compile(r'[\r\n]*+((?:(?:"(?:[^"\r]|"")*+"?)?+[^,\r\n]*+,?)*+)(\r\n?|\n|\Z)')
+_SPLIT = ("file_name", "start", "length")
+_SUMMARY = "file_name string, start long, length long, open_at_end array<int>, records array<long>"
+_PARTS = "line_id long, file_name string, header int, start long, line string, whole boolean"
+
+
+class Header(NamedTuple):
+    """The first record of a file that is not blank, and the line break that ends it."""
+
+    text: str
+    ending: str
+
+    @property
+    def names(self) -> list[str]:
+        """The field names, without padding."""
+        return [name.strip() for name in next(csv.reader([self.text]))]
+
+
+def _header_of(spark: SparkSession, uri: str, size: int = 4096) -> Header:
+    start = files.first_bytes(spark, uri, size)
+    text = start.decode("utf-8-sig", errors="replace")
+    match = _HEADER.match(text)
+    if match.end() == len(text) and len(start) == size:
+        return _header_of(spark, uri, 16 * size)
+    return Header(match[1], match[2] or "\n")
+
+
+def read_headers(spark: SparkSession, path: str) -> dict[str, Header]:
+    """The header of every file at or under ``path`` that is not blank, in the order of the files' full names."""
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    uris = sorted(row.file_path for row in listed.collect())
+    with ThreadPoolExecutor() as pool:
+        return {uri: header for uri, header in zip(uris, pool.map(partial(_header_of, spark), uris)) if header.text}
 
 
-def _read_lines(spark: SparkSession, path: str, separator: str | None) -> DataFrame:
-    """The lines with their places. ``outside`` and ``inside`` are 1 if a line that begins so ends inside a quote."""
+def _read_lines(spark: SparkSession, path: str, uris: list[str], separator: str, quotable: bool) -> DataFrame:
+    """The lines with their splits. ``outside`` and ``inside`` are 1 if a line that begins so ends inside a quote."""
     text = F.col("value")
-    has_quotes = F.lit(False) if separator else text.contains('"')
 
     def ends_inside(line: Column, without_quotes: int) -> Column:
-        return F.when(has_quotes, line.rlike(_ENDS_INSIDE_QUOTE).cast("int")).otherwise(without_quotes)
-
-    return spark.read.text(path, lineSep=separator or "\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("row"),
-        text,
-        ends_inside(text, 0).alias("outside"),
-        ends_inside(F.concat(F.lit('"'), text), 1).alias("inside"),
+        by_quotes = F.when(text.contains('"'), line.rlike(_ENDS_INSIDE_QUOTE).cast("int")).otherwise(without_quotes)
+        return by_quotes if quotable else F.lit(0)
+
+    lines = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
+    split = [f"_metadata.file_{name}" for name in ("path", "block_start", "block_length")]
+    return (
+        lines.where(F.col("_metadata.file_path").isin(uris))
+        .select(*split, F.lit(separator), text, ends_inside(text, 0), ends_inside(F.concat(F.lit('"'), text), 1))
+        .toDF(*_SPLIT, "separator", "line", "outside", "inside")
     )
 
 
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """The lines of a task, which may hold several splits one after another, as the batches of each split."""
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_name", "start")))
+        return (batch[first:last] for first, last in pairwise([0, *np.flatnonzero(differs) + 1, len(batch)]))
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn what each step does to the quote into what all steps so far do.
+    parts = (part for batch in batches for part in stretches(batch))
+    return groupby(parts, lambda part: tuple(part[name][0].as_py() for name in _SPLIT))
 
-    A step whose two cases end alike makes the past irrelevant. From there on, the state flips at every step that
-    opens a quote from ``outside``.
-    """
-    steps = steps.withColumn("flips", F.sum("outside").over(_so_far(order)))
-    flips_before = F.when(F.col("outside") == F.col("inside"), F.col("flips") - F.col("outside"))
-    steps = steps.withColumn("forgotten", F.max(flips_before).over(_so_far(order)))
-    return steps.withColumns(
-        {case: (F.col("flips") - F.coalesce("forgotten", F.lit(-state))) % 2 for state, case in enumerate(_CASES)}
-    )
 
+def _open_after(lines: pa.RecordBatch, open_before: int) -> np.ndarray:
+    """Whether a quote is open after each line.
 
-def _in_true_case(suffix: str = "") -> Column:
-    return F.when(F.col("entry") == 0, F.col(f"outside{suffix}")).otherwise(F.col(f"inside{suffix}"))
+    A line whose two cases end alike makes the past irrelevant. From there on, the state flips at every line that
+    opens a quote from ``outside``.
+    """
+    outside, inside = lines["outside"].to_numpy(), lines["inside"].to_numpy()
+    flips = np.cumsum(outside)
+    return (flips - np.maximum.accumulate(np.where(outside == inside, flips - outside, -open_before))) % 2
 
 
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split, whether a quote is open at its ``entry``, and the number of ``earlier`` records in all files."""
-    splits = _chain(lines, Window.partitionBy(_SPLIT).orderBy("row")).groupBy(_SPLIT).agg(
-        *[F.max_by(case, "row").alias(case) for case in _CASES],
-        *[F.count_if(F.col(case) == 0).alias(f"{case}_records") for case in _CASES],
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    splits = _chain(splits, in_file).withColumn("entry", F.lag("outside", default=0).over(in_file))
-    left_open = F.when(F.lead("split").over(in_file).isNull(), F.col("outside")).otherwise(0)
-    splits = splits.withColumn("records", _in_true_case("_records") + left_open)
-    # One task numbers the splits, of which a hundred terabytes have fewer than a million.
-    earlier = F.sum("records").over(Window.orderBy(_SPLIT)) - F.col("records")
-    return splits.select(*_SPLIT, "entry", earlier.alias("earlier"))
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, stretches in _by_split(batches):
+        is_open, records = np.array([0, 1], np.int32), np.zeros(2, np.int64)
+        for lines in stretches:
+            for case in (0, 1):
+                states = _open_after(lines, is_open[case])
+                is_open[case], records[case] = states[-1], records[case] + np.count_nonzero(states == 0)
+        yield pa.RecordBatch.from_pylist([dict(zip(_SPLIT, split), open_at_end=is_open, records=records)])
 
 
-def read_records(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """Every record's text as ``line``, with ``file_name``, ``opens_file`` and a running ``line_id``.
+def _settle_splits(lines: DataFrame) -> dict[tuple, tuple[int, int, int]]:
+    """Per split: whether its first record began earlier, whether its last goes on later, and the number of the first.
 
-    Records end at line breaks outside quotes. If the exporter has a ``separator`` that never occurs inside a field,
-    name it: a record that was cut off inside a quote then cannot swallow the next one.
+    This gathers one row per split, of which a hundred terabytes have fewer than a million.
     """
-    # Stored, because a second scan need not cut the files at the same places.
-    lines = materialize(_read_lines(spark, path, separator), "csv-lines")
-    lines = lines.join(materialize(_settle_splits(lines), "csv-splits"), _SPLIT)
-
-    # The count of earlier records tells files apart as well as their long paths do.
-    in_split = Window.partitionBy("earlier", "split").orderBy("row")
-    lines = _chain(lines, in_split).withColumn("ends", 1 - _in_true_case())
-    ended_before = F.sum("ends").over(_so_far(in_split)) - F.col("ends")
-    begins = F.coalesce(F.lag("ends").over(in_split), 1 - F.col("entry")) == 1
-    lines = lines.withColumns(
-        {
-            "line_id": F.col("earlier") + ended_before + 1,
-            "opens_file": (F.col("split") == 0) & (ended_before == 0),
-            "whole": begins & (F.col("ends") == 1),
-        }
+    summaries = sorted(lines.drop("line").mapInArrow(_summarise, _SUMMARY).collect())
+    settled, is_open, next_id = {}, 0, 1
+    for split, following in pairwise([*summaries, None]):
+        left_open = split.open_at_end[is_open]
+        is_continued = left_open if following and following.file_name == split.file_name else 0
+        settled[split[: len(_SPLIT)]] = (is_open, is_continued, next_id)
+        is_open, next_id = is_continued, next_id + split.records[is_open] + left_open - is_continued
+    return settled
+
+
+def _join_lines(plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each split. Those that it shares with another split are not ``whole``."""
+    settled, header_numbers = plan.value
+
+    def parts(texts: pa.Array, ends_here: bool) -> pa.RecordBatch:
+        ids = np.arange(len(texts)) + next_id
+        whole = ((ids != first_id) | (not continues)) & ends_here
+        place = [split[0], pa.scalar(header_numbers[split[0]], pa.int32()), split[1]]
+        columns = [ids, *(pa.repeat(value, len(ids)) for value in place), texts, whole]
+        return pa.record_batch(columns, names=["line_id", "file_name", "header", "start", "line", "whole"])
+
+    for split, stretches in _by_split(batches):
+        if split not in settled:
+            raise RuntimeError(
+                f"{split[0]} changed, or was split anew; spark.sql.files.minPartitionNum fixes the splits."
+            )
+        continues, is_continued, first_id = settled[split]
+        is_open, next_id, unfinished = continues, first_id, []
+        for lines in stretches:
+            states = _open_after(lines, is_open)
+            texts = pa.concat_arrays([*unfinished, lines["line"]])
+            ends = np.flatnonzero(states == 0) + 1 + len(unfinished)
+            joined = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends, len(texts)], texts), lines["separator"][0])
+            yield parts(joined[:-1], True)
+            is_open, next_id, unfinished = states[-1], next_id + len(ends), [joined[-1:]] * states[-1]
+        if unfinished:
+            yield parts(unfinished[0], not is_continued)
+
+
+def read_records(spark: SparkSession, path: str, hard_returns: bool = False) -> tuple[DataFrame, list[Header]]:
+    """All records at or under ``path``, and the distinct headers of their files.
+
+    A record has a running ``line_id``, its file's full ``file_name``, the place of that file's ``header`` in the list,
+    and its text as ``line``. Records end as their file's header does, in LF, CR LF or CR, but not inside quotes. With
+    ``hard_returns``, CR LF and CR also end a record there, so that one that was cut off cannot swallow the next.
+    """
+    header_of = read_headers(spark, path)
+    numbers = {header: number for number, header in enumerate(dict.fromkeys(header_of.values()))}
+    scans: dict[str, list[str]] = {}
+    for uri, header in header_of.items():
+        scans.setdefault(header.ending if hard_returns else header.ending[-1], []).append(uri)
+    lines = reduce(
+        DataFrame.union,
+        [
+            _read_lines(spark, path, uris, separator, quotable=separator == "\n" or not hard_returns)
+            for separator, uris in (scans or {"\n": []}).items()
+        ],
     )
-    record = ["line_id", "file_name", "opens_file"]
-    pieces = F.array_join(F.array_sort(F.collect_list(F.struct("split", "row", "value")))["value"], "\n")
-    joined = lines.where("NOT whole").groupBy("line_id").agg(F.max("file_name"), F.max("opens_file"), pieces)
-    records = lines.where("whole").select(*record, "value").union(joined)
-    text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(*record, line.alias("line"))
+    settled = _settle_splits(lines)
+    plan = spark.sparkContext.broadcast((settled, {uri: numbers[header] for uri, header in header_of.items()}))
+    record = ["line_id", "file_name", "header"]
+    records = lines.mapInArrow(partial(_join_lines, plan), _PARTS).where("whole").select(*record, "line")
+
+    if crossed := [split for split, (continues, is_continued, _) in settled.items() if continues or is_continued]:
+        uris, starts, _ = map(set, zip(*crossed))
+        around = lines.where(F.col("file_name").isin(uris) & F.col("start").isin(starts))
+        separator = F.when(F.col("file_name").isin(scans.get("\r", [])), "\r").otherwise("\n")
+        text = F.call_function("array_join", F.array_sort(F.collect_list(F.struct("start", "line")))["line"], separator)
+        shared = around.mapInArrow(partial(_join_lines, plan), _PARTS).where("NOT whole")
+        records = records.union(shared.groupBy(record).agg(text))
+    line = F.col("line")
+    unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.withColumn("line", unended), list(numbers)
+
+
+def data_records(records: DataFrame, headers: list[Header]) -> DataFrame:
+    """The ``read_records`` that are not their file's header, which may also stand again further down."""
+    return records.where(F.col("line") != F.get(F.lit([header.text for header in headers] or [""]), "header"))

@@ -16,7 +16,7 @@ from tests.builders import check_character, frame, settings
 
 CONVERSIONS = {
     "double": {
-        "5": 5.0, " -1.5\t": -1.5, "+.5": 0.5, "1.0E7": 1e7, "1e999": None, "$9,500": None, "NaN": None,
+        "\u00a05\u2003": 5.0, " -1.5\t": -1.5, "+.5": 0.5, "1.0E7": 1e7, "1e999": None, "$9,500": None, "NaN": None,
         "Infinity": None, "12d": None, "0x1p3": None, "١٢": None, "1 2": None, "": None, None: None,
     },
     "int": {
@@ -30,7 +30,7 @@ CONVERSIONS = {
         "2019-05-04\t": date(2019, 5, 4), "2019-5-4": None, "2019": None, "2019-05-04x": None, "0000-01-01": None,
     },
     "boolean": {
-        "True": True, " y ": True, "1": True, "NO": False, "f": False, "certified": None, "1.0": None, "": None
+        "True": True, "\u00a0y ": True, "1": True, "NO": False, "f": False, "certified": None, "1.0": None, "": None
     },
 }
 

@@ -38,6 +38,7 @@ def test_only_one_well_formed_object_is_readable(spark):
         None, b"", b"null", b"5", b'"text"', b'[{"id":"1"}]', b'{"id":"1"', b'{"id":"1"}}', b'{"id":"1"} x',
         b'{"id":"1"},{"id":"2"}', b'{"id":"1"}]}', b"{'id':'1'}", b'{"id":NaN}', b'{"id":"1",}',
         b'{"id":"1","other":"a "b" c"}', b'{"id":"1","other":"a\tb"}', b'{"id":"\xff"}',
+        b'{"id":"1"}],"x":[1', b'{"id":"1"},{"_seal":"0"}]}', b'{"id":"1"}],"ads":[{"id":"2"}',
     ]
     rows = [(offset, None, value, START) for offset, value in enumerate(readable + unreadable)]
     parsed = parse_messages(messages(spark, rows), ["id"]).select("value", F.col("ad").isNotNull())

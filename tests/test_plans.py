@@ -2,8 +2,6 @@
 
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from forecourt.operators.messages import decode_us_ads
 from forecourt.plans.catalog import all_queries
 from forecourt.plans.dataset import Dataset
 from forecourt.reports import price_curves, sales, vehicles
-from forecourt.sources.lake import spread_if_narrow
 from forecourt.workspace import materialize
 from tests.builders import settings
 
@@ -77,14 +74,6 @@ def test_a_report_that_uses_the_listings_twice_reads_them_once(spark, sample_fol
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
-def test_only_a_file_with_too_few_row_groups_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for name, rows_per_group in (("one", 1000), ("many", 1)):
-        pq.write_table(pa.table({"id": range(1000)}), tmp_path / name, row_group_size=rows_per_group)
-
-    def is_spread(path):
-        table = spark.read.parquet(str(path))
-        return spread_if_narrow(table, str(path)) is not table
-
-    assert is_spread(tmp_path / "one") == (cores >= 4)
-    assert not is_spread(tmp_path / "many") and not is_spread(tmp_path)
+@pytest.mark.parametrize("name", ["plausible_mileage", "decode_us_ads"])
+def test_a_query_that_looks_at_one_row_at_a_time_shuffles_nothing(spark, sample_folder, name):
+    assert "Exchange" not in final_plan(all_queries()[name](spark, sample_folder))
