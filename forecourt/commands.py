@@ -10,13 +10,12 @@ from typing import Literal
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs import batch, cleaning, dashboard, deliveries, feeds, training
+from forecourt.jobs import batch, cleaning, compaction, dashboard, deliveries, feeds, training
 from forecourt.jobs.cleaning import read_clean_listings
 from forecourt.jobs.dashboard import ReportSettings
 from forecourt.models.prices import estimate_ask_prices
 from forecourt.operators.listings import clean_listings, dedupe_listings
 from forecourt.plans.catalog import all_queries
-from forecourt.reports.live import region_bursts
 from forecourt.schemas import EU_AD_FIELDS, EU_TOPIC, US_AD_FIELDS, US_TOPIC
 from forecourt.sources import files
 from forecourt.sources.lake import read_export_lines, read_raw
@@ -75,15 +74,14 @@ class Broker:
 
 @dataclass(frozen=True)
 class Export:
-    """CSV files of classified ads. Say --crlf if records end in CR LF and fields hold only bare line feeds; a record
-    that was cut off inside a quote then cannot spoil the next one."""
+    """CSV files of classified ads, each with a header that names its fields and shows its line ending; or a Parquet
+    table of their lines."""
 
     export: str
-    crlf: bool = False
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The numbered records."""
-        return read_export_lines(spark, self.export, "\r\n" if self.crlf else None)
+        return read_export_lines(spark, self.export)
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def query(spark: SparkSession, name: str, folder: str, result: Result) -> None:
 @_command
 def read_table(
     spark: SparkSession,
-    kind: Literal["listings", "curves", "current-ads", "feed-health", "state-vehicles", "region-bursts"],
+    kind: Literal["listings", "curves", "current-ads", "feed-health", "state-vehicles", "region-bursts", "ad-lake"],
     table: str,
     result: Result,
 ) -> None:
@@ -124,7 +122,8 @@ def read_table(
         "current-ads": lambda: lake.current_ads_table(spark, table).read(),
         "feed-health": lambda: monitors.feed_health_table(spark, table).read(),
         "state-vehicles": lambda: monitors.state_vehicles_table(spark, table).read(),
-        "region-bursts": lambda: region_bursts(monitors.region_activity_table(spark, table).read()),
+        "region-bursts": lambda: monitors.read_region_bursts(spark, table),
+        "ad-lake": lambda: lake.ad_lake_table(spark, table).read(),
     }
     result.deliver(readers[kind]())
 
@@ -199,10 +198,10 @@ def sketch_vehicles(spark: SparkSession, clean_table: str, sketches: str) -> Non
 
 
 @_command
-def feed(spark: SparkSession, market: Literal["us", "eu"], source: Export, topics: Broker) -> None:
-    """Publish a market's CSV export to its topic as keyed JSON messages."""
+def feed(spark: SparkSession, market: Literal["us", "eu"], source: Export, topics: Broker, rejects: Result) -> None:
+    """Publish a market's CSV export to its topic as keyed JSON messages. The result is the rejected records."""
     fields, topic = (US_AD_FIELDS, topics.us_topic) if market == "us" else (EU_AD_FIELDS, topics.eu_topic)
-    feeds.publish_export(source.lines(spark), fields, topics.topic(spark, topic))
+    rejects.deliver(feeds.publish_export(source.lines(spark), topics.topic(spark, topic), fields))
 
 
 @_command
@@ -296,6 +295,12 @@ def stream_ad_lake(spark: SparkSession, topics: Broker, run: StreamRun, output:
     lake.start_ad_lake(topics.us(spark), output, run).wait()
 
 
+@_command
+def compact_ad_lake(spark: SparkSession, ad_lake: str, result: Result, target_mib: int = 128) -> None:
+    """Merge the small files that stream-ad-lake has left in its output into few large ones."""
+    result.deliver(compaction.compact_ad_lake(spark, ad_lake, target_mib * 2**20))
+
+
 @_command
 def stream_first_deliveries(spark: SparkSession, topics: Broker, run: StreamRun, output: str) -> None:
     """Append each US message once, dropping redeliveries."""
@@ -329,11 +334,9 @@ def stream_cross_state_vins(spark: SparkSession, topics: Broker, run: StreamRun,
 
 
 @_command
-def stream_region_bursts(
-    spark: SparkSession, topics: Broker, run: StreamRun, output: str, lateness: str | None = None
-) -> None:
-    """Keep each region's activity, from which bulk uploads are read."""
-    monitors.start_region_bursts(topics.us(spark), output, run, lateness).wait()
+def stream_region_bursts(spark: SparkSession, topics: Broker, run: StreamRun, output: str) -> None:
+    """Keep a table of bulk uploads: unbroken bursts of ads in one region."""
+    monitors.start_region_bursts(topics.us(spark), output, run).wait()
 
 
 @_command

@@ -15,11 +15,11 @@ class ListingTable:
     """The stored listings, one row per ``vin`` and ``firstSeen``, into which deliveries are merged.
 
     A merge writes only the rows that it changes, and they become visible together, so its output is as small as the
-    delivery and a stop leaves the old table or the new one. Every ``rewrite_every``-th merge makes a new full copy.
+    delivery and a stop leaves the old table or the new one. Every ``fan_in`` such outputs are gathered into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rewrite_every: int = 10):
-        self._rows = UpsertTable(spark, path, LISTING_KEY, [F.desc("delivery")], merge_every=rewrite_every)
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 10):
+        self._rows = UpsertTable(spark, path, LISTING_KEY, [F.desc("delivery")], fan_in=fan_in)
 
     def merge(self, sightings: DataFrame) -> None:
         """Upsert a delivery of clean sightings. The first one creates the table."""
@@ -28,7 +28,7 @@ class ListingTable:
             changes = dedupe_listings(sightings).withColumn("action", F.lit("inserted"))
         else:
             delivered = materialize(dedupe_listings(sightings), "delivery")
-            changes = listing_changes(self._rows.read(keys_of=delivered), delivered)
+            changes = listing_changes(self._rows.read_keys(delivered), delivered)
         self._rows.write(changes.withColumn("delivery", F.lit(number)), number)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,8 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with the same keys, null matching null.
@@ -22,6 +24,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+class KeySet:
+    """The keys of a batch or delivery, for narrowing a much larger table to them before it is shuffled.
+
+    Keys are compared by a 64-bit hash, so all rows of a key fall on one side, and very rarely a foreign key falls
+    ``within``. The hashes are counted: up to two million are broadcast, and more are joined by a shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        hashes = rows.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+        self._hashes = F.broadcast(hashes) if hashes.count() <= _MOST_BROADCAST_KEYS else hashes
+        self._same_key = F.xxhash64(*keys) == F.col("_key_hash")
+
+    def within(self, table: DataFrame) -> DataFrame:
+        """The table's rows with one of the keys."""
+        return table.join(self._hashes, self._same_key, "left_semi")
+
+    def outside(self, table: DataFrame) -> DataFrame:
+        """The table's other rows."""
+        return table.join(self._hashes, self._same_key, "left_anti")
+
+
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many join that may give far more rows than it reads. The keys must already cut hot groups into parts.
 

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
 from forecourt.functions.vin import identifying_vin
-from forecourt.operators.joins import lookup, pairing_join
+from forecourt.operators.joins import KeySet, lookup, pairing_join
 from forecourt.operators.messages import with_numeric_year
 from forecourt.operators.ordered import max_before
 from forecourt.operators.ranking import top_rows
@@ -71,10 +71,23 @@ def vin_sightings(ads: DataFrame) -> DataFrame:
     )
 
 
-def _filed(sightings: DataFrame, is_new: bool, span: int) -> DataFrame:
-    sent = F.unix_micros("timestamp")
-    message = F.struct("msg_offset", "state", sent.alias("sent"), F.lit(is_new).alias("is_new"))
-    return sightings.select("VIN", F.floor(sent / span).alias("slot"), "state", message.alias("message"))
+def _slot(within: timedelta) -> Column:
+    return F.floor(F.unix_micros("timestamp") / (within // timedelta(microseconds=1)))
+
+
+def _with_slots_around(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
+def sightings_near(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The earlier ``vin_sightings`` that could pair with a new one, found without shuffling the others."""
+    wanted = KeySet(_with_slots_around(new.withColumn("slot", _slot(within))), _SLOT)
+    return wanted.within(earlier.withColumn("slot", _slot(within))).drop("slot")
+
+
+def _filed(sightings: DataFrame, is_new: bool, within: timedelta) -> DataFrame:
+    message = F.struct("msg_offset", "state", F.unix_micros("timestamp").alias("sent"), F.lit(is_new).alias("is_new"))
+    return sightings.select("VIN", _slot(within).alias("slot"), "state", message.alias("message"))
 
 
 def _bucket_plan(filed: DataFrame) -> DataFrame:
@@ -95,8 +108,8 @@ def cross_state_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) ->
     floods a single state thus pairs nothing, and one that floods many is spread over all tasks.
     """
     span = within // timedelta(microseconds=1)
-    arrived = _filed(new, True, span)
-    known = arrived.union(_filed(earlier, False, span))
+    arrived = _filed(new, True, within)
+    known = arrived.union(_filed(earlier, False, within))
     plan = _bucket_plan(known)
 
     in_main_state = F.col("state") == F.col("main_state")
@@ -106,9 +119,8 @@ def cross_state_pairs(new: DataFrame, earlier: DataFrame, within: timedelta) ->
     residents = lookup(known, plan, _SLOT).select(*_SLOT, bucket.alias("bucket"), F.col("message").alias("other"))
 
     first_bucket, last_bucket = F.when(in_main_state, main_buckets).otherwise(0), main_buckets + other_buckets - 1
-    around = arrived.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
     visitors = (
-        lookup(around, plan, _SLOT)
+        lookup(_with_slots_around(arrived), plan, _SLOT)
         .where(first_bucket <= last_bucket)
         .select(*_SLOT, F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"), "message")
     )

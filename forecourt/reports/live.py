@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import utc_day
 from forecourt.functions.vin import is_valid_vin
+from forecourt.operators.joins import KeySet
 from forecourt.operators.messages import parse_messages
 from forecourt.operators.ranking import top_rows
 from forecourt.reports.volumes import SKETCH_BITS
 
+_GAPS_PER_PERIOD = 5
+
 
 def vin_check(ads: DataFrame) -> DataFrame:
     """Whether each message's VIN has the right check digit."""
@@ -47,9 +50,14 @@ def _busiest_first() -> list[Column]:
     return [F.desc("NumOfAds"), F.asc("window.start"), F.asc_nulls_last("state")]
 
 
+def highest_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest of the given ``state_counts``."""
+    return counts.orderBy(_busiest_first()).limit(k)
+
+
 def ads_per_state(ads: DataFrame, size: str = "1 minute", slide: str = "30 seconds", k: int = 10) -> DataFrame:
     """The ``k`` highest ``state_counts`` of all windows together."""
-    return state_counts(ads, size, slide).orderBy(_busiest_first()).limit(k)
+    return highest_counts(state_counts(ads, size, slide), k)
 
 
 def flatten_window(counts: DataFrame) -> DataFrame:
@@ -92,21 +100,37 @@ def feed_health(messages: DataFrame) -> DataFrame:
 
 def region_activity(ads: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Per region and time slot as long as the gap, the first and last sending time and the number of messages."""
-    return ads.where(F.col("region") != "").groupBy("region", F.window("timestamp", f"{gap_seconds} seconds")).agg(
+    slots = ads.where(F.col("region") != "").groupBy("region", F.window("timestamp", f"{gap_seconds} seconds"))
+    return slots.agg(
         F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count("*").alias("NumOfAds")
-    )
+    ).drop("window")
+
+
+def _with_periods(spans: DataFrame, period_seconds: int, margin_seconds: int) -> DataFrame:
+    first, last = F.unix_seconds("first_time") - margin_seconds, F.unix_seconds("last_time") + margin_seconds
+    return spans.withColumn("period", F.explode(F.sequence(*(F.floor(end / period_seconds) for end in (first, last)))))
+
+
+def bursts_near(activity: DataFrame, bursts: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Some of the bursts, with repeats, including all that the activity could extend. The others are not shuffled."""
+    period = _GAPS_PER_PERIOD * gap_seconds
+    touched = KeySet(_with_periods(activity, period, gap_seconds), ["region", "period"])
+    since = activity.agg(F.unix_seconds(F.min("first_time")) - gap_seconds).first()[0]
+    recent = bursts.where(F.col("last_time") >= F.timestamp_seconds(F.lit(since).cast("long")))
+    return touched.within(_with_periods(recent, period, 0)).drop("period")
 
 
-def region_bursts(activity: DataFrame, gap_seconds: int = 60, min_ads: int = 5) -> DataFrame:
+def region_bursts(spans: DataFrame, gap_seconds: int = 60, min_ads: int = 5) -> DataFrame:
     """Chain ``region_activity`` into bursts: runs of at least ``min_ads`` messages with no longer pause than the gap.
 
     A session window would send every message of a region to one task. No pause within a slot can exceed the gap, so
-    chaining slots gives the same bursts from at most one row per region and slot. Not for streams.
+    chaining slots gives the same bursts from at most one row per region and slot. Earlier bursts may be among the
+    ``spans``, and may overlap the slots. Not for streams.
     """
     timeline = Window.partitionBy("region").orderBy("first_time")
-    pause = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(timeline))
+    reached = F.max("last_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        activity.withColumn("breaks", pause > gap_seconds * 1_000_000)
+        spans.withColumn("breaks", F.unix_micros("first_time") - F.unix_micros(reached) > gap_seconds * 1_000_000)
         .withColumn("burst", F.count_if("breaks").over(timeline))
         .groupBy("region", "burst")
         .agg(

@@ -1,17 +1,22 @@
 """Where the dashboard tables are published: a SQL database, or a folder that stands in for one."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.tables import Versions
+
 
 class ServingStore(Protocol):
     """A set of named tables that a dashboard reads."""
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Readers find the old rows or the new, even if this fails."""
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's published rows."""
@@ -19,28 +24,59 @@ class ServingStore(Protocol):
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One Parquet folder per table."""
+    """One folder per table, with a numbered Parquet version for each publication."""
 
     path: str
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{table}")
+        Versions(rows.sparkSession, f"{self.path}/{table}").write(rows)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{table}")
+        return Versions(spark, f"{self.path}/{table}").read_newest()
+
+
+def _copy_in_one_transaction(connection: JavaObject, source: str, table: str) -> None:
+    connection.setAutoCommit(False)
+    try:
+        with closing(connection.createStatement()) as statement:
+            statement.executeUpdate(f"DELETE FROM {table}")
+            statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {source}")
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.setAutoCommit(True)
 
 
 @dataclass(frozen=True)
 class JdbcStore:
-    """Tables in a database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Tables in a database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    New rows are loaded into a table of their own and moved over in one transaction, so views and grants stay in place.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
 
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
     def replace(self, table: str, rows: DataFrame) -> None:
+        spark, staged = rows.sparkSession, f"{table}_{uuid4().hex[:12]}"
         properties = {"numPartitions": str(self.max_connections), **self.options}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=properties)
+        # Creating the table also makes Spark load the database's connector, which the connection below needs.
+        no_rows = rows.limit(0).write
+        no_rows.jdbc(self.url, staged, mode="error", properties=properties)
+        with closing(self._connect(spark)) as connection, closing(connection.createStatement()) as statement:
+            try:
+                rows.write.jdbc(self.url, staged, mode="append", properties=properties)
+                no_rows.jdbc(self.url, table, mode="ignore", properties=properties)
+                _copy_in_one_transaction(connection, staged, table)
+            finally:
+                statement.executeUpdate(f"DROP TABLE {staged}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.options))

@@ -4,19 +4,42 @@ Every write is addressed by a number, usually that of the micro-batch. Writing a
 earlier attempt left, which is what makes a replay after a stop harmless.
 """
 
+import json
 import math
 from collections.abc import Iterable, Sequence
-from datetime import date
+from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import KeySet
 from forecourt.operators.ranking import top_rows
 from forecourt.sources import csv_files, files
 from forecourt.sources.lake import empty_table
 
+# How Spark spells null in the name of a folder.
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+TARGET_FILE_BYTES = 128 * 2**20
+
+_BUCKET = "_bucket"
+_BUCKETS = 4096
+
+
+class _Part(NamedTuple):
+    root: str
+    folder: str
+    batch: int
+
+
+def _numbered(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """The numbers of the folders ``kind=N`` in a folder, rising."""
+    names = files.child_names(spark, path)
+    return sorted(int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
+
 
 class Versions:
     """Numbered Parquet folders, ``version=N``, of which readers only see the completely written ones.
@@ -34,8 +57,7 @@ class Versions:
         return f"{self._path}/version={number}"
 
     def _started(self) -> list[int]:
-        names = files.child_names(self._spark, self._path)
-        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        return _numbered(self._spark, self._path, "version")
 
     def _is_complete(self, number: int) -> bool:
         return files.is_complete(self._spark, self._folder(number))
@@ -80,8 +102,9 @@ class Versions:
 class UpsertTable:
     """A table with one row per key: the first under ``order`` of all the rows ever written for that key.
 
-    A batch only writes its own rows, and readers combine them with the last full copy. A new full copy is made every
-    ``merge_every`` batches, so the cost of rewriting the table is shared among that many.
+    A batch writes only its own rows, as a run in ``level=0``. Once ``fan_in`` runs of a level are there, they become
+    one run of the next level. A row is thus rewritten once per level, and a reader opens fewer than ``fan_in`` runs of
+    each. Runs are sorted by a hash bucket of the key, which lets a search for few keys skip most files.
     """
 
     def __init__(
@@ -91,84 +114,174 @@ class UpsertTable:
         keys: Sequence[str],
         order: Sequence[Column],
         schema: StructType | None = None,
-        merge_every: int = 50,
+        fan_in: int = 10,
     ):
         self.path = path
-        self._copies = Versions(spark, f"{path}/merged", schema)
-        self._changes = Versions(spark, f"{path}/changes", schema)
+        self._spark = spark
+        self._schema = schema and StructType([*schema, StructField(_BUCKET, IntegerType())])
+        self._levels: dict[int, Versions] = {}
         self._keys = keys
         self._order = order
-        self._merge_every = merge_every
+        self._fan_in = fan_in
+        self._bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
+
+    def _level(self, level: int) -> Versions:
+        return self._levels.setdefault(level, Versions(self._spark, f"{self.path}/level={level}", self._schema))
+
+    def _runs(self, before: float) -> list[tuple[int, int]]:
+        """The level and last batch of each run that makes up the table before a batch, oldest first."""
+        runs = []
+        for level in reversed(_numbered(self._spark, self.path, "level")):
+            runs += [(level, number) for number in self._level(level).complete(runs[-1][1] if runs else -1, before)]
+        return runs
+
+    def _read_runs(self, runs: Sequence[tuple[int, int]]) -> DataFrame:
+        by_level = [self._level(level).read(map(itemgetter(1), own)) for level, own in groupby(runs, itemgetter(0))]
+        return reduce(DataFrame.unionByName, by_level or [self._level(0).read([])])
 
     def last_batch(self) -> int:
         """The number of the last completely written batch, or -1 if there is none."""
-        return max(self._copies.newest(), self._changes.newest())
-
-    def _all_editions(self, before: float) -> tuple[DataFrame, bool]:
-        """The last full copy and the changes since, and whether there are any such changes."""
-        copy = self._copies.newest(before)
-        changes = self._changes.complete(copy, before)
-        rows = self._copies.read([copy])
-        return (rows.unionByName(self._changes.read(changes)) if changes else rows), bool(changes)
-
-    def read(self, before: float = math.inf, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a batch, optionally only for the keys that occur in ``keys_of``."""
-        rows, changed = self._all_editions(before)
-        if keys_of is not None:
-            rows = lookup(rows, keys_of.select(*self._keys).distinct(), self._keys, "left_semi")
-        return top_rows(rows, self._keys, self._order) if changed else rows
+        return max((number for _, number in self._runs(math.inf)), default=-1)
+
+    def editions(self, before: float = math.inf) -> DataFrame:
+        """All rows stored before a batch, superseded ones included, for a caller that narrows them itself."""
+        return self._read_runs(self._runs(before)).drop(_BUCKET)
+
+    def winners(self, editions: DataFrame) -> DataFrame:
+        """The valid row of each key among the given ones."""
+        return top_rows(editions, self._keys, self._order)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it was before a batch. Of the oldest and largest run, only the changed keys are ranked."""
+        runs = self._runs(before)
+        base = self._read_runs(runs[:1]).drop(_BUCKET)
+        if len(runs) < 2:
+            return base
+        changes = self._read_runs(runs[1:]).drop(_BUCKET)
+        changed = KeySet(changes, self._keys)
+        return changed.outside(base).unionByName(self.winners(changed.within(base).unionByName(changes)))
+
+    def read_keys(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows of the table before a batch, for the keys that occur in ``wanted``. No others are shuffled."""
+        runs = self._runs(before)
+        stored = self._read_runs(runs)
+        if runs:
+            buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
+            near = stored.where(f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})")
+            stored = KeySet(wanted, self._keys).within(near)
+        return self.winners(stored.drop(_BUCKET))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert the rows of a batch. Readers see all of them or none."""
-        previous = self._copies.newest(batch)
-        if previous >= 0 and batch - previous < self._merge_every:
-            self._changes.write(top_rows(rows, self._keys, self._order), batch)
-            return
-        if previous >= 0:
-            rows = rows.unionByName(self._all_editions(batch)[0])
-        self._copies.write(top_rows(rows, self._keys, self._order), batch)
-        # The previous copy and its changes stay, for readers still at work and for a replay of this batch.
-        self._copies.expire(previous)
-        self._changes.expire(previous)
+        runs, level = self._runs(batch), 0
+        while sum(own == level for own, _ in runs) >= self._fan_in - 1:
+            level += 1
+        layout = [_BUCKET, *self._keys]
+        rows = top_rows(rows.withColumn(_BUCKET, self._bucket), layout, self._order)
+        if level:
+            gathered = rows.unionByName(self._read_runs([run for run in runs if run[0] < level]))
+            rows = top_rows(gathered.repartition(_BUCKET), layout, self._order)
+        self._level(level).write(rows, batch)
+        # The runs just merged stay until the next merge, for readers still at work and for a replay of this batch.
+        for lower in range(level):
+            self._level(lower).expire(min(number for own, number in runs if own == lower))
 
 
 class AppendTable:
-    """A Parquet or CSV table that grows by batches, laid out as ``[day_column=D/]batch=N``."""
+    """A Parquet or CSV table that grows by batches, laid out as ``[slice_column=S/]batch=N``.
+
+    Compaction gathers the batches of a slice under ``_compacted/slice_column=S/batch=N``, which from then on stands
+    for all its batches up to N. That folder appears by one rename, so a reader finds every row exactly once whenever
+    a compaction stops, and a batch that is written again is not counted again.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day_column: str | None = None, csv: bool = False
+        self, spark: SparkSession, path: str, schema: StructType, slice_column: str | None = None, csv: bool = False
     ):
         self.path = path
         self._spark = spark
         self._schema = schema
-        self._day_column = day_column
+        self._slice_column = slice_column
         self._csv = csv
+        self._compacted = f"{path}/_compacted"
+        self._written_here: set[int] = set()
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch."""
-        layout = [self._day_column, "batch"] if self._day_column else ["batch"]
-        writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy(layout)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _store(self, rows: DataFrame, root: str) -> None:
+        layout = [self._slice_column, "batch"] if self._slice_column else ["batch"]
+        writer = rows.write.partitionBy(layout).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if self._csv:
-            writer.options(**csv_files.WRITE_OPTIONS).csv(self.path)
+            writer.options(**csv_files.WRITE_OPTIONS).csv(root)
         else:
-            writer.parquet(self.path)
+            writer.parquet(root)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self._spark, self._schema).withColumn("batch", F.lit(0))
-        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
-        if self._csv:
-            return reader.options(**csv_files.READ_OPTIONS, **csv_files.KEEP_EMPTY_TEXT).csv(folders)
-        return reader.parquet(*folders)
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch."""
+        self._store(rows.withColumn("batch", F.lit(batch)), self.path)
+        self._written_here.add(batch)
+
+    def slices(self) -> list[str]:
+        """The values of the slice column as its folders spell them; null is ``NULL_SLICE``."""
+        names, prefix = files.child_names(self._spark, self.path), f"{self._slice_column}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _stored_parts(self, root: str, value: str, before: float) -> list[_Part]:
+        folder = f"{root}/{self._slice_column}={value}"
+        numbers = _numbered(self._spark, folder, "batch")
+        return [_Part(root, f"{folder}/batch={number}", number) for number in numbers if number < before]
+
+    def _parts(self, value: str, before: float = math.inf) -> list[_Part]:
+        """The folders that hold a slice's rows from before a batch: its last compacted one, and the batches since."""
+        gathered = self._stored_parts(self._compacted, value, before)[-1:]
+        appended = self._stored_parts(self.path, value, before)
+        return gathered + [part for part in appended if not gathered or part.batch > gathered[0].batch]
+
+    def _load(self, parts: Iterable[_Part]) -> DataFrame:
+        loads = []
+        for root, own in groupby(sorted(parts), itemgetter(0)):
+            reader, folders = self._spark.read.schema(self._schema).option("basePath", root), [p.folder for p in own]
+            as_csv = {**csv_files.READ_OPTIONS, **csv_files.KEEP_EMPTY_TEXT}
+            loads.append(reader.options(**as_csv).csv(folders) if self._csv else reader.parquet(*folders))
+        return reduce(DataFrame.union, loads or [empty_table(self._spark, self._schema)]).select(self._schema.names)
 
     def read(self) -> DataFrame:
         """All stored rows."""
+        if files.exists(self._spark, self._compacted):
+            return self.read_slices(self.slices())
         has_rows = any("=" in name for name in files.child_names(self._spark, self.path))
-        return self._load([self.path] if has_rows else []).select(self._schema.names)
+        return self._load([_Part(self.path, self.path, 0)] if has_rows else [])
+
+    def read_slices(self, values: Iterable[str], before: float = math.inf) -> DataFrame:
+        """The rows that the batches before a number stored for some slices. Other slices are not even listed."""
+        return self._load(part for value in values for part in self._parts(value, before))
+
+    def count_folders(self, value: str, before: float = math.inf) -> int:
+        """How many folders a reader of the slice opens."""
+        return len(self._parts(value, before))
 
-    def read_days(self, days: Iterable[date], before: int) -> DataFrame:
-        """The rows that the batches before a number stored for some days. Other days are not even listed."""
-        folders = (f"{self.path}/{self._day_column}={day}" for day in days)
-        stored = self._load([folder for folder in folders if files.exists(self._spark, folder)])
-        return stored.where(F.col("batch") < before).select(self._schema.names)
+    def file_sizes(self, value: str, before: float = math.inf) -> list[int]:
+        """The bytes of each file that a reader of the slice opens."""
+        return [size for part in self._parts(value, before) for size in files.data_sizes(self._spark, part.folder)]
+
+    def compact(self, values: Iterable[str], target_bytes: int, before: float = math.inf) -> None:
+        """Rewrite what the batches before a number stored for some slices, in files of about ``target_bytes``."""
+        parts = {value: self._parts(value, before) for value in values}
+        if not parts:
+            return
+        plan = {
+            value: [own[-1].batch, max(1, round(sum(self.file_sizes(value, before)) / target_bytes))]
+            for value, own in parts.items()
+        }
+        spelled = F.coalesce(F.col(self._slice_column).cast("string"), F.lit(NULL_SLICE))
+        own_plan = F.from_json(F.lit(json.dumps(plan)), "map<string, array<int>>")[spelled]
+        rows = self._load(chain(*parts.values())).withColumn("batch", own_plan[0])
+        file_number = F.pmod(F.xxhash64(*self._schema.names), own_plan[1])
+        self._store(rows.repartition(self._slice_column, file_number), self._compacted)
+
+    def expire(self, value: str) -> None:
+        """Remove the folders of a slice that compaction has superseded, as far as this object wrote them."""
+        current = self._parts(value)
+        for root in (self.path, self._compacted):
+            for part in self._stored_parts(root, value, math.inf):
+                if part not in current and part.batch in self._written_here:
+                    filesystem, own_folder = files.locate(self._spark, part.folder)
+                    filesystem.delete(own_folder, True)

@@ -102,15 +102,15 @@ def _to_kafka(messages: DataFrame, batch: int | None) -> DataFrame:
 class FolderTopic:
     """Messages in Parquet files, stored exactly once per batch.
 
-    ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.
+    ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``. Nothing is ever removed, unless
+    the option ``snapshotsKept`` says how many of its own snapshots a publisher is to keep.
     """
 
-    SNAPSHOTS_KEPT = 100
-
     def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
         self.options = {"recursiveFileLookup": "true", **(options or {})}
+        self._snapshots_kept = int(self.options.pop("snapshotsKept", 0))
         self._batches = Versions(spark, folder, StructType.fromDDL(MESSAGE_SCHEMA))
 
     def subscribe(self) -> DataFrame:
@@ -142,8 +142,8 @@ class FolderTopic:
             F.current_timestamp().alias("timestamp"),
         )
         self._batches.write(stored, batch)
-        if snapshot:
-            self._batches.expire(batch - self.SNAPSHOTS_KEPT + 1)
+        if snapshot and self._snapshots_kept:
+            self._batches.expire(batch - self._snapshots_kept + 1)
 
     def _shift_behind_stored(self, messages: DataFrame) -> int:
         """What to add to the positions of new messages so that their offsets follow the stored ones."""

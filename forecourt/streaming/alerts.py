@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from forecourt.functions.measures import is_real_price
 from forecourt.jobs.dashboard import PRICE_DECLINE_TABLE
 from forecourt.operators.messages import decode_us_ads
-from forecourt.reports.alerts import bargains, cross_state_pairs, price_drops, vin_sightings
+from forecourt.reports.alerts import bargains, cross_state_pairs, price_drops, sightings_near, vin_sightings
 from forecourt.sources.serving import ServingStore
 from forecourt.sources.tables import AppendTable, UpsertTable
-from forecourt.streaming.history import SENT_DAY, stored_around, with_sent_day
+from forecourt.streaming.history import History
 from forecourt.streaming.runs import StreamJob, StreamRun, start
 from forecourt.streaming.sinks import cached, echoed
 
@@ -31,7 +31,7 @@ def start_price_drops(messages: DataFrame, output: str, run: StreamRun) -> Strea
 
     def alert(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            write(price_drops(batch, standing.read(before=number, keys_of=batch)), number)
+            write(price_drops(batch, standing.read_keys(batch, before=number)), number)
             standing.write(batch, number)
 
     return StreamJob(start(offers, alert, run, output), alerts.read)
@@ -56,14 +56,16 @@ def start_cross_state_vins(
 ) -> StreamJob:
     """Alert under ``alerts`` when a vehicle is offered in two states at once. History is under ``sightings``."""
     spark = messages.sparkSession
-    sightings = with_sent_day(vin_sightings(decode_us_ads(messages, ["VIN", "state"])))
-    history = AppendTable(spark, f"{output}/sightings", sightings.schema, SENT_DAY)
+    sightings = vin_sightings(decode_us_ads(messages, ["VIN", "state"]))
+    history = History(sightings, f"{output}/sightings")
     alerts = AppendTable(spark, f"{output}/alerts", StructType.fromDDL(_CROSS_STATE))
     write = echoed(alerts.write, run)
 
     def alert(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            write(cross_state_pairs(batch, stored_around(history, batch, number, within), within), number)
-            history.write(batch, number)
+            earlier = history.around(batch, number, F.col("timestamp") - within, F.col("timestamp") + within)
+            with cached(sightings_near(batch, earlier, within) if number else earlier) as near:
+                write(cross_state_pairs(batch, near, within), number)
+            history.add(batch, number)
 
     return StreamJob(start(sightings, alert, run, output), alerts.read)

@@ -1,34 +1,51 @@
 """Looking back from a micro-batch into what earlier batches stored.
 
-Spark's state store would have to keep every message for ever to bear any lateness. A table laid out by sending day
-keeps them in the lake instead, and a batch opens only the days that its own messages were sent on.
+Spark's state store would have to keep every message for ever to bear any lateness. A table laid out by sending hour
+keeps them in the lake instead. A batch opens only the hours that its own messages were sent in, and only the rows
+with its own keys leave the scan.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import utc_day
-from forecourt.sources.tables import AppendTable
+from forecourt.operators.joins import KeySet
+from forecourt.sources.tables import TARGET_FILE_BYTES, AppendTable
 
-SENT_DAY = "sent_day"
+_SENT_HOUR = "sent_hour"
+_MOST_FOLDERS_PER_HOUR = 16
 
 
-def with_sent_day(rows: DataFrame) -> DataFrame:
-    """Add the column by which a history is laid out."""
-    return rows.withColumn(SENT_DAY, utc_day("timestamp"))
+def _hour(time: Column | str) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600)
 
 
-def stored_around(history: AppendTable, batch: DataFrame, number: int, margin: timedelta = timedelta()) -> DataFrame:
-    """Rows of earlier batches, including all that were sent within ``margin`` of a message of this batch."""
-    if number == 0:
-        return history.read_days([], before=number)
-    earliest, latest = F.col("timestamp") - margin, F.col("timestamp") + margin
-    days, first, last = (
-        batch.select("timestamp", F.explode(F.sequence(utc_day(earliest), utc_day(latest))).alias("day"))
-        .agg(F.collect_set("day"), F.unix_micros(F.min(earliest)), F.unix_micros(F.max(latest)))
-        .first()
-    )
-    bounds = [F.timestamp_micros(F.lit(micros or 0)) for micros in (first, last)]
-    return history.read_days(days, before=number).where(F.col("timestamp").between(*bounds))
+class History:
+    """What a stream job remembers of its messages: rows like those of ``stream``, which have a ``timestamp``."""
+
+    def __init__(self, stream: DataFrame, path: str):
+        schema = stream.withColumn(_SENT_HOUR, _hour("timestamp")).schema
+        self._table = AppendTable(stream.sparkSession, path, schema, _SENT_HOUR)
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Remember the rows of a batch."""
+        self._table.write(rows.withColumn(_SENT_HOUR, _hour("timestamp")).hint("rebalance", _SENT_HOUR), number)
+
+    def around(self, batch: DataFrame, number: int, earliest: Column, latest: Column) -> DataFrame:
+        """Rows of earlier batches, including all that were sent between two times of any message of this batch.
+
+        An hour that is spread over too many batches is compacted first, so the folders to open stay few.
+        """
+        wanted = batch.select(F.explode(F.sequence(_hour(earliest), _hour(latest))).alias("hour"))
+        hours = [str(hour) for hour in wanted.agg(F.collect_set("hour")).first()[0]] if number else []
+        crowded = [hour for hour in hours if self._table.count_folders(hour, number) > _MOST_FOLDERS_PER_HOUR]
+        self._table.compact(crowded, TARGET_FILE_BYTES, before=number)
+        for hour in crowded:
+            self._table.expire(hour)
+        return self._table.read_slices(hours, before=number).drop(_SENT_HOUR)
+
+    def matching(self, batch: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
+        """Rows of earlier batches with the sending time and the keys of a message of this batch."""
+        stored = self.around(batch, number, F.col("timestamp"), F.col("timestamp"))
+        return KeySet(batch, [*keys, "timestamp"]).within(stored) if number else stored

@@ -13,8 +13,9 @@ from forecourt.operators.messages import (
     us_ad_columns,
 )
 from forecourt.schemas import MESSAGE_SCHEMA, US_AD_COLUMNS
+from forecourt.sources.lake import empty_table
 from forecourt.sources.tables import AppendTable, UpsertTable
-from forecourt.streaming.history import SENT_DAY, stored_around, with_sent_day
+from forecourt.streaming.history import History
 from forecourt.streaming.runs import StreamJob, StreamRun, start
 from forecourt.streaming.sinks import cached, echoed, to_table
 
@@ -25,6 +26,12 @@ def start_combined_markets(us_messages: DataFrame, eu_messages: DataFrame, outpu
     return to_table(ads, AppendTable(ads.sparkSession, output, ads.schema), run)
 
 
+def ad_lake_table(spark: SparkSession, lake: str) -> AppendTable:
+    """The ads that ``start_ad_lake`` has landed in a folder."""
+    schema = decode_us_ads(empty_table(spark, StructType.fromDDL(MESSAGE_SCHEMA))).schema
+    return AppendTable(spark, f"{lake}/ads", schema, "posting_date")
+
+
 def start_ad_lake(messages: DataFrame, output: str, run: StreamRun) -> StreamJob:
     """Land typed US ads under ``ads`` by posting date, and unreadable messages as they came under ``dead_letters``.
 
@@ -35,7 +42,7 @@ def start_ad_lake(messages: DataFrame, output: str, run: StreamRun) -> StreamJob
     sorted_out = parse_messages(messages, US_AD_COLUMNS).select(
         "msg_offset", *us_ad_columns(), "timestamp", dead_letter.alias("dead_letter")
     )
-    ads = AppendTable(spark, f"{output}/ads", sorted_out.drop("dead_letter").schema, "posting_date")
+    ads = ad_lake_table(spark, output)
     dead_letters = AppendTable(spark, f"{output}/dead_letters", StructType.fromDDL(MESSAGE_SCHEMA))
     write_ads = echoed(ads.write, run)
 
@@ -66,23 +73,25 @@ def _fingerprint() -> Column:
 def start_first_deliveries(messages: DataFrame, output: str, run: StreamRun) -> StreamJob:
     """Append each US message once, however much later the feed delivers it again.
 
-    Copies agree in key, value and sending time. They are recognised by a SHA-256 fingerprint among the rows that the
-    output itself holds for that time.
+    Copies agree in key, value and sending time. They are recognised by a SHA-256 fingerprint among those that
+    ``_seen`` in the output holds for that time.
     """
     ads = parse_messages(messages, US_AD_COLUMNS).select(
         F.col("key").cast("string"), "timestamp", *us_ad_columns(), _fingerprint().alias("fingerprint")
     )
-    ads = with_sent_day(ads)
-    table = AppendTable(ads.sparkSession, output, ads.schema, SENT_DAY)
-    write = echoed(table.write, run)
     identity = ["fingerprint", "timestamp"]
+    table = AppendTable(ads.sparkSession, output, ads.drop("fingerprint").schema)
+    seen = History(ads.select(identity), f"{output}/_seen")
+    write = echoed(table.write, run)
 
     def pass_on_new(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            seen = stored_around(table, batch, number).select(identity)
-            write(batch.dropDuplicates(identity).join(seen, identity, "left_anti"), number)
+            known = seen.matching(batch, number, ["fingerprint"])
+            with cached(batch.dropDuplicates(identity).join(known, identity, "left_anti")) as new:
+                write(new.drop("fingerprint"), number)
+                seen.add(new.select(identity), number)
 
-    return StreamJob(start(ads, pass_on_new, run, output), lambda: table.read().drop("fingerprint", SENT_DAY))
+    return StreamJob(start(ads, pass_on_new, run, output), table.read)
 
 
 def current_ads_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:

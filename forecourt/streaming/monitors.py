@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from forecourt.operators.messages import decode_us_ads
 from forecourt.reports import live
 from forecourt.sources.tables import UpsertTable
-from forecourt.streaming.runs import StreamJob, StreamRun
-from forecourt.streaming.sinks import to_table
+from forecourt.streaming.runs import StreamJob, StreamRun, start
+from forecourt.streaming.sinks import cached, echoed, to_table
+
+_BURST = "region string, first_time timestamp, last_time timestamp, NumOfAds bigint, batch int"
 
 
 def _within(messages: DataFrame, lateness: str | None) -> DataFrame:
@@ -47,24 +49,40 @@ def start_state_vehicles(messages: DataFrame, output: str, run: StreamRun, laten
     return to_table(days, state_vehicles_table(days.sparkSession, output, days.schema), run, "update")
 
 
-def region_activity_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
-    """The table of ``start_region_bursts``; ``reports.live.region_bursts`` turns its rows into bursts."""
-    return UpsertTable(spark, path, ["region", "window"], [F.desc("NumOfAds")], schema)
+def _burst_table(spark: SparkSession, path: str, schema: StructType | None = None) -> UpsertTable:
+    return UpsertTable(spark, path, ["region", "first_time"], [F.desc("batch"), F.desc("NumOfAds")], schema)
+
+
+def _large_bursts(table: UpsertTable, min_ads: int) -> DataFrame:
+    return table.read().where(F.col("NumOfAds") >= max(min_ads, 1)).drop("batch")
+
+
+def read_region_bursts(spark: SparkSession, path: str, min_ads: int = 5) -> DataFrame:
+    """The bursts of at least ``min_ads`` messages that ``start_region_bursts`` has stored."""
+    return _large_bursts(_burst_table(spark, path), min_ads)
 
 
 def start_region_bursts(
-    messages: DataFrame,
-    output: str,
-    run: StreamRun,
-    lateness: str | None = None,
-    gap_seconds: int = 60,
-    min_ads: int = 5,
+    messages: DataFrame, output: str, run: StreamRun, gap_seconds: int = 60, min_ads: int = 5
 ) -> StreamJob:
     """Detect bulk uploads: unbroken bursts of ads in one region.
 
-    The table holds each region's activity per time slot, and reading the job chains the slots into bursts. A late
-    message that joins two bursts therefore changes one stored row, and nothing has to be taken back.
+    The table holds bursts of every size, since a small one may grow. A batch chains its messages with the stored
+    bursts near them, and writes only those again. A burst that a late message has joined to an earlier one is
+    overwritten with a count of 0.
     """
-    activity = live.region_activity(_within(decode_us_ads(messages, ["region"]), lateness), gap_seconds)
-    slots = to_table(activity, region_activity_table(activity.sparkSession, output, activity.schema), run, "update")
-    return StreamJob(slots.query, lambda: live.region_bursts(slots.read(), gap_seconds, min_ads))
+    table = _burst_table(messages.sparkSession, output, StructType.fromDDL(_BURST))
+    write = echoed(table.write, run)
+
+    def extend(batch: DataFrame, number: int) -> None:
+        with cached(live.region_activity(batch, gap_seconds)) as activity:
+            stored = table.editions(before=number)
+            # A burst only ever grows, so where an old edition is near the activity, the valid one is too.
+            near = table.winners(live.bursts_near(activity, stored, gap_seconds) if number else stored)
+            near = near.where("NumOfAds > 0").drop("batch")
+            chained = live.region_bursts(activity.unionByName(near), gap_seconds, min_ads=1)
+            withdrawn = near.withColumn("NumOfAds", F.lit(0))
+            write(chained.unionByName(withdrawn).withColumn("batch", F.lit(number)), number)
+
+    job = start(decode_us_ads(messages, ["region"]), extend, run, output)
+    return StreamJob(job, lambda: _large_bursts(table, min_ads))

@@ -4,16 +4,16 @@ from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.messages import combine_markets, decode_eu_ads, decode_us_ads
 from forecourt.reports import live
 from forecourt.sources.lake import empty_table
-from forecourt.sources.tables import AppendTable
+from forecourt.sources.tables import AppendTable, Versions
 from forecourt.sources.topics import Topic
 from forecourt.streaming.runs import StreamJob, StreamRun, start, watch
-from forecourt.streaming.sinks import echoed, replies_to_topic, snapshots_to_topic
+from forecourt.streaming.sinks import cached, echoed, replies_to_topic, snapshots_to_topic
 
 
 def start_vin_check(messages: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
@@ -40,11 +40,21 @@ def start_ads_per_state(
 ) -> StreamJob:
     """Keep publishing the highest counts per state and window ever seen.
 
-    Any late message may still change them, so no window is ever forgotten; ``start_closed_windows`` is the form with
-    bounded state.
+    Counts only grow, so the new leaders are among the old ones and the counts that the batch changed, and no batch
+    ranks any others. Any late message may still promote an old window, so no count is ever forgotten;
+    ``start_closed_windows`` is the form with bounded state.
     """
-    busiest = live.ads_per_state(decode_us_ads(messages, ["state"]), size, slide, k)
-    return snapshots_to_topic(busiest, ["window", "state"], topic, run)
+    counts = live.state_counts(decode_us_ads(messages, ["state"]), size, slide)
+    leaders = Versions(messages.sparkSession, f"{run.checkpoint}/leaders", counts.schema)
+
+    def update_leaders(changed: DataFrame, number: int) -> DataFrame:
+        contenders = live.highest_counts(changed, k).union(leaders.read([leaders.newest(before=number)]))
+        newest = contenders.groupBy("window", "state").agg(F.max("NumOfAds").alias("NumOfAds"))
+        leaders.write(live.highest_counts(newest, k), number)
+        leaders.expire(number - 1)
+        return leaders.read([number])
+
+    return snapshots_to_topic(counts, ["window", "state"], topic, run, update_leaders)
 
 
 def start_market_mileage(us_messages: DataFrame, eu_messages: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:
@@ -56,16 +66,37 @@ def start_market_mileage(us_messages: DataFrame, eu_messages: DataFrame, topic:
 def start_closed_windows(
     messages: DataFrame, output: str, run: StreamRun, lateness: str = "10 minutes", k: int = 10
 ) -> StreamJob:
-    """Append each window's busiest states to a CSV folder once the feed is ``lateness`` past it, and forget it."""
+    """Append each window's busiest states to a CSV folder once the feed is ``lateness`` past it, and forget it.
+
+    Spark's watermark would still let the batch after a window's closing add to it. The counts of the open windows are
+    therefore stored under each batch's number, with their greatest sending times, which tell how far the feed is.
+    """
     spark = messages.sparkSession
-    counts = live.state_counts(decode_us_ads(messages, ["state"]).withWatermark("timestamp", lateness))
-    table = AppendTable(spark, output, live.busiest_states(empty_table(spark, counts.schema)).schema, csv=True)
+    ads = decode_us_ads(messages, ["state"])
+
+    def counted(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy(F.window("timestamp", "1 minute", "30 seconds"), "state")
+        return windows.agg(F.count("*").alias("NumOfAds"), F.max("timestamp").alias("latest"))
+
+    def closed_by(counts: DataFrame) -> Column:
+        reached = F.timestamp_micros(F.lit(counts.agg(F.unix_micros(F.max("latest"))).first()[0]).cast("long"))
+        return F.coalesce(F.col("window.end") + F.lit(lateness).cast("interval") <= reached, F.lit(False))
+
+    no_counts = counted(empty_table(spark, ads.schema))
+    still_open = Versions(spark, f"{run.checkpoint}/open-windows", no_counts.schema)
+    table = AppendTable(spark, output, live.busiest_states(no_counts).schema, csv=True)
     write = echoed(table.write, run)
 
-    def rank_and_write(closed: DataFrame, number: int) -> None:
-        write(live.busiest_states(closed, k), number)
+    def close_windows(batch: DataFrame, number: int) -> None:
+        earlier = still_open.read([still_open.newest(before=number)])
+        in_time = counted(batch).where(~closed_by(earlier)).union(earlier).groupBy("window", "state")
+        with cached(in_time.agg(F.sum("NumOfAds").alias("NumOfAds"), F.max("latest").alias("latest"))) as counts:
+            closed = closed_by(counts)
+            write(live.busiest_states(counts.where(closed), k), number)
+            still_open.write(counts.where(~closed), number)
+        still_open.expire(number - 1)
 
-    return StreamJob(start(counts, rank_and_write, run, output, "append"), table.read)
+    return StreamJob(start(ads, close_windows, run, output), table.read)
 
 
 # The four standing reports by the topic that each publishes to.

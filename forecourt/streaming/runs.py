@@ -1,7 +1,7 @@
 """Starting streaming queries, and watching them."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from threading import Lock
 
@@ -14,7 +14,8 @@ from forecourt.sources import files
 BatchHandler = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_STATE_PARTITIONS = 8
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _WATCH_SECONDS = 0.1
 _STARTING = Lock()
 
@@ -25,7 +26,7 @@ class StreamRun:
 
     With an interval such as "30 seconds" it runs until it is stopped; without one it works off the messages that are
     there and ends. The console shows the start of what every batch writes. A job with running totals keeps them in as
-    many state partitions as its first run says, by default no more than there are cores.
+    many state partitions as its first run says, by default ``spark.sql.shuffle.partitions``.
     """
 
     checkpoint: str
@@ -56,24 +57,20 @@ class StreamJob:
 
 
 @contextmanager
-def _state_partitioning(spark: SparkSession, run: StreamRun) -> Iterator[None]:
-    """Let the query that starts in this block copy the run's number of state partitions from the session.
-
-    Every batch commits every state partition, and Spark cannot merge them as it does in batch jobs. The thousands that
-    suit those would be mostly overhead for totals that are already combined before the shuffle.
-    """
+def _starting_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Let the query that starts in this block copy the settings from the session, and then take them back."""
     with _STARTING:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, run.state_partitions or min(usual, cores))
+        configured = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            if configured is None:
-                spark.conf.unset(_SHUFFLE_PARTITIONS)
-            else:
-                spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+            for name, value in configured.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start(
@@ -81,7 +78,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query that gives each micro-batch and its number to ``handle``, which writes to the folder ``output``.
 
-    If the rows are a running aggregate, ``aggregate_mode`` is the output mode in which they are wanted.
+    If the rows are a running aggregate, ``aggregate_mode`` is the output mode in which they are wanted. Totals in
+    update mode grow in number with time, so they are kept off the heap unless the session names a state store.
     """
     spark = rows.sparkSession
     if output and not files.exists(spark, f"{run.checkpoint}/offsets") and any(files.child_names(spark, output)):
@@ -89,7 +87,10 @@ def start(
         raise ValueError(f"{output} is not empty. Resume from the checkpoint that wrote it, or choose a new folder.")
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(aggregate_mode or "append").trigger(**trigger).foreachBatch(handle)
-    with _state_partitioning(spark, run) if aggregate_mode else nullcontext():
+    settings = {_SHUFFLE_PARTITIONS: run.state_partitions} if aggregate_mode and run.state_partitions else {}
+    if aggregate_mode == "update":
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ON_DISK
+    with _starting_with(spark, settings):
         return writer.start(checkpointLocation=run.checkpoint)
 
 

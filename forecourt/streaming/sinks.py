@@ -1,6 +1,6 @@
 """Writing streams to tables and topics, with an optional copy on the console."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -49,8 +49,17 @@ def _payload(schema: StructType) -> Column:
     return F.from_json(F.col("value").cast("string"), schema).alias("payload")
 
 
-def snapshots_to_topic(result: DataFrame, order: Sequence[Column | str], topic: Topic, run: StreamRun) -> StreamJob:
-    """Publish the whole of a running result after every batch, as one JSON message per row in the given order."""
+def snapshots_to_topic(
+    result: DataFrame,
+    order: Sequence[Column | str],
+    topic: Topic,
+    run: StreamRun,
+    from_changes: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> StreamJob:
+    """Publish the whole of a running result after every batch, as one JSON message per row in the given order.
+
+    With ``from_changes``, a batch gives only the rows that it changed, and that function makes the snapshot of them.
+    """
 
     def send(rows: DataFrame, number: int) -> None:
         messages = rows.select(F.monotonically_increasing_id(), F.lit(None), F.to_json(F.struct("*")))
@@ -58,13 +67,13 @@ def snapshots_to_topic(result: DataFrame, order: Sequence[Column | str], topic:
 
     def publish(rows: DataFrame, number: int) -> None:
         # A sort samples its input first, which would update the state a second time if the rows were not kept.
-        with cached(rows):
-            echoed(send, run)(rows.orderBy(*order), number)
+        with cached(from_changes(rows, number) if from_changes else rows) as snapshot:
+            echoed(send, run)(snapshot.orderBy(*order), number)
 
     def read() -> DataFrame:
         return topic.read_snapshot().orderBy("msg_offset").select(_payload(result.schema)).select("payload.*")
 
-    return StreamJob(start(result, publish, run, topic.folder, "complete"), read)
+    return StreamJob(start(result, publish, run, topic.folder, "update" if from_changes else "complete"), read)
 
 
 def replies_to_topic(replies: DataFrame, topic: Topic, run: StreamRun) -> StreamJob:

@@ -43,9 +43,9 @@ def site(spark, tmp_path_factory):
     with settings(spark, {**SETTINGS, "spark.sql.shuffle.partitions": "2"}):
         run("clean", raw_listings=root / "listings.csv", clean_table=root / "clean")
         run("publish", clean_table=root / "clean", serving=root / "serving")
-        run("feed", market="us", export=root / "us.csv", crlf=True, broker=root / "topics")
+        run("feed", market="us", export=root / "us.csv", broker=root / "topics")
         run("feed", market="eu", export=root / "eu.csv", broker=root / "topics")
-        run("train-ad-price", export=root / "us.csv", crlf=True, model=root / "model")
+        run("train-ad-price", export=root / "us.csv", model=root / "model")
         yield root
 
 
@@ -81,7 +81,7 @@ def test_the_table_commands_store_what_they_promise(spark, site, tmp_path, awkwa
     run("read-table", kind="listings", table=tmp_path / "merged", output=tmp_path / "listings")
     run("read-table", kind="curves", table=tmp_path / "curves", output=tmp_path / "points")
     run("sketch-vehicles", clean_table=clean, sketches=tmp_path / "sketches")
-    run("backfill", export=site / "us.csv", crlf=True, ads=tmp_path / "ads", rejects=tmp_path / "rejects")
+    run("backfill", export=site / "us.csv", ads=tmp_path / "ads", rejects=tmp_path / "rejects")
     run("train-ask-price", clean_table=clean, model=tmp_path / "model")
     run("price-listings", raw_listings=raw, model=tmp_path / "model", output=tmp_path / "priced")
     run("query", name="msrp_discount", folder=awkward_folder, output=tmp_path / "discount")
@@ -102,10 +102,10 @@ STREAM_OUTPUTS = {
     "stream-ad-lake": ("ads", 2),
     "stream-first-deliveries": ("", 2),
     "stream-current-ads": ("read-table", 1),
-    "stream-price-drops": ("offers/merged", 1),
+    "stream-price-drops": ("offers", 1),
     "stream-bargains": ("", 1),
     "stream-cross-state-vins": ("alerts", 1),
-    "stream-region-bursts": ("merged", 1),
+    "stream-region-bursts": ("", 1),
     "stream-feed-health": ("read-table", 2),
     "stream-state-vehicles": ("read-table", 2),
     "stream-price-scores": ("", 2),
@@ -132,3 +132,11 @@ def rows_written(request, spark, site):
 @pytest.mark.parametrize("command", STREAM_OUTPUTS)
 def test_a_stream_command_works_off_the_fed_topics(request, rows_written, command):
     assert rows_written[request.node.name].result() == STREAM_OUTPUTS[command][1]
+
+
+def test_the_lake_can_be_compacted_and_read_without_the_topic(spark, site, tmp_path):
+    run("stream-ad-lake", broker=site / "topics", checkpoint=tmp_path / "checkpoint", output=tmp_path / "lake")
+    run("compact-ad-lake", ad_lake=tmp_path / "lake", output=tmp_path / "report")
+    run("read-table", kind="ad-lake", table=tmp_path / "lake", output=tmp_path / "ads")
+    assert spark.read.parquet(f"{tmp_path}/report").first().messages == 2
+    assert spark.read.parquet(f"{tmp_path}/ads").count() == 2

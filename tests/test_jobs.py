@@ -75,11 +75,11 @@ def test_accepted_and_quarantined_rows_add_up_also_after_a_rerun(spark, awkward_
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, awkward_folder, tmp_path):
-    data, table = Dataset(spark, awkward_folder), deliveries.ListingTable(spark, str(tmp_path), rewrite_every=2)
+    data, table = Dataset(spark, awkward_folder), deliveries.ListingTable(spark, str(tmp_path), fan_in=3)
     table.merge(data.sightings())
     before = rows_of(table.read())
     table.merge(data.delivery())
-    (tmp_path / "changes" / "version=1" / "_SUCCESS").unlink()
+    (tmp_path / "level=0" / "version=1" / "_SUCCESS").unlink()
     assert_same_rows(table.read(), before)
 
     table.merge(data.delivery())

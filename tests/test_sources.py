@@ -1,4 +1,3 @@
-import csv
 import random
 from datetime import date
 
@@ -19,6 +18,7 @@ from tests.builders import START, csv_line, frame, listing, listings, settings
 from tests.compare import assert_same_rows, rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+TINY_SPLITS["spark.sql.execution.arrow.maxRecordsPerBatch"] = "7"
 TRICKY_TEXTS = [
     "plain", " padded ", "a,b", '"', 'say "hi"', "two\nlines", '\n",\n"\n', "back\\", "#x", "ü🚗", "long\n" * 150
 ]
@@ -50,36 +50,40 @@ def test_the_narrowest_type_that_fits_all_rows_wins(spark, tmp_path):
     assert found == ["int", "bigint", "double", "date", "boolean", "string", "string", "string"]
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_records_are_found_wherever_the_splits_fall(spark, tmp_path, ending):
     rng = random.Random(0)
     expected = []
     for name in ("a.csv", "b.csv", "c.csv"):
-        records = [rng.choice([csv_line(rng.choices(TRICKY_TEXTS, k=3)), '17" wheel,x', ""]) for _ in range(40)]
+        records = ["head"] + [
+            rng.choice([csv_line(rng.choices(TRICKY_TEXTS, k=3)), '17" wheel,x', ""]) for _ in range(40)
+        ]
         records += ['x,"never\nclosed'] if name == "b.csv" else ["last"]
         (tmp_path / name).write_bytes((ending.join(records) + (ending if name == "a.csv" else "")).encode())
-        expected += [(name, index == 0, record) for index, record in enumerate(records)]
+        expected += [(f"file:{tmp_path / name}", record) for record in records]
     with settings(spark, TINY_SPLITS):
-        records = read_records(spark, str(tmp_path))
-    assert_same_rows(records, [(number, *record) for number, record in enumerate(expected, 1)])
+        records, _ = read_records(spark, str(tmp_path))
+        assert_same_rows(records.drop("header"), [(number, *record) for number, record in enumerate(expected, 1)])
 
 
-def test_a_known_separator_confines_a_cut_off_quote_to_its_record(spark, tmp_path):
+def test_hard_returns_confine_a_cut_off_quote_to_its_record(spark, tmp_path):
     records = ["id,text", '1,"cut', '2,"two\nlines"']
     (tmp_path / "a.csv").write_bytes("\r\n".join(records).encode())
-    assert_same_rows(read_records(spark, str(tmp_path), "\r\n").select("line_id", "line"), enumerate(records, 1))
+    found, _ = read_records(spark, str(tmp_path), hard_returns=True)
+    assert_same_rows(found.select("line_id", "line"), enumerate(records, 1))
 
 
-def test_a_large_file_read_in_pieces_gives_the_same_rows(spark, tmp_path):
-    rows = [(str(number), text, None) for number, text in enumerate(TRICKY_TEXTS * 3)]
-    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([("id", "free text", "empty"), *rows])
-    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
-    assert_same_rows(read_csv(spark, str(tmp_path), max_file_bytes=100), rows)
-
-    (tmp_path / "b.csv").write_text("free text,id,empty\nx,1,\n")
-    with pytest.raises(Exception, match="differ in their headers"):
-        read_csv(spark, str(tmp_path), max_file_bytes=100).collect()
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_csv_gives_the_same_rows_for_every_line_ending_column_order_and_split_size(spark, tmp_path, splits):
+    rows = [(str(number), text, None) for number, text in enumerate([*TRICKY_TEXTS, "x\r\ny", "x\r" * 150])]
+    for name, ending, order in (("a", "\n", 1), ("b", "\r\n", -1), ("c", "\r", 1)):
+        records = [csv_line([row[0], *row[1:][::order]]) for row in [("", "free text", "empty"), *rows]]
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(["", *records]).encode())
+    (tmp_path / "d.csv").write_text("free text\nalone\n")
+    with settings(spark, splits):
+        table = read_csv(spark, str(tmp_path))
+        assert table.columns == ["_c0", "free text", "empty"]
+        assert_same_rows(table, [*rows * 3, (None, "alone", None)])
 
 
 def test_a_half_written_version_is_not_seen_and_is_written_again(spark, tmp_path):
@@ -103,10 +107,10 @@ def test_only_versions_of_the_same_run_expire(spark, tmp_path):
 
 def test_upserts_survive_merging_and_replayed_batches(spark, tmp_path):
     schema = "key int, edition int"
-    table = UpsertTable(spark, str(tmp_path), ["key"], [F.desc("edition")], StructType.fromDDL(schema), merge_every=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], [F.desc("edition")], StructType.fromDDL(schema), fan_in=2)
     assert table.read().isEmpty()
     rng, best = random.Random(0), {}
-    for batch in range(6):
+    for batch in range(8):
         rows = [(rng.choice([None, *range(8)]), rng.randrange(100)) for _ in range(6)]
         for _ in range(2):
             table.write(frame(spark, schema, rows), batch)
@@ -114,7 +118,11 @@ def test_upserts_survive_merging_and_replayed_batches(spark, tmp_path):
         for key, edition in rows:
             best[key] = max(edition, best.get(key, -1))
         assert_same_rows(table.read(), best.items())
-    assert sorted(folder.name for folder in (tmp_path / "merged").iterdir()) == ["version=2", "version=4"]
+    assert_same_rows(
+        table.read_keys(frame(spark, "key int", [(None,), (3,), (99,)])), [(None, best[None]), (3, best[3])]
+    )
+    assert all("level=3/version=7" in path for path in table.read().inputFiles())
+    assert sorted(folder.name for folder in tmp_path.glob("level=*/*")) == [f"version={n}" for n in (3, 5, 6, 7)]
 
 
 def test_appends_are_replayable_and_can_be_read_by_day(spark, tmp_path):
@@ -123,7 +131,7 @@ def test_appends_are_replayable_and_can_be_read_by_day(spark, tmp_path):
     for batch in (0, 1, 1):
         table.write(frame(spark, schema, [(day, batch) for day in (first, second, None)]), batch)
     assert_same_rows(table.read(), [(day, batch) for day in (first, second, None) for batch in (0, 1)])
-    assert rows_of(table.read_days([second, date(2021, 1, 3)], before=1)) == [(second, 0)]
+    assert rows_of(table.read_slices(["2021-01-02", "2021-01-03"], before=1)) == [(second, 0)]
 
 
 def test_offsets_keep_rising_from_one_publication_to_the_next(spark, tmp_path):
@@ -134,6 +142,16 @@ def test_offsets_keep_rising_from_one_publication_to_the_next(spark, tmp_path):
     assert_same_rows(stored, [(3, "ké", "3"), (7, "ké", "7"), (8, "ké", "-2"), (10, "ké", "0")])
 
 
+def test_snapshots_are_only_removed_on_request(spark, tmp_path):
+    for name, options, kept in (("all", {}, 3), ("few", {"snapshotsKept": "2"}, 2)):
+        topic = FolderTopic(spark, str(tmp_path / name), options)
+        for batch in range(3):
+            topic.publish(
+                frame(spark, "position bigint, key string, value string", [(0, "", "")]), batch, snapshot=True
+            )
+        assert topic.read().count() == kept
+
+
 def test_kafka_topics_speak_the_connectors_options_and_columns(spark, monkeypatch):
     """The connector is replaced by a list, and the broker's address is made up."""
     calls, log = [], []
@@ -174,7 +192,13 @@ def test_publishing_replaces_the_table_that_the_dashboard_reads(spark, tmp_path,
     model = "O'Neil 17\""
     dashboard.publish_price_decline(listings(spark, [listing(modelName=model, vf_ModelYear=1999)]), store)
     rows = [listing(modelName=model, vf_ModelYear=year, askPrice=price) for year, price in ((2015, 10.0), (2016, 30.0))]
-    dashboard.publish_price_decline(listings(spark, [*rows, listing()]), store)
+    published = dashboard.publish_price_decline(listings(spark, [*rows, listing()]), store)
+    breaks_midway = F.when(F.col("AvgPrice") == 10, F.raise_error("stopped")).otherwise(1.0)
+    with pytest.raises(Exception, match="stopped"):
+        store.replace(dashboard.PRICE_DECLINE_TABLE, published.withColumn("AvgPrice", breaks_midway))
+    if kind == "database":
+        with pytest.raises(Exception, match="number of values"):
+            store.replace(dashboard.PRICE_DECLINE_TABLE, published.drop("AvgPrice"))
     curve = dashboard.published_price_curve(spark, store, model)
     assert rows_of(curve) == [("Acme", model, 2016, 30.0, None, 1), ("Acme", model, 2015, 10.0, -20.0, 1)]
 

@@ -1,65 +1,31 @@
 """Stream jobs across batches, stops and replays."""
 
 import json
-import os
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
-from forecourt.jobs.dashboard import publish_price_decline
+from forecourt.jobs.dashboard import PRICE_DECLINE_TABLE, publish_price_decline
 from forecourt.jobs.training import train_ad_price_model
 from forecourt.models.prices import estimate_ad_prices
 from forecourt.operators.messages import decode_us_ads
 from forecourt.plans.dataset import Dataset
 from forecourt.reports import live
-from forecourt.schemas import MESSAGE_SCHEMA
 from forecourt.sources.serving import FolderStore
+from forecourt.sources.tables import Versions
 from forecourt.sources.topics import FolderTopic, open_topic
 from forecourt.streaming import alerts, lake, monitors, reports, scoring
 from forecourt.streaming.runs import StreamJob, StreamRun
-from tests.builders import message, settings, write_parquet
+from tests.builders import listing, listings, message, settings
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
+from tests.feed import Feed
 from tests.together import run_cases
 
 
-class Feed:
-    """Two folder topics that a test fills step by step, with an output folder and a checkpoint."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-        self.output, self.run = str(folder / "output"), StreamRun(str(folder / "checkpoint"))
-        self.topic = FolderTopic(spark, self.output)
-        self.deliveries = 0
-
-    def stream(self, market="us"):
-        return FolderTopic(self.spark, str(self.folder / market)).subscribe()
-
-    def deliver(self, rows, market="us"):
-        self.deliveries += 1
-        write_parquet(self.folder / market / f"{self.deliveries}.parquet", MESSAGE_SCHEMA, rows)
-
-    def forget_last_commit(self):
-        """Leave every checkpoint as if its job had died after writing its last batch, but before noting that."""
-        for commits in Path(self.run.checkpoint).rglob("commits"):
-            last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
-            for name in (f"{last}", f".{last}.crc"):
-                (commits / name).unlink(missing_ok=True)
-
-    def with_stops(self, data_folder, start_job):
-        """Deliver the folder's messages in two halves, with a crash between them. Returns the job's last result."""
-        for half in (0, 1):
-            for market in ("us", "eu"):
-                rows = pq.read_table(f"{data_folder}/{market}_ad_messages.parquet").sort_by("msg_offset").to_pylist()
-                self.deliver([rows[: len(rows) // 2], rows[len(rows) // 2 :]][half], market)
-            self.forget_last_commit()
-            result = start_job(self).finish()
-        return result
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -116,9 +82,7 @@ def test_one_run_remembers_across_uneven_and_empty_batches(spark, feed, awkward_
     rows = pq.read_table(f"{awkward_folder}/us_ad_messages.parquet").sort_by("msg_offset").to_pylist()
     for first, last in pairwise([0, 1, 300, 300, 850, len(rows)]):
         feed.deliver(rows[first:last])
-        os.utime(feed.folder / "us" / f"{feed.deliveries}.parquet", (feed.deliveries, feed.deliveries))
-    file_by_file = FolderTopic(spark, str(feed.folder / "us"), {"maxFilesPerTrigger": "1"}).subscribe()
-    job = start_job(file_by_file, feed.output, feed.run)
+    job = start_job(feed.file_by_file(), feed.output, feed.run)
     assert_matches_statement(job.finish(), name, awkward_folder)
     assert job.query.lastProgress["batchId"] == 4
 
@@ -152,25 +116,74 @@ def test_a_window_is_written_once_when_it_closes_and_then_forgotten(feed):
         feed.deliver(rows)
         feed.forget_last_commit()
         job = reports.start_closed_windows(feed.stream(), feed.output, feed.run)
-        return job.finish().selectExpr("second(window_end)", "place", "state", "NumOfAds"), job.query
+        return job.finish().selectExpr("second(window_end)", "place", "state", "NumOfAds")
 
-    closed, _ = closed_after(message(0, 10, state=""), message(1, 11), message(2, 629.9, state="tx"))
+    closed = closed_after(message(0, 10, state=""), message(1, 11), message(2, 629.9, state="tx"))
     assert closed.isEmpty()
-    closed, _ = closed_after(message(3, 12, state=""), message(4, 630, state="tx"))
+    closed = closed_after(message(3, 12, state=""), message(4, 630, state="tx"))
     first_window = [(30, 1, "", 2), (30, 2, None, 1)]
     assert_same_rows(closed, first_window)
-    closed, query = closed_after(message(5, 13, state="ca"), message(6, 5000, state="tx"))
+    closed = closed_after(message(5, 13, state="ca"), message(6, 5000, state="tx"))
     second_window = [(0, 1, "", 2), (0, 2, "ca", 1), (0, 3, None, 1)]
     assert_same_rows(closed.where("state IS DISTINCT FROM 'tx'"), first_window + second_window)
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert Versions(feed.spark, f"{feed.run.checkpoint}/open-windows").read_newest().count() == 2
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_the_batch_right_after_a_window_closed_cannot_add_to_it(feed, stops):
+    feed.deliver([message(0, 10, state="ny"), message(1, 5000, state="tx")])
+    if stops:
+        reports.start_closed_windows(feed.file_by_file(), feed.output, feed.run).wait()
+    feed.deliver([message(2, 11, state="ca"), message(3, 12, state="ca")])
+    closed = reports.start_closed_windows(feed.file_by_file(), feed.output, feed.run).finish()
+    assert_same_rows(closed.select("place", "state", "NumOfAds"), [(1, "ny", 1)] * 2)
+
+
+def test_late_messages_promote_an_old_window_that_had_left_the_leaders(feed):
+    def leaders_after(*sent):
+        feed.deliver(
+            [message(10 * feed.deliveries + n, seconds, state=state) for n, (seconds, state) in enumerate(sent)]
+        )
+        feed.forget_last_commit()
+        return reports.start_ads_per_state(
+            feed.stream(), feed.topic, feed.run, k=2
+        ).finish().select("state", "NumOfAds")
+
+    assert_same_rows(leaders_after((0, "ny"), (9000, "tx"), (9001, "tx")), [("tx", 2)] * 2)
+    assert_same_rows(leaders_after((20_000, "ca")), [("tx", 2)] * 2)
+    assert_same_rows(leaders_after((1, "ny")), [("ny", 2)] * 2)
+
+
+def test_a_late_message_joins_two_bursts_across_a_restart_and_rewrites_no_others(spark, feed):
+    def bursts_after(*times):
+        feed.deliver([message(100 * feed.deliveries + n, seconds, region="ash") for n, seconds in enumerate(times)])
+        feed.forget_last_commit()
+        bursts = monitors.start_region_bursts(feed.stream(), feed.output, feed.run, min_ads=3).finish()
+        return bursts.selectExpr("unix_seconds(first_time) % 86400", "unix_seconds(last_time) % 86400", "NumOfAds")
+
+    assert_same_rows(bursts_after(230, 240, 360, 365, 370, 9000, 9001, 9002), [(360, 370, 3), (9000, 9002, 3)])
+    assert_same_rows(bursts_after(300), [(230, 370, 6), (9000, 9002, 3)])
+    assert_same_rows(bursts_after(170, 365, 431), [(170, 370, 8), (9000, 9002, 3)])
+    assert_same_rows(spark.read.parquet(f"{feed.output}/level=0/version=2").select("NumOfAds"), [(8,), (0,), (1,)])
+
+
+def test_bargains_are_still_found_after_a_publication_failed(spark, feed):
+    store = FolderStore(str(feed.folder / "serving"))
+    curves = publish_price_decline(listings(spark, [listing()]), store)
+    with pytest.raises(Exception, match="Acme"):
+        store.replace(
+            PRICE_DECLINE_TABLE, curves.withColumn("AvgPrice", F.raise_error(F.col("brandName")).cast("double"))
+        )
+    feed.deliver([message(0, id=7, price=100, manufacturer="acme", model="corolla", year=2016)])
+    assert rows_of(alerts.start_bargains(feed.stream(), store, feed.output, feed.run).finish().select("id")) == [(7,)]
 
 
 def test_old_counters_leave_the_state_but_stay_in_the_table(feed):
-    for offset, seconds in enumerate([0, 10_000, 1]):
-        feed.deliver([message(offset, seconds, region="ash")])
-        job = monitors.start_region_bursts(feed.stream(), feed.output, feed.run, lateness="1 hour", min_ads=1)
-        bursts = job.finish()
-    assert rows_of(bursts.select("NumOfAds")) == [(1,), (1,)]
+    for offset, seconds in enumerate([0, 100_000, 1]):
+        feed.deliver([message(offset, seconds, VIN="1" * 17)])
+        job = monitors.start_state_vehicles(feed.stream(), feed.output, feed.run, lateness="1 hour")
+        days = job.finish()
+    assert rows_of(days.select("NumOfAds")) == [(1,), (1,)]
     assert job.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
@@ -221,3 +234,12 @@ def test_state_partitions_follow_the_run_and_leave_the_session_alone(spark, feed
     job.wait()
     assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_state_partitions_follow_the_session_by_default(spark, feed):
+    feed.deliver([message(0, year=2015)])
+    many = spark.sparkContext.defaultParallelism + 9
+    with settings(spark, {"spark.sql.shuffle.partitions": str(many)}):
+        job = reports.start_avg_mileage(feed.stream(), feed.topic, feed.run)
+        job.wait()
+    assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == many
