@@ -1,5 +1,5 @@
 -- uses: dedupe_listings
-SELECT *, Stock * day(last_day(MonthStart)) / Sold AS DaysOfSupply
+SELECT *, Stock * day(last_day(MonthStart)) / nullif(Sold, 0) AS DaysOfSupply
 FROM (
     SELECT
         brandName, modelName, MonthStart, count(*) FILTER (lastSeen <= last_day(MonthStart)) AS Sold,
@@ -10,4 +10,3 @@ FROM (
     WHERE brandName IS NOT NULL AND modelName IS NOT NULL AND firstSeen <= lastSeen
     GROUP BY ALL
 )
-WHERE Sold > 0

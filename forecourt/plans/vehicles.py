@@ -22,7 +22,7 @@ def sell_time_survival(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings whose price changed while they were advertised."""
+    """Every change of a listing's price while it was advertised."""
     return sales.listing_price_changes(Dataset(spark, folder).sightings())
 
 

@@ -54,44 +54,49 @@ def sell_time_survival(listings: DataFrame) -> DataFrame:
 
 
 def listing_price_changes(sightings: DataFrame) -> DataFrame:
-    """The listings whose asking price changed between their first and their last priced sighting.
+    """One row for every change of a listing's asking price from one sighting to the next.
 
-    Deduplication keeps only the last price, and so hides how far dealers had to come down. Of several prices seen on
-    one day, the lowest counts.
+    Deduplication keeps only the last price, and so hides how dealers move. Sightings are in order of ``lastSeen``.
+    The order within a day is not recorded, and is taken to be from the highest price to the lowest.
     """
     priced = sightings.dropna(subset=[*LISTING_KEY, "lastSeen"]).where(is_real_price("askPrice"))
-    ends = priced.groupBy(*LISTING_KEY).agg(
-        F.min(F.struct("lastSeen", "askPrice")).alias("first"),
-        F.max(F.struct("lastSeen", F.negative("askPrice"), "askPrice")).alias("last"),
-    )
-    first_price, last_price = F.col("first.askPrice"), F.col("last.askPrice")
-    return ends.where(first_price != last_price).select(
-        *LISTING_KEY,
-        first_price.alias("FirstPrice"),
-        last_price.alias("LastPrice"),
-        F.datediff("last.lastSeen", "first.lastSeen").alias("DaysBetween"),
-        ((last_price / first_price - 1) * 100).alias("ChangePct"),
+    prices = priced.select(*LISTING_KEY, "lastSeen", F.col("askPrice").alias("NewPrice")).distinct()
+    # Steps within a day and between days are found apart, so that no window holds all prices of a placeholder.
+    falling = Window.partitionBy(*LISTING_KEY, "lastSeen").orderBy(F.desc("NewPrice"))
+    within_days = prices.withColumns({"OldPrice": F.lag("NewPrice").over(falling), "DaysBetween": F.lit(0)})
+    timeline = Window.partitionBy(*LISTING_KEY).orderBy("lastSeen")
+    between_days = prices.groupBy(*LISTING_KEY, "lastSeen").agg(
+        F.lag(F.min("NewPrice")).over(timeline).alias("OldPrice"),
+        F.max("NewPrice").alias("NewPrice"),
+        F.datediff("lastSeen", F.lag("lastSeen").over(timeline)).alias("DaysBetween"),
     )
+    changes = between_days.unionByName(within_days).where("OldPrice <> NewPrice")
+    return changes.withColumn("ChangePct", (F.col("NewPrice") / F.col("OldPrice") - 1) * 100)
 
 
 def days_of_supply(listings: DataFrame, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
-    """Per model and month with a sale: for how many days the ``Stock`` left at its end would last at that month's pace.
+    """Per model and month with stock or sales: how many days the ``Stock`` at its end would last at that month's pace.
 
-    A listing counts as ``Sold`` in the month of its last day. Only months that begin from ``start`` to ``end`` are
-    shown, but the stock includes what was listed before.
+    A listing counts as ``Sold`` in the month of its last day, and without sales ``DaysOfSupply`` is null. Only months
+    that begin from ``start`` to ``end`` are shown, but the stock includes what was listed before.
     """
     model = ["brandName", "modelName"]
-    months = (
+    busy_months = (
         listings.where(has_ordered_dates())
         .dropna(subset=model)
         .select(*model, F.posexplode(F.array("firstSeen", "lastSeen")).alias("leaves", "day"))
-        .groupBy(*model, F.trunc("day", "month").alias("MonthStart"))
-        .agg(F.sum("leaves").alias("Sold"), F.sum(1 - F.col("leaves")).alias("arrived"))
+        .groupBy(*model, F.trunc("day", "month").alias("month"))
+        .agg(F.sum("leaves").alias("left"), F.sum(1 - F.col("leaves")).alias("arrived"))
+        .where(F.col("month") <= end)
     )
-    stock = F.sum(F.col("arrived") - F.col("Sold")).over(Window.partitionBy(model).orderBy("MonthStart"))
+    timeline = Window.partitionBy(model).orderBy("month")
+    stock = F.sum(F.col("arrived") - F.col("left")).over(timeline)
+    unchanged_until = F.coalesce(F.date_sub(F.lead("month").over(timeline), 1), F.lit(end))
+    sold = F.when(F.col("MonthStart") == F.col("month"), F.col("left")).otherwise(0)
     return (
-        months.withColumn("Stock", stock)
-        .where(F.col("MonthStart").between(start, end) & (F.col("Sold") > 0))
-        .withColumn("DaysOfSupply", F.col("Stock") * F.dayofmonth(F.last_day("MonthStart")) / F.col("Sold"))
-        .drop("arrived")
+        busy_months.withColumns({"Stock": stock, "until": unchanged_until})
+        .withColumn("MonthStart", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+        .select(*model, "MonthStart", sold.alias("Sold"), "Stock")
+        .where((F.col("MonthStart") >= start) & (F.col("Sold") + F.col("Stock") > 0))
+        .withColumn("DaysOfSupply", F.try_divide(F.col("Stock") * F.dayofmonth(F.last_day("MonthStart")), "Sold"))
     )
