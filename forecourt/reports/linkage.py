@@ -2,7 +2,8 @@
 
 The dealers' ``vin`` is an opaque token, so the two sources share no key. What they share is what a car cannot change,
 its make, model, year, paint and fuel, and an odometer that only runs forward. An ad is linked to the vehicle of its
-kind whose last dealer reading is closest below its own.
+kind whose last dealer reading is closest below its own, among those listed by the day of the ad. An ad that leaves
+paint or fuel open is compared with cars of any.
 
 Cars of a common kind fit by coincidence. How often shows in the neighbouring bands of mileage, where the ad's vehicle
 cannot be, and every link is weighed against that.
@@ -11,8 +12,8 @@ cannot be, and every link is weighed against that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import fold, has_content
-from forecourt.operators.joins import lookup
+from forecourt.functions.text import fold
+from forecourt.operators.joins import KeySet, lookup
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads, with_numeric_year
 from forecourt.operators.ordered import running_weights
@@ -23,23 +24,23 @@ from forecourt.workspace import materialize
 _KIND = ("manufacturer", "matched_model", "year", "paint", "fuel")
 # Words for one thing that the two sources spell differently.
 _SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
+_OPTIONAL, _ANY = ("paint", "fuel"), ""
 # The bands in which coincidences are counted: half of them below an ad's own band, half above.
 _DECOY_BANDS = 4
 
 
-def _fully_described(cars: DataFrame, reading: str) -> DataFrame:
-    """The cars with a known kind and a reading, with paint and fuel in the words that both sources share."""
-    described = has_content(F.col("paint")) & has_content(F.col("fuel")) & (F.col(reading) > 0)
-    known = cars.dropna(subset=_KIND).where(described)
+def _described(cars: DataFrame, reading: str) -> DataFrame:
+    """The cars with a model, a year and a reading, with paint and fuel in the words that both sources share."""
+    known = cars.fillna(_ANY, list(_OPTIONAL)).dropna(subset=_KIND).where(F.col(reading) > 0)
     folded = known.withColumns({name: fold(name) for name in _KIND if name != "year"})
-    return folded.replace(_SYNONYMS, subset=["paint", "fuel"])
+    return folded.replace(_SYNONYMS, subset=list(_OPTIONAL))
 
 
 def _advertised_cars(messages: DataFrame, raw_listings: DataFrame) -> DataFrame:
     fields = ["price", "year", "manufacturer", "model", "odometer", "fuel", "paint_color", "posting_date"]
     ads = materialize(with_numeric_year(latest_us_ads(messages, fields)), "current-ads")
     ads = with_dealer_model(ads, raw_listings).withColumnRenamed("paint_color", "paint")
-    return materialize(_fully_described(ads, "odometer").drop("model"), "described-ads")
+    return materialize(_described(ads, "odometer").drop("model"), "described-ads")
 
 
 def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
@@ -50,7 +51,28 @@ def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
     latest_first = [F.desc_nulls_last(name) for name in sightings.columns[1:]]
     latest = top_rows(sightings, ["vin"], latest_first).dropna(subset=["vin", "firstSeen"])
     listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
-    return _fully_described(latest, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing)
+    cars = _described(latest, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing)
+    return materialize(cars, "described-cars")
+
+
+def _by_period(ads: DataFrame, cars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides rows by ``period``, so that an ad shares exactly one with each car listed by its posting date.
+
+    The periods are the aligned stretches of 1, 2, 4, ... days. A car lies in one of every length, and the days up to
+    an ad are made of at most one of every length. An ad that has no date, or comes after all cars, needs only one.
+    """
+    listed = F.unix_date("listing.firstSeen")
+    first, last = (day or 0 for day in cars.agg(F.min(listed), F.max(listed)).first())
+    lengths = [2**power for power in range((last - first).bit_length() + 1)]
+    length = F.explode(F.lit(lengths))
+    posted = F.unix_date("posting_date")
+    whole_periods = F.floor(F.when(posted < last, posted - first + 1).otherwise(lengths[-1]) / F.col("length"))
+    # A period is named by twice its middle.
+    ads = ads.withColumn("length", length).where(whole_periods % 2 == 1)
+    ads = ads.withColumn("period", (2 * whole_periods - 1) * F.col("length")).drop("length")
+    own_period = (2 * F.floor((listed - first) / F.col("length")) + 1) * F.col("length")
+    cars = cars.withColumn("length", length).withColumn("period", own_period).drop("length")
+    return ads, KeySet(ads, ["period"]).within(cars)
 
 
 def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
@@ -59,26 +81,36 @@ def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
     The readings of the cars and the bounds of the ads' bands are ranked on one scale per kind. Counts are then
     differences of ranks, so an ad is never paired with all cars of its kind.
     """
+    probes, cars = _by_period(ads, cars)
+    group = [*_KIND, "period"]
+    for name in _OPTIONAL:
+        cars = cars.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(_ANY)))))
+    cars = KeySet(probes, group).within(cars)
+
     shifts = [-band * (1 + _DECOY_BANDS / 2), -band, 0, band * _DECOY_BANDS / 2]
-    bounds = ads.select("*", F.posexplode(F.array([F.col("odometer") + by for by in shifts])).alias("bound", "reading"))
-    cars = lookup(cars, ads.select(*_KIND).distinct(), _KIND)
-    readings = cars.unionByName(bounds.select(*_KIND, "reading"), allowMissingColumns=True)
-    readings = readings.groupBy("reading", *_KIND).agg(
+    edges = F.array([F.col("odometer") + by for by in shifts])
+    bounds = probes.select("id", *group, F.posexplode(edges).alias("bound", "reading"))
+    readings = cars.unionByName(bounds.select(*group, "reading"), allowMissingColumns=True)
+    readings = readings.groupBy("reading", *group).agg(
         F.count("listing").alias("weight"), F.max("listing").alias("listing")
     )
-    scale = running_weights(materialize(readings, "readings"), _KIND, "reading")
+    scale = running_weights(materialize(readings, "readings"), group, "reading")
     scale = materialize(scale.withColumn("up_to", F.col("below") + F.col("weight")), "reading-scale")
 
     def at(bound: int, rank: str) -> Column:
         return F.max(F.when(F.col("bound") == bound, F.col(rank)))
 
     candidates = at(2, "up_to") - at(1, "below")
-    counted = lookup(bounds, scale.drop("listing"), [*_KIND, "reading"]).groupBy(ads.columns).agg(
+    counted = lookup(bounds, scale.drop("listing"), [*group, "reading"]).groupBy("id", *group).agg(
         at(2, "up_to").alias("up_to"),
         candidates.alias("candidates"),
         (at(3, "up_to") - at(0, "below") - candidates).alias("decoys"),
     )
-    return lookup(counted, scale.where("weight > 0").select(*_KIND, "up_to", "listing"), [*_KIND, "up_to"], "left")
+    closest = scale.where("weight > 0").select(*group, "up_to", F.struct("reading", "listing").alias("closest"))
+    fits = lookup(counted, closest, [*group, "up_to"], "left").groupBy("id").agg(
+        *(F.sum(name).alias(name) for name in ("candidates", "decoys")), F.max("closest")["listing"].alias("listing")
+    )
+    return ads.join(fits, "id")
 
 
 def _share_with_dealer_past(fits: DataFrame) -> float:
@@ -107,13 +139,14 @@ def _confidence(prior: float) -> Column:
 def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
     """One row per US ad that fits a dealer's vehicle, with that vehicle's last listing and what changed since.
 
-    ``candidates`` counts all vehicles of the ad's kind that read up to ``max_miles_since`` less. ``confidence`` is a
-    cautious estimate of the chance that the link is true, near 0 throughout if the sources share no vehicles. A link
-    is withdrawn if the dealer's listing began after the ad was posted.
+    ``candidates`` counts all vehicles of the ad's kind that were listed by its day and read up to ``max_miles_since``
+    less. ``confidence`` is a cautious estimate of the chance that the closest is the ad's own, near 0 throughout if the
+    sources share no vehicles. The row ``is_link`` if that is more likely than not, and otherwise a mere candidate.
     """
     fits = _closest_fits(_advertised_cars(messages, raw_listings), _dealer_cars(raw_listings), max_miles_since)
     fits = materialize(fits, "closest-fits")
-    return fits.where("candidates > 0 AND (posting_date IS NULL OR listing.firstSeen <= posting_date)").select(
+    confidence = _confidence(_share_with_dealer_past(fits))
+    return fits.where("candidates > 0").select(
         "id",
         "listing.vin",
         "listing.dealerId",
@@ -124,5 +157,6 @@ def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles
         F.col("listing.askPrice").alias("dealer_price"),
         F.col("price").alias("ad_price"),
         "candidates",
-        _confidence(_share_with_dealer_past(fits)).alias("confidence"),
+        confidence.alias("confidence"),
+        (confidence > 0.5).alias("is_link"),
     )

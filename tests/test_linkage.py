@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
@@ -24,20 +24,24 @@ def ad(number, **changes):
 
 def test_links_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(0)
-    cars = [
-        (f"v{n:03}", rng.choice(["red", "blue"]), rng.choice([5000, rng.randrange(1, 200) * 500])) for n in range(90)
-    ]
-    ads = [(n, rng.choice(["red", "blue", "green"]), rng.randrange(1, 220) * 500) for n in range(200)]
+
+    def some_day():
+        return date(2020, 1, 1) + timedelta(rng.randrange(-3, 40))
+
+    readings = (rng.choice([5000, rng.randrange(1, 200) * 500]) for _ in range(200))
+    cars = [(miles, some_day(), f"v{n:03}", rng.choice(["red", "blue", ""])) for n, miles in enumerate(readings)]
+    ads = [(n, rng.choice(["red", "blue", "green", ""]), rng.randrange(1, 220) * 500, some_day()) for n in range(400)]
     expected = []
-    for number, paint, odometer in ads:
-        fitting = [(miles, vin) for vin, colour, miles in cars if colour == paint and 0 <= odometer - miles <= 3000]
+    for number, paint, odometer, posted in ads:
+        fitting = [car for car in cars if paint in ("", car[3]) and 0 <= odometer - car[0] <= 3000 and car[1] <= posted]
         if fitting:
-            miles, vin = max(fitting)
-            expected.append((number, vin, float(odometer - miles), len(fitting)))
+            expected.append((number, max(fitting)[2], float(odometer - max(fitting)[0]), len(fitting)))
 
     links = link_ads_to_listings(
-        messages(spark, [ad(n, paint_color=paint, odometer=odometer) for n, paint, odometer in ads]),
-        frame(spark, RAW_SCHEMA, [raw(vin=vin, color=paint.title(), mileage=miles) for vin, paint, miles in cars]),
+        messages(spark, [ad(n, paint_color=paint, odometer=miles, posting_date=day) for n, paint, miles, day in ads]),
+        frame(
+            spark, RAW_SCHEMA, [raw(vin=v, color=p.title(), mileage=miles, firstSeen=day) for miles, day, v, p in cars]
+        ),
     )
     assert_same_rows(links.select("id", "vin", "miles_since", "candidates"), expected)
 
@@ -60,6 +64,8 @@ def test_confidence_tells_how_many_links_are_true(spark, true_share):
     assert len(links) > 500
     really_true = fmean(link.vin == str(link.id) for link in links)
     assert fmean(link.confidence for link in links) == pytest.approx(really_true, abs=0.08)
+    called = [link.vin == str(link.id) for link in links if link.is_link]
+    assert fmean(called) > max(0.5, really_true) if true_share else not called
 
 
 def test_a_link_bears_other_spellings_but_needs_an_earlier_listing(spark):
@@ -74,6 +80,14 @@ def test_a_link_bears_other_spellings_but_needs_an_earlier_listing(spark):
     ads += [ad(miles, odometer=miles) for miles in (10000, 29999, 50000, 70000)]
     ads += [ad(2, odometer=90000, paint_color=""), ad(3, odometer="")]
     links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, cars))
-    assert_same_rows(
-        links.select("id", "vin", "dealerId", "dealer_price", "ad_price"), [(1, "resold", "last", 15000.0, 9000.0)]
-    )
+    expected = [(1, "resold", "last", 15000.0, 9000.0), (2, "unpainted", "1", 15000.0, 9000.0)]
+    assert_same_rows(links.select("id", "vin", "dealerId", "dealer_price", "ad_price"), expected)
+
+
+def test_a_closer_car_that_was_listed_after_the_ad_neither_wins_nor_counts(spark):
+    cars = [raw(vin="eligible", mileage=30000), raw(vin="later", mileage=30050, firstSeen=date(2021, 4, 2))]
+    ads = [
+        ad(1, odometer=30100), ad(2, odometer=30100, posting_date="2021-04-02"), ad(3, odometer=30000, paint_color="")
+    ]
+    links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, cars))
+    assert_same_rows(links.select("id", "vin", "candidates"), [(1, "eligible", 1), (2, "later", 2), (3, "eligible", 1)])
