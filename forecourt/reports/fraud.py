@@ -1,7 +1,7 @@
 """A review queue of US ads that look fraudulent.
 
-There are no labelled frauds to learn from, so the score is a transparent rule: every warning sign has a weight, read
-as the chance that it alone gives a fraud away, and the score is the chance that at least one of an ad's signs does.
+The score is a transparent rule: every warning sign has a weight, read as the chance that it alone gives a fraud away,
+and the score is the chance that at least one of an ad's signs does.
 """
 
 from functools import reduce
@@ -23,6 +23,7 @@ SIGN_WEIGHTS = {
     "no_vin": 0.05,
     "false_vin": 0.30,
     "vin_of_other_year": 0.35,
+    "token_price": 0.25,
     "far_below_market": 0.45,
     "far_above_market": 0.15,
     "too_few_miles": 0.25,
@@ -33,20 +34,29 @@ SIGN_WEIGHTS = {
     "photo_of_other_car": 0.35,
 }
 
-_MIN_DEALER_CARS = 3
+_MOST_TOKEN_PRICE = 100
 _USUAL_PRICE_RATIO = (0.35, 3.0)
 _USUAL_MILES_PER_YEAR = (1_000, 50_000)
 _MANY_REPOSTS = 4
 
-_CAR_KEY = ("manufacturer", "matched_model", "year")
+_CAR_KEY = ("year", "manufacturer", "matched_model")
 
 
 def _market_prices(vehicles: DataFrame) -> DataFrame:
-    """The dealers' median used price per model and year; null where they offer too few cars to tell."""
+    """The dealers' ``median`` used price per year, make and model, and the ``total`` of cars behind it."""
     used = vehicles.where(~F.col("isNew") & is_real_price("askPrice"))
-    prices = used.select(fold("brandName"), fold("modelName"), "vf_ModelYear", "askPrice").toDF(*_CAR_KEY, "askPrice")
-    medians = exact_quantiles(prices, _CAR_KEY, "askPrice", {"median": 0.5}).dropna()
-    return medians.select(*_CAR_KEY, F.when(F.col("total") >= _MIN_DEALER_CARS, F.col("median")).alias("market_price"))
+    prices = used.select("vf_ModelYear", fold("brandName"), fold("modelName"), "askPrice").toDF(*_CAR_KEY, "askPrice")
+    return exact_quantiles(prices, _CAR_KEY, "askPrice", {"median": 0.5}).dropna()
+
+
+def _with_market_price(ads: DataFrame, market: DataFrame) -> DataFrame:
+    """Add the price of the ad's model and year; where dealers have none, that of its make and year, or of its year."""
+    mean_of_medians = F.exp(F.sum(F.col("total") * F.ln("median")) / F.sum("total"))
+    ads = lookup(ads, market.select(*_CAR_KEY, F.col("median").alias("market_price")), _CAR_KEY, "left")
+    for keys in (_CAR_KEY[:2], _CAR_KEY[:1]):
+        ads = lookup(ads, market.groupBy(*keys).agg(mean_of_medians.alias("coarser")), keys, "left")
+        ads = ads.withColumn("market_price", F.coalesce("market_price", "coarser")).drop("coarser")
+    return ads
 
 
 def _shared_use(ads: DataFrame, mark: str) -> DataFrame:
@@ -72,6 +82,7 @@ def _warning_signs() -> dict[str, Column]:
         "no_vin": ~stated_vin,
         "false_vin": stated_vin & F.col("vehicle").isNull(),
         "vin_of_other_year": year_code_of_vin(F.col("vehicle")) != year_code(F.col("year")),
+        "token_price": (price > 0) & (price <= _MOST_TOKEN_PRICE),
         "far_below_market": (price > 0) & (price_ratio < _USUAL_PRICE_RATIO[0]),
         "far_above_market": (price >= MAX_PRICE) | (price_ratio > _USUAL_PRICE_RATIO[1]),
         "too_few_miles": (age > 1) & (odometer < age * _USUAL_MILES_PER_YEAR[0]),
@@ -93,7 +104,7 @@ def suspicious_ad_scores(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     market = materialize(_market_prices(vehicles), "market-prices")
     dealer_names = market.select("manufacturer", "matched_model").toDF("brandName", "modelName")
-    evidence = lookup(with_dealer_model(ads, dealer_names), market, _CAR_KEY, "left")
+    evidence = _with_market_price(with_dealer_model(ads, dealer_names), market)
     for mark in ("vehicle", "photo"):
         evidence = lookup(evidence, _shared_use(ads, mark), [mark], "left")
 

@@ -14,6 +14,9 @@ CASES = [
     ({"VIN": "0" * 17}, "false_vin"),
     ({"VIN": valid_vin(900, "A")}, "vin_of_other_year"),
     ({"price": 2000, "model": "Corola sport"}, "far_below_market"),
+    ({"price": 2000, "model": "unknown"}, "far_below_market"),
+    ({"price": 2000, "manufacturer": "unknown"}, "far_below_market"),
+    ({"price": 1, "year": ""}, "token_price"),
     ({"price": 90000}, "far_above_market"),
     ({"odometer": 150}, "too_few_miles"),
     ({"odometer": 999999}, "too_many_miles"),
@@ -22,7 +25,7 @@ CASES = [
     *[({"VIN": valid_vin(903), "state": state}, "") for state in ("ca", " CA", "")],
     *[({"VIN": valid_vin(904), "manufacturer": make}, "vin_of_other_car") for make in ("acme", "other")],
     *[({"image_url": "stock.jpg", "manufacturer": make}, "photo_of_other_car") for make in ("acme", "other")],
-    ({"VIN": "ask me", "price": 1, "odometer": 0}, "false_vin,far_below_market,too_few_miles"),
+    ({"VIN": "ask me", "price": 1, "odometer": 0}, "false_vin,token_price,far_below_market,too_few_miles"),
 ]
 
 
@@ -37,7 +40,7 @@ def test_each_sign_is_named_and_more_signs_rank_higher(spark):
         for n, (odd, _) in enumerate(CASES)
     ]
     superseded, unnamed = message(100, seconds=-5, id=0, price=1), message(101, price=1)
-    cars = listings(spark, [listing(vin=vin) for vin in "abc"])
+    cars = listings(spark, [listing()])
 
     queue = suspicious_ad_scores(messages(spark, [*ads, superseded, unnamed]), cars).collect()
 
