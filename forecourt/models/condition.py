@@ -14,6 +14,8 @@ from forecourt.models.hashed import HASH_BUCKETS, with_prior
 CONDITIONS = ("new", "like new", "excellent", "good", "fair", "salvage")
 FEATURE_FIELDS = ("description", "year", "odometer", "title_status")
 
+_PSEUDO_WORDS = 1000
+
 
 def describe_ads(ads: DataFrame) -> DataFrame:
     """Each ad's ``id``, its ``stated`` condition if that is a known one, and the distinct ``terms`` of its text."""
@@ -28,13 +30,14 @@ def describe_ads(ads: DataFrame) -> DataFrame:
     return ads.select("id", F.when(condition.isin(*CONDITIONS), condition).alias("stated"), terms.alias("terms"))
 
 
-def fit_condition_model(described: DataFrame) -> PipelineModel:
-    """Learn the stated condition by naive Bayes, which takes a single pass over the ads."""
+def fit_condition_model(described: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
+    """Learn the stated condition by naive Bayes, in a single pass, with the terms hashed into ``buckets``."""
     label = F.array_position(F.lit(list(CONDITIONS)), F.col("stated")) - 1.0
     examples = described.dropna(subset=["stated"]).select("terms", label.alias("label"))
     examples = with_prior(examples, [float(index) for index in range(len(CONDITIONS))])
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
-    learner = NaiveBayes(smoothing=0.02)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
+    # Smoothing is per bucket, and in sum must not drown the few words of a rare condition.
+    learner = NaiveBayes(smoothing=_PSEUDO_WORDS / buckets)
     return Pipeline(stages=[hasher, learner]).fit(examples.withColumn("terms", F.coalesce("terms", F.array())))
 
 

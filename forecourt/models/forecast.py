@@ -1,6 +1,7 @@
 """A forecast of each brand's monthly number of dealer ads."""
 
 from datetime import date
+from math import exp, log
 from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
@@ -11,22 +12,26 @@ from forecourt.reports.volumes import REPORT_END
 from forecourt.workspace import materialize
 
 _YEAR = 12
-_YEARS_USED = 2
+_WEIGHT_PER_YEAR = 0.5
+# Too little to matter beside any real year, but enough to outweigh a stray date from 1970.
+_WEIGHT_OF_LAST_QUARTER = _WEIGHT_PER_YEAR**36
 
 
 def _market_forecast(totals: dict[int, int], horizon: int) -> list[float]:
     """The ads of all brands in the months 1 to ``horizon``, from the ``totals`` of the months up to 0.
 
     A month repeats the same month of earlier years, grown by the median yearly growth, which a few unusual months do
-    not move. Without an earlier year it repeats the mean of the last quarter.
+    not move. Each year counts half as much as the next. Without an earlier year it repeats the last quarter's mean.
     """
     ratios = [totals[month] / totals[month - _YEAR] for month in totals if month - _YEAR in totals]
     growth = median(ratios) if ratios else 1.0
+    last_quarter = fmean([ads for past, ads in totals.items() if past > -3] or [1])
 
     def expected(month: int) -> float:
-        same_months = [past for past in totals if (month - past) % _YEAR == 0]
-        seasons = [totals[past] * growth ** ((month - past) // _YEAR) for past in same_months]
-        return fmean(seasons or [ads for past, ads in totals.items() if past > -3] or [0])
+        ages = {past: (month - past) // _YEAR for past in totals if (month - past) % _YEAR == 0}
+        seasons = [log(totals[past]) + age * log(growth) for past, age in ages.items()]
+        weights = [_WEIGHT_PER_YEAR**age for age in ages.values()]
+        return exp(fmean([*seasons, log(last_quarter)], [*weights, _WEIGHT_OF_LAST_QUARTER]))
 
     return [expected(month) for month in range(1, horizon + 1)]
 
@@ -41,7 +46,7 @@ def monthly_ad_forecast(sightings: DataFrame, last_month: date = REPORT_END, hor
     ahead = month_number("firstSeen") - month_number(F.lit(last_month))
     counts = materialize(sightings.groupBy("brandName", ahead.alias("month")).count().dropna(), "brand-months")
 
-    totals = dict(counts.where(month.between(1 - _YEARS_USED * _YEAR, 0)).groupBy("month").sum("count").collect())
+    totals = dict(counts.where(month <= 0).groupBy("month").sum("count").collect())
     last_year = sum(total for past, total in totals.items() if past > -_YEAR)
     per_recent_ad = [market / max(last_year, 1) for market in _market_forecast(totals, horizon)]
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize
 
-HASH_BUCKETS = 2**14
+# The default size of a model. Names that share a bucket share an effect, so give it well more buckets than names.
+HASH_BUCKETS = 2**18
 
 Features = Mapping[str, Column]
 
@@ -41,10 +42,12 @@ def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     return examples.unionByName(prior, allowMissingColumns=True)
 
 
-def _fit(cells: DataFrame, learner: LinearRegression | LogisticRegression, shrinkage: float) -> PipelineModel:
+def _fit(
+    cells: DataFrame, learner: LinearRegression | LogisticRegression, shrinkage: float, buckets: int
+) -> PipelineModel:
     cells = materialize(cells.sortWithinPartitions(cells.columns), "training-cells")
     inputs = cells.drop("label", "count").columns
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=buckets)
     examples = cells.agg(F.sum("count")).first()[0]
     learner.setParams(weightCol="count", regParam=shrinkage / examples, standardization=False, maxIter=50, tol=1e-4)
     return PipelineModel([hasher, learner.fit(hasher.transform(cells))])
@@ -55,7 +58,9 @@ def _examples(rows: DataFrame, features: Features, label: Column, priors: Sequen
     return with_prior(labelled.drop(*rows.columns), priors)
 
 
-def fit_regression(rows: DataFrame, features: Features, label: Column, shrinkage: float = 3.0) -> PipelineModel:
+def fit_regression(
+    rows: DataFrame, features: Features, label: Column, buckets: int, shrinkage: float = 3.0
+) -> PipelineModel:
     """Fit ridge regression. The penalty weighs like ``shrinkage`` rows, so it only holds back rarely seen names.
 
     Features should take few distinct values. Rows that agree in all of them are merged into one weighted cell, which
@@ -65,10 +70,12 @@ def fit_regression(rows: DataFrame, features: Features, label: Column, shrinkage
     cells = examples.groupBy(examples.drop("label").columns).agg(
         F.avg("label").alias("label"), F.count("*").alias("count")
     )
-    return _fit(cells, LinearRegression(solver="l-bfgs"), shrinkage)
+    return _fit(cells, LinearRegression(solver="l-bfgs"), shrinkage, buckets)
 
 
-def fit_classifier(rows: DataFrame, features: Features, label: Column, shrinkage: float = 4.0) -> PipelineModel:
+def fit_classifier(
+    rows: DataFrame, features: Features, label: Column, buckets: int, shrinkage: float = 4.0
+) -> PipelineModel:
     """Fit logistic regression to a boolean label, over weighted cells and with a penalty as in ``fit_regression``."""
     examples = _examples(rows, features, label, [0.0, 1.0])
-    return _fit(examples.groupBy(examples.columns).count(), LogisticRegression(family="binomial"), shrinkage)
+    return _fit(examples.groupBy(examples.columns).count(), LogisticRegression(family="binomial"), shrinkage, buckets)

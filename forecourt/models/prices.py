@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.convert import to_int
 from forecourt.functions.measures import MAX_PRICE, age_when_listed, is_real_price
 from forecourt.functions.text import fold
-from forecourt.models.hashed import Features, category, clamp, fit_regression, with_features
+from forecourt.models.hashed import HASH_BUCKETS, Features, category, clamp, fit_regression, with_features
 
 AD_FEATURE_FIELDS = ("year", "manufacturer", "model", "condition", "odometer", "title_status")
 
@@ -50,20 +50,23 @@ def _listing_features() -> Features:
 def _ad_features() -> Features:
     year = clamp(to_int(F.col("year")), 1985, 2100) - 2010
     miles = _mileage_step(F.col("odometer"))
-    # Sellers put the model's name first and trim words after it.
-    model_name = F.regexp_extract(fold("model"), r"\A[^ ,]*", 0)
+    # Sellers put the model's name first and trim words after it. The whole text has an effect of its own, and one
+    # that was never seen still gets those of its first word and of its trim.
+    words = F.regexp_extract_all(fold("model"), F.lit("[^ ,]+"), 0)
     return {
         "year": year,
         "miles": miles,
         "known": category(year.isNull(), miles.isNull()),
-        "model": category(fold("manufacturer"), model_name),
+        "model": category(fold("manufacturer"), F.array_join(words, " ")),
+        "family": category(fold("manufacturer"), F.get(words, 0)),
+        "trim": F.array_join(F.filter(words, lambda _, place: place > 0), " "),
         **{name: fold(name) for name in ("manufacturer", "condition", "title_status")},
     }
 
 
-def _fit(rows: DataFrame, features: Features, anchor: Column, price: str) -> PipelineModel:
+def _fit(rows: DataFrame, features: Features, anchor: Column, price: str, buckets: int) -> PipelineModel:
     label = F.log(F.greatest(price, F.lit(_LEAST_PRICE)) / anchor)
-    return fit_regression(rows.where(is_real_price(price)), features, label)
+    return fit_regression(rows.where(is_real_price(price)), features, label, buckets)
 
 
 def _estimate(model: PipelineModel, rows: DataFrame, features: Features, anchor: Column, name: str) -> DataFrame:
@@ -71,9 +74,9 @@ def _estimate(model: PipelineModel, rows: DataFrame, features: Features, anchor:
     return model.transform(with_features(rows, features)).select(*rows.columns, price.alias(name))
 
 
-def fit_ask_price_model(listings: DataFrame) -> PipelineModel:
+def fit_ask_price_model(listings: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
     """Learn the asking price of dealers' listings from what else is known on their first day."""
-    return _fit(listings, _listing_features(), _listing_anchor(), "askPrice")
+    return _fit(listings, _listing_features(), _listing_anchor(), "askPrice", buckets)
 
 
 def estimate_ask_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
@@ -81,9 +84,9 @@ def estimate_ask_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
     return _estimate(model, listings, _listing_features(), _listing_anchor(), "PredictedPrice")
 
 
-def fit_ad_price_model(ads: DataFrame) -> PipelineModel:
+def fit_ad_price_model(ads: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
     """Learn the price of decoded US ads."""
-    return _fit(ads, _ad_features(), F.lit(_TYPICAL_PRICE), "price")
+    return _fit(ads, _ad_features(), F.lit(_TYPICAL_PRICE), "price", buckets)
 
 
 def estimate_ad_prices(model: PipelineModel, ads: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import age_when_listed, days_listed, discount_pct, has_ordered_dates
 from forecourt.functions.text import fold
-from forecourt.models.hashed import Features, category, clamp, fit_classifier, with_features
+from forecourt.models.hashed import HASH_BUCKETS, Features, category, clamp, fit_classifier, with_features
 from forecourt.operators.joins import lookup
 from forecourt.workspace import materialize
 
@@ -54,10 +54,10 @@ class QuickSaleModel:
     dealer_effects: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "QuickSaleModel":
+    def fit(cls, labelled: DataFrame, buckets: int = HASH_BUCKETS) -> "QuickSaleModel":
         """Learn ``SoldFast``. A dealer's effect is one damped Newton step on what the vehicle model gets wrong."""
         labelled = materialize(labelled.drop("vin"), "labelled-listings")
-        vehicle_model = fit_classifier(labelled, _features(), F.col("SoldFast"))
+        vehicle_model = fit_classifier(labelled, _features(), F.col("SoldFast"), buckets)
         expected = _chance(F.col("log_odds"))
         surprise, information = F.col("SoldFast").cast("int") - expected, expected * (1 - expected)
         effects = _with_log_odds(vehicle_model, labelled).groupBy("dealerId").agg(

@@ -151,3 +151,18 @@ def test_the_forecast_repeats_the_season_with_the_yearly_growth(spark):
     rows = [listing(firstSeen=day) for day, count in volume.items() for _ in range(count)]
     rows.append(listing(brandName="Newcomer", firstSeen=date(2020, 7, 1)))
     assert_same_rows(monthly_ad_forecast(listings(spark, rows), horizon=1), [("Acme", date(2020, 7, 1), 3, 8.0)])
+
+
+def test_the_forecast_uses_every_earlier_year_and_older_ones_less(spark):
+    steady = {date(year, month, 1): 1 for year in (2018, 2019, 2020) for month in (5, 6)}
+    volume = steady | {date(2017, 7, 1): 128, date(2018, 7, 1): 1, date(2019, 7, 1): 1, date(1970, 7, 1): 50}
+    rows = [listing(firstSeen=day) for day, count in volume.items() for _ in range(count)]
+    assert_same_rows(monthly_ad_forecast(listings(spark, rows), horizon=1), [("Acme", date(2020, 7, 1), 0, 2.0)])
+
+
+def test_ad_prices_tell_apart_models_that_share_their_first_word(spark):
+    prices = {"grand tour": 40_000, "grand mini": 8_000, "grand mini sport": 16_000}
+    rows = [message(n, model=model, price=price) for n, (model, price) in enumerate([*prices.items()] * 100)]
+    ads = decode_us_ads(messages(spark, rows))
+    estimates = estimate_ad_prices(fit_ad_price_model(ads, buckets=4096), ads).select("model", "fair_price")
+    assert dict(estimates.collect()) == pytest.approx(prices, rel=0.05)
