@@ -1,6 +1,6 @@
 """The nightly batch: all reports over the clean table, and the whole flow from the raw zone to the dashboard."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,6 +15,9 @@ from forecourt.sources.lake import read_raw, write_table
 from forecourt.sources.serving import ServingStore
 from forecourt.workspace import materialize
 
+# Stores reports by name, and returns them as stored.
+_Keeper = Callable[..., dict[str, DataFrame]]
+
 # For the one-table view of a run: each report's expressions that name a row, and the column with its figure.
 _FIGURES = (
     ("time_to_sell", ["PostingYear"], "AvgSellTimeDays"),
@@ -51,33 +54,33 @@ class Lake:
         return f"{self.transformation_zone}/reports"
 
 
-def _listing_reports(sightings: DataFrame, raw_births: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
+def _listing_reports(
+    sightings: DataFrame, raw_births: DataFrame, settings: ReportSettings, keep: _Keeper
+) -> dict[str, DataFrame]:
     """The reports on listings and vehicles, which are deduplicated once for all of them."""
     listings = materialize(dedupe_listings(sightings), "listings")
     latest = dedupe_vehicles(listings, upto="vf_Seats").drop("vin", "lastSeen", "msrp", "askPrice", "modelName")
     latest = materialize(latest, "vehicles")
-    return {
-        "time_to_sell": sales.time_to_sell(listings, settings.sell_years),
-        "msrp_discount": sales.msrp_discount(listings),
-        "relisting_counts": vehicles.relisting_counts(listings),
-        "vehicle_history": vehicles.vehicle_history(listings, settings.vin),
-        "mileage_by_model_year": vehicles.mileage_by_model_year(latest, settings.before_year),
-        "top_brand_count_match": volumes.top_brand_per_year(latest, same_year=False),
-        "seats_vs_births": vehicles.seats_vs_births(latest, raw_births),
-    }
-
-
-def _sighting_reports(sightings: DataFrame, settings: ReportSettings) -> dict[str, DataFrame]:
-    """The two dashboard tables, and the reports that are read from the price table."""
-    curves = materialize(price_decline_table(sightings, settings), "curves")
-    age_curve = price_curves.model_age_curve(curves, settings.model, settings.brand)
+    return keep(
+        time_to_sell=sales.time_to_sell(listings, settings.sell_years),
+        msrp_discount=sales.msrp_discount(listings),
+        relisting_counts=vehicles.relisting_counts(listings),
+        vehicle_history=vehicles.vehicle_history(listings, settings.vin),
+        mileage_by_model_year=vehicles.mileage_by_model_year(latest, settings.before_year),
+        top_brand_count_match=volumes.top_brand_per_year(latest, same_year=False),
+        seats_vs_births=vehicles.seats_vs_births(latest, raw_births),
+    )
+
+
+def _sighting_reports(sightings: DataFrame, settings: ReportSettings, keep: _Keeper) -> dict[str, DataFrame]:
+    """The two dashboard tables, and the reports that are read from the stored price table."""
     months = volumes.monthly_ad_counts(sightings, settings.start, settings.end)
-    return {
-        "publish_price_decline": price_curves.newest_year_first(curves),
-        "model_age_curve": age_curve,
-        "depreciation_phases": price_curves.depreciation_phases(age_curve),
-        "publish_monthly_ads": volumes.busiest_month_first(months),
-    }
+    tables = keep(
+        publish_price_decline=price_curves.newest_year_first(price_decline_table(sightings, settings)),
+        publish_monthly_ads=volumes.busiest_month_first(months),
+    )
+    age_curve = price_curves.model_age_curve(tables["publish_price_decline"], settings.model, settings.brand)
+    return tables | keep(model_age_curve=age_curve, depreciation_phases=price_curves.depreciation_phases(age_curve))
 
 
 def run_reports(
@@ -90,12 +93,16 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Store every report in full, publish the two dashboard tables, and print the start of each report."""
     spark = sightings.sparkSession
+
+    def keep(**reports: DataFrame) -> dict[str, DataFrame]:
+        writes = [partial(write_table, report, f"{reports_path}/{name}") for name, report in reports.items()]
+        return dict(zip(reports, side_by_side(spark, writes)))
+
     groups = [
-        partial(_listing_reports, sightings, raw_births, settings), partial(_sighting_reports, sightings, settings)
+        partial(_listing_reports, sightings, raw_births, settings, keep),
+        partial(_sighting_reports, sightings, settings, keep),
     ]
-    reports = {name: report for group in side_by_side(spark, groups) for name, report in group.items()}
-    writes = [partial(write_table, report, f"{reports_path}/{name}") for name, report in reports.items()]
-    stored = dict(zip(reports, side_by_side(spark, writes)))
+    stored = {name: report for group in side_by_side(spark, groups) for name, report in group.items()}
     store.replace(PRICE_DECLINE_TABLE, stored["publish_price_decline"])
     store.replace(MONTHLY_ADS_TABLE, stored["publish_monthly_ads"])
     if preview_rows:
