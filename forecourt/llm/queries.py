@@ -51,7 +51,7 @@ def pack(documents: DataFrame) -> DataFrame:
 
 
 def mix(documents: DataFrame) -> DataFrame:
-    """The documents with their ``size`` in words and their ``copies``. Those strewn with symbols are drawn less often."""
+    """The documents with their ``size`` in words and their ``copies``. Symbols lower the chance to be drawn."""
     size = word_count("text")
     symbols_per_word = F.try_divide(F.regexp_count("text", F.lit("[#*$%&|<>!]+")), F.col("size"))
     weighed = documents.withColumn("size", size).withColumn("quality", 1 / (1 + 9 * symbols_per_word))

@@ -78,7 +78,9 @@ BASE_KINDS = (
 
 # Published formats of tokens and keys, with their own checksum or structure where they have one.
 FORMAT_KINDS = (
-    SecretKind("github", r"gh[pousr]_[A-Za-z0-9]{36}\b", ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"], check=_ends_in_crc32),
+    SecretKind(
+        "github", r"gh[pousr]_[A-Za-z0-9]{36}\b", ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"], check=_ends_in_crc32
+    ),
     SecretKind("npm", r"npm_[A-Za-z0-9]{36}\b", ["npm_"], check=_ends_in_crc32),
     SecretKind("wallet", rf"xprv[{_BASE58}]{{107}}\b", ["xprv"], check=_ends_in_double_sha256),
     SecretKind(

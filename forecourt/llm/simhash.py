@@ -150,7 +150,7 @@ def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 4096) ->
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Per document its ``doc_id``, its ``fingerprint`` and the smallest id among its near duplicates (``component_id``).
+    """Per document its ``doc_id``, its ``fingerprint`` and the smallest id of its near duplicates (``component_id``).
 
     Texts that are null or have no words share the fingerprint 0. A repeated row is returned again, a null id is never
     a group's smallest, other columns are ignored, and no documents give no rows.
@@ -161,7 +161,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep of every group of ``simhash_groups`` the document with the smallest id, with all its columns.
 
-    Rows with the same id are one document, and one of them stays. Rows without an id cannot be told apart, and all stay.
+    Rows with the same id are one document, and one of them stays. Rows without an id cannot be told apart; all stay.
     """
     groups = simhash_groups(documents, shingle_words, radius)
     keepers = groups.where("doc_id = component_id").select("doc_id")

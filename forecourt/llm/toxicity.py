@@ -151,7 +151,9 @@ def learn_lexicon(
         is_toxic, found = table["label"].to_numpy(), table["hits"].combine_chunks()
         entries = [column.to_numpy() for column in (found.value_parent_indices(), *found.flatten().flatten())]
         weights, bias, log_odds = _fit_weights(is_toxic, *entries, costs=2 / np.array([*evidence.values()]) ** 2)
-        lexicon = Lexicon({term: weight for term, weight in zip(evidence, weights.tolist()) if weight}, bias, exceptions)
+        lexicon = Lexicon(
+            {term: weight for term, weight in zip(evidence, weights.tolist()) if weight}, bias, exceptions
+        )
 
         missed = table["key"].to_numpy()[(is_toxic == 1) & (log_odds < 0)].tolist()
         if len(missed) < 2 or len(proposed) < max_terms or min(proposed.values()) < _CLEAR_Z_SCORE:

@@ -22,7 +22,8 @@ def prose(seed, n_words):
 
 
 ODD_TEXTS = [
-    None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "ÉCOLE İstanbul ΟΔΟΣ straße", "no\u00a0break\u2003and\x1cother\x85gaps",
+    None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "ÉCOLE İstanbul ΟΔΟΣ straße",
+    "no\u00a0break\u2003and\x1cother\x85gaps",
     "e\u0301 \u0301a 🚗🚗 日本語", "it's 3.14, isn't it?! (yes) a<|endoftext|>b.", "nul\x00byte", "x" * 5000,
     "same line\nsame line\n\n \nsame line", prose("long", 30_000), prose("twin", 60), prose("twin", 60),
 ]

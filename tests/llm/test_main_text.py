@@ -31,7 +31,9 @@ LAYOUTS = [
 
 def extracted(spark, pages):
     table = frame(spark, "page_id bigint, html string", list(enumerate(pages))).withColumn("text", F.lit(1))
-    return [row.text for row in extract_main_text(table, fit_block_classifier(labelled_blocks())).sort("page_id").collect()]
+    return [
+        row.text for row in extract_main_text(table, fit_block_classifier(labelled_blocks())).sort("page_id").collect()
+    ]
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,8 @@ def targets_by_hand(sizes):
 
 def test_the_mix_equals_sorting_each_source_by_hand(spark):
     rng = random.Random(0)
-    sources = ["hot"] * 400 + ["Z"] * 3 + ["é"] * 60 + ["a"] * 90 + [None] * 40 + [""] * 20 + ["\U0001f697", "\uff5e"] * 25
+    sources = ["hot"] * 400 + ["Z"] * 3 + ["é"] * 60 + ["a"] * 90 + [None] * 40 + [""] * 20
+    sources += ["\U0001f697", "\uff5e"] * 25
     rows = [(n, source, rng.randrange(200), rng.uniform(0.1, 1)) for n, source in enumerate(sources)]
     table = frame(spark, SCHEMA, rows)
     hashes = dict(table.select("doc_id", F.xxhash64(F.lit(0), "doc_id")).collect())
@@ -57,7 +58,9 @@ def test_documents_are_drawn_in_proportion_to_their_quality_and_the_seed_changes
 
 
 def test_nulls_repeats_empty_sources_and_clashing_columns(spark):
-    rows = [(None, "a", 5, None), (1, "a", None, 0.0), (2, "a", 5, math.nan), (3, "b", 0, 1.0), *[(4, "c", 20, -1.0)] * 3]
+    rows = [
+        (None, "a", 5, None), (1, "a", None, 0.0), (2, "a", 5, math.nan), (3, "b", 0, 1.0), *[(4, "c", 20, -1.0)] * 3
+    ]
     table = frame(spark, SCHEMA, rows).withColumns(dict.fromkeys(["key", "weight", "target", "document"], F.lit("own")))
     mixed = mix_sources(table, cycling_weights([5, 2, 1]))
     expected = [(None, 30.0, 3), (1, 30.0, 3), (2, 30.0, 3), (3, 0.0, 0), *[(4, 40.0, 1)] * 3]

@@ -27,7 +27,9 @@ def corpus_folder(path, rows):
 def stages(spark, tmp_path_factory):
     """The rows before the first stage and after each."""
     rows = document_rows([*CLEAN, LEAK, *COPIES, *TOXIC])
-    folder = corpus_folder(tmp_path_factory.mktemp("corpus"), [*rows, rows[5], (-1, prose("bare", 40), None, None, None)])
+    folder = corpus_folder(
+        tmp_path_factory.mktemp("corpus"), [*rows, rows[5], (-1, prose("bare", 40), None, None, None)]
+    )
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(dict.fromkeys(CLASHING, F.lit("own")))
     outputs = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
@@ -41,7 +43,9 @@ def test_toxic_documents_go_and_all_others_stay(stages):
 
 
 def test_the_first_of_each_group_of_copies_stays(stages):
-    assert Counter(stages["near_duplicates"]) == Counter({row for row in stages["toxicity"] if row.doc_id <= len(CLEAN)})
+    assert Counter(stages["near_duplicates"]) == Counter(
+        {row for row in stages["toxicity"] if row.doc_id <= len(CLEAN)}
+    )
 
 
 def test_only_the_secret_changes(stages):

@@ -33,7 +33,9 @@ def test_the_index_finds_exactly_what_scoring_everything_finds(spark, shape):
     ids, expected = np.random.default_rng(1).permutation(len(matrix)) - 100, []
     for query, vector in zip(ids.tolist(), matrix):
         if query % 25 == 0:
-            best = sorted((-score, other) for other, score in zip(ids.tolist(), (matrix @ vector).tolist()) if other != query)
+            best = sorted(
+                (-score, other) for other, score in zip(ids.tolist(), (matrix @ vector).tolist()) if other != query
+            )
             expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:5], 1)]
     table = vector_table(spark, list(zip(ids.tolist(), matrix.tolist())))
     index = build_index(table, sample_size=500, max_pivots=30, segment_size=segment_size)
@@ -58,7 +60,9 @@ def test_nulls_repeats_uneven_lengths_foreign_queries_and_empty_tables(spark):
 
 
 def test_the_query_matches_its_statement_on_sample_and_odd_embeddings(spark, sample_folder, tmp_path):
-    odd = [[0.5, -0.001], None, [math.nan, 1], [math.inf, 1], [-math.inf, 1], [None, 1], [0, 0], [-0.3, 0.7], [0.5, -0.001]]
+    odd = [
+        [0.5, -0.001], None, [math.nan, 1], [math.inf, 1], [-math.inf, 1], [None, 1], [0, 0], [-0.3, 0.7], [0.5, -0.001]
+    ]
     columns = {"vec_id": [50 * n for n in range(len(odd))], "embedding": pa.array(odd, pa.list_(pa.float32()))}
     pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
     for folder in (sample_folder, str(tmp_path)):

@@ -80,6 +80,8 @@ def test_the_sample_statistics_are_exact(spark, sample_folder):
 def test_held_out_junk_goes_and_held_out_clean_documents_stay(spark, data_root):
     folder = f"{data_root}/sf0.1"
     kept = dict(queries.quality_verdicts(spark, folder).where("NOT base_failed").select("doc_id", "kept").collect())
-    labels = [row for row in table_rows(folder, "labels") if crc32(b"%d" % row["doc_id"]) % 5 == 0 and row["doc_id"] in kept]
+    labels = [
+        row for row in table_rows(folder, "labels") if crc32(b"%d" % row["doc_id"]) % 5 == 0 and row["doc_id"] in kept
+    ]
     junk, clean = (np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == label]) for label in (0, 1))
     assert junk < 0.05 and clean > 0.99

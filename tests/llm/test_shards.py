@@ -46,7 +46,9 @@ def test_the_order_depends_on_the_key_and_parts_neighbours():
 
 
 def test_packed_pieces_come_back_from_their_slots_and_reading_resumes_anywhere(spark, tmp_path):
-    packed = pack_pieces(cut_into_pieces(documents(spark, ODD_TEXTS), Encoder(spark, tokenizer_file(), END, 2), 128), 128)
+    packed = pack_pieces(
+        cut_into_pieces(documents(spark, ODD_TEXTS), Encoder(spark, tokenizer_file(), END, 2), 128), 128
+    )
     index = {row.sequence_id: row for row in write_shards(packed, str(tmp_path), "key", LAYOUT).collect()}
     sequences, ids = list(read_in_order(str(tmp_path))), ids_of(ODD_TEXTS, END)
     assert sorted(row.slot for row in index.values()) == list(range(len(sequences))) and len(sequences) > 300

@@ -25,7 +25,9 @@ def components_by_hand(prints, radius):
         reached = [] if first in components else [first]
         while reached:
             own = prints[reached.pop()]
-            near = [other for other in prints if other not in components and (prints[other] ^ own).bit_count() <= radius]
+            near = [
+                other for other in prints if other not in components and (prints[other] ^ own).bit_count() <= radius
+            ]
             components |= dict.fromkeys(near, first)
             reached += near
     return components
@@ -41,10 +43,14 @@ def test_tiles_of_any_size_find_the_groups_that_comparing_all_pairs_finds(spark,
     for _ in range(30):
         value = rng.getrandbits(64)
         for _ in range(30):
-            values.append(value := value ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([0, 1, 2, 2, 2, 3, 4]))))
+            values.append(
+                value := value ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([0, 1, 2, 2, 2, 3, 4])))
+            )
     values += [values[9]] * 400
     prints = dict(zip(rng.sample(range(-500, 5000), len(values)), values))
-    table = frame(spark, "doc_id bigint, fingerprint bigint", [(doc_id, signed(bits)) for doc_id, bits in prints.items()])
+    table = frame(
+        spark, "doc_id bigint, fingerprint bigint", [(doc_id, signed(bits)) for doc_id, bits in prints.items()]
+    )
     groups = group_fingerprints(table, radius, tile_size)
     assert_same_rows(groups.select("doc_id", "component_id"), components_by_hand(prints, radius).items())
 

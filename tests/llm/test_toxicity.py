@@ -77,7 +77,9 @@ def test_stems_are_learned_past_a_crowd_of_near_copies_and_without_held_out_labe
     assert learn_lexicon(documents(spark, texts).repartition(3), flipped, max_terms=50) == lexicon
 
 
-@pytest.mark.parametrize("labels", [[], [(1, None), (None, 1)], [(n, 1) for n in range(9)], [(n, n % 2) for n in range(9)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, None), (None, 1)], [(n, 1) for n in range(9)], [(n, n % 2) for n in range(9)]]
+)
 def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     table = documents(spark, ODD_TEXTS)
     lexicon = learn_lexicon(table, frame(spark, LABELS, labels))

@@ -32,7 +32,9 @@ def test_the_sweep_agrees_with_trying_every_rule_on_every_url(spark, partitions)
     expected = []
     for page_id, (host, path) in enumerate(urls):
         fitting = [
-            (len(h + p), len(h), h + p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+            (len(h + p), len(h), h + p, verdict)
+            for h, p, verdict in rules
+            if f".{host}".endswith(f".{h}") and path.startswith(p)
         ]
         expected.append((page_id, host, path, *max(fitting, default=(0, 0, None, "unknown"))[2:]))
     pages = frame(spark, PAGES, [(page_id, f"https://{host}{path}?q") for page_id, (host, path) in enumerate(urls)])
