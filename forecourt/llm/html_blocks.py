@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -50,6 +51,7 @@ _MAIN = set("content main".split())
 # Classes such as "has-sidebar" and "tag-social" describe the page, and not the element that bears them.
 _ABOUT_THE_PAGE = re.compile(r"\b(?:has|with|no|tag|category|layout)[-_]\S+|\S+[-_](?:layout|enabled|open)\b")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LEAST_TITLED_SHARE = 0.25
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -72,13 +74,17 @@ class _Element(NamedTuple):
     tag: str
     region: Region
     unseen: bool
+    first_block: int
 
 
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", Region.UNMARKED, False)]
+        # Per top heading, the blocks from it to the end of the element that holds it.
+        self.titled: list[range] = []
+        self._titles: dict[int, int] = {}
+        self._open = [_Element("body", Region.UNMARKED, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked_chars = 0
@@ -95,7 +101,11 @@ class _Flattener(HTMLParser):
     def _close_innermost(self) -> str:
         if not self._open[-1].unseen:
             self.end_block()
-        tag = self._open.pop().tag
+        if (title := self._titles.pop(len(self._open), None)) is not None:
+            self.titled.append(range(title, len(self.blocks)))
+        tag, _, _, first_block = self._open.pop()
+        if tag == "h1" and first_block < len(self.blocks) and self._open[-1].tag not in ("html", "body"):
+            self._titles.setdefault(len(self._open), first_block)
         self._open_tags[tag] -= 1
         if self._link_depth > len(self._open):
             self._link_depth = 0
@@ -120,7 +130,7 @@ class _Flattener(HTMLParser):
         hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         unseen = outer.unseen or hidden or tag in _UNSEEN
         if tag not in _VOID and (unseen or tag not in _INLINE):
-            self._open.append(_Element(tag, _region_of(tag, attributes, outer.region), unseen))
+            self._open.append(_Element(tag, _region_of(tag, attributes, outer.region), unseen, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -142,6 +152,22 @@ class _Flattener(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def _with_implied_article(blocks: list[Block], titled: list[range]) -> list[Block]:
+    """On a page that marks no main text, an element with a top heading, much text and no menu implies the article."""
+    if any(block.region > Region.UNMARKED for block in blocks):
+        return blocks
+    words = [0, *accumulate(block.words * (1 - block.link_density) for block in blocks)]
+    links = [0, *accumulate(block.link_density > 0.75 for block in blocks)]
+    sizes = {span: words[span.stop] - words[span.start] for span in titled if links[span.stop] == links[span.start]}
+    span = max(sizes, key=sizes.get, default=range(0))
+    if len(span) < 2 or sizes[span] < words[-1] * _LEAST_TITLED_SHARE:
+        return blocks
+    return [
+        block._replace(region=Region.ARTICLE) if place in span and block.region == blocks[span.start].region else block
+        for place, block in enumerate(blocks)
+    ]
+
+
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space reduced to single spaces."""
     flattener = _Flattener()
@@ -150,4 +176,4 @@ def text_blocks(html: str) -> list[Block]:
     if not flattener.rawdata.startswith("<"):
         flattener.close()
     flattener.end_block()
-    return flattener.blocks
+    return _with_implied_article(flattener.blocks, flattener.titled)

@@ -138,9 +138,8 @@ def _inner_products(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
     largest = np.sqrt(_squares(queries).max() * _squares(members).max())
     if largest >= 2.0**63:
         raise OverflowError("The inner products of these vectors may not fit in 64 bits; quantize them more coarsely.")
-    return (
-        queries.astype(float) @ members.T.astype(float)
-    ).astype(np.int64) if largest < 2**52 else queries @ members.T
+    kind = float if largest < 2**52 else np.int64
+    return (queries.astype(kind) @ members.T.astype(kind)).astype(np.int64)
 
 
 def _ceilings(queries: np.ndarray, pivots: np.ndarray, top_squares: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ LAYOUTS = [
     f"<main>{ARTICLE}<article><a href=/next>Another story</a></article></main>",
     f"<div>{LINKS}</div><div>{ARTICLE}</div><div>Copyright 2020 by nobody</div>",
     f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td><a href=/>Home</a> | <a href=/top>Top</a></table>",
+    f"<div><p>{CHATTER}</div><div>{ARTICLE}</div><div>{LINKS}</div><div><h3>Two replies</h3><p>{CHATTER}</div>",
+    f'<nav>{LINKS}</nav><div class="content-sidebar-wrap"><article>{ARTICLE}</article><aside>{CHATTER}</aside></div>',
     ARTICLE,
 ]
 
