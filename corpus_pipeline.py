@@ -4,11 +4,14 @@ Every stage takes the session, the documents that the stage before kept, and the
 the columns that they were given. Null and empty texts pass like any others, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import mixing, queries, secret_scan, simhash, toxicity
-from forecourt.workspace import materialize
+from forecourt.session import build_session
+from forecourt.workspace import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--folder", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the new table of packed pieces")
+    options, session = parser.parse_args(), build_session("forecourt corpus pipeline")
+    with scratch_scope(session):
+        run(session, options.folder).write.parquet(options.output)
