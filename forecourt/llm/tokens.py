@@ -4,6 +4,7 @@ Ids are carried as binary columns of little-endian unsigned integers, which are
 """
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import batched
@@ -23,6 +24,7 @@ _CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 40
 _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 _PROBE = b" Two  words,\nthen\tit's 12. Really?! (Caf\xc3\xa9s) \"50%\" a; b: c# d$ e% f& g* "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _ROWS_PER_BATCH = 512
 
 _PIECES = pa.schema(
@@ -40,19 +42,37 @@ class _WordCache(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_format = id_format
-        self._words_stand_alone = self._word_by_word(_PROBE) == self._at_once(_PROBE)
+        self._model, self._id_format = self._tokenizer.model, id_format
+        self._spelling = self._spell_letters()
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))} ]+").fullmatch
+        added = [f"a{token.content}b {token.content}" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = _PROBE + " ".join(added).encode()
+        self._words_stand_alone = self._word_by_word(probe) == self._at_once(probe)
+
+    def _spell_letters(self) -> dict[int, str]:
+        """How the Latin letters reach the model. Words of only these can skip the slow steps before it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letters = _LATIN_LETTERS if normalizer is not None and splitter is not None else ""
+        pieces = {ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in letters}
+        return {code: found[0][0] for code, found in pieces.items() if len(found) == 1}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
 
     def _at_once(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
-        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
+        encoded = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return self._packed(encoded[0].ids)
 
     def _word_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        ids = self[stem] + self[word[len(stem) :]] if stem != word and stem[-1:].isalpha() else self._at_once(word)
+        if self._is_plain(letters := word.decode(errors="replace")):
+            ids = self._packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and self._is_plain(stem.decode(errors="replace")):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = self._at_once(word)
         if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
