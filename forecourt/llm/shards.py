@@ -18,6 +18,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from forecourt.llm.permutation import FeistelPermutation
 
@@ -90,12 +91,17 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     size = pieces.agg(F.coalesce(F.max("sequence_id") + 1, F.lit(0))).first()[0]
     permutation = FeistelPermutation(size, key)
 
-    @F.arrow_udf("long")
-    def slot_of(sequence_id: pa.Array) -> pa.Array:
-        return pa.array(permutation.forward(sequence_id.to_numpy()))
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The shuffle's own codec only finds repeats, and gains little on ids. Their uneven frequencies do compress.
+        compressor = ZstdCompressor()
+        for batch in batches:
+            slots = pa.array(permutation.forward(batch["sequence_id"].to_numpy()))
+            ids = pa.array([compressor.compress(ids.as_py()) for ids in batch["ids"]], pa.binary())
+            yield batch.set_column(2, "ids", ids).append_column("slot", slots)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        expand = ZstdDecompressor().decompress
+        rows = (row | {"ids": expand(row["ids"])} for batch in batches for row in batch.to_pylist())
         for shard, own in groupby(rows, lambda row: row["slot"] // layout.sequences_per_shard):
             yield _write_shard(folder, layout, shard, size, own)
 
@@ -103,7 +109,8 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     n_shards = -(-size // layout.sequences_per_shard)
     index_name = f"index-{uuid4().hex}"
     index = (
-        pieces.select("sequence_id", slot_of("sequence_id").alias("slot"), "offset", "ids")
+        pieces.selectExpr("bigint(sequence_id)", "bigint(offset)", "ids")
+        .mapInArrow(address, "sequence_id long, offset long, ids binary, slot long")
         .repartitionById(max(n_shards, 1), F.expr(f"int(slot div {layout.sequences_per_shard})"))
         .sortWithinPartitions("slot", "offset")
         .mapInArrow(write_range, from_arrow_schema(_INDEX))
