@@ -125,13 +125,13 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
                 if found := list(_close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius)):
                     yield _as_stars(np.hstack(found))
 
-    def contract(group: pa.Table) -> pa.Table:
+    def shorten(group: pa.Table) -> pa.Table:
         return pa.table(_as_stars(np.stack([group["a"].to_numpy(), group["b"].to_numpy()])))
 
     links = materialize(_tile_pairs(distinct, radius, tile_size).mapInArrow(compare, "a long, b long"), "links")
     # Like a combiner, this shortens the chains within bounded groups of links and so saves passes over all of them.
     group = F.pmod(F.xxhash64("b"), F.lit(links.count() // _LINKS_PER_GROUP + 1))
-    return links.withColumn("group", group).groupBy("group").applyInArrow(contract, links.schema)
+    return links.withColumn("group", group).groupBy("group").applyInArrow(shorten, links.schema)
 
 
 def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 4096) -> DataFrame:

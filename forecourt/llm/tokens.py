@@ -7,11 +7,10 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,11 +25,15 @@ _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 _PROBE = b" Two  words,\nthen\tit's 12. Really?! (Caf\xc3\xa9s) \"50%\" a; b: c# d$ e% f& g* "
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _ROWS_PER_BATCH = 512
+_SEQUENCES_PER_STRETCH = 4
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )
-_STRETCHES = pa.schema({"stream": pa.int32(), "place": pa.int64(), "ids": pa.binary()})
+_STREAM = ["file", "split", "task"]
+_STRETCHES = pa.schema(
+    {"file": pa.string(), **dict.fromkeys(["split", "task", "start", "end"], pa.int64()), "ids": pa.binary()}
+)
 
 
 class _WordCache(dict):
@@ -127,35 +130,45 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, max_length: int) ->
     return texts.mapInArrow(lambda batches: _in_batches(pieces(batches), _PIECES), from_arrow_schema(_PIECES))
 
 
+def _recut(parts: Iterable[bytes], size: int) -> Iterator[bytes]:
+    pending = b""
+    for part in parts:
+        pending += part
+        whole = len(pending) - len(pending) % size
+        yield from (pending[start : start + size] for start in range(0, whole, size))
+        pending = pending[whole:]
+    if pending:
+        yield pending
+
+
 def concatenate_documents(documents: DataFrame, encoder: Encoder, sequence_length: int) -> DataFrame:
-    """Encode every ``text``, join the documents of each partition end to end, and cut that stream into sequences.
+    """Encode every ``text``, join all documents end to end, and cut the whole into sequences; only the last is short.
 
-    Gives ``sequence_id`` (gapless from 0), ``offset`` (always 0) and ``ids``. Only the last sequence of a partition
-    is short. No ids are shuffled, and in return the cuts depend on how the input is partitioned; ``pack_pieces`` has
-    no such dependence. A null text counts as empty, a repeated row is encoded again, and other columns are ignored.
+    Gives pieces with ``sequence_id`` (gapless from 0), ``offset`` and ``ids``. Documents stay in the order of their
+    files, or else of their partitions, so no ids are shuffled and the way in which Spark splits the input changes
+    nothing. A null text counts as empty, a repeated row is encoded again, and other columns are ignored.
     """
-    stride = sequence_length * encoder.id_bytes
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        pending = b""
-        for batch in batches:
-            for text in batch["text"]:
-                pending += encoder.encode(text.as_py())
-                whole = len(pending) - len(pending) % stride
-                yield from (pending[start : start + stride] for start in range(0, whole, stride))
-                pending = pending[whole:]
-        if pending:
-            yield pending
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = TaskContext.get().partitionId()
-        return _in_batches(((stream, place, ids) for place, ids in enumerate(stretches(batches))), _STRETCHES)
-
-    cut = documents.select(utf8("text").alias("text")).mapInArrow(numbered, from_arrow_schema(_STRETCHES))
-    stored = materialize(cut, "sequences", compression="zstd")
-    count = F.count("*")
-    # One row for each task of the stage above, so it is smaller than what the scheduler keeps about those tasks.
-    firsts = stored.groupBy("stream").agg((F.sum(count).over(Window.orderBy("stream")) - count).alias("first"))
-    return stored.join(F.broadcast(firsts), "stream").select(
-        (F.col("first") + F.col("place")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids"
+    width, stretch_length = encoder.id_bytes, _SEQUENCES_PER_STRETCH * sequence_length
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.select(_STREAM).to_pydict().values(), batch["text"]))
+        for stream, own in groupby(rows, lambda row: row[:-1]):
+            encoded = (encoder.encode(row[-1].as_py()) for row in own)
+            for number, ids in enumerate(_recut(encoded, stretch_length * width)):
+                yield *stream, number * stretch_length, number * stretch_length + len(ids) // width, ids
+
+    texts = documents.select(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id(), utf8("text"))
+    cut = texts.toDF(*_STREAM, "text").mapInArrow(
+        lambda batches: _in_batches(stretches(batches), _STRETCHES), from_arrow_schema(_STRETCHES)
     )
+    stored = materialize(cut, "token-stream", compression="zstd")
+    # One row for each split of the input, which is no more than Spark itself keeps to plan the scan.
+    earlier = F.sum(F.max("end")).over(Window.orderBy(_STREAM)) - F.max("end")
+    placed = stored.join(F.broadcast(stored.groupBy(_STREAM).agg(earlier.alias("earlier"))), _STREAM)
+
+    first, last = F.col("earlier") + F.col("start"), F.col("earlier") + F.col("end") - 1
+    touched = F.explode(F.sequence(F.floor(first / sequence_length), F.floor(last / sequence_length)))
+    lead = first - F.col("sequence_id") * sequence_length
+    offset, skipped = F.greatest(lead, F.lit(0)), F.greatest(-lead, F.lit(0))
+    ids = F.substring("ids", (skipped * width + 1).cast("int"), ((sequence_length - offset) * width).cast("int"))
+    return placed.withColumn("sequence_id", touched).select("sequence_id", offset.alias("offset"), ids.alias("ids"))

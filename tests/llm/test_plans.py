@@ -29,4 +29,5 @@ def test_mixing_does_not_shuffle_the_texts(spark, sample_folder):
 def test_a_query_runs_from_the_command_line(spark, sample_folder, tmp_path):
     with settings(spark, SETTINGS):
         main(["url_verdicts", "--folder", sample_folder, "--output", str(tmp_path / "verdicts")])
-    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == queries.read_table(spark, sample_folder, "pages").count()
+    pages = queries.read_table(spark, sample_folder, "pages")
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == pages.count()

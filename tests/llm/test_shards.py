@@ -1,6 +1,7 @@
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -9,8 +10,8 @@ from forecourt.llm.packing import pack_pieces
 from forecourt.llm.permutation import FeistelPermutation
 from forecourt.llm.shards import ShardLayout, read_in_order, shard_name, write_shards
 from forecourt.llm.tokens import Encoder, concatenate_documents, cut_into_pieces
-from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, documents, table_rows, tokenizer_file
+from tests.builders import arrow_table, frame, settings
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document_rows, documents, prose, table_rows, tokenizer_file
 
 END = 49407
 LAYOUT = ShardLayout(sequence_length=128, id_bytes=2, pad_id=9, sequences_per_shard=100)
@@ -69,7 +70,22 @@ def test_joined_documents_of_several_partitions_lose_no_id(spark, tmp_path):
     sequences = concatenate_documents(table, Encoder(spark, tokenizer_file(), END, 2), 128)
     index = write_shards(sequences, tmp_path.as_uri(), "key", LAYOUT).collect()
     assert stream_in(str(tmp_path), index) == sum(ids_of(texts, END), [])
-    assert sum(row.n_tokens < 128 for row in index) <= 4
+    assert all(row.n_tokens == 128 for row in sorted(index)[:-1])
+
+
+def test_the_shards_are_the_same_however_the_files_are_split(spark, tmp_path):
+    for name in "abc":
+        rows = document_rows([prose(f"{name}{n}", 100) for n in range(ord(name))])
+        pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / f"{name}.parquet", row_group_size=10)
+
+    def shards(split_bytes):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = spark.read.parquet(f"{tmp_path}/*.parquet")
+            sequences = concatenate_documents(table, Encoder(spark, tokenizer_file(), END, 2), 128)
+        write_shards(sequences, f"{tmp_path}/{split_bytes}", "key", LAYOUT)
+        return [path.read_bytes() for path in sorted(tmp_path.glob(f"{split_bytes}/*.bin"))]
+
+    assert shards("10000") == shards("10000000") != []
 
 
 def test_a_failed_write_can_be_repeated_and_a_finished_one_is_protected(spark, tmp_path):
