@@ -10,7 +10,7 @@ from forecourt.plans.dataset import Dataset
 from forecourt.reports import classifieds, fraud, linkage, markets, model_names, quality
 from forecourt.schemas import EU_AD_FIELDS, EU_TOPIC, US_AD_FIELDS, US_TOPIC
 from forecourt.sources.topics import open_topic
-from forecourt.workspace import scratch_folder
+from forecourt.workspace import materialize, scratch_folder
 
 
 def _published(lines: DataFrame, fields: Sequence[str], topic_name: str) -> DataFrame:
@@ -106,7 +106,21 @@ def suspicious_ad_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fraud.suspicious_ad_scores(data.messages(), data.vehicles(upto="vf_ModelYear"))
 
 
+def reviewed_ad_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """US ads ranked with sign weights learned from the moderators' reviews. Every fifth id is held out for testing."""
+    data = Dataset(spark, folder)
+    signs = fraud.ad_warning_signs(data.messages(), data.vehicles(upto="vf_ModelYear"))
+    reviewed = materialize(fraud.with_verdict(signs, data.reviews()), "reviewed").selectExpr("*", "id % 5 = 0 held_out")
+    return fraud.rank_ads(reviewed, fraud.learn_sign_weights(reviewed.where("NOT held_out")))
+
+
 def link_ads_to_listings(spark: SparkSession, folder: str) -> DataFrame:
     """US ads linked to the dealer listing of what is probably the same vehicle."""
     data = Dataset(spark, folder)
     return linkage.link_ads_to_listings(data.messages(), data.raw_listings())
+
+
+def link_trade_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified ads that dealers placed, linked to the listing of the same car without using stock numbers."""
+    data = Dataset(spark, folder)
+    return linkage.link_ads_to_listings(data.trade_messages(), data.raw_listings(), max_miles_since=1000)

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.listings import clean_listings, dedupe_listings, dedupe_vehicles
-from forecourt.schemas import EXPORT_LINE_SCHEMA, LISTING_COLUMNS, MESSAGE_SCHEMA, RAW_LISTING_SCHEMA
+from forecourt.schemas import EXPORT_LINE_SCHEMA, LISTING_COLUMNS, MESSAGE_SCHEMA, RAW_LISTING_SCHEMA, REVIEW_SCHEMA
 from forecourt.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with ``dealer_listings``, ``listing_updates``, ``yearly_births`` and, for each of the markets ``us``
-    and ``eu``, ``<market>_ad_messages`` and ``<market>_ad_lines``."""
+    """A folder with ``dealer_listings``, ``listing_updates``, ``yearly_births``, ``us_trade_messages``,
+    ``us_ad_reviews`` and, for the markets ``us`` and ``eu``, ``<market>_ad_messages`` and ``<market>_ad_lines``."""
 
     spark: SparkSession
     folder: str
@@ -56,6 +56,14 @@ class Dataset:
         """The messages of a market's topic."""
         return self._read(f"{market}_ad_messages", MESSAGE_SCHEMA)
 
+    def trade_messages(self) -> DataFrame:
+        """The messages with the classified ads that dealers placed."""
+        return self._read("us_trade_messages", MESSAGE_SCHEMA)
+
+    def reviews(self) -> DataFrame:
+        """The moderators' verdicts on US ads."""
+        return self._read("us_ad_reviews", REVIEW_SCHEMA)
+
     def stream(self, market: str = "us") -> DataFrame:
         """The messages of a market's topic as a stream."""
         return FolderTopic(self.spark, self.path(f"{market}_ad_messages")).subscribe()

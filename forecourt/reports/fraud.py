@@ -1,10 +1,13 @@
 """A review queue of US ads that look fraudulent.
 
 The score is a transparent rule: every warning sign has a weight, read as the chance that it alone gives a fraud away,
-and the score is the chance that at least one of an ad's signs does.
+and the score is the chance that at least one of an ad's signs does. The weights are set by hand, and can be learned
+once moderators have reviewed some ads.
 """
 
+from collections.abc import Mapping
 from functools import reduce
+from math import prod
 from operator import mul
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,7 @@ from forecourt.functions.vin import identifying_vin, year_code, year_code_of_vin
 from forecourt.operators.joins import lookup
 from forecourt.operators.messages import latest_us_ads, with_numeric_year
 from forecourt.operators.ordered import exact_quantiles
+from forecourt.operators.ranking import top_rows
 from forecourt.reports.model_names import with_dealer_model
 from forecourt.workspace import materialize
 
@@ -36,8 +40,10 @@ SIGN_WEIGHTS = {
 
 _MOST_TOKEN_PRICE = 100
 _USUAL_PRICE_RATIO = (0.35, 3.0)
-_USUAL_MILES_PER_YEAR = (1_000, 50_000)
+_USUAL_MILES_PER_YEAR = (4_000, 50_000)
 _MANY_REPOSTS = 4
+# A hand-set weight counts as much as this many reviewed ads with its sign.
+_PRIOR_REVIEWS = 10
 
 _CAR_KEY = ("year", "manufacturer", "matched_model")
 
@@ -94,8 +100,8 @@ def _warning_signs() -> dict[str, Column]:
     }
 
 
-def suspicious_ad_scores(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Every current US ad with a ``score`` from 0 to 1 and the ``reasons`` for it, most suspicious first."""
+def ad_warning_signs(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Every current US ad with its price, the dealers' price for such a car, and its warning signs as ``reasons``."""
     fields = ["price", "year", "manufacturer", "model", "odometer", "VIN", "image_url", "state", "posting_date"]
     ads = with_numeric_year(latest_us_ads(messages, fields)).withColumns(
         {"vehicle": identifying_vin(F.col("VIN")), "photo": empty_to_null(F.col("image_url"))}
@@ -108,12 +114,43 @@ def suspicious_ad_scores(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
     for mark in ("vehicle", "photo"):
         evidence = lookup(evidence, _shared_use(ads, mark), [mark], "left")
 
-    signs = _warning_signs()
-    innocent = reduce(mul, [F.when(found, 1 - SIGN_WEIGHTS[name]).otherwise(1.0) for name, found in signs.items()])
-    return evidence.select(
-        "id",
-        "price",
-        "market_price",
-        (1 - innocent).alias("score"),
-        F.concat_ws(",", *[F.when(found, name) for name, found in signs.items()]).alias("reasons"),
-    ).orderBy(F.desc("score"), "id")
+    reasons = F.concat_ws(",", *[F.when(found, name) for name, found in _warning_signs().items()])
+    return evidence.select("id", "price", "market_price", reasons.alias("reasons"))
+
+
+def rank_ads(signs: DataFrame, weights: Mapping[str, float] = SIGN_WEIGHTS) -> DataFrame:
+    """The ``ad_warning_signs`` with a ``score`` from 0 to 1, most suspicious first."""
+    spared = [F.when(F.find_in_set(F.lit(name), "reasons") > 0, 1 - weights[name]).otherwise(1.0) for name in weights]
+    return signs.withColumn("score", 1 - reduce(mul, spared)).orderBy(F.desc("score"), "id")
+
+
+def suspicious_ad_scores(messages: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Every current US ad with a ``score`` by the hand-set weights and the ``reasons`` for it, highest first."""
+    return rank_ads(ad_warning_signs(messages, vehicles))
+
+
+def with_verdict(ads: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the ``verdict`` of each ad's last review that says ``fraud`` or ``genuine``; null if there is none."""
+    decided = top_rows(reviews.where("verdict IN ('fraud', 'genuine')"), ["id"], [F.desc("review_id")])
+    return ads.join(decided.select("id", "verdict"), "id", "left")
+
+
+def learn_sign_weights(reviewed: DataFrame, iterations: int = 50) -> dict[str, float]:
+    """The weights that best explain the ``verdict`` of ads by their ``reasons``, by expectation maximisation.
+
+    Each step shares every fraud among its signs, and a chance without any sign, by their present weights. It needs
+    only the counts per combination of signs, of which there are at most 4,096.
+    """
+    counts = reviewed.groupBy("reasons").agg(F.count("verdict"), F.count_if(F.col("verdict") == "fraud")).collect()
+    cells = [(sorted({"", *reasons.split(",")}), ads, frauds) for reasons, ads, frauds in sorted(counts)]
+    weights = prior = SIGN_WEIGHTS | {"": 0.01}
+    for _ in range(iterations):
+        blamed = {name: weight * _PRIOR_REVIEWS for name, weight in prior.items()}
+        seen = dict.fromkeys(prior, _PRIOR_REVIEWS)
+        for signs, ads, frauds in cells:
+            chance = 1 - prod(1 - weights[name] for name in signs)
+            for name in signs:
+                blamed[name] += frauds * weights[name] / chance
+                seen[name] += ads
+        weights = {name: blamed[name] / seen[name] for name in prior}
+    return {name: weights[name] for name in SIGN_WEIGHTS}

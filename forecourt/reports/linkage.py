@@ -2,14 +2,14 @@
 
 The dealers' ``vin`` is an opaque token, so the two sources share no key. What they share is what a car cannot change,
 its make, model, year, paint and fuel, and an odometer that only runs forward. An ad is linked to the vehicle of its
-kind whose last dealer reading is closest below its own, among those listed by the day of the ad. An ad that leaves
-paint or fuel open is compared with cars of any.
+kind whose dealer reading, as of the day of the ad, is closest below its own. An ad that leaves paint or fuel open is
+compared with cars of any.
 
 Cars of a common kind fit by coincidence. How often shows in the neighbouring bands of mileage, where the ad's vehicle
 cannot be, and every link is weighed against that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
@@ -19,12 +19,15 @@ from forecourt.operators.messages import latest_us_ads, with_numeric_year
 from forecourt.operators.ordered import running_weights
 from forecourt.operators.ranking import top_rows
 from forecourt.reports.model_names import with_dealer_model
+from forecourt.schemas import LISTING_KEY
 from forecourt.workspace import materialize
 
 _KIND = ("manufacturer", "matched_model", "year", "paint", "fuel")
-# Words for one thing that the two sources spell differently.
-_SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey"}
 _OPTIONAL, _ANY = ("paint", "fuel"), ""
+# Words for one thing that the two sources spell differently.
+_SYNONYMS = {"gasoline": "gas", "petrol": "gas", "gray": "grey", "other": _ANY, "custom": _ANY}
+# A reading in whole thousands may have been rounded down.
+_ROUNDING_MILES = 1000
 # The bands in which coincidences are counted: half of them below an ad's own band, half above.
 _DECOY_BANDS = 4
 
@@ -44,35 +47,50 @@ def _advertised_cars(messages: DataFrame, raw_listings: DataFrame) -> DataFrame:
 
 
 def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
-    """Each vehicle's kind, last ``reading`` and last ``listing``. Paint and fuel are only in the raw rows."""
+    """Each ``listing`` with its kind and ``reading``, and the day on which it is ``superseded`` by the vehicle's next.
+
+    Paint and fuel are only in the raw rows.
+    """
     details = ["vin", "firstSeen", "lastSeen", "mileage", "askPrice", "dealerId"]
     kind = ["brandName", "modelName", clean_column("vf_ModelYear"), "color", "vf_FuelType"]
     sightings = raw_listings.select(*map(clean_column, details), *kind).toDF(*details, *_KIND)
-    latest_first = [F.desc_nulls_last(name) for name in sightings.columns[1:]]
-    latest = top_rows(sightings, ["vin"], latest_first).dropna(subset=["vin", "firstSeen"])
+    latest_first = [F.desc_nulls_last(name) for name in sightings.columns[2:]]
+    listings = top_rows(sightings.dropna(subset=LISTING_KEY), LISTING_KEY, latest_first)
+    listings = listings.withColumn(
+        "superseded", F.lead("firstSeen").over(Window.partitionBy("vin").orderBy("firstSeen"))
+    )
     listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
-    cars = _described(latest, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing)
+    cars = _described(listings, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing, "superseded")
     return materialize(cars, "described-cars")
 
 
 def _by_period(ads: DataFrame, cars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give both sides rows by ``period``, so that an ad shares exactly one with each car listed by its posting date.
+    """Give both sides rows by ``period``, so that an ad shares exactly one with each listing that stands on its day.
 
-    The periods are the aligned stretches of 1, 2, 4, ... days. A car lies in one of every length, and the days up to
-    an ad are made of at most one of every length. An ad that has no date, or comes after all cars, needs only one.
+    The periods are the aligned stretches of 1, 2, 4, ... days from the first ad on. An ad lies in one of every length,
+    and the days of a listing are made of at most two of every length. An ad without a date comes after everything.
     """
-    listed = F.unix_date("listing.firstSeen")
-    first, last = (day or 0 for day in cars.agg(F.min(listed), F.max(listed)).first())
-    lengths = [2**power for power in range((last - first).bit_length() + 1)]
-    length = F.explode(F.lit(lengths))
     posted = F.unix_date("posting_date")
-    whole_periods = F.floor(F.when(posted < last, posted - first + 1).otherwise(lengths[-1]) / F.col("length"))
-    # A period is named by twice its middle.
-    ads = ads.withColumn("length", length).where(whole_periods % 2 == 1)
-    ads = ads.withColumn("period", (2 * whole_periods - 1) * F.col("length")).drop("length")
-    own_period = (2 * F.floor((listed - first) / F.col("length")) + 1) * F.col("length")
-    cars = cars.withColumn("length", length).withColumn("period", own_period).drop("length")
-    return ads, KeySet(ads, ["period"]).within(cars)
+    first, last = (day or 0 for day in ads.agg(F.min(posted), F.max(posted)).first())
+    after_all = last - first + 1
+    lengths = [2**power for power in range(after_all.bit_length() + 1)]
+    length = F.col("length")
+
+    def place(day: str) -> Column:
+        return F.greatest(F.lit(0), F.least(F.unix_date(day) - first, F.lit(after_all)))
+
+    def in_periods(rows: DataFrame, *numbers: Column) -> DataFrame:
+        rows = rows.withColumn("length", F.explode(F.lit(lengths))).withColumn("number", F.explode(F.array(*numbers)))
+        named_by_middle = rows.withColumn("period", (2 * F.col("number") + 1) * length)
+        return named_by_middle.dropna(subset=["period"]).drop("length", "number")
+
+    end = F.when(F.col("superseded").isNull(), lengths[-1]).otherwise(place("superseded"))
+    lowest, highest = F.ceil(place("listing.firstSeen") / length), F.floor(end / length) - 1
+    # Only the outermost periods of a length can lack the partner with which they would make one of twice the length.
+    unpaired = [
+        F.when((lowest <= highest) & (number % 2 == side), number) for side, number in enumerate([highest, lowest])
+    ]
+    return in_periods(ads, F.floor(place("posting_date") / length)), in_periods(cars, *unpaired)
 
 
 def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
@@ -85,10 +103,13 @@ def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
     group = [*_KIND, "period"]
     for name in _OPTIONAL:
         cars = cars.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(_ANY)))))
-    cars = KeySet(probes, group).within(cars)
+    cars = materialize(KeySet(probes, group).within(cars).drop("superseded"), "cars-by-period")
+    probes = KeySet(cars, group).within(probes)
 
     shifts = [-band * (1 + _DECOY_BANDS / 2), -band, 0, band * _DECOY_BANDS / 2]
-    edges = F.array([F.col("odometer") + by for by in shifts])
+    odometer = F.col("odometer")
+    at_most = odometer + F.when(odometer % _ROUNDING_MILES == 0, _ROUNDING_MILES / 2).otherwise(0)
+    edges = F.array([at_most + by for by in shifts])
     bounds = probes.select("id", *group, F.posexplode(edges).alias("bound", "reading"))
     readings = cars.unionByName(bounds.select(*group, "reading"), allowMissingColumns=True)
     readings = readings.groupBy("reading", *group).agg(
@@ -110,7 +131,7 @@ def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
     fits = lookup(counted, closest, [*group, "up_to"], "left").groupBy("id").agg(
         *(F.sum(name).alias(name) for name in ("candidates", "decoys")), F.max("closest")["listing"].alias("listing")
     )
-    return ads.join(fits, "id")
+    return ads.join(fits, "id", "left").fillna(0, ["candidates", "decoys"])
 
 
 def _share_with_dealer_past(fits: DataFrame) -> float:
@@ -137,7 +158,7 @@ def _confidence(prior: float) -> Column:
 
 
 def link_ads_to_listings(messages: DataFrame, raw_listings: DataFrame, max_miles_since: float = 3000) -> DataFrame:
-    """One row per US ad that fits a dealer's vehicle, with that vehicle's last listing and what changed since.
+    """One row per US ad that fits a dealer's vehicle, with the vehicle's listing of that time and what changed.
 
     ``candidates`` counts all vehicles of the ad's kind that were listed by its day and read up to ``max_miles_since``
     less. ``confidence`` is a cautious estimate of the chance that the closest is the ad's own, near 0 throughout if the

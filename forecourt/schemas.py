@@ -52,3 +52,4 @@ EU_TOPIC = "eu_cars"
 
 MESSAGE_SCHEMA = "msg_offset bigint, key binary, value binary, timestamp timestamp"
 EXPORT_LINE_SCHEMA = "line_id bigint, file_name string, line string"
+REVIEW_SCHEMA = "review_id bigint, id bigint, verdict string"

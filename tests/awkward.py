@@ -8,7 +8,14 @@ import json
 import random
 from datetime import date, timedelta
 
-from forecourt.schemas import EU_AD_FIELDS, EXPORT_LINE_SCHEMA, MESSAGE_SCHEMA, RAW_LISTING_SCHEMA, US_AD_FIELDS
+from forecourt.schemas import (
+    EU_AD_FIELDS,
+    EXPORT_LINE_SCHEMA,
+    MESSAGE_SCHEMA,
+    RAW_LISTING_SCHEMA,
+    REVIEW_SCHEMA,
+    US_AD_FIELDS,
+)
 from tests.builders import START, csv_line, valid_vin, write_parquet
 
 RAW_SCHEMA = f"{RAW_LISTING_SCHEMA}, color string, vf_FuelType string"
@@ -126,6 +133,7 @@ def write_awkward_folder(folder, size=1, seed=0):
     births = [
         (" 2018", "10.0"), ("2019", "82,000"), ("2020", "7"), ("2020", "8"), ("2020", "8"), (None, "1"), ("x", None)
     ]
+    verdicts = ["genuine", "fraud", "unsure", None]
     tables = {
         "dealer_listings": (RAW_SCHEMA, [_raw_listing(rng) for _ in range(1500 * size)]),
         "listing_updates": (RAW_SCHEMA, [_raw_listing(rng) for _ in range(300 * size)]),
@@ -134,6 +142,10 @@ def write_awkward_folder(folder, size=1, seed=0):
         "eu_ad_messages": (MESSAGE_SCHEMA, _messages(rng, _eu_ad, 200 * size)),
         "us_ad_lines": (EXPORT_LINE_SCHEMA, _lines(rng, _us_ad, US_AD_FIELDS, 300 * size)),
         "eu_ad_lines": (EXPORT_LINE_SCHEMA, _lines(rng, _eu_ad, EU_AD_FIELDS, 100 * size)),
+        "us_trade_messages": (MESSAGE_SCHEMA, _messages(rng, _us_ad, 200 * size)),
+        "us_ad_reviews": (
+            REVIEW_SCHEMA, [(n, rng.choice([None, n % 90]), rng.choice(verdicts)) for n in range(300 * size)]
+        ),
     }
     tables["listing_updates"][1].extend(tables["dealer_listings"][1][:100])
     for name, (schema, rows) in tables.items():

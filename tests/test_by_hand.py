@@ -56,7 +56,8 @@ def test_listing_conversion_audit(query):
 def test_conflicting_vehicles(query):
     same = [seen("same", 1, 2), seen("same", 3, 4, brandName=" ACME"), seen("same", 5, 6, modelName=None)]
     mixed = [
-        seen("mixed", 1, 2), seen("mixed", 3, 4), seen("mixed", 5, 6, vf_ModelYear=2017), seen("mixed", 7, 8, modelName="X")
+        seen("mixed", 1, 2), seen("mixed", 3, 4), seen("mixed", 5, 6, vf_ModelYear=2017),
+        seen("mixed", 7, 8, modelName="X"),
     ]
     corrected = [seen("corrected", 1, 2, modelName="X"), seen("corrected", 1, 3), seen("corrected", 5, 6)]
     assert_same_rows(query([*same, *mixed, *corrected]), [("mixed", 4, 3, 0.5)])
@@ -107,7 +108,8 @@ def test_relisting_changes(query):
 
 def test_vehicle_market_spells(query):
     rows = [
-        seen("a", 1, 10), seen("a", 2, 3, dealerId="2"), seen("a", 11, 12, dealerId=None), seen("a", 14, 14, dealerId=None)
+        seen("a", 1, 10), seen("a", 2, 3, dealerId="2"), seen("a", 11, 12, dealerId=None),
+        seen("a", 14, 14, dealerId=None),
     ]
     assert_same_rows(query([*rows, seen("a", 13, 12)]), [("a", day(1), day(12), 3, 2), ("a", day(14), day(14), 1, 0)])
 
@@ -190,7 +192,8 @@ def test_dealer_transfers(query):
 
 def test_reconcile_export_with_topic(query):
     us = [
-        dict(id=1, price=5), dict(id=1, price="7.0"), dict(id=2, price=9), dict(id=2, price=1, seconds=-1), dict(id=3), dict(id=4)
+        dict(id=1, price=5), dict(id=1, price="7.0"), dict(id=2, price=9), dict(id=2, price=1, seconds=-1),
+        dict(id=3), dict(id=4),
     ]
     lines = [
         us_line(id=1, price=6), us_line(id=1, price=7), us_line(id=2), us_line(id=3), us_line(id=5, price=2), "6,cut"
@@ -229,10 +232,14 @@ def test_dealer_vs_classified_prices(query):
 
 def test_us_eu_market_comparison(query):
     us = [
-        dict(manufacturer="Acme", year=2016, odometer=miles, price=price) for miles, price in [(10, 5), (0, 500000), (30, "")]
+        dict(
+            manufacturer="Acme", year=2016, odometer=miles, price=price
+        ) for miles, price in [(10, 5), (0, 500000), (30, "")]
     ]
     eu = [
-        dict(maker="acme ", manufacture_year="2016.0", mileage=1609344, price_eur=7), dict(maker="zëta", manufacture_year=2016)
+        dict(
+            maker="acme ", manufacture_year="2016.0", mileage=1609344, price_eur=7
+        ), dict(maker="zëta", manufacture_year=2016)
     ]
     result = query(us=[*us, dict(manufacturer=" ", year=2016)], eu=[*eu, dict(maker="acme")])
     assert_same_rows(result, [("acme", 2016, 3, 1, 20.0, 1e6, 5.0, 7.0), ("zëta", 2016, 0, 1, None, None, None, None)])

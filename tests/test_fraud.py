@@ -4,8 +4,10 @@ import math
 
 import pytest
 
-from forecourt.reports.fraud import SIGN_WEIGHTS, suspicious_ad_scores
-from tests.builders import listing, listings, message, messages, valid_vin
+from forecourt.plans.ads import reviewed_ad_scores
+from forecourt.reports.fraud import SIGN_WEIGHTS, learn_sign_weights, suspicious_ad_scores, with_verdict
+from forecourt.schemas import REVIEW_SCHEMA
+from tests.builders import frame, listing, listings, message, messages, valid_vin
 
 CASES = [
     ({}, ""),
@@ -51,3 +53,25 @@ def test_each_sign_is_named_and_more_signs_rank_higher(spark):
         assert ad.score == pytest.approx(
             1 - math.prod(1 - SIGN_WEIGHTS[sign] for sign in ad.reasons.split(",") if sign)
         )
+
+
+def test_the_last_decided_review_counts(spark):
+    reviews = [(1, 0, "genuine"), (2, 0, "fraud"), (3, 0, "unsure"), (4, 1, None), (5, None, "fraud")]
+    assert dict(with_verdict(spark.range(2), frame(spark, REVIEW_SCHEMA, reviews)).collect()) == {0: "fraud", 1: None}
+
+
+def test_learning_finds_the_weights_behind_the_verdicts_and_keeps_those_of_unseen_signs(spark):
+    frauds_in_1000 = {"": 0, "no_vin": 0, "false_vin": 500, "false_vin,token_price": 900, "no_vin,token_price": 800}
+    rows = [
+        (signs, "fraud" if n < frauds else "genuine") for signs, frauds in frauds_in_1000.items() for n in range(1000)
+    ]
+    learned = learn_sign_weights(frame(spark, "reasons string, verdict string", [*rows, *[("false_vin", None)] * 500]))
+    assert learned == pytest.approx(SIGN_WEIGHTS | {"no_vin": 0, "false_vin": 0.5, "token_price": 0.8}, abs=0.01)
+
+
+def test_held_out_frauds_rank_above_genuine_ads(spark, data_root):
+    ads = reviewed_ad_scores(spark, f"{data_root}/sf0.1").where("held_out AND verdict IS NOT NULL")
+    ads = ads.toArrow().to_pandas()
+    is_fraud = ads.verdict == "fraud"
+    area_under_curve = (ads.score.rank()[is_fraud].mean() - (is_fraud.sum() + 1) / 2) / (~is_fraud).sum()
+    assert area_under_curve > 0.78

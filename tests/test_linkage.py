@@ -4,6 +4,9 @@ from statistics import fmean
 
 import pytest
 
+from forecourt.operators.messages import latest_us_ads
+from forecourt.plans.ads import link_trade_ads
+from forecourt.plans.dataset import Dataset
 from forecourt.reports.linkage import link_ads_to_listings
 from tests.awkward import RAW_SCHEMA
 from tests.builders import frame, listing, message, messages
@@ -33,7 +36,8 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     ads = [(n, rng.choice(["red", "blue", "green", ""]), rng.randrange(1, 220) * 500, some_day()) for n in range(400)]
     expected = []
     for number, paint, odometer, posted in ads:
-        fitting = [car for car in cars if paint in ("", car[3]) and 0 <= odometer - car[0] <= 3000 and car[1] <= posted]
+        at_most = odometer if odometer % 1000 else odometer + 500
+        fitting = [car for car in cars if paint in ("", car[3]) and 0 <= at_most - car[0] <= 3000 and car[1] <= posted]
         if fitting:
             expected.append((number, max(fitting)[2], float(odometer - max(fitting)[0]), len(fitting)))
 
@@ -91,3 +95,20 @@ def test_a_closer_car_that_was_listed_after_the_ad_neither_wins_nor_counts(spark
     ]
     links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, cars))
     assert_same_rows(links.select("id", "vin", "candidates"), [(1, "eligible", 1), (2, "later", 2), (3, "eligible", 1)])
+
+
+def test_an_ad_is_compared_with_the_listing_that_stood_on_its_day(spark):
+    starts = [date(2020, 1, day) for day in (3, 4, 11, 29)]
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(25)]
+    ads = [ad(n, odometer=30001, posting_date=day) for n, day in enumerate([*days, ""])]
+    links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, [raw(firstSeen=day) for day in starts]))
+    expected = [(day, max(start for start in starts if start <= day), 1) for day in days[2:]]
+    assert_same_rows(links.select("posting_date", "firstSeen", "candidates"), [*expected, (None, starts[-1], 1)])
+
+
+def test_links_of_dealers_ads_agree_with_the_stock_numbers_that_they_never_saw(spark, sample_folder):
+    data, stock_key = Dataset(spark, sample_folder), ["dealerId", "stockNum"]
+    stated = latest_us_ads(data.trade_messages(), stock_key).where("stockNum <> ''")
+    true = set(stated.join(spark.read.parquet(data.path("dealer_listings")), stock_key).select("id", "vin").collect())
+    found = set(link_trade_ads(spark, sample_folder).where("is_link").join(stated, "id").select("id", "vin").collect())
+    assert len(found & true) > 0.9 * len(found) and len(found & true) > 0.6 * len({number for number, _ in true})
