@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.convert import to_int
 from forecourt.functions.text import fold
-from forecourt.models.hashed import HASH_BUCKETS, with_prior
+from forecourt.models.hashed import with_prior
 
 # The conditions that a seller can choose from, best first.
 CONDITIONS = ("new", "like new", "excellent", "good", "fair", "salvage")
 FEATURE_FIELDS = ("description", "year", "odometer", "title_status")
+# Descriptions have far more distinct words than cars have names, and words that share a bucket are confused.
+WORD_BUCKETS = 2**18
 
 _PSEUDO_WORDS = 1000
 
@@ -30,7 +32,7 @@ def describe_ads(ads: DataFrame) -> DataFrame:
     return ads.select("id", F.when(condition.isin(*CONDITIONS), condition).alias("stated"), terms.alias("terms"))
 
 
-def fit_condition_model(described: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
+def fit_condition_model(described: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel:
     """Learn the stated condition by naive Bayes, in a single pass, with the terms hashed into ``buckets``."""
     label = F.array_position(F.lit(list(CONDITIONS)), F.col("stated")) - 1.0
     examples = described.dropna(subset=["stated"]).select("terms", label.alias("label"))

@@ -1,9 +1,12 @@
 """A forecast of each brand's monthly number of dealer ads."""
 
+import sys
+from collections import Counter
 from datetime import date
 from math import exp, log
-from statistics import fmean, median
+from statistics import fmean
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +15,34 @@ from forecourt.reports.volumes import REPORT_END
 from forecourt.workspace import materialize
 
 _YEAR = 12
-_WEIGHT_PER_YEAR = 0.5
 # Too little to matter beside any real year, but enough to outweigh a stray date from 1970.
-_WEIGHT_OF_LAST_QUARTER = _WEIGHT_PER_YEAR**36
+_WEIGHT_OF_LAST_QUARTER = 1e-9
+
+
+def _recency(years_ago: float) -> float:
+    return max(0.5**years_ago, sys.float_info.min)
 
 
 def _market_forecast(totals: dict[int, int], horizon: int) -> list[float]:
     """The ads of all brands in the months 1 to ``horizon``, from the ``totals`` of the months up to 0.
 
-    A month repeats the same month of earlier years, grown by the median yearly growth, which a few unusual months do
-    not move. Each year counts half as much as the next. Without an earlier year it repeats the last quarter's mean.
+    A month repeats the same month of all earlier years, grown by the median yearly growth, which a few unusual months
+    do not move. Evidence weighs by its number of ads, so the stray dates from before the crawl hardly count, and half
+    as much for every year of its age. Without an earlier year, a month repeats the mean of the last quarter.
     """
-    ratios = [totals[month] / totals[month - _YEAR] for month in totals if month - _YEAR in totals]
-    growth = median(ratios) if ratios else 1.0
+    yearly = Counter()
+    for past, ads in totals.items():
+        yearly[-past // _YEAR] += ads
+    compared = [(past, totals[past], totals[past - _YEAR]) for past in totals if past - _YEAR in totals] or [(0, 1, 1)]
+    ratios = [ads / before for _, ads, before in compared]
+    trust = [min(ads, before) * _recency(-past / _YEAR) for past, ads, before in compared]
+    growth = np.quantile(ratios, 0.5, weights=trust, method="inverted_cdf")
     last_quarter = fmean([ads for past, ads in totals.items() if past > -3] or [1])
 
     def expected(month: int) -> float:
-        ages = {past: (month - past) // _YEAR for past in totals if (month - past) % _YEAR == 0}
-        seasons = [log(totals[past]) + age * log(growth) for past, age in ages.items()]
-        weights = [_WEIGHT_PER_YEAR**age for age in ages.values()]
+        same_months = [past for past in totals if (month - past) % _YEAR == 0]
+        seasons = [log(totals[past]) + (month - past) / _YEAR * log(growth) for past in same_months]
+        weights = [yearly[-past // _YEAR] * _recency(-past // _YEAR) for past in same_months]
         return exp(fmean([*seasons, log(last_quarter)], [*weights, _WEIGHT_OF_LAST_QUARTER]))
 
     return [expected(month) for month in range(1, horizon + 1)]

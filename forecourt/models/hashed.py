@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.workspace import materialize
 
 # The default size of a model. Names that share a bucket share an effect, so give it well more buckets than names.
-HASH_BUCKETS = 2**18
+HASH_BUCKETS = 2**16
 
 Features = Mapping[str, Column]
 

@@ -154,8 +154,9 @@ def test_the_forecast_repeats_the_season_with_the_yearly_growth(spark):
 
 
 def test_the_forecast_uses_every_earlier_year_and_older_ones_less(spark):
-    steady = {date(year, month, 1): 1 for year in (2018, 2019, 2020) for month in (5, 6)}
-    volume = steady | {date(2017, 7, 1): 128, date(2018, 7, 1): 1, date(2019, 7, 1): 1, date(1970, 7, 1): 50}
+    """Each year has 256 ads, so the three Julys weigh 1, 2 and 4, and the seventh root of 128 is 2."""
+    julys = {date(1970, 7, 1): 50, date(2017, 7, 1): 128, date(2018, 7, 1): 1, date(2019, 7, 1): 1}
+    volume = julys | {date(2018, 6, 1): 128, date(2019, 6, 1): 255, date(2020, 6, 1): 255}
     rows = [listing(firstSeen=day) for day, count in volume.items() for _ in range(count)]
     assert_same_rows(monthly_ad_forecast(listings(spark, rows), horizon=1), [("Acme", date(2020, 7, 1), 0, 2.0)])
 

@@ -19,7 +19,8 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 def final_plan(df):
     df.collect()
-    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @pytest.fixture(autouse=True)
