@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.sampling import hash_sample
+
 FOLDS = 5
 
 
@@ -17,11 +19,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     The choice goes by a hash of the id, so reruns agree. Null labels are ignored, and of several labels for one
     document the greatest counts. Only the chosen ids are broadcast, so no text is shuffled to find them.
     """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & ~is_held_out(F.col("doc_id")))
-        .groupBy("doc_id")
-        .agg(F.max(F.col(label).cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    usable = labels.where(F.col(label).isNotNull() & ~is_held_out(F.col("doc_id")))
+    per_document = usable.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    chosen = hash_sample(per_document, "doc_id", max_rows, usable.count())
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

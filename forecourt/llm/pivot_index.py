@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.sampling import hash_sample
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_rows
 from forecourt.workspace import materialize
@@ -113,6 +114,7 @@ def _segments(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
     order = ["pivot", "distance", "vec_id"]
     keyed = vectors.withColumn("key", key_of("vector")).select("key.*", "vec_id", "vector")
     lined_up = keyed.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    # Spark reads thousands of rows at once if a row group has them, and these rows are large.
     return materialize(lined_up.mapInArrow(cut, _SEGMENTS), "segments", **{"parquet.block.row.count.limit": "8"})
 
 
@@ -126,10 +128,8 @@ def build_index(
     """
     usable = _usable(vectors)
     n_vectors, dimensions = usable.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    sampled_ids = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(sample_size)
-    sample = usable.join(F.broadcast(sampled_ids), "vec_id", "left_semi").orderBy(F.xxhash64("vec_id"))
-    sample = _matrix(sample.limit(sample_size).toArrow()["vector"].combine_chunks(), dimensions)
-    pivots = _choose_pivots(sample, min(max_pivots, n_vectors // segment_size + 1))
+    sample = hash_sample(usable, "vec_id", sample_size, n_vectors).toArrow()["vector"].combine_chunks()
+    pivots = _choose_pivots(_matrix(sample, dimensions), min(max_pivots, n_vectors // segment_size + 1))
     return PivotIndex(pivots, _segments(usable, pivots, segment_size))
 
 

@@ -82,9 +82,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = 2
 
     Without labels, the model gives every document a quality of one half.
     """
-    sample = training_sample(documents, labels, "quality", max_rows).select(
-        "label", text_counts("text").alias("counts")
-    )
+    sample = training_sample(documents, labels, "quality", max_rows).withColumn("counts", text_counts("text"))
     table = sample.select("label", "counts.*").distinct().orderBy("label", *COUNTS).limit(max_rows).toArrow()
     rows = np.column_stack([column.to_numpy() for column in table.columns])
     return fit_boosted_trees(_features(rows[:, 1:]), rows[:, 0], [direction for _, _, direction in FEATURES])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.llm.sampling import hash_sample
 from forecourt.workspace import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -42,7 +43,7 @@ def _keyed_urls(pages: DataFrame) -> DataFrame:
 
 def _range_bounds(keys: DataFrame, n_ranges: int) -> list[str]:
     """Keys that cut the sorted keys into about equal ranges, from a sample of bounded size."""
-    sample = sorted(row.key for row in keys.orderBy(F.xxhash64("key")).take(n_ranges * _SAMPLES_PER_RANGE))
+    sample = sorted(row.key for row in hash_sample(keys, "key", n_ranges * _SAMPLES_PER_RANGE, keys.count()).collect())
     return [sample[cut * len(sample) // n_ranges] for cut in range(1, n_ranges)] if sample else []
 
 
