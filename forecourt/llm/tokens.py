@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 from forecourt.llm.texts import utf8
 from forecourt.workspace import materialize
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
+# Words with capitals or closing marks are cheap to derive from the bare word, so only the first and commonest are kept.
+_CACHED_VARIANTS = 100_000
 _LONGEST_CACHED_WORD = 40
 _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 _PROBE = b" Two  words,\nthen\tit's 12. Really?! (Caf\xc3\xa9s) \"50%\" a; b: c# d$ e% f& g* "
@@ -48,6 +50,7 @@ class _WordCache(dict):
         self._model, self._id_format = self._tokenizer.model, id_format
         self._spelling = self._spell_letters()
         self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))} ]+").fullmatch
+        self._ignores_case = self._at_once(b"AZ") == self._at_once(b"az")
         added = [f"a{token.content}b {token.content}" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + " ".join(added).encode()
         self._words_stand_alone = self._word_by_word(probe) == self._at_once(probe)
@@ -70,13 +73,16 @@ class _WordCache(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if self._is_plain(letters := word.decode(errors="replace")):
-            ids = self._packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
-        elif (stem := word.rstrip(_CLOSING_MARKS)) != word and self._is_plain(stem.decode(errors="replace")):
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
+        stem = word.rstrip(_CLOSING_MARKS)
+        bare = stem.lower() if self._ignores_case else stem
+        letters, room = bare.decode(errors="replace"), _CACHED_WORDS
+        if not self._is_plain(letters):
             ids = self._at_once(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+        elif bare != word:
+            ids, room = self[bare] + self[word[len(stem) :]], _CACHED_VARIANTS
+        else:
+            ids = self._packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+        if len(self) < room and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 
