@@ -11,6 +11,7 @@ from itertools import batched, groupby
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +27,7 @@ _LONGEST_CACHED_WORD = 40
 _CLOSING_MARKS = b'.,;:!?)"#$%&*'
 _PROBE = b" Two  words,\nthen\tit's 12. Really?! (Caf\xc3\xa9s) \"50%\" a; b: c# d$ e% f& g* "
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_BYTES_PER_LOOKUP = 4 * 2**20
 _ROWS_PER_BATCH = 512
 _SEQUENCES_PER_STRETCH = 4
 
@@ -53,7 +55,7 @@ class _WordCache(dict):
         self._ignores_case = self._at_once(b"AZ") == self._at_once(b"az")
         added = [f"a{token.content}b {token.content}" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + " ".join(added).encode()
-        self._words_stand_alone = self._word_by_word(probe) == self._at_once(probe)
+        self._words_stand_alone = self._word_by_word(pa.array([probe])) == [self._at_once(probe)]
 
     def _spell_letters(self) -> dict[int, str]:
         """How the Latin letters reach the model. Words of only these can skip the slow steps before it."""
@@ -69,8 +71,11 @@ class _WordCache(dict):
         encoded = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return self._packed(encoded[0].ids)
 
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        distinct = words.values.dictionary_encode()
+        ids = pa.array([self[word] for word in distinct.dictionary.view(pa.binary()).to_numpy(False)], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"").to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_CLOSING_MARKS)
@@ -86,9 +91,9 @@ class _WordCache(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text. A tokenizer that also encodes white space gets the text in one piece."""
-        return self._word_by_word(text) if self._words_stand_alone else self._at_once(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. A tokenizer that also encodes white space gets each text in one piece."""
+        return self._word_by_word(texts) if self._words_stand_alone else list(map(self._at_once, texts.to_pylist()))
 
 
 class Encoder:
@@ -100,13 +105,15 @@ class Encoder:
         self._end = struct.pack(f"<{self._id_format}", end_id)
         self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, then the end id."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """For each UTF-8 text its ids, then the end id."""
         # A worker keeps a broadcast value from task to task, and with it the cache.
         shared = self._shared.value
         if "words" not in shared:
             shared["words"] = _WordCache(shared["definition"], self._id_format)
-        return shared["words"].encode(text) + self._end
+        step = len(texts) * _BYTES_PER_LOOKUP // (texts.nbytes + 1) + 1
+        for start in range(0, len(texts), step):
+            yield from (ids + self._end for ids in shared["words"].encode(texts[start : start + step]))
 
 
 def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -125,8 +132,7 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, max_length: int) ->
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 total = len(ids) // width
                 for start in range(0, total, max_length):
                     end = min(start + max_length, total)
@@ -156,11 +162,13 @@ def concatenate_documents(documents: DataFrame, encoder: Encoder, sequence_lengt
     """
     width, stretch_length = encoder.id_bytes, _SEQUENCES_PER_STRETCH * sequence_length
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*batch.select(_STREAM).to_pydict().values(), encoder.encode(batch["text"]))
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*batch.select(_STREAM).to_pydict().values(), batch["text"]))
-        for stream, own in groupby(rows, lambda row: row[:-1]):
-            encoded = (encoder.encode(row[-1].as_py()) for row in own)
-            for number, ids in enumerate(_recut(encoded, stretch_length * width)):
+        for stream, rows in groupby(encoded(batches), lambda row: row[:-1]):
+            for number, ids in enumerate(_recut((row[-1] for row in rows), stretch_length * width)):
                 yield *stream, number * stretch_length, number * stretch_length + len(ids) // width, ids
 
     texts = documents.select(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id(), utf8("text"))
