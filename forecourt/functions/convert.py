@@ -13,37 +13,43 @@ from forecourt.functions.text import strip
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_SHORT_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|\z)"
+_USUAL_BOOLEANS = ("True", "False", "true", "false")
+
+
+def _fitting(text: Column, pattern: str) -> Column:
+    """The text if it fits the pattern, else the stripped text if that does. Only the few misfits pay for stripping."""
+    stripped = strip(text)
+    return F.when(text.rlike(pattern), text).when(stripped.rlike(pattern), stripped)
 
 
 def to_double(text: Column) -> Column:
     """A finite decimal with optional sign, fraction and exponent."""
-    text = strip(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    stripped = strip(text)
+    number = stripped.try_cast("double")
+    is_finite = stripped.rlike(_DECIMAL) & (F.abs(number) < math.inf)
+    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).when(is_finite, number)
 
 
 def to_int(text: Column) -> Column:
     """A decimal cut toward zero, so that ``5.0`` is 5; null outside 32 bits."""
-    text = strip(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double").try_cast("int"))
+    return _fitting(text, _DECIMAL).try_cast("double").try_cast("int")
 
 
 def to_bigint(text: Column) -> Column:
     """Digits with an optional sign that fit 64 bits. No fraction is allowed, as these are identifiers."""
-    text = strip(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return _fitting(text, _WHOLE_NUMBER).try_cast("bigint")
 
 
 def to_date(text: Column) -> Column:
     """A calendar day written ``yyyy-MM-dd``. A time or zone after it is ignored, so the day stays the local one."""
-    text = strip(text)
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    return _fitting(text, _DAY).try_cast("date")
 
 
 def to_boolean(text: Column) -> Column:
     """``true``, ``t``, ``yes``, ``y``, ``1`` or their opposites, in any case."""
-    return strip(text).try_cast("boolean")
+    return F.when(text.isin(*_USUAL_BOOLEANS), text).otherwise(strip(text)).try_cast("boolean")
 
 
 _CONVERTERS = {"double": to_double, "int": to_int, "bigint": to_bigint, "date": to_date, "boolean": to_boolean}
