@@ -27,6 +27,7 @@ _HASH_SEED = 42
 _MOST_PARTS = 16
 _COMPARED_AT_ONCE = 1 << 16
 _LINKS_PER_GROUP = 1_000_000
+_TILE_SIZE = 4096
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -134,17 +135,22 @@ def _spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFra
     return links.withColumn("group", group).groupBy("group").applyInArrow(shorten, links.schema)
 
 
-def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 4096) -> DataFrame:
+def _with_roots(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Add to each row the ``root``: the smallest fingerprint that links connect its own ``fingerprint`` with."""
+    prints = materialize(prints, "fingerprints")
+    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    roots = component_roots(_spanning_links(distinct, radius, tile_size)).withColumnRenamed("node", "fingerprint")
+    return lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = _TILE_SIZE) -> DataFrame:
     """Add to each ``doc_id`` and ``fingerprint`` the smallest id in its group, as ``component_id``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a group is whatever links connect. Equal
     fingerprints are compared as one, so copies cost nothing however many there are. ``tile_size`` changes the speed
     and not the result.
     """
-    prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
-    distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    roots = component_roots(_spanning_links(distinct, radius, tile_size)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_roots(prints.select("doc_id", "fingerprint"), radius, tile_size)
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(rooted, smallest, ["root"]).select("doc_id", "fingerprint", "component_id")
 
@@ -161,10 +167,23 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 2
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep of every group of ``simhash_groups`` the document with the smallest id, with all its columns.
 
-    Rows with the same id are one document, and one of them stays. Rows without an id cannot be told apart; all stay.
+    A document is an id with a text. Different texts under one id are judged apart, and within a group a hash of the
+    text breaks the tie. Of several rows for one document, the same one stays in every run. Rows without an id all stay.
+
+    Texts are only shuffled if the table of keepers measures too large to broadcast, or if their own row is repeated.
     """
-    groups = simhash_groups(documents, shingle_words, radius)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
-    kept = documents.select("doc_id", F.struct("*").alias("document")).join(keepers, "doc_id", "left_semi")
-    once = top_rows(kept, ["doc_id"], ["document.text"]).select("document.*")
-    return once.unionByName(documents.where(F.col("doc_id").isNull()))
+    identity, digest = ["doc_id", "digest"], F.xxhash64("text").alias("digest")
+    prints = documents.select("doc_id", digest, fingerprint("text", shingle_words).alias("fingerprint"))
+    has_id = F.col("doc_id").isNotNull()
+    members = _with_roots(prints, radius, _TILE_SIZE).groupBy("root", *identity)
+    members = members.agg((has_id & (F.count("*") > 1)).alias("repeated"))
+    # Each text without an id is ranked on its own, and so neither wins against others nor loses.
+    ranked_apart = members.withColumn("apart", F.when(~has_id, F.col("digest")))
+    keepers = materialize(top_rows(ranked_apart, ["root", "apart"], identity).select(*identity, "repeated"), "keepers")
+
+    rows = documents.select("doc_id", digest, F.struct("*").alias("document"))
+    kept = lookup(rows, keepers.where("NOT repeated"), identity)
+    if not (repeated := keepers.where("repeated")).isEmpty():
+        repeats = lookup(rows, materialize(repeated, "repeated-keepers"), identity)
+        kept = kept.unionByName(top_rows(repeats, identity, [F.xxhash64(F.to_json("document"))]))
+    return kept.select("document.*")

@@ -74,3 +74,18 @@ def test_the_sample_has_the_groups_that_comparing_all_pairs_finds(spark, sample_
     prints = {row["doc_id"]: fingerprint_by_hand(row["text"]) for row in table_rows(sample_folder, "documents")}
     expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in components_by_hand(prints, 2).items()]
     assert_same_rows(queries.near_duplicate_groups(spark, sample_folder), expected)
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    first, second, third, fourth = sorted(prose(seed, 80) for seed in range(4))
+    kept = [(1, first), (2, second), (3, third), (3, fourth)]
+    table = frame(spark, "doc_id bigint, text string", [*kept, (2, first), (3, third), (4, fourth)])
+    assert_same_rows(drop_near_duplicates(table), kept)
+
+
+def test_the_same_one_of_very_many_repeats_stays_in_any_partitioning(spark):
+    rows = [(7, "one text", f"crawl {n}") for n in range(3000)] + [(8, "another text", "crawl")]
+    table = frame(spark, "doc_id bigint, text string, digest string", rows)
+    kept = drop_near_duplicates(table).collect()
+    assert sorted(row.doc_id for row in kept) == [7, 8]
+    assert_same_rows(drop_near_duplicates(table.repartition(5)), kept)
