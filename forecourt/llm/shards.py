@@ -59,7 +59,7 @@ def _write_shard(folder: str, layout: ShardLayout, shard: int, size: int, pieces
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         for slot, parts in groupby(pieces, itemgetter("slot")):
             sequence = b""
-            for part in parts:
+            for part, _repeats in groupby(filter(itemgetter("ids"), parts)):
                 if part["offset"] * layout.id_bytes != len(sequence) or len(sequence + part["ids"]) > layout.stride:
                     raise ValueError(f"The pieces of sequence {part['sequence_id']} overlap, leave a gap or overflow.")
                 sequence += part["ids"]
@@ -79,7 +79,9 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     ``pieces`` has ``sequence_id`` (gapless from 0), ``offset`` and ``ids``, as ``pack_pieces`` and
     ``concatenate_documents`` give them; other columns are ignored. The index has per sequence its ``sequence_id``,
     ``slot``, ``shard``, ``byte_offset``, ``n_tokens`` before padding and the ``crc32`` of its bytes with padding.
-    No pieces give a manifest without shards.
+
+    A piece without a sequence or offset has no place and is ignored, null ``ids`` are no ids, and a repeated piece
+    counts once. Other pieces that overlap or leave a gap are refused. No pieces give a manifest without shards.
 
     The manifest is written last. A folder that has one is refused, and one without can be written again.
     """
@@ -88,7 +90,8 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     if filesystem.get_file_info(f"{root}/{_MANIFEST}").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds finished shards.")
     filesystem.create_dir(root)
-    size = pieces.agg(F.coalesce(F.max("sequence_id") + 1, F.lit(0))).first()[0]
+    placed = pieces.selectExpr("bigint(sequence_id)", "bigint(offset)", "coalesce(ids, X'') AS ids").dropna()
+    size = placed.agg(F.coalesce(F.max("sequence_id") + 1, F.lit(0))).first()[0]
     permutation = FeistelPermutation(size, key)
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +112,7 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     n_shards = -(-size // layout.sequences_per_shard)
     index_name = f"index-{uuid4().hex}"
     index = (
-        pieces.selectExpr("bigint(sequence_id)", "bigint(offset)", "ids")
-        .mapInArrow(address, "sequence_id long, offset long, ids binary, slot long")
+        placed.mapInArrow(address, "sequence_id long, offset long, ids binary, slot long")
         .repartitionById(max(n_shards, 1), F.expr(f"int(slot div {layout.sequences_per_shard})"))
         .sortWithinPartitions("slot", "offset")
         .mapInArrow(write_range, from_arrow_schema(_INDEX))

@@ -108,3 +108,10 @@ def test_the_sample_makes_the_round_trip(spark, sample_folder):
     index = queries.training_shards(spark, sample_folder).collect()
     texts = [row["text"] for row in table_rows(sample_folder, "documents")]
     assert stream_in(index[0].folder, index) == [token for ids in ids_of(texts, 1) for token in ids]
+
+
+def test_repeated_empty_and_unplaced_pieces_add_nothing(spark, tmp_path):
+    pieces = [(0, 0, b"\1\0"), (0, 1, b"\2\0"), (1, 0, b"\3\0")]
+    odd = [(0, 0, None), (0, 1, b""), (2, 0, None), (None, 0, b"\4\0"), (5, None, b"\4\0"), (None, None, None)]
+    index = write_shards(frame(spark, PIECES, pieces + odd + pieces), str(tmp_path), "key", LAYOUT).collect()
+    assert [row.n_tokens for row in sorted(index)] == [2, 1, 0] and stream_in(str(tmp_path), index) == [1, 2, 3]
