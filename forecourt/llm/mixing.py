@@ -50,7 +50,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 
 
 def _sampling_key(seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
+    stand_in = F.when(F.col("doc_id").isNull(), F.xxhash64("size", "quality"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", stand_in), 12) + 0.5) / 2**52
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
     return -F.ln(uniform) / quality
 
@@ -75,8 +76,9 @@ def mix_sources(
     judged against one row per source.
 
     The null source is a source like any other. A null size counts as 0, and a null or non-positive quality as very
-    low. Rows with the same source and id, null included, draw the same key and are taken together. Other columns are
-    kept, unless they bear the three new names. No documents give no rows, and the same ``seed`` gives the same mix.
+    low. Repeated rows draw the same key and are taken together; rows without an id are told apart by their size and
+    quality. Other columns are kept, unless they bear the three new names. No documents give no rows, and the same
+    ``seed`` gives the same mix.
     """
     size = F.coalesce(F.col("size").cast("long"), F.lit(0))
     keyed = documents.drop("source_size", "target", "copies").select(

@@ -85,3 +85,12 @@ def test_every_sample_source_comes_within_half_a_document_of_its_target(spark, s
         own = [row for row in rows if source_of[row.doc_id] == source]
         assert (own[0].source_size, own[0].target) == (sizes[source], pytest.approx(target))
         assert abs(taken[source] - target) <= max(row.size for row in own) / 2
+
+
+def test_sources_without_ids_still_come_near_their_targets(spark):
+    rows = [(None, source, size, 1.0) for source in "ab" for size in range(1, 201)]
+    table = frame(spark, "doc_id bigint, source string, size bigint, quality double", rows)
+    mixed = mix_sources(table, cycling_weights([2, 1])).collect()
+    for source in "ab":
+        own = [row for row in mixed if row.source == source]
+        assert abs(sum(row.size * row.copies for row in own) - own[0].target) <= 100
