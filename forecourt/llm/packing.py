@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns are kept, unless they
     bear the two new names. Pieces of equal length are ranked by a hash of their id and start, so the result does not
-    depend on partitioning. Each repeat of a piece gets a place of its own, and no pieces give no rows.
+    depend on partitioning. Each repeat of a piece gets a place of its own, and no pieces give no rows. Pieces of any
+    other length, null included, are counted in a ``ValueError`` instead of being left out.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
