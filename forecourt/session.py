@@ -20,11 +20,18 @@ SETTINGS = {
     # CSV files are scanned twice and must be split alike both times, however many executors have come or gone.
     "spark.sql.files.minPartitionNum": "64",
 }
+# These only take effect when a session starts.
+STARTUP_SETTINGS = {
+    # Noting the Python line of every column expression costs several extra calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat their plans, and would compile them again once the default 100 classes are exceeded.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(name: str) -> SparkSession:
     """Start or join a session. Master, sizing and ``spark.checkpoint.dir`` come from the cluster's own settings."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | SETTINGS).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Outcome]]) -> list[Outcome]:
