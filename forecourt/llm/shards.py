@@ -73,7 +73,7 @@ def _write_shard(folder: str, layout: ShardLayout, shard: int, size: int, pieces
     return pa.record_batch([list(column) for column in zip(*index)], schema=_INDEX)
 
 
-def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout) -> DataFrame:
+def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout, max_ranges: int = 65_536) -> DataFrame:
     """Shuffle the sequences by ``key``, write them to shards in a shared ``folder``, and return the stored index.
 
     ``pieces`` has ``sequence_id`` (gapless from 0), ``offset`` and ``ids``, as ``pack_pieces`` and
@@ -83,6 +83,9 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
     A piece without a sequence or offset has no place and is ignored, null ``ids`` are no ids, and a repeated piece
     counts once. Other pieces that overlap or leave a gap are refused. No pieces give a manifest without shards.
 
+    The slots are cut into at most ``max_ranges`` ranges of whole shards, one per task, since a shuffle cannot serve the
+    millions of shards of a large corpus one by one. The files are the same for any number of ranges.
+
     The manifest is written last. A folder that has one is refused, and one without can be written again.
     """
     spark = pieces.sparkSession
@@ -109,11 +112,13 @@ def write_shards(pieces: DataFrame, folder: str, key: str, layout: ShardLayout)
             yield _write_shard(folder, layout, shard, size, own)
 
     # Slots are gapless, so the ranges are known without sampling and are all equally full.
-    n_shards = -(-size // layout.sequences_per_shard)
+    shards_per_range = -(-max(size, 1) // (layout.sequences_per_shard * max_ranges))
+    slots_per_range = shards_per_range * layout.sequences_per_shard
+    n_ranges = -(-max(size, 1) // slots_per_range)
     index_name = f"index-{uuid4().hex}"
     index = (
         placed.mapInArrow(address, "sequence_id long, offset long, ids binary, slot long")
-        .repartitionById(max(n_shards, 1), F.expr(f"int(slot div {layout.sequences_per_shard})"))
+        .repartitionById(n_ranges, F.expr(f"int(slot div {slots_per_range})"))
         .sortWithinPartitions("slot", "offset")
         .mapInArrow(write_range, from_arrow_schema(_INDEX))
     )

@@ -73,6 +73,18 @@ def test_joined_documents_of_several_partitions_lose_no_id(spark, tmp_path):
     assert all(row.n_tokens == 128 for row in sorted(index)[:-1])
 
 
+def test_a_range_of_several_shards_writes_the_same_files(spark, tmp_path):
+    pieces = frame(spark, PIECES, [(number, 0, number.to_bytes(2, "little")) for number in range(450)])
+
+    def written(max_ranges):
+        folder = tmp_path / str(max_ranges)
+        index = write_shards(pieces, str(folder), "key", LAYOUT, max_ranges)
+        return len(index.inputFiles()), sorted(index.collect()), [f.read_bytes() for f in sorted(folder.glob("*.bin"))]
+
+    (few_tasks, *from_few), (many_tasks, *from_many) = written(2), written(100)
+    assert (few_tasks, many_tasks) == (2, 5) and from_few == from_many and len(from_few[1]) == 5
+
+
 def test_the_shards_are_the_same_however_the_files_are_split(spark, tmp_path):
     for name in "abc":
         rows = document_rows([prose(f"{name}{n}", 100) for n in range(ord(name))])
