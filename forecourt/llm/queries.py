@@ -13,7 +13,7 @@ from forecourt.llm.labelled import is_held_out
 from forecourt.llm.main_text import extract_main_text, fit_block_classifier, labelled_blocks
 from forecourt.llm.packing import pack_pieces
 from forecourt.llm.shards import ShardLayout, write_shards
-from forecourt.llm.texts import word_count
+from forecourt.llm.texts import use_small_batches, word_count
 from forecourt.llm.tokens import Encoder, concatenate_documents, cut_into_pieces
 from forecourt.llm.url_rules import judge_urls
 from forecourt.workspace import scratch_folder
@@ -35,7 +35,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. Its rows may be long, so the session is also set to ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

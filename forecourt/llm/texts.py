@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -11,6 +11,18 @@ from pyspark.sql.types import DataType
 # A word is a run of anything but ASCII white space. ``bytes.split`` cuts in the same way.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Have the session send rows to Python in batches of ``size``, unless it was given a size of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default lets 64 MB of text into one. Results do
+    not depend on the size, and a longer text still travels whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, size)
+
 
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
