@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
-from forecourt.operators.joins import KeySet, lookup
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads, with_numeric_year
-from forecourt.operators.ordered import running_weights
+from forecourt.operators.ranges import EDGES, search_ranges
 from forecourt.operators.ranking import top_rows
 from forecourt.reports.model_names import with_dealer_model
 from forecourt.schemas import LISTING_KEY
@@ -47,7 +46,7 @@ def _advertised_cars(messages: DataFrame, raw_listings: DataFrame) -> DataFrame:
 
 
 def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
-    """Each ``listing`` with its kind and ``reading``, and the day on which it is ``superseded`` by the vehicle's next.
+    """Each ``listing`` with its kind, and the day on which it is ``superseded`` by the vehicle's next.
 
     Paint and fuel are only in the raw rows.
     """
@@ -60,78 +59,31 @@ def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
         "superseded", F.lead("firstSeen").over(Window.partitionBy("vin").orderBy("firstSeen"))
     )
     listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
-    cars = _described(listings, "mileage").select(*_KIND, F.col("mileage").alias("reading"), listing, "superseded")
+    cars = _described(listings, "mileage").select(*_KIND, listing, "superseded")
     return materialize(cars, "described-cars")
 
 
-def _by_period(ads: DataFrame, cars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give both sides rows by ``period``, so that an ad shares exactly one with each listing that stands on its day.
-
-    The periods are the aligned stretches of 1, 2, 4, ... days from the first ad on. An ad lies in one of every length,
-    and the days of a listing are made of at most two of every length. An ad without a date comes after everything.
-    """
-    posted = F.unix_date("posting_date")
-    first, last = (day or 0 for day in ads.agg(F.min(posted), F.max(posted)).first())
-    after_all = last - first + 1
-    lengths = [2**power for power in range(after_all.bit_length() + 1)]
-    length = F.col("length")
-
-    def place(day: str) -> Column:
-        return F.greatest(F.lit(0), F.least(F.unix_date(day) - first, F.lit(after_all)))
-
-    def in_periods(rows: DataFrame, *numbers: Column) -> DataFrame:
-        rows = rows.withColumn("length", F.explode(F.lit(lengths))).withColumn("number", F.explode(F.array(*numbers)))
-        named_by_middle = rows.withColumn("period", (2 * F.col("number") + 1) * length)
-        return named_by_middle.dropna(subset=["period"]).drop("length", "number")
-
-    end = F.when(F.col("superseded").isNull(), lengths[-1]).otherwise(place("superseded"))
-    lowest, highest = F.ceil(place("listing.firstSeen") / length), F.floor(end / length) - 1
-    # Only the outermost periods of a length can lack the partner with which they would make one of twice the length.
-    unpaired = [
-        F.when((lowest <= highest) & (number % 2 == side), number) for side, number in enumerate([highest, lowest])
-    ]
-    return in_periods(ads, F.floor(place("posting_date") / length)), in_periods(cars, *unpaired)
-
-
 def _closest_fits(ads: DataFrame, cars: DataFrame, band: float) -> DataFrame:
-    """Add to each ad its number of ``candidates`` and of ``decoys``, and the ``listing`` closest below its reading.
+    """Each ad with its number of ``candidates`` and of ``decoys``, and the closest candidate's ``listing``.
 
-    The readings of the cars and the bounds of the ads' bands are ranked on one scale per kind. Counts are then
-    differences of ranks, so an ad is never paired with all cars of its kind.
+    Only the listings that stand on the ad's day count. An ad without a date comes after everything.
     """
-    probes, cars = _by_period(ads, cars)
-    group = [*_KIND, "period"]
-    for name in _OPTIONAL:
-        cars = cars.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(_ANY)))))
-    cars = materialize(KeySet(probes, group).within(cars).drop("superseded"), "cars-by-period")
-    probes = KeySet(cars, group).within(probes)
-
     shifts = [-band * (1 + _DECOY_BANDS / 2), -band, 0, band * _DECOY_BANDS / 2]
     odometer = F.col("odometer")
     at_most = odometer + F.when(odometer % _ROUNDING_MILES == 0, _ROUNDING_MILES / 2).otherwise(0)
-    edges = F.array([at_most + by for by in shifts])
-    bounds = probes.select("id", *group, F.posexplode(edges).alias("bound", "reading"))
-    readings = cars.unionByName(bounds.select(*group, "reading"), allowMissingColumns=True)
-    readings = readings.groupBy("reading", *group).agg(
-        F.count("listing").alias("weight"), F.max("listing").alias("listing")
-    )
-    scale = running_weights(materialize(readings, "readings"), group, "reading")
-    scale = materialize(scale.withColumn("up_to", F.col("below") + F.col("weight")), "reading-scale")
-
-    def at(bound: int, rank: str) -> Column:
-        return F.max(F.when(F.col("bound") == bound, F.col(rank)))
-
-    candidates = at(2, "up_to") - at(1, "below")
-    counted = lookup(bounds, scale.drop("listing"), [*group, "reading"]).groupBy("id", *group).agg(
-        at(2, "up_to").alias("up_to"),
-        candidates.alias("candidates"),
-        (at(3, "up_to") - at(0, "below") - candidates).alias("decoys"),
-    )
-    closest = scale.where("weight > 0").select(*group, "up_to", F.struct("reading", "listing").alias("closest"))
-    fits = lookup(counted, closest, [*group, "up_to"], "left").groupBy("id").agg(
-        *(F.sum(name).alias(name) for name in ("candidates", "decoys")), F.max("closest")["listing"].alias("listing")
+    probes = ads.withColumns(
+        {edge: at_most + by for edge, by in zip(EDGES, shifts)}
+        | {name: F.nullif(name, F.lit(_ANY)) for name in _OPTIONAL}
     )
-    return ads.join(fits, "id", "left").fillna(0, ["candidates", "decoys"])
+    fits = search_ranges(
+        probes.withColumnRenamed("posting_date", "day"),
+        cars.selectExpr(*_KIND, "listing.mileage value", "listing.firstSeen since", "superseded until", "listing item"),
+        [name for name in _KIND if name not in _OPTIONAL],
+        _OPTIONAL,
+        cell_width=max(band * (1 + _DECOY_BANDS), _ROUNDING_MILES),
+    ).toDF("id", "candidates", "decoys", "listing")
+    asked = ads.select("id", "posting_date", "odometer", "price")
+    return asked.join(fits, "id", "left").fillna(0, ["candidates", "decoys"])
 
 
 def _share_with_dealer_past(fits: DataFrame) -> float:

@@ -11,6 +11,7 @@ from forecourt.reports.linkage import link_ads_to_listings
 from tests.awkward import RAW_SCHEMA
 from tests.builders import frame, listing, message, messages
 from tests.compare import assert_same_rows
+from tests.costs import measured
 
 
 def raw(**changes):
@@ -106,6 +107,19 @@ def test_an_ad_is_compared_with_the_listing_that_stood_on_its_day(spark):
     assert_same_rows(links.select("posting_date", "firstSeen", "candidates"), [*expected, (None, starts[-1], 1)])
 
 
+def test_ads_and_listings_spread_over_years_shuffle_no_more_than_those_of_two_days(spark):
+    def shuffled_rows(days):
+        starts = [date(2015, 1, 1) + timedelta(n % days) for n in range(2000)]
+        cars = [raw(vin=n, mileage=10 * n + 1, firstSeen=day) for n, day in enumerate(starts)]
+        ads = [ad(n, odometer=10 * n + 2, posting_date=day) for n, day in enumerate(starts)]
+        with measured(spark) as costs:
+            links = link_ads_to_listings(messages(spark, ads), frame(spark, RAW_SCHEMA, cars)).collect()
+        assert sorted((link.id, link.vin) for link in links) == [(n, str(n)) for n in range(2000)]
+        return costs.shuffled_rows
+
+    assert shuffled_rows(days=2000) < 1.1 * shuffled_rows(days=2)
+
+
 def test_links_of_dealers_ads_agree_with_the_stock_numbers_that_they_never_saw(spark, sample_folder):
     data, stock_key = Dataset(spark, sample_folder), ["dealerId", "stockNum"]
     stated = latest_us_ads(data.trade_messages(), stock_key).where("stockNum <> ''")
