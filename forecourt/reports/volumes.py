@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import has_ordered_dates, month_number, real_price
 from forecourt.operators.joins import lookup
+from forecourt.operators.ordered import rows_before
 
 # The days that the crawl covers well enough to compare months, both inclusive.
 REPORT_START = date(2018, 6, 1)
@@ -119,22 +120,33 @@ def dashboard_subtotals(listings: DataFrame) -> DataFrame:
     """Listings, distinct vehicles and mean price for every combination of the dashboard's three filters.
 
     ``level`` adds 4 where the year is totalled, 2 for the brand and 1 for new or used. A ``cube`` with a distinct
-    count would shuffle every listing eight times; here the listings are shuffled once, by vehicle, and each task
-    then finds the distinct vehicles of all eight levels by itself.
+    count would hold every vehicle eight times. Here each listing notes, in the same bits, how it differs from its
+    vehicle's earlier ones; it counts as a vehicle at the levels that leave something of every difference. Only the
+    sums over such notes are copied to the eight levels.
     """
     bits = {"PostingYear": 4, "brandName": 2, "isNew": 1}
-    shown = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in bits.items()]
-    per_vehicle = (
+    level, price = F.col("level"), F.col("price")
+
+    def difference(other: Column) -> Column:
+        return sum(F.when(other[name].eqNullSafe(F.col(name)), 0).otherwise(bit) for name, bit in bits.items())
+
+    earlier = F.collect_set(F.struct(*bits)).over(rows_before(["vin"], "PostingYear"))
+    sums = (
         listings.withColumns({"PostingYear": F.year("firstSeen"), "price": real_price("askPrice")})
-        .select("vin", *bits, "price")
-        .repartition("vin")
-        .withColumn("level", F.explode(F.lit(list(range(2 ** len(bits))))))
-        .groupBy("vin", "level", *shown)
-        .agg(F.count("*").alias("listings"), F.sum("price").alias("price_sum"), F.count("price").alias("priced"))
+        .withColumn("earlier", earlier)
+        .groupBy(*bits, F.sort_array(F.array_distinct(F.transform("earlier", difference))).alias("differences"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.count("vin").alias("with_vin"),
+            F.sum(price).alias("price_sum"),
+            F.count(price).alias("priced"),
+        )
     )
-    return per_vehicle.groupBy("level", *bits).agg(
+    shown = [F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in bits.items()]
+    first_of_vehicle = F.forall("differences", lambda differing: differing.bitwiseOR(level) != level)
+    return sums.withColumn("level", F.explode(F.lit(list(range(2 ** len(bits)))))).groupBy(level, *shown).agg(
         F.sum("listings").alias("Listings"),
-        F.count("vin").alias("Vehicles"),
+        F.sum(F.when(first_of_vehicle, F.col("with_vin")).otherwise(0)).alias("Vehicles"),
         F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("AvgPrice"),
     )
 

@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from forecourt.operators.listings import dedupe_listings
 from forecourt.operators.messages import decode_us_ads
 from forecourt.reports import alerts, live, price_curves, price_rivals, sales, vehicles, volumes
-from tests.builders import START, frame, listing, listings, message, messages
+from tests.builders import START, frame, listing, listings, message, messages, settings
 from tests.compare import assert_same_rows, rows_of
+from tests.costs import measured
 
 MIDNIGHT = START.replace(tzinfo=None)
 
@@ -114,3 +115,16 @@ def test_a_vin_that_fills_many_buckets_gives_every_cross_state_pair_once(spark):
     new, earlier = frame(spark, schema, rows[950:]), frame(spark, schema, rows[:950])
     pairs = alerts.cross_state_pairs(new, earlier, timedelta(minutes=10))
     assert_same_rows(pairs.select("offset_a", "offset_b"), expected)
+
+
+def test_subtotals_do_not_hold_a_vehicle_in_memory_once_for_every_level(spark):
+    def memory(count):
+        vins = spark.range(count, numPartitions=1).selectExpr("sha2(string(id), 256) AS vin")
+        rows = vins.crossJoin(listings(spark, [listing()]).drop("vin").hint("broadcast"))
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}), measured(spark) as costs:
+            totals = volumes.dashboard_subtotals(rows).collect()
+        assert [(row.Listings, row.Vehicles) for row in totals] == [(count, count)] * 8
+        return costs.memory
+
+    many, bytes_per_vehicle = 300_000, 400
+    assert memory(many) - memory(10) < many * bytes_per_vehicle
