@@ -6,7 +6,10 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.workspace import materialize
+
 _MOST_BROADCAST_KEYS = 2_000_000
+_SAMPLED_PER_CROWDED_KEY = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +48,16 @@ class KeySet:
         return table.join(self._hashes, self._same_key, "left_anti")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 20_000) -> KeySet:
+    """The keys with about ``min_rows`` rows or more, for sending their rows another way to the same result.
+
+    They are estimated from a sample, and stored so that ``within`` and ``outside`` agree on them.
+    """
+    sample = rows.select(*keys).where(F.rand(0) * min_rows < _SAMPLED_PER_CROWDED_KEY)
+    frequent = sample.groupBy(*keys).count().where(F.col("count") >= min(min_rows, _SAMPLED_PER_CROWDED_KEY))
+    return KeySet(materialize(frequent, "crowded-keys"), keys)
+
+
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many join that may give far more rows than it reads. The keys must already cut hot groups into parts.
 

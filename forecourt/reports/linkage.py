@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
+from forecourt.operators.joins import crowded_keys
 from forecourt.operators.listings import clean_column
 from forecourt.operators.messages import latest_us_ads, with_numeric_year
 from forecourt.operators.ranges import EDGES, search_ranges
@@ -54,10 +55,13 @@ def _dealer_cars(raw_listings: DataFrame) -> DataFrame:
     kind = ["brandName", "modelName", clean_column("vf_ModelYear"), "color", "vf_FuelType"]
     sightings = raw_listings.select(*map(clean_column, details), *kind).toDF(*details, *_KIND)
     latest_first = [F.desc_nulls_last(name) for name in sightings.columns[2:]]
-    listings = top_rows(sightings.dropna(subset=LISTING_KEY), LISTING_KEY, latest_first)
-    listings = listings.withColumn(
-        "superseded", F.lead("firstSeen").over(Window.partitionBy("vin").orderBy("firstSeen"))
-    )
+    # Only the sightings of a crowded vin take a shuffle of their own, which leaves one for each day.
+    crowded, dated = crowded_keys(sightings, ["vin"]), sightings.dropna(subset=LISTING_KEY)
+    thinned = crowded.outside(dated).unionByName(top_rows(crowded.within(dated), LISTING_KEY, latest_first))
+    # Going back in time, a listing's best sighting is the one that follows a sighting of another day, or none.
+    backwards = Window.partitionBy("vin").orderBy(F.desc("firstSeen"), *latest_first)
+    listings = thinned.withColumn("superseded", F.lag("firstSeen").over(backwards))
+    listings = listings.where("superseded IS DISTINCT FROM firstSeen")
     listing = F.struct("lastSeen", "firstSeen", "vin", "dealerId", "mileage", "askPrice").alias("listing")
     cars = _described(listings, "mileage").select(*_KIND, listing, "superseded")
     return materialize(cars, "described-cars")

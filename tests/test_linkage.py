@@ -120,6 +120,28 @@ def test_ads_and_listings_spread_over_years_shuffle_no_more_than_those_of_two_da
     assert shuffled_rows(days=2000) < 1.1 * shuffled_rows(days=2)
 
 
+def test_a_listing_is_shuffled_once_by_vehicle_and_once_by_mileage(spark):
+    cars = [raw(vin=n, mileage=n + 1) for n in range(5000)]
+    with measured(spark) as costs:
+        links = link_ads_to_listings(messages(spark, [ad(1, odometer=101)]), frame(spark, RAW_SCHEMA, cars)).collect()
+    assert [(link.vin, link.candidates) for link in links] == [("100", 101)]
+    assert costs.shuffled_rows < 2.1 * len(cars)
+
+
+def test_the_sightings_of_a_crowded_vin_are_thinned_before_they_are_shuffled(spark):
+    seen = [
+        raw(vin="crowded", firstSeen=date(2019, 1, first), lastSeen=date(2019, 2, last), mileage=30000 - first - last)
+        for first in (1, 2)
+        for last in (1, 2, 3)
+    ]
+    cars = frame(spark, RAW_SCHEMA, [*seen * 10_000, raw(vin="rare", mileage=29000)])
+    with measured(spark) as costs:
+        links = link_ads_to_listings(messages(spark, [ad(1, odometer=30001)]), cars).collect()
+    found = [(link.vin, link.firstSeen, link.lastSeen, link.candidates) for link in links]
+    assert found == [("crowded", date(2019, 1, 2), date(2019, 2, 3), 2)]
+    assert costs.shuffled_rows < 2000
+
+
 def test_links_of_dealers_ads_agree_with_the_stock_numbers_that_they_never_saw(spark, sample_folder):
     data, stock_key = Dataset(spark, sample_folder), ["dealerId", "stockNum"]
     stated = latest_us_ads(data.trade_messages(), stock_key).where("stockNum <> ''")
